@@ -50,7 +50,12 @@ def report_day(
 
 
 def report_deliveries(
-    spark: SparkSession, holdings_folder: str, prices_folder: str, output: str, n: int = 2, days: Sequence[str] | None = None
+    spark: SparkSession,
+    holdings_folder: str,
+    prices_folder: str,
+    output: str,
+    n: int = 2,
+    days: Sequence[str] | None = None,
 ) -> DayTable:
     """Validate and load delivered day folders, then store the report of their good lines in `output`/report.
 

@@ -15,7 +15,8 @@ def each_date(rows: DataFrame, column: str) -> Iterator[tuple[date, DataFrame]]:
     The rows are split into one folder per date first, so that the input is read once and not once per date.
     """
     spark = rows.sparkSession
+    reader = spark.read.schema(rows.drop(column).schema)
     with scratch_folder(spark, "dates") as path:
         rows.write.partitionBy(column).parquet(path)
         for name in Folder(spark, path).find(f"{column}=????-??-??"):
-            yield date.fromisoformat(name.partition("=")[2]), spark.read.schema(rows.drop(column).schema).parquet(f"{path}/{name}")
+            yield date.fromisoformat(name.partition("=")[2]), reader.parquet(f"{path}/{name}")

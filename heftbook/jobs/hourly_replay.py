@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from heftbook.functions.times import day_of
 from heftbook.plans.intraday import IntradaySettings, session_snapshots, window_weights_and_values
 from heftbook.session import run_together, staged
+from heftbook.sources.schemas import SessionFeeds
 from heftbook.sources.tables import DayTable
 
 
@@ -22,14 +23,15 @@ class HourlyTables(NamedTuple):
         return self.weights.read().drop("dt").join(self.market_values.read().drop("dt"), ["account_id", "ts"])
 
 
-def replay_hourly(opening: DataFrame, trades: DataFrame, ticks: DataFrame, output: str, settings: IntradaySettings) -> HourlyTables:
+def replay_hourly(feeds: SessionFeeds, output: str, settings: IntradaySettings) -> HourlyTables:
     """Write `output`/weights and `output`/market_values, replacing the rows of an earlier run."""
-    spark = trades.sparkSession
-    tables = HourlyTables(
-        DayTable(spark, f"{output}/weights", f"account_id bigint, ts timestamp, {settings.weight_column} double, dt string"),
-        DayTable(spark, f"{output}/market_values", "account_id bigint, ts timestamp, market_value double, dt string"),
-    )
-    figures = window_weights_and_values(session_snapshots(opening, trades, ticks, settings), settings)
+    spark = feeds.trades.sparkSession
+
+    def table(name: str, figure: str) -> DayTable:
+        return DayTable(spark, f"{output}/{name}", f"account_id bigint, ts timestamp, {figure} double, dt string")
+
+    tables = HourlyTables(table("weights", settings.weight_column), table("market_values", "market_value"))
+    figures = window_weights_and_values(session_snapshots(feeds, settings), settings)
     day = day_of(F.timestamp_seconds(F.unix_seconds("ts") - settings.window))
     with staged(spark, figures.withColumn("dt", day).hint("rebalance", "dt")) as rows:
         run_together(

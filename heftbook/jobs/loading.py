@@ -22,7 +22,9 @@ class LoadedFeed(NamedTuple):
     quarantine: DayTable
 
 
-def load_day_folders(spark: SparkSession, feed: Feed, source: str, output: str, days: Sequence[str] | None = None) -> LoadedFeed:
+def load_day_folders(
+    spark: SparkSession, feed: Feed, source: str, output: str, days: Sequence[str] | None = None
+) -> LoadedFeed:
     """Load a daily feed's folders of `days`, by default all, into `output`/table and `output`/quarantine.
 
     Loading a day again replaces it in both. Where the feed has times, `misfiled` marks the rows
@@ -35,7 +37,9 @@ def load_day_folders(spark: SparkSession, feed: Feed, source: str, output: str,
     if days is None:
         days = [unquote(name.removeprefix("dt=")) for name in Folder(spark, source).find("dt=*")]
 
-    loaded = LoadedFeed(DayTable(spark, f"{output}/table", rows.schema), DayTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA))
+    loaded = LoadedFeed(
+        DayTable(spark, f"{output}/table", rows.schema), DayTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
+    )
     run_together(
         spark,
         lambda: loaded.table.replace_days(rows, days),

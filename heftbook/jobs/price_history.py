@@ -32,7 +32,10 @@ class PriceHistory:
             self._merge_load(load, load_date.toordinal())
 
     def _merge_load(self, load: DataFrame, version: int) -> None:
-        self.versions.merge(self._changes(load), version, delete=F.col("last_price").isNull())
+        if self.versions.latest_version() is None:
+            self.versions.merge(price_versions(load), version)
+        elif not self.versions.has_version(version):
+            self.versions.merge(self._changes(load), version, delete=F.col("last_price").isNull())
         self.prices.append(load, version)
 
     def _changes(self, load: DataFrame) -> DataFrame:
@@ -48,10 +51,14 @@ class PriceHistory:
         def lasts_until(time: Column) -> Column:
             return F.col("valid_to").isNull() | (F.col("valid_to") >= time)
 
-        stale = lookup_join(self.versions.read().where(lasts_until(earliest)), reach, ["instrument_id"]).where(lasts_until(since))
+        def with_since(history: DataFrame) -> DataFrame:
+            return lookup_join(history, reach, ["instrument_id"])
+
+        stale = with_since(self.versions.read().where(lasts_until(earliest))).where(lasts_until(since))
         in_force = stale.where(F.col("valid_from") < since).withColumnRenamed("valid_from", "ts")
-        known = lookup_join(self.prices.read().where(F.col("ts") >= earliest), reach, ["instrument_id"]).where(F.col("ts") >= since)
-        rebuilt = price_versions(load.unionByName(known.select(load.columns)).unionByName(in_force.select(load.columns)))
+        known = with_since(self.prices.read().where(F.col("ts") >= earliest)).where(F.col("ts") >= since)
+        rebuilt = price_versions(load.union(known.select(load.columns)).union(in_force.select(load.columns)))
 
-        old = stale.select(*VERSION_KEY, F.struct("valid_to", "last_price").alias("old"))
-        return rebuilt.join(old, VERSION_KEY, "full").where(~F.struct("valid_to", "last_price").eqNullSafe(F.col("old")))
+        content = F.struct("valid_to", "last_price")
+        old = stale.select(*VERSION_KEY, content.alias("old"))
+        return rebuilt.join(old, VERSION_KEY, "full").where(~content.eqNullSafe(F.col("old")))

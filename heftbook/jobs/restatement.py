@@ -29,7 +29,8 @@ class RestatedReport:
 
     def publish(self, holdings: DataFrame, ticks: DataFrame) -> None:
         """Store the report at the early closes, unless it is stored already."""
-        closes = self._of_day(ticks).where(self._is_early).groupBy("instrument_id").agg(last_price().alias("last_price"))
+        early = self._of_day(ticks).where(self._is_early)
+        closes = early.groupBy("instrument_id").agg(last_price().alias("last_price"))
         self.table.merge(self._report(self._held(holdings), closes, restated=False), _EARLY_VERSION)
 
     def correct(self, holdings: DataFrame, ticks: DataFrame) -> None:
@@ -38,7 +39,8 @@ class RestatedReport:
         if published is None:
             raise RuntimeError(f"the report of {self.day} has to be published before it is corrected")
         is_revised = ~last_price().eqNullSafe(last_price(among=self._is_early))
-        final = self._of_day(ticks).groupBy("instrument_id").agg(last_price().alias("last_price"), is_revised.alias("revised"))
+        by_instrument = self._of_day(ticks).groupBy("instrument_id")
+        final = by_instrument.agg(last_price().alias("last_price"), is_revised.alias("revised"))
         with staged(self.table.spark, final) as closes:
             held = self._held(holdings)
             affected = held.join(closes.where("revised"), "instrument_id", "left_semi").select("account_id").distinct()

@@ -49,5 +49,6 @@ class HoldingsBook:
 
     def _store_net(self, moves: DataFrame, version: int) -> None:
         net = F.sum("volume_change")
-        holdings = moves.groupBy(*POSITION_KEY).agg(F.when(net > 0, LONG).otherwise(SHORT).alias("direction"), F.abs(net).alias("volume"))
+        direction = F.when(net > 0, LONG).otherwise(SHORT)
+        holdings = moves.groupBy(*POSITION_KEY).agg(direction.alias("direction"), F.abs(net).alias("volume"))
         self.table.merge(holdings, version, delete=F.col("volume") == 0)

@@ -42,4 +42,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent is part of no other edge."""
     ends = edges.select(F.posexplode(F.array("parent", "child")).alias("is_child", "node"))
-    return ends.groupBy("node").agg(((F.max("is_child") == 1) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    is_inner = (F.max("is_child") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()

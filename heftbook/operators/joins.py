@@ -1,29 +1,37 @@
 """Lookup, many-to-many, as-of and band joins, all planned as equi-joins."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heftbook.functions.nulls import present
 from heftbook.functions.times import DAY, seconds_around
 from heftbook.operators.partitioning import fan_out, shard_count, shard_of
 from heftbook.operators.running import LAST, running
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose left side may have a hot key.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left", "left_semi"] = "inner"
+) -> DataFrame:
+    """An equi-join of many `rows`, which may have a hot key, with a `lookup` of few rows per key.
 
     Adaptive execution splits a skewed partition only if both sides of the join come straight from
     a shuffle. A lookup that was just aggregated by `keys` does not, as Spark reuses its
     partitioning, and the hot key would stay in one task. Joining on a hash of the keys as well
-    costs one shuffle of the lookup and makes the split possible. Spark still broadcasts a lookup
-    that it measures to be small.
+    costs one shuffle of the lookup and makes the split possible.
+
+    Spark still broadcasts a lookup that it measures to be small. An inner join is run as a left
+    join and a filter, or Spark would broadcast the `rows` whenever their files compress better.
     """
     key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        lookup.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
-    )
-    return joined.drop("_key_hash")
+    on = [*keys, "_key_hash"]
+    rows, lookup = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
+    if how != "inner":
+        return rows.join(lookup, on, how).drop("_key_hash")
+    joined = rows.where(present(*keys)).join(lookup.withColumn("_found", key_hash), on, "left")
+    return joined.where("_found <=> _key_hash").drop("_key_hash", "_found")
 
 
 def sharded_join(left: DataFrame, right: DataFrame, keys: Sequence[str], member: str) -> DataFrame:

@@ -11,9 +11,9 @@ def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def shard_count() -> Column:
+def shard_count(rows_per_shard: int = ROWS_PER_SHARD) -> Column:
     """Aggregate: the number of shards that a group needs. Most groups need one, a hot group many."""
-    return F.ceil(F.count("*") / ROWS_PER_SHARD)
+    return F.ceil(F.count("*") / rows_per_shard)
 
 
 def shard_of(member: str, n_shards: str) -> Column:

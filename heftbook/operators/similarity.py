@@ -55,8 +55,8 @@ class SimilarSets:
         """Every similar pair once: `set_a` less than `set_b`, `n_shared` and `similarity`."""
         signatures = self._signatures
         candidates = sharded_join(_side(signatures, "b"), _side(signatures.where("indexed"), "a"), ["signature"], "a")
-        with_itself = self.copies.where(F.col("set_id") != F.col("original")).select(
-            F.col("original").alias("a"), F.col("original").alias("b"), F.col("size").alias("n_shared"), F.lit(1.0).alias("similarity")
+        with_itself = self.copies.where("set_id != original").selectExpr(
+            "original AS a", "original AS b", "size AS n_shared", "1D AS similarity"
         )
         between_originals = self._verified(candidates).unionByName(with_itself.distinct())
 
@@ -65,7 +65,10 @@ class SimilarSets:
 
         expanded = sharded_join(between_originals.join(copies_of("a"), "a"), copies_of("b"), ["b"], "copy_b")
         return expanded.where((F.col("a") != F.col("b")) | (F.col("copy_a") < F.col("copy_b"))).select(
-            F.least("copy_a", "copy_b").alias("set_a"), F.greatest("copy_a", "copy_b").alias("set_b"), "n_shared", "similarity"
+            F.least("copy_a", "copy_b").alias("set_a"),
+            F.greatest("copy_a", "copy_b").alias("set_b"),
+            "n_shared",
+            "similarity",
         )
 
     def links(self) -> DataFrame:
@@ -75,12 +78,16 @@ class SimilarSets:
         of their signatures; those that this puts in the same *camp* are connected already and are
         not compared. A crowd of near copies so costs one comparison per set, not one per pair.
         """
-        leaders = _side(self._signatures.where("indexed"), "a").groupBy("signature").agg(F.min(F.struct("size_a", "a")).alias("leader"))
-        to_leaders = materialize(
-            self._verified(lookup_join(_side(self._signatures, "b"), leaders.select("signature", "leader.*"), ["signature"]))
+        signatures = self._signatures
+        leaders = (
+            _side(signatures.where("indexed"), "a")
+            .groupBy("signature")
+            .agg(F.min(F.struct("size_a", "a")).alias("leader"))
+            .select("signature", "leader.*")
         )
+        to_leaders = materialize(self._verified(lookup_join(_side(signatures, "b"), leaders, ["signature"])))
         camps = to_leaders.groupBy(F.col("b").alias("set_id")).agg(F.min("a").alias("camp"))
-        camped = lookup_join(self._signatures, camps, ["set_id"], "left").withColumn("camp", F.coalesce("camp", "set_id"))
+        camped = lookup_join(signatures, camps, ["set_id"], "left").withColumn("camp", F.coalesce("camp", "set_id"))
 
         indexed = _side(camped.where("indexed"), "a", "camp")
         probes = _side(camped, "b", F.col("camp").alias("own_camp"))
@@ -127,7 +134,8 @@ class SimilarSets:
         large = self._items.where(F.col("size") > SMALL_SET)
         margin = 1 / SMALL_SET + 2 / _CUTOFF_ACCURACY
         fractions = [min(1.0, 1 - float(share) + margin) for share in (self._threshold, self._share_of_smaller)]
-        cutoffs = large.groupBy("set_id").agg(F.percentile_approx("rarity", fractions, _CUTOFF_ACCURACY).alias("cutoffs"))
+        prefix_ends = F.percentile_approx("rarity", fractions, _CUTOFF_ACCURACY)
+        cutoffs = large.groupBy("set_id").agg(prefix_ends.alias("cutoffs"))
         probing, indexed = (F.col("rarity") <= F.col("cutoffs")[place] for place in range(2))
         prefixes = lookup_join(large, cutoffs, ["set_id"]).where(probing)
         return prefixes.select("set_id", "size", F.xxhash64("item").alias("signature"), indexed.alias("indexed"))
@@ -143,7 +151,8 @@ class SimilarSets:
         pair = ["a", "b", "size_a", "size_b"]
         plausible = candidates.where(a_is_smaller & reaches(size_a, size_b)).select(pair).distinct()
         items_a, items_b = (self._items.select(F.col("set_id").alias(side), "item") for side in "ab")
-        overlaps = plausible.join(items_a, "a").join(items_b, ["b", "item"]).groupBy(pair).agg(F.count("*").alias("n_shared"))
+        in_both = plausible.join(items_a, "a").join(items_b, ["b", "item"])
+        overlaps = in_both.groupBy(pair).agg(F.count("*").alias("n_shared"))
         either = size_a + size_b - shared
         return overlaps.where(reaches(shared, either)).select("a", "b", shared, (shared / either).alias("similarity"))
 

@@ -80,7 +80,8 @@ def align(spans: DataFrame, group: Sequence[str], member: str) -> DataFrame:
         F.slice("_cuts", first, last - first + 1).alias("_cuts"),
         shard_of(member, "_shards").alias("_shard"),
     )
-    pieces = fan_out(with_cuts, *group, "_shard").withColumn("_piece", F.explode(F.sequence(F.lit(1), F.size("_cuts") - 1)))
+    each_piece = F.explode(F.sequence(F.lit(1), F.size("_cuts") - 1))
+    pieces = fan_out(with_cuts, *group, "_shard").withColumn("_piece", each_piece)
     return pieces.select(
         *payload,
         F.get("_cuts", F.col("_piece") - 1).alias("span_from"),
@@ -114,7 +115,8 @@ def tumble(spans: DataFrame, step: int, length: int, end: str) -> DataFrame:
     start = F.col("_window_start")
     inside = clip(spans.withColumn("_window_start", _windows_touched(length)), start, start + length)
     n_steps = ((F.col("span_until") - F.col("span_from")) / step).cast("bigint")
-    return inside.withColumns({end: F.timestamp_seconds(start + length), "n_steps": n_steps}).drop("_window_start", *SPAN)
+    counted = inside.withColumns({end: F.timestamp_seconds(start + length), "n_steps": n_steps})
+    return counted.drop("_window_start", *SPAN)
 
 
 def slide(spans: DataFrame, keys: Sequence[str], step: int, length: int, time: str, **aggregates: Column) -> DataFrame:

@@ -49,8 +49,8 @@ def long_short_exposure(holdings: DataFrame, prices: DataFrame, n: int = 2) -> D
         .groupBy(*ACCOUNT_DAY, "instrument_id")
         .agg(F.sum(signed("volume")).alias("net_volume"))
     )
-    net, size = F.col("net_volume"), F.col("size")
-    exposures = with_close(netted, prices).where(F.col("last_price") > 0).withColumn("size", F.abs(net) * F.col("last_price"))
+    net, close, size = F.col("net_volume"), F.col("last_price"), F.col("size")
+    exposures = with_close(netted, prices).where(close > 0).withColumn("size", F.abs(net) * close)
     sides = [sum_where(net > 0, size).alias("long_value"), sum_where(net < 0, size).alias("short_value")]
     return top_share(exposures, ACCOUNT_DAY, "size", n, of_all=sides).select(
         *ACCOUNT_DAY,
@@ -69,10 +69,11 @@ def top_holding_changes(holdings: DataFrame, prices: DataFrame, n: int = 2) -> D
         .agg(F.collect_list("instrument_id").alias("now"))
     )
     by_day = Window.partitionBy("account_id").orderBy("dt")
+    in_one_only = F.concat(F.array_except("now", "before"), F.array_except("before", "now"))
     compared = (
         top_sets.withColumns({"before": F.lag("now").over(by_day), "previous_dt": F.lag("dt").over(by_day)})
         .join(trading_days(holdings), ["dt", "previous_dt"])
-        .withColumn("instrument_id", F.explode(F.concat(F.array_except("now", "before"), F.array_except("before", "now"))))
+        .withColumn("instrument_id", F.explode(in_one_only))
     )
     movement = F.when(F.array_contains("now", F.col("instrument_id")), "entered").otherwise("left")
     return compared.select(*ACCOUNT_DAY, "instrument_id", movement.alias("movement"))
@@ -92,13 +93,18 @@ def holder_concentration(holdings: DataFrame, n: int = 10) -> DataFrame:
         of_top=[F.min_by("account_id", "rank").alias("largest_holder")],
     )
     return summary.select(
-        *keys, "n_holders", F.col("total").alias("total_volume"), F.col("share").alias(f"share_top{n}"), "largest_holder"
+        *keys,
+        "n_holders",
+        F.col("total").alias("total_volume"),
+        F.col("share").alias(f"share_top{n}"),
+        "largest_holder",
     )
 
 
 def firm_concentration(holdings: DataFrame, prices: DataFrame, n: int = 10) -> DataFrame:
     """Market value and top-N weight of all accounts taken together, per day, by exchange and in total."""
-    firm_values = positions(holdings, prices).groupBy("dt", "instrument_id").agg(F.sum("holding_value").alias("firm_value"))
+    held = positions(holdings, prices)
+    firm_values = held.groupBy("dt", "instrument_id").agg(F.sum("holding_value").alias("firm_value"))
     instrument = F.col("instrument_id")
     exchange = F.when(instrument.contains("."), F.substring_index(instrument, ".", -1)).otherwise("none")
     scoped = firm_values.withColumn("is_total", F.explode(F.lit([False, True]))).withColumn(

@@ -12,6 +12,7 @@ The rules, shared by the batch replay and the live job:
 Snapshots are passed around as spans (see `heftbook.operators.spans`).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,9 +25,10 @@ from heftbook.operators.joins import asof_join
 from heftbook.operators.ranking import top_share, top_weights
 from heftbook.operators.spans import SPAN
 from heftbook.plans.positions import movements, position_changes
+from heftbook.plans.quality import TOLERANCE, on_time
 from heftbook.plans.quotes import second_prices, usable_ticks
-from heftbook.session import materialize
-from heftbook.sources.schemas import POSITION_KEY
+from heftbook.session import materialize, run_together
+from heftbook.sources.schemas import POSITION_KEY, SessionFeeds
 
 ACCOUNT_SPAN = ("account_id", *SPAN)
 
@@ -38,12 +40,17 @@ VALUES_SCHEMA = (
 
 @dataclass(frozen=True)
 class IntradaySettings:
-    """When the opening holdings apply, how many holdings make the top, and the step and window in seconds."""
+    """The parameters of intraday valuation. Lengths of time are in seconds."""
 
+    # When the opening holdings apply, as yyyy-MM-dd HH:mm:ss.
     session_open: str
     top_n: int = 10
     step: int = MINUTE
     window: int = HOUR
+    # Whether a short opening holding is a negative position; by default all count as long.
+    signed_opening: bool = False
+    # How long a live job waits for rows that are out of order.
+    tolerance: int = TOLERANCE
 
     def __post_init__(self) -> None:
         epoch_seconds(self.session_open)
@@ -58,17 +65,22 @@ class IntradaySettings:
         return f"weight_top{self.top_n}"
 
 
-def value_changes(changes: DataFrame, prices: DataFrame) -> DataFrame:
+def session_movements(feeds: SessionFeeds, settings: IntradaySettings) -> DataFrame:
+    """The movements of the feeds' opening holdings and trades."""
+    return movements(feeds.opening, feeds.trades, settings.session_open, settings.signed_opening)
+
+
+def value_changes(changes: DataFrame, prices: DataFrame, blocks: Sequence[int] = (DAY,)) -> DataFrame:
     """Value position changes at the per-second `prices` in force; an unpriced change has a null value."""
-    priced = asof_join(changes, prices, ["instrument_id"], "ts", "price_ts")
+    priced = asof_join(changes, prices, ["instrument_id"], "ts", "price_ts", blocks)
     value = F.col("total_volume") * F.col("last_price")
     return priced.select(*POSITION_KEY, "ts", "total_volume", "last_price", "price_ts", value.alias("holding_value"))
 
 
-def holding_values(opening: DataFrame, trades: DataFrame, ticks: DataFrame, settings: IntradaySettings) -> DataFrame:
+def holding_values(feeds: SessionFeeds, settings: IntradaySettings) -> DataFrame:
     """Every change of every position, valued at the price in force at that moment."""
-    changes = position_changes(movements(opening, trades, settings.session_open))
-    return value_changes(changes, second_prices(usable_ticks(ticks)))
+    changes = position_changes(session_movements(feeds, settings))
+    return value_changes(changes, second_prices(usable_ticks(feeds.ticks)))
 
 
 def snapshot_spans(values: DataFrame, settings: IntradaySettings) -> DataFrame:
@@ -77,9 +89,9 @@ def snapshot_spans(values: DataFrame, settings: IntradaySettings) -> DataFrame:
     return spans.cumulate(values, POSITION_KEY, "ts", settings.step, holding_value=latest_value)
 
 
-def session_snapshots(opening: DataFrame, trades: DataFrame, ticks: DataFrame, settings: IntradaySettings) -> DataFrame:
+def session_snapshots(feeds: SessionFeeds, settings: IntradaySettings) -> DataFrame:
     """The snapshot spans of the three feeds, computed once so that every figure below can build on them."""
-    return materialize(snapshot_spans(holding_values(opening, trades, ticks, settings), settings))
+    return materialize(snapshot_spans(holding_values(feeds, settings), settings))
 
 
 def step_snapshots(snapshots: DataFrame, settings: IntradaySettings) -> DataFrame:
@@ -94,7 +106,8 @@ def _by_account_label(snapshots: DataFrame, settings: IntradaySettings) -> DataF
 
 def _account_figures(snapshots: DataFrame, settings: IntradaySettings) -> DataFrame:
     n_top = F.count("holding_value").alias("n_top")
-    return top_share(_by_account_label(snapshots, settings), ACCOUNT_SPAN, "holding_value", settings.top_n, of_top=[n_top])
+    labelled = _by_account_label(snapshots, settings)
+    return top_share(labelled, ACCOUNT_SPAN, "holding_value", settings.top_n, of_top=[n_top])
 
 
 def step_market_values(snapshots: DataFrame, settings: IntradaySettings) -> DataFrame:
@@ -110,9 +123,8 @@ def step_market_values(snapshots: DataFrame, settings: IntradaySettings) -> Data
 
 def step_top_weights(snapshots: DataFrame, settings: IntradaySettings) -> DataFrame:
     """Per account and `label_time`: its N most valuable instruments, each with its weight in the account."""
-    ranked = top_weights(
-        _by_account_label(snapshots, settings), ACCOUNT_SPAN, "holding_value", settings.top_n, ["instrument_id"], "holding_rank"
-    )
+    labelled = _by_account_label(snapshots, settings)
+    ranked = top_weights(labelled, ACCOUNT_SPAN, "holding_value", settings.top_n, ["instrument_id"], "holding_rank")
     stepped = spans.each_step(ranked, POSITION_KEY, settings.step, "label_time")
     return stepped.select("account_id", "label_time", "instrument_id", "holding_rank", "holding_value", "weight")
 
@@ -120,7 +132,8 @@ def step_top_weights(snapshots: DataFrame, settings: IntradaySettings) -> DataFr
 def window_market_values(snapshots: DataFrame, settings: IntradaySettings) -> DataFrame:
     """Per account and window end `ts`: the market value summed over the window's labels."""
     in_windows = spans.tumble(spans.shift(snapshots, settings.step), settings.step, settings.window, "ts")
-    return in_windows.groupBy("account_id", "ts").agg(F.sum(F.col("holding_value") * F.col("n_steps")).alias("market_value"))
+    market_value = F.sum(F.col("holding_value") * F.col("n_steps"))
+    return in_windows.groupBy("account_id", "ts").agg(market_value.alias("market_value"))
 
 
 def window_weights_and_values(snapshots: DataFrame, settings: IntradaySettings) -> DataFrame:
@@ -163,6 +176,24 @@ def sliding_concentration(snapshots: DataFrame, settings: IntradaySettings) -> D
     )
 
 
+def late_row_impact(feeds: SessionFeeds, settings: IntradaySettings) -> DataFrame:
+    """Each window's `market_value` from all rows, beside its `on_time_value` without the late trades and ticks.
+
+    Where the two differ, a live job may have published a figure that a replay would correct.
+    """
+    spark = feeds.trades.sparkSession
+    trades, ticks = run_together(
+        spark,
+        lambda: materialize(on_time(feeds.trades, settings.tolerance)),
+        lambda: materialize(on_time(feeds.ticks, settings.tolerance)),
+    )
+    complete, punctual = (
+        window_market_values(snapshot_spans(holding_values(rows, settings), settings), settings)
+        for rows in (feeds, SessionFeeds(feeds.opening, trades, ticks))
+    )
+    return complete.join(punctual.withColumnRenamed("market_value", "on_time_value"), ["account_id", "ts"], "left")
+
+
 def long_weight_history(values: DataFrame, settings: IntradaySettings) -> DataFrame:
     """Each account's top-N `weight` among its positive values, at the `minute_end` of each step that changed them.
 

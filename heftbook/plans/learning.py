@@ -44,7 +44,7 @@ def account_segments(holdings: DataFrame, prices: DataFrame, n_segments: int = 4
 
 
 def breach_examples(holdings: DataFrame, prices: DataFrame, limit: float = WEIGHT_LIMIT) -> DataFrame:
-    """Per account and day with a weight on the next day too: `signals` known that day, and whether it then `breached`."""
+    """Per account and day with a weight on the next day too: that day's `signals`, and whether it then `breached`."""
     by_day = Window.partitionBy("account_id").orderBy("dt")
     last_week = by_day.rowsBetween(-4, Window.currentRow)
     weight = F.col("weight")
@@ -55,21 +55,19 @@ def breach_examples(holdings: DataFrame, prices: DataFrame, limit: float = WEIGH
         return F.tanh((weight - limit) / scale)
 
     signals = F.array(in_breach, margin(0.02), margin(0.2), F.avg(margin(0.1)).over(last_week))
+    breached = F.when(F.lead("dt").over(by_day) == F.col("next_dt"), is_breach(F.lead(weight).over(by_day), limit))
     examples = (
         daily_weights(holdings, prices)
         .join(trading_days(holdings), "dt")
-        .select(
-            *ACCOUNT_DAY,
-            weight,
-            signals.alias("signals"),
-            F.when(F.lead("dt").over(by_day) == F.col("next_dt"), is_breach(F.lead(weight).over(by_day), limit)).alias("breached"),
-        )
+        .select(*ACCOUNT_DAY, weight, signals.alias("signals"), breached.alias("breached"))
     )
     return examples.where(present("breached"))
 
 
-def next_day_breaches(holdings: DataFrame, prices: DataFrame, train_before: str, limit: float = WEIGHT_LIMIT) -> DataFrame:
-    """Fit a logistic regression on the days before `train_before`, and give the later ones their `probability` of a breach.
+def next_day_breaches(
+    holdings: DataFrame, prices: DataFrame, train_before: str, limit: float = WEIGHT_LIMIT
+) -> DataFrame:
+    """Fit a logistic regression on the days before `train_before`, and give later ones a `probability` of a breach.
 
     If the training days do not hold both outcomes, the forecast is that tomorrow is like today.
     """
@@ -85,7 +83,9 @@ def next_day_breaches(holdings: DataFrame, prices: DataFrame, train_before: str,
     return scored.select(*ACCOUNT_DAY, "weight", "breached", "probability")
 
 
-def anomaly_scores(holdings: DataFrame, prices: DataFrame, n: int = 2, threshold: float = 6.0, min_days: int = 5) -> DataFrame:
+def anomaly_scores(
+    holdings: DataFrame, prices: DataFrame, n: int = 2, threshold: float = 6.0, min_days: int = 5
+) -> DataFrame:
     """Score each day of the daily report against what is usual for its account.
 
     Usual is the median over the account's days, and the `score` is the larger distance from it, in
@@ -101,7 +101,7 @@ def anomaly_scores(holdings: DataFrame, prices: DataFrame, n: int = 2, threshold
     """
     close = F.col("last_price")
     around = Window.partitionBy("instrument_id").orderBy("dt").rowsBetween(-_CLOSES_EITHER_SIDE, _CLOSES_EITHER_SIDE)
-    closes = (
+    closes = materialize(
         closing_prices(prices)
         .withColumn("nearby", F.sort_array(F.collect_list(close).over(around)))
         .select(*INSTRUMENT_DAY, close, F.get("nearby", (F.size("nearby") / 2).cast("int")).alias("usual_close"))
@@ -109,9 +109,14 @@ def anomaly_scores(holdings: DataFrame, prices: DataFrame, n: int = 2, threshold
     usual_close = F.col("usual_close")
     is_suspect = ~close.between(usual_close / _SUSPECT_FACTOR, usual_close * _SUSPECT_FACTOR)
     values = with_value(lookup_join(holdings.where(present("account_id")), closes, INSTRUMENT_DAY))
-    report = report_of_values(values, n, mispriced=sum_where(is_suspect, F.abs(F.col("volume") * (close - usual_close))))
+    price_error = F.abs(F.col("volume") * (close - usual_close))
+    report = report_of_values(values, n, mispriced=sum_where(is_suspect, price_error))
 
     account = Window.partitionBy("account_id")
+    usual = {
+        "usual_weight": F.median("top_n_weight").over(account),
+        "usual_value": F.median("market_value").over(account),
+    }
     gaps = {
         "weight_gap": F.abs(F.col("top_n_weight") - F.col("usual_weight")),
         "value_gap": F.abs(F.asinh("market_value") - F.asinh("usual_value")),
@@ -123,7 +128,7 @@ def anomaly_scores(holdings: DataFrame, prices: DataFrame, n: int = 2, threshold
     score = F.greatest(deviations("weight_gap", _LEAST_WEIGHT_SPREAD), deviations("value_gap", _LEAST_VALUE_SPREAD))
     scored = (
         report.where(present("market_value"))
-        .withColumns({"usual_weight": F.median("top_n_weight").over(account), "usual_value": F.median("market_value").over(account)})
+        .withColumns(usual)
         .withColumns(gaps)
         .withColumn("score", F.when(F.count("*").over(account) >= min_days, score))
         .withColumn("is_anomaly", (F.col("score") > threshold).eqNullSafe(True))
@@ -136,5 +141,5 @@ def anomaly_scores(holdings: DataFrame, prices: DataFrame, n: int = 2, threshold
         .otherwise("booking")
     )
     return scored.select(
-        *ACCOUNT_DAY, "top_n_weight", "market_value", "usual_weight", "usual_value", "score", "is_anomaly", cause.alias("likely_cause")
+        *ACCOUNT_DAY, "top_n_weight", "market_value", *usual, "score", "is_anomaly", cause.alias("likely_cause")
     )

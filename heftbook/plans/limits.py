@@ -30,11 +30,12 @@ def daily_weights(holdings: DataFrame, prices: DataFrame, n: int = 2) -> DataFra
 
 def breach_episodes(holdings: DataFrame, prices: DataFrame, n: int = 2, limit: float = WEIGHT_LIMIT) -> DataFrame:
     """Each unbroken run of trading days on which an account's top-N weight was above the limit."""
-    breaches = daily_weights(holdings, prices, n).where(is_breach(F.col("weight"), limit)).join(trading_days(holdings), "dt")
+    breaches = daily_weights(holdings, prices, n).where(is_breach(F.col("weight"), limit))
     # Day numbers and the count of an account's breaches rise in step exactly while a run lasts.
     run = F.col("day_number") - F.row_number().over(Window.partitionBy("account_id").orderBy("day_number"))
     return (
-        breaches.withColumn("run", run)
+        breaches.join(trading_days(holdings), "dt")
+        .withColumn("run", run)
         .groupBy("account_id", "run")
         .agg(
             F.min("dt").alias("first_dt"),
@@ -78,5 +79,7 @@ def capped_weights(holdings: DataFrame, prices: DataFrame, cap: float = 0.25) ->
     scale = F.greatest(*[F.try_divide(1 - k * F.col("cap"), f"rest{k}") for k in range(most_cut + 1)])
     accounts = rests.select(*ACCOUNT_DAY, "cap", F.col("rest0").alias("total"), scale.alias("scale"))
     return lookup_join(held, accounts, ACCOUNT_DAY).select(
-        *position, (value / F.col("total")).alias("weight"), F.least("cap", value * F.col("scale")).alias("target_weight")
+        *position,
+        (value / F.col("total")).alias("weight"),
+        F.least("cap", value * F.col("scale")).alias("target_weight"),
     )

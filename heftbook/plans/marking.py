@@ -1,4 +1,9 @@
-"""Mark-to-market through the session: unlike `heftbook.plans.intraday`, every tick revalues its holders."""
+"""Mark-to-market through the session: unlike in `heftbook.plans.intraday`, every tick revalues its holders.
+
+Every position then has a new value at every step, so spans would save nothing. Instead a key's
+values of one session travel as a single array, its *curve*, and positions are joined and
+shuffled once per day rather than once per step.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,97 +11,138 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heftbook.functions.times import DAY, HOUR, MINUTE, floor_seconds, window_start
-from heftbook.operators import spans
+from heftbook.functions.times import DAY, HOUR, MINUTE, floor_seconds
 from heftbook.operators.joins import lookup_join
 from heftbook.operators.partitioning import fan_out, shard_count, shard_of
-from heftbook.operators.ranking import top_share
-from heftbook.plans.intraday import IntradaySettings
-from heftbook.plans.positions import movements, position_changes
+from heftbook.plans.intraday import IntradaySettings, session_movements
+from heftbook.plans.positions import position_changes
 from heftbook.plans.quotes import last_price, usable_ticks
-from heftbook.session import materialize
-from heftbook.sources.schemas import POSITION_KEY
+from heftbook.session import materialize, run_together
+from heftbook.sources.schemas import POSITION_KEY, SessionFeeds
+
+# The curves of a shard are held in one row, about half a megabyte at steps of a minute.
+POSITIONS_PER_SHARD = 200
 
 
 @dataclass(frozen=True)
 class TradingHours:
     """When a session opens and closes, in seconds after midnight."""
 
-    open: int = 9 * HOUR + 30 * MINUTE
-    close: int = 15 * HOUR
+    open: int
+    close: int
+
 
+REGULAR_HOURS = TradingHours(open=9 * HOUR + 30 * MINUTE, close=15 * HOUR)
 
-def _session_spans(
-    series: DataFrame, keys: Sequence[str], value: str, days: Sequence[int], hours: TradingHours, step: int
+
+def _day_points(
+    series: DataFrame, keys: Sequence[str], latest: Column, opens_at: int, step: int, n_steps: int
 ) -> DataFrame:
-    """Spans of a series' latest `value`, from any day, over the steps of the sessions on `days`."""
+    """Per key and `day` with rows: its `points` in order, each the `latest` value within a `slot`.
+
+    A slot is a step of the session. The first also takes all that came before the open, and one
+    past the last takes all that came after the close.
+    """
     second = F.unix_seconds("ts")
-    opens = F.lit([day + hours.open for day in days]).cast("array<bigint>")
+    since_open = F.floor((F.pmod(second, F.lit(DAY)) - opens_at) / step).cast("int")
+    slot = F.greatest(F.least(since_open, F.lit(n_steps)), F.lit(0))
+    return (
+        series.groupBy(*keys, floor_seconds(second, DAY).alias("day"), slot.alias("slot"))
+        .agg(latest.alias("value"))
+        .groupBy(*keys, "day")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("points"))
+    )
+
+
+def _session_points(day_points: DataFrame, keys: Sequence[str], days: Sequence[int], name: str) -> DataFrame:
+    """Each key's points on every one of `days` from its first on, led by the value carried into that day."""
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    closing = F.element_at("points", -1)["value"]
 
-    def is_reached(open_time: Column) -> Column:
-        return (open_time >= F.col("next_open")) & (F.col("replaced").isNull() | (open_time < F.col("replaced")))
+    def carried(value: Column) -> Column:
+        return F.array(F.struct(F.lit(0).alias("slot"), value.alias("value")))
 
-    at_open = (
-        series.groupBy(*keys, (second + F.pmod(hours.open - second, F.lit(DAY))).alias("next_open"))
-        .agg(F.max_by(value, "ts").alias(value))
-        .withColumn("replaced", F.lead("next_open").over(Window.partitionBy(*keys).orderBy("next_open")))
-        .withColumn("open", F.explode(F.filter(opens, is_reached)))
-        .select(*keys, F.timestamp_seconds("open").alias("ts"), value)
+    def is_covered(day: Column) -> Column:
+        return (day >= F.col("day")) & (F.col("next_day").isNull() | (day < F.col("next_day")))
+
+    own_points = F.concat(carried(F.col("opening")), "points")
+    points = F.when(F.col("session") == F.col("day"), own_points).otherwise(carried(closing))
+    return (
+        day_points.withColumns({"opening": F.lag(closing).over(by_day), "next_day": F.lead("day").over(by_day)})
+        .withColumn("session", F.explode(F.filter(F.lit(list(days)).cast("array<bigint>"), is_covered)))
+        .select(*keys, F.col("session").alias("day"), points.alias(name))
     )
-    own_open = floor_seconds(second, DAY) + hours.open
-    after_open = series.where(F.array_contains(opens, own_open) & (second > own_open)).select(*keys, "ts", value)
-    whole_days = spans.cumulate(at_open.unionByName(after_open), keys, "ts", step, **{value: F.last(value)})
-    return spans.clip(whole_days, F.col("span_from"), F.col("period_start") + (hours.close // step + 1) * step)
 
 
-def mark_to_market(
-    opening: DataFrame, trades: DataFrame, ticks: DataFrame, settings: IntradaySettings, hours: TradingHours = TradingHours()
-) -> DataFrame:
-    """Each account's market value and top-N concentration at every step of every session that has ticks.
+def _curve(points: str, n_steps: int) -> Column:
+    def held(point: Column, place: Column) -> Column:
+        until = F.coalesce(F.get(points, place + 1)["slot"], F.lit(n_steps))
+        return F.array_repeat(point["value"], until - point["slot"])
 
-    An instrument's prices of one session travel as a single array, its curve, so positions are
-    joined and shuffled once per change rather than once per step.
-    """
-    step = settings.step
+    return F.flatten(F.transform(points, held))
 
-    def steps(start: str, end: str) -> Column:
-        return ((F.col(end) - F.col(start)) / step).cast("int")
 
-    prices = materialize(
-        usable_ticks(ticks)
-        .groupBy("instrument_id", window_start("ts", step).alias("step"))
-        .agg(F.max("ts").alias("ts"), last_price().alias("last_price"))
-        .drop("step")
-    )
-    days = [day for (day,) in prices.select(floor_seconds(F.unix_seconds("ts"), DAY)).distinct().collect()]
-    stretch = F.struct("span_from", F.array_repeat("last_price", steps("span_from", "span_until")).alias("prices"))
-    curves = (
-        _session_spans(prices, ["instrument_id"], "last_price", days, hours, step)
-        .groupBy("instrument_id", "period_start")
-        .agg(F.min("span_from").alias("curve_from"), F.flatten(F.sort_array(F.collect_list(stretch))["prices"]).alias("curve"))
+def _array_sum(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _largest(values: Column | str, n: int) -> Column:
+    return F.slice(F.sort_array(values, asc=False), 1, n)
+
+
+def _shard_figures(priced: DataFrame, n_steps: int, n: int) -> DataFrame:
+    """Per account, day, shard and `slot` with a value: the `total` of the shard's values, and the `n` `largest`."""
+    shard = ["account_id", "day", "shard"]
+    values = F.zip_with(_curve("volumes", n_steps), _curve("prices", n_steps), lambda volume, price: volume * price)
+
+    def at(slot: Column) -> Column:
+        return F.array_compact(F.transform("curves", lambda curve: curve[slot]))
+
+    by_slot = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(n_steps - 1)), at))
+    return (
+        fan_out(priced.withColumn("shard", shard_of("instrument_id", "n_shards")), *shard)
+        .groupBy(shard)
+        .agg(F.collect_list(values).alias("curves"))
+        .select("account_id", "day", by_slot.alias("slot", "values"))
+        .where(F.size("values") > 0)
+        .withColumns({"total": _array_sum("values"), "largest": _largest("values", n)})
+        .drop("values")
     )
 
-    changes = position_changes(movements(opening, trades, settings.session_open))
-    held = materialize(_session_spans(changes, POSITION_KEY, "total_volume", days, hours, step))
-    account_day = ["account_id", "period_start"]
-    counted = lookup_join(held, held.groupBy(account_day).agg(shard_count().alias("shards")), account_day)
-    priced = spans.clip(lookup_join(counted, curves, ["instrument_id", "period_start"]), F.col("curve_from"), F.col("span_until"))
-    sliced = priced.select(
-        *account_day,
-        shard_of("instrument_id", "shards").alias("shard"),
-        "span_from",
-        "total_volume",
-        F.slice("curve", steps("curve_from", "span_from") + 1, steps("span_from", "span_until")).alias("prices"),
+
+def mark_to_market(feeds: SessionFeeds, settings: IntradaySettings, hours: TradingHours = REGULAR_HOURS) -> DataFrame:
+    """Each account's market value and top-N concentration at every step of every session that has ticks."""
+    step, n = settings.step, settings.top_n
+    n_steps = (hours.close - hours.open) // step
+    if n_steps < 1:
+        raise ValueError("the session must be at least one step long")
+
+    def points(series: DataFrame, keys: Sequence[str], latest: Column) -> DataFrame:
+        return materialize(_day_points(series, keys, latest, hours.open, step, n_steps))
+
+    changes = position_changes(session_movements(feeds, settings))
+    volumes, prices = run_together(
+        changes.sparkSession,
+        lambda: points(changes, POSITION_KEY, F.max_by("total_volume", "ts")),
+        lambda: points(usable_ticks(feeds.ticks), ["instrument_id"], last_price()),
     )
-    values = (
-        fan_out(sliced, *account_day, "shard")
-        .select("account_id", "span_from", "total_volume", F.posexplode("prices").alias("place", "price"))
-        .select(
-            "account_id",
-            F.timestamp_seconds(F.col("span_from") + F.col("place") * step).alias("minute_end"),
-            (F.col("total_volume") * F.col("price")).alias("value"),
-        )
+    days = [day for (day,) in prices.select("day").distinct().collect()]
+
+    held = _session_points(volumes, POSITION_KEY, days, "volumes")
+    sizes = held.groupBy("account_id", "day").agg(shard_count(POSITIONS_PER_SHARD).alias("n_shards"))
+    quoted = _session_points(prices, ["instrument_id"], days, "prices")
+    priced = lookup_join(lookup_join(held, sizes, ["account_id", "day"]), quoted, ["instrument_id", "day"])
+
+    # Nearly all accounts fit in one shard, and their figures need no further shuffle.
+    whole = _shard_figures(priced.where(F.col("n_shards") == 1), n_steps, n)
+    merged = (
+        _shard_figures(priced.where(F.col("n_shards") > 1), n_steps, n)
+        .groupBy("account_id", "day", "slot")
+        .agg(F.sum("total").alias("total"), _largest(F.flatten(F.collect_list("largest")), n).alias("largest"))
     )
-    return top_share(values, ["account_id", "minute_end"], "value", settings.top_n).select(
-        "account_id", "minute_end", F.col("total").alias("market_value"), F.col("share").alias("concentration")
+    return whole.unionByName(merged).select(
+        "account_id",
+        F.timestamp_seconds(F.col("day") + hours.open + (F.col("slot") + 1) * step).alias("minute_end"),
+        F.col("total").alias("market_value"),
+        F.try_divide(_array_sum("largest"), "total").alias("concentration"),
     )

@@ -4,21 +4,24 @@ A *movement* is a signed `volume_change` of an account in an instrument at a tim
 functions that make movements work on streams as well as on tables.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heftbook.functions.amounts import LONG, signed
 from heftbook.functions.nulls import present
-from heftbook.functions.times import day_of, time_literal, with_event_time
+from heftbook.functions.times import DAY, day_of, time_literal, with_event_time
 from heftbook.operators.joins import lookup_join
 from heftbook.operators.running import SUM, running
 from heftbook.plans.calendar import day_list
 from heftbook.sources.schemas import POSITION_KEY
 
 
-def opening_events(opening: DataFrame, session_open: str) -> DataFrame:
-    """Opening holdings as the session's first events: each is bought at the open, whatever side it names."""
-    return opening.withColumns({"direction": F.lit(LONG), "ts": time_literal(session_open)})
+def opening_events(opening: DataFrame, session_open: str, keep_sides: bool = False) -> DataFrame:
+    """Opening holdings as the session's first events. Without `keep_sides`, each is bought whatever side it names."""
+    events = opening.withColumn("ts", time_literal(session_open))
+    return events if keep_sides else events.withColumn("direction", F.lit(LONG))
 
 
 def signed_holdings(holdings: DataFrame) -> DataFrame:
@@ -26,9 +29,10 @@ def signed_holdings(holdings: DataFrame) -> DataFrame:
     return holdings.where(present(*POSITION_KEY, "volume")).withColumn("volume_change", signed("volume"))
 
 
-def opening_movements(opening: DataFrame, session_open: str) -> DataFrame:
+def opening_movements(opening: DataFrame, session_open: str, keep_sides: bool = False) -> DataFrame:
     """The movements that put the opening holdings in place."""
-    return signed_holdings(opening_events(opening, session_open)).select(*POSITION_KEY, "ts", "volume_change")
+    events = opening_events(opening, session_open, keep_sides)
+    return signed_holdings(events).select(*POSITION_KEY, "ts", "volume_change")
 
 
 def trade_movements(trades: DataFrame, *keep: str) -> DataFrame:
@@ -37,9 +41,9 @@ def trade_movements(trades: DataFrame, *keep: str) -> DataFrame:
     return complete.select(*POSITION_KEY, "ts", signed("trade_volume").alias("volume_change"), *keep)
 
 
-def movements(opening: DataFrame, trades: DataFrame, session_open: str) -> DataFrame:
+def movements(opening: DataFrame, trades: DataFrame, session_open: str, keep_sides: bool = False) -> DataFrame:
     """The movements of opening holdings and trades together."""
-    return opening_movements(opening, session_open).unionByName(trade_movements(trades))
+    return opening_movements(opening, session_open, keep_sides).unionByName(trade_movements(trades))
 
 
 def current_positions(moves: DataFrame) -> DataFrame:
@@ -49,9 +53,13 @@ def current_positions(moves: DataFrame) -> DataFrame:
 
 def position_changes(moves: DataFrame) -> DataFrame:
     """One row per position and second with movements: their net `volume_change` and the `total_volume` after it."""
-    net = F.sum("volume_change")
-    per_second = moves.groupBy(*POSITION_KEY, "ts").agg(net.alias("volume_change"), net.alias("total_volume"))
-    return running(per_second, POSITION_KEY, ["ts"], {"total_volume": SUM})
+    return with_total_volume(moves.groupBy(*POSITION_KEY, "ts").agg(F.sum("volume_change").alias("volume_change")))
+
+
+def with_total_volume(netted: DataFrame, blocks: Sequence[int] = (DAY,)) -> DataFrame:
+    """Add the running `total_volume` to movements netted per position and second. `blocks` is as for `running`."""
+    counted = netted.withColumn("total_volume", F.col("volume_change"))
+    return running(counted, POSITION_KEY, ["ts"], {"total_volume": SUM}, blocks)
 
 
 def reconcile(opening: DataFrame, trades: DataFrame, holdings: DataFrame, first_day: str) -> DataFrame:

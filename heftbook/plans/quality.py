@@ -25,14 +25,16 @@ def stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def reject_report(lines: DataFrame) -> DataFrame:
     """Per `feed` and `file_path`: how many of its `raw_line`s are good, and how many are rejected for each reason."""
-    reason = F.when(~F.col("feed").isin(*FEEDS), "shape")
+    reason = F.when(~F.col("feed").isin(*FEEDS), F.when(F.col("raw_line") == "", "empty").otherwise("shape"))
     for name, feed in FEEDS.items():
-        reason = reason.when(F.col("feed") == name, reject_reason(F.col("raw_line"), F.col("fields"), feed.checked_fields))
-    verdicts = with_fields(lines).groupBy("feed", "file_path", F.coalesce(reason, F.lit("good")).alias("verdict")).count()
-    return verdicts.groupBy("feed", "file_path").agg(
-        F.sum("count").alias("n_lines"),
-        *[sum_where(F.col("verdict") == verdict, F.col("count")).alias(f"n_{verdict}") for verdict in ("good", *REJECT_REASONS)],
-    )
+        of_feed = reject_reason(F.col("raw_line"), F.col("fields"), feed.checked_fields)
+        reason = reason.when(F.col("feed") == name, of_feed)
+    verdict = F.coalesce(reason, F.lit("good")).alias("verdict")
+    verdicts = with_fields(lines).groupBy("feed", "file_path", verdict).count()
+    counts = [
+        sum_where(F.col("verdict") == name, F.col("count")).alias(f"n_{name}") for name in ("good", *REJECT_REASONS)
+    ]
+    return verdicts.groupBy("feed", "file_path").agg(F.sum("count").alias("n_lines"), *counts)
 
 
 def table_quality(rows: DataFrame) -> DataFrame:
@@ -46,15 +48,16 @@ def table_quality(rows: DataFrame) -> DataFrame:
     }
     # A column's last word is its kind: `trade_price` and `last_price` are both prices.
     by_kind = {name.rpartition("_")[2]: name for name in columns}
-    faults = {f"n_bad_{kind}": check(by_kind[kind]) if kind in by_kind else F.lit(False) for kind, check in checks.items()}
+    faults = {kind: check(by_kind[kind]) if kind in by_kind else F.lit(False) for kind, check in checks.items()}
     copies = F.col("count")
     counts = {
         "n_rows": copies,
         "n_repeats": copies - 1,
         "n_with_null": F.when(~present(*columns), copies),
-        **{name: F.when(fault, copies) for name, fault in faults.items()},
+        **{f"n_bad_{kind}": F.when(fault, copies) for kind, fault in faults.items()},
     }
-    return rows.groupBy(columns).count().agg(*[F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()])
+    totals = [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()]
+    return rows.groupBy(columns).count().agg(*totals)
 
 
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,11 +76,19 @@ def arrival_lags(rows: DataFrame, *keys: str) -> DataFrame:
     Rows that arrive together are ordered by `ts`, so none of them is behind another. This orders a
     whole feed, and so runs in blocks of one second of arrival.
     """
-    moments = rows.groupBy(*keys, "arrived_at", "ts").agg(F.count("*").alias("n_rows")).withColumn("newest", F.col("ts"))
+    moments = rows.groupBy(*keys, "arrived_at", "ts").agg(F.count("*").alias("n_rows"), F.col("ts").alias("newest"))
     seen = running(moments, keys, ["arrived_at", "ts"], {"newest": MAX}, blocks=[SECOND, DAY])
     return seen.withColumn("lag", seconds_between("ts", "newest")).drop("newest")
 
 
+def on_time(rows: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
+    """A live feed's rows, unchanged, that have a valid time and were at most `tolerance` seconds behind."""
+    lags = arrival_lags(with_event_time(rows.select("ts", "arrived_at")))
+    in_time = lags.where(F.col("lag") <= tolerance).select("arrived_at", F.col("ts").alias("_time"))
+    timed = rows.withColumn("_time", parse_time(F.col("ts")))
+    return timed.join(in_time, ["arrived_at", "_time"], "left_semi").select(rows.columns)
+
+
 def late_row_audit(tables: Mapping[str, DataFrame], tolerance: int = TOLERANCE) -> DataFrame:
     """Per live feed and hour of event time: how many rows were more than `tolerance` seconds behind."""
     return (

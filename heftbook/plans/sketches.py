@@ -51,11 +51,12 @@ def busiest_instruments(ticks: DataFrame, share: float = 0.01) -> DataFrame:
     if share <= 4 * error:
         raise ValueError(f"a share of {share} is too small to tell from the sketch's error")
     most = ceil(1 / (share - 2 * error))
+    sketch = F.expr(f"approx_top_k_accumulate(instrument_id, {INSTRUMENTS_TRACKED})")
     # Merging in two steps keeps a single task from receiving the sketch of every input partition.
     partial = (
         ticks.where(present("instrument_id"))
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(instrument_id, {INSTRUMENTS_TRACKED})").alias("sketch"))
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
     )
     merged = partial.agg(
         F.sum("n").alias("total_ticks"), F.expr(f"approx_top_k_combine(sketch, {INSTRUMENTS_TRACKED})").alias("sketch")

@@ -11,7 +11,7 @@ from heftbook.operators.joins import asof_join, band_join, lookup_join
 from heftbook.operators.running import SUM, running
 from heftbook.plans.positions import signed_holdings
 from heftbook.plans.quotes import first_price, last_price, positive_ticks, second_prices, usable_ticks
-from heftbook.sources.schemas import POSITION_KEY
+from heftbook.sources.schemas import POSITION_KEY, SessionFeeds
 
 FILL_COLUMNS = ("account_id", "order_id", "instrument_id", "ts", "trade_price")
 
@@ -68,22 +68,29 @@ def slippage(trades: DataFrame, ticks: DataFrame) -> DataFrame:
 def fills_with_nearby_ticks(trades: DataFrame, ticks: DataFrame, reach: int = SECOND) -> DataFrame:
     """Each fill that has ticks within `reach` seconds either side, with their number and price range."""
     fills = with_event_time(trades.where(present("instrument_id"))).select(*FILL_COLUMNS)
-    per_second = usable_ticks(ticks).groupBy("instrument_id", "ts").agg(
-        F.count("*").alias("n_ticks"), F.min("last_price").alias("low_price"), F.max("last_price").alias("high_price")
+    per_second = (
+        usable_ticks(ticks)
+        .groupBy("instrument_id", "ts")
+        .agg(F.count("*").alias("n"), F.min("last_price").alias("low"), F.max("last_price").alias("high"))
     )
-    band = [F.sum("n_ticks").alias("n_ticks"), F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price")]
+    band = [F.sum("n").alias("n_ticks"), F.min("low").alias("low_price"), F.max("high").alias("high_price")]
     matched = band_join(fills, per_second, ["instrument_id"], "ts", reach, *band)
     return matched.select(*FILL_COLUMNS, "n_ticks", "low_price", "high_price")
 
 
-def marked_profit(opening: DataFrame, trades: DataFrame, ticks: DataFrame) -> DataFrame:
+def marked_profit(feeds: SessionFeeds) -> DataFrame:
     """Each account's profit from holding its opening positions and trading, marked at the last prices."""
     bought, nothing = signed("trade_volume"), F.lit(0)
-    held = signed_holdings(opening).select(*POSITION_KEY, F.col("volume_change").alias("opened"), nothing.alias("bought"), nothing.alias("paid"))
-    traded = usable_trades(trades).groupBy(*POSITION_KEY).agg(
-        nothing.alias("opened"), F.sum(bought).alias("bought"), F.sum(bought * F.col("trade_price")).alias("paid")
+    held = signed_holdings(feeds.opening).select(
+        *POSITION_KEY, F.col("volume_change").alias("opened"), nothing.alias("bought"), nothing.alias("paid")
     )
-    marks = positive_ticks(ticks).groupBy("instrument_id").agg(first_price().alias("first"), last_price().alias("last"))
+    traded = (
+        usable_trades(feeds.trades)
+        .groupBy(*POSITION_KEY)
+        .agg(nothing.alias("opened"), F.sum(bought).alias("bought"), F.sum(bought * F.col("trade_price")).alias("paid"))
+    )
+    quotes = positive_ticks(feeds.ticks)
+    marks = quotes.groupBy("instrument_id").agg(first_price().alias("first"), last_price().alias("last"))
     start_value = F.sum(F.col("opened") * F.col("first"))
     end_value = F.sum((F.col("opened") + F.col("bought")) * F.col("last"))
     return (
@@ -114,9 +121,11 @@ def fifo_profit(trades: DataFrame) -> DataFrame:
         .agg(F.sum("trade_volume").alias("shares"))
     )
     bought, sold = sum_where(is_buy, shares), sum_where(~is_buy, shares)
-    volumes = lots.groupBy(*POSITION_KEY).agg(F.least(bought, sold).alias("matched_volume"), (bought - sold).alias("open_volume"))
+    volumes = lots.groupBy(*POSITION_KEY).agg(
+        F.least(bought, sold).alias("matched_volume"), (bought - sold).alias("open_volume")
+    )
 
-    counted = running(lots.withColumn("shares_so_far", shares), side, order, {"shares_so_far": SUM}, blocks=[10 * MINUTE])
+    counted = running(lots.withColumn("shares_so_far", shares), side, order, {"shares_so_far": SUM}, blocks=[MINUTE])
     unmatched_before = F.col("matched_volume") - (F.col("shares_so_far") - shares)
     used = F.greatest(F.least(shares, unmatched_before), F.lit(0))
     proceeds = F.when(is_buy, -used).otherwise(used) * F.col("trade_price")

@@ -100,7 +100,8 @@ def valuation_statement(holdings: DataFrame, prices: DataFrame) -> DataFrame:
 
 def top_holdings(holdings: DataFrame, prices: DataFrame, n: int = 2) -> DataFrame:
     """The `n` holding rows behind each account's weight in the report."""
-    ranked = top_weights(holding_values(holdings, prices), ACCOUNT_DAY, "holding_value", n, ["instrument_id"], "holding_rank")
+    values = holding_values(holdings, prices)
+    ranked = top_weights(values, ACCOUNT_DAY, "holding_value", n, ["instrument_id"], "holding_rank")
     return ranked.select(*ACCOUNT_DAY, "holding_rank", "instrument_id", "holding_value", "weight")
 
 

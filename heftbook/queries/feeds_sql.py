@@ -2,7 +2,7 @@
 
 from heftbook.queries import SESSION_OPEN
 from heftbook.queries.daily_sql import TOP_WEIGHT_HISTORY
-from heftbook.queries.shared_sql import LIVE_FEEDS, valid_time
+from heftbook.queries.shared_sql import LIVE_FEEDS, valid_time, with_lag
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 
@@ -94,7 +94,9 @@ GROUP BY ALL
 """
 
 
-def _quality(table: str, columns: str, direction: str = "NULL", volume: str = "NULL", price: str = "NULL", ts: str = "NULL") -> str:
+def _quality(
+    table: str, columns: str, direction: str = "NULL", volume: str = "NULL", price: str = "NULL", ts: str = "NULL"
+) -> str:
     return f"""
 SELECT '{table}' AS source_table, count(*) AS n_rows,
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT {columns} FROM {table})) AS n_repeats,
@@ -124,17 +126,6 @@ QUALITY_REPORT = "UNION ALL".join(
     ]
 )
 
-
-def with_lag(table: str) -> str:
-    """SQL for a table's rows with their `lag` behind the newest row that arrived strictly earlier."""
-    return f"""(
-    SELECT *, greatest(0, date_diff('second', ts, max(ts) OVER (
-        ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ))) AS lag
-    FROM {table}
-)"""
-
-
 LATE_ROW_AUDIT = f"""
 WITH {LIVE_FEEDS}
 SELECT source_table, date_trunc('hour', ts) + INTERVAL 1 HOUR AS hour_end, count(*) AS n_rows,

@@ -13,7 +13,7 @@ from heftbook.sources.archive import Archive
 
 
 def _snapshots(spark: SparkSession, data_dir: str, settings: IntradaySettings) -> DataFrame:
-    return intraday.session_snapshots(*Archive(spark, data_dir).session_tables(), settings)
+    return intraday.session_snapshots(Archive(spark, data_dir).session_tables(), settings)
 
 
 def position_changes(spark: SparkSession, data_dir: str, session_open: str = SESSION_OPEN) -> DataFrame:
@@ -24,12 +24,12 @@ def position_changes(spark: SparkSession, data_dir: str, session_open: str = SES
 
 def holding_values_asof(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
     """Every position change valued at the price in force at that moment."""
-    return intraday.holding_values(*Archive(spark, data_dir).session_tables(), settings)
+    return intraday.holding_values(Archive(spark, data_dir).session_tables(), settings)
 
 
 def minute_snapshots(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
     """Each holding's last known value at every minute until midnight."""
-    values = intraday.holding_values(*Archive(spark, data_dir).session_tables(), settings)
+    values = intraday.holding_values(Archive(spark, data_dir).session_tables(), settings)
     return intraday.step_snapshots(intraday.snapshot_spans(values, settings), settings)
 
 
@@ -53,14 +53,22 @@ def sliding_hour_concentration(spark: SparkSession, data_dir: str, settings: Int
     return intraday.sliding_concentration(_snapshots(spark, data_dir, settings), settings)
 
 
-def hourly_weight_and_value_replay(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
+def hourly_weight_and_value_replay(
+    spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION
+) -> DataFrame:
     """Both hourly outputs of the live job, rebuilt into two tables and read back."""
-    return replay_hourly(*Archive(spark, data_dir).session_tables(), scratch_folder(spark, "hourly").path, settings).read()
+    feeds = Archive(spark, data_dir).session_tables()
+    return replay_hourly(feeds, scratch_folder(spark, "hourly").path, settings).read()
+
+
+def hourly_late_row_impact(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
+    """Each account's hourly market value with and without the rows that were over five seconds late."""
+    return intraday.late_row_impact(Archive(spark, data_dir).session_tables(), settings)
 
 
 def mark_to_market_minutes(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
     """Market value and top-ten concentration in every minute of the session, revalued by every tick."""
-    return marking.mark_to_market(*Archive(spark, data_dir).session_tables(), settings)
+    return marking.mark_to_market(Archive(spark, data_dir).session_tables(), settings)
 
 
 def position_reconciliation(spark: SparkSession, data_dir: str, first_day: str = REPORT_DAY) -> DataFrame:

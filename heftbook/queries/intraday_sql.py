@@ -1,7 +1,7 @@
 """The results of `heftbook.queries.intraday`, stated in DuckDB SQL. The live twins must match them too."""
 
 from heftbook.queries import REPORT_DAY
-from heftbook.queries.shared_sql import INTRADAY, LIVE_FEEDS, signed, top_share
+from heftbook.queries.shared_sql import INTRADAY, LIVE_FEEDS, signed, top_share, with_lag
 
 POSITION_CHANGES = f"WITH {INTRADAY} FROM changes"
 
@@ -37,6 +37,20 @@ FROM (SELECT account_id, {_HOUR_END} AS ts, avg(weight) AS weight_top10 FROM ({M
 JOIN ({HOURLY_MARKET_VALUE}) USING (account_id, ts)
 """
 
+LATE_ROW_IMPACT = f"""
+WITH on_time_trades AS MATERIALIZED (
+    WITH {LIVE_FEEDS} SELECT * REPLACE (ts::VARCHAR AS ts) FROM {with_lag("timed_trades")} WHERE lag <= 5
+),
+on_time_ticks AS MATERIALIZED (
+    WITH {LIVE_FEEDS} SELECT * REPLACE (ts::VARCHAR AS ts) FROM {with_lag("timed_ticks")} WHERE lag <= 5
+)
+FROM ({HOURLY_MARKET_VALUE})
+LEFT JOIN (
+    WITH trades AS (FROM on_time_trades), price_ticks AS (FROM on_time_ticks)
+    SELECT account_id, ts, market_value AS on_time_value FROM ({HOURLY_MARKET_VALUE})
+) USING (account_id, ts)
+"""
+
 _MINUTE_CONCENTRATION = f"""
 WITH {INTRADAY}
 SELECT account_id, label_time, {top_share("holding_value", 10)} AS concentration

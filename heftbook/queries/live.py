@@ -1,92 +1,109 @@
 """The streaming jobs, each run to its end over a replay of the archived feeds."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heftbook.functions.times import time_literal
-from heftbook.plans import intraday
 from heftbook.plans.intraday import IntradaySettings
-from heftbook.queries import SESSION, SESSION_OPEN
+from heftbook.queries import SESSION
 from heftbook.sources.archive import Archive
 from heftbook.sources.csv_feeds import stream_session
-from heftbook.sources.schemas import OPENING_HOLDINGS, PRICE_TICKS, TRADES
+from heftbook.sources.schemas import OPENING_HOLDINGS, PRICE_TICKS, TRADES, SessionFeeds
 from heftbook.streaming import arrivals, current, market, valuation
+from heftbook.streaming.job import StreamJob
 from heftbook.streaming.replay import Replay
 
 TOP_TWO = replace(SESSION, top_n=2)
 
 
-def _session_streams(replay: Replay, archive: Archive, settings: IntradaySettings) -> list[DataFrame]:
+def _session_streams(replay: Replay, archive: Archive, settings: IntradaySettings) -> SessionFeeds:
     opening = replay.stream(archive.opening_holdings, time_literal(settings.session_open))
-    return [opening, replay.stream(archive.trades), replay.stream(archive.price_ticks)]
+    return SessionFeeds(opening, replay.stream(archive.trades), replay.stream(archive.price_ticks))
 
 
-def _replay_valuation(
-    spark: SparkSession, data_dir: str, job: type[valuation.LiveValuation], settings: IntradaySettings, deliveries: int = 2, **options: object
+def _replay_session(
+    archive: Archive,
+    job: Callable[[SessionFeeds, str, IntradaySettings], StreamJob],
+    settings: IntradaySettings,
+    deliveries: int = 2,
 ) -> DataFrame:
-    archive = Archive(spark, data_dir)
     replay = Replay.in_event_order(archive.trades, deliveries)
-    return replay.drive(job(*_session_streams(replay, archive, settings), replay.job_folder, settings, **options))
+    return replay.drive(job(_session_streams(replay, archive, settings), replay.job_folder, settings))
 
 
-def stream_hourly_weight_and_value(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
+def stream_hourly_weight_and_value(
+    spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION
+) -> DataFrame:
     """The live job end to end: from three CSV feeds to each account's hourly weight and market value."""
     archive = Archive(spark, data_dir)
     replay = Replay.in_event_order(archive.trades)
-    streams = stream_session(
+    feeds = stream_session(
         spark,
         replay.csv_folder(archive.opening_holdings, OPENING_HOLDINGS, time_literal(settings.session_open)),
         replay.csv_folder(archive.trades, TRADES, by_day=True),
         replay.csv_folder(archive.price_ticks, PRICE_TICKS),
         multiline=True,
     )
-    return replay.drive(valuation.LiveHourlyReport(*streams, replay.job_folder, settings))
+    return replay.drive(valuation.LiveHourlyReport(feeds, replay.job_folder, settings))
 
 
 def stream_hourly_value_restart(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
     """Each account's hourly market value, from a job that is stopped in mid-session and resumed."""
-    return _replay_valuation(spark, data_dir, valuation.LiveHourlyValues, settings, deliveries=3)
+    return _replay_session(Archive(spark, data_dir), valuation.live_window_values, settings, deliveries=3)
+
+
+def stream_hourly_top_ten_concentration(
+    spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION
+) -> DataFrame:
+    """The mean and peak combined share of each account's ten largest holdings, emitted every hour."""
+    return _replay_session(Archive(spark, data_dir), valuation.live_window_concentration, settings)
 
 
 def stream_holding_values(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
     """Position changes valued live, each at the price in force at its event time."""
-    return _replay_valuation(spark, data_dir, valuation.LiveValuation, settings)
+    return _replay_session(Archive(spark, data_dir), valuation.LiveValuation, settings)
 
 
 def stream_minute_snapshots(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
     """Each holding's last known value, emitted every minute."""
-    return _replay_valuation(spark, data_dir, valuation.LiveStepFigures, settings, figure=intraday.step_snapshots)
+    return _replay_session(Archive(spark, data_dir), valuation.live_snapshots, settings)
 
 
 def stream_minute_market_value(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
     """Each account's market value, emitted every minute."""
-    return _replay_valuation(spark, data_dir, valuation.LiveStepFigures, settings, figure=intraday.step_market_values)
+    return _replay_session(Archive(spark, data_dir), valuation.live_market_values, settings)
 
 
-def stream_minute_top_ten_weights(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
+def stream_minute_top_ten_weights(
+    spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION
+) -> DataFrame:
     """Each account's ten most valuable instruments and their weights, emitted every minute."""
-    return _replay_valuation(spark, data_dir, valuation.LiveStepFigures, settings, figure=intraday.step_top_weights)
+    return _replay_session(Archive(spark, data_dir), valuation.live_top_weights, settings)
 
 
 def stream_concentration_alerts(spark: SparkSession, data_dir: str, settings: IntradaySettings = TOP_TWO) -> DataFrame:
     """Alerts raised when an account's two largest holdings pass 80% of its value, and cleared when they fall back."""
-    return _replay_valuation(spark, data_dir, valuation.ConcentrationAlerts, settings)
+    return _replay_session(Archive(spark, data_dir), valuation.ConcentrationAlerts, settings)
 
 
 def stream_live_concentration(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
     """Each account's current market value and top-ten concentration."""
     archive = Archive(spark, data_dir)
     replay = Replay.in_arrival_order(archive.trades)
-    return replay.drive(current.LiveConcentration(*_session_streams(replay, archive, settings), replay.job_folder, settings))
+    feeds = _session_streams(replay, archive, settings)
+    return replay.drive(current.LiveConcentration(feeds, replay.job_folder, settings))
 
 
-def stream_current_holdings_upsert(spark: SparkSession, data_dir: str, session_open: str = SESSION_OPEN) -> DataFrame:
+def stream_current_holdings_upsert(
+    spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION
+) -> DataFrame:
     """Every account's current position in each instrument."""
     archive = Archive(spark, data_dir)
     replay = Replay.in_arrival_order(archive.trades)
-    opening = replay.stream(archive.opening_holdings, time_literal(session_open))
-    return replay.drive(current.current_holdings(opening, replay.stream(archive.trades), replay.job_folder, session_open))
+    opening = replay.stream(archive.opening_holdings, time_literal(settings.session_open))
+    return replay.drive(current.current_holdings(opening, replay.stream(archive.trades), replay.job_folder, settings))
 
 
 def stream_latest_prices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +120,12 @@ def stream_repeated_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.drive(current.repeated_fills(replay.stream(trades), replay.job_folder))
 
 
-def stream_position_changelog(spark: SparkSession, data_dir: str, session_open: str = SESSION_OPEN) -> DataFrame:
+def stream_position_changelog(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
     """Every update of a position with its old and new volume, in order of arrival."""
     archive = Archive(spark, data_dir)
     replay = Replay.in_arrival_order(archive.trades)
-    return replay.drive(arrivals.PositionChangelog(archive.opening_holdings, replay.stream(archive.trades), replay.job_folder, session_open))
+    trades = replay.stream(archive.trades)
+    return replay.drive(arrivals.PositionChangelog(archive.opening_holdings, trades, replay.job_folder, settings))
 
 
 def stream_minute_flow_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +160,5 @@ def stream_off_market_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fills priced outside the range of the ticks within one second."""
     archive = Archive(spark, data_dir)
     replay = Replay.in_event_order(archive.trades)
-    return replay.drive(market.off_market_trades(replay.stream(archive.trades), replay.stream(archive.price_ticks), replay.job_folder))
+    trades, ticks = replay.stream(archive.trades), replay.stream(archive.price_ticks)
+    return replay.drive(market.off_market_trades(trades, ticks, replay.job_folder))

@@ -3,8 +3,7 @@
 The jobs that have a batch twin share its statement in `heftbook.queries.intraday_sql`.
 """
 
-from heftbook.queries.feeds_sql import with_lag
-from heftbook.queries.shared_sql import INTRADAY, LIVE_FEEDS, signed, top_share
+from heftbook.queries.shared_sql import INTRADAY, LIVE_FEEDS, signed, top_share, with_lag
 from heftbook.queries.trading_sql import fills_near_ticks
 
 CONCENTRATION_ALERTS = f"""
@@ -67,7 +66,8 @@ _MINUTE_END = "date_trunc('minute', ts) + INTERVAL 1 MINUTE"
 
 ON_TIME_FLOW = f"""
 WITH {LIVE_FEEDS}
-SELECT account_id, {_MINUTE_END} AS minute_end, count(*) AS n_trades, sum({signed("trade_volume")})::BIGINT AS net_volume
+SELECT account_id, {_MINUTE_END} AS minute_end, count(*) AS n_trades,
+       sum({signed("trade_volume")})::BIGINT AS net_volume
 FROM {with_lag("timed_trades")}
 WHERE lag <= 5 AND account_id IS NOT NULL AND trade_volume IS NOT NULL
 GROUP BY ALL

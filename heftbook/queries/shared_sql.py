@@ -23,6 +23,16 @@ def top_share(value: str, n: int) -> str:
     return f"list_sum(list({value} ORDER BY {value} DESC NULLS LAST)[1:{n}]) / nullif(sum({value}), 0)"
 
 
+def with_lag(table: str) -> str:
+    """SQL for a table's rows with their `lag` behind the newest row that arrived strictly earlier."""
+    return f"""(
+    SELECT *, greatest(0, date_diff('second', ts, max(ts) OVER (
+        ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ))) AS lag
+    FROM {table}
+)"""
+
+
 DAILY = """
 closes AS (
     SELECT instrument_id, dt, CASE WHEN isfinite(last_price) THEN last_price END AS close, ts,

@@ -30,7 +30,7 @@ def trade_tick_interval_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marked_profit_and_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's profit since the open, at the latest prices."""
-    return trading.marked_profit(*Archive(spark, data_dir).session_tables())
+    return trading.marked_profit(Archive(spark, data_dir).session_tables())
 
 
 def fifo_realized_profit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +13,39 @@ from heftbook.sources.folders import Folder, FreshFolder
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # Unlike the default encoding, this one lets filters on a time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a hot key's partition even if that costs a shuffle, and do not sort a table to join a small one.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A live job runs the same few hundred generated classes in every micro-batch. They are compiled
+    # just once if the cache has room for them and the stream shares the session's class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Master and resources come from `spark-submit` or `settings`."""
     return SparkSession.builder.appName("heftbook").config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without that setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="heftbook-")
     if context.getCheckpointDir() is None:
@@ -54,17 +72,30 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` for the length of a block. Threads that share the session take turns."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those `settings` that the session does not set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    """Like `session_settings`, but what the session sets itself stays as it is."""
+    with _settings_lock:
+        unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+        with session_settings(spark, unset):
+            yield
 
 
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heftbook.sources import schemas
-from heftbook.sources.schemas import Feed
+from heftbook.sources.schemas import Feed, SessionFeeds
 
 
 @dataclass(frozen=True)
@@ -27,9 +27,9 @@ class Archive:
         wanted = F.lit(True) if day is None else F.col("dt") == day
         return self.daily_holdings.where(wanted), self.daily_prices.where(wanted)
 
-    def session_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def session_tables(self) -> SessionFeeds:
         """Opening holdings, trades and price ticks."""
-        return self.opening_holdings, self.trades, self.price_ticks
+        return SessionFeeds(self.opening_holdings, self.trades, self.price_ticks)
 
     @property
     def daily_holdings(self) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from heftbook.sources.folders import Folder
-from heftbook.sources.schemas import OPENING_HOLDINGS, PRICE_TICKS, TRADES, Feed
+from heftbook.sources.schemas import OPENING_HOLDINGS, PRICE_TICKS, TRADES, Feed, SessionFeeds
 from heftbook.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
@@ -25,7 +25,9 @@ def write_csv(rows: DataFrame, feed: Feed, folder: str, *split_by: str) -> None:
     writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def read_csv(spark: SparkSession, feed: Feed, folder: str, day: str | None = None, multiline: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, feed: Feed, folder: str, day: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Read a feed's folder, or only its folder of one day, without listing the others.
 
     Pass `multiline` if quoted fields may hold line breaks; Spark then cannot split a large file.
@@ -41,15 +43,26 @@ def stream_csv(
     spark: SparkSession, feed: Feed, folder: str, files_per_batch: int | None = None, multiline: bool = False
 ) -> DataFrame:
     """Follow a feed's folder and all its subfolders, oldest file first."""
-    reader = spark.readStream.schema(feed.fields).options(**_READ_OPTIONS, multiLine=multiline, recursiveFileLookup=True)
+    reader = spark.readStream.options(**_READ_OPTIONS, multiLine=multiline, recursiveFileLookup=True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(folder)
+    return reader.schema(feed.fields).csv(folder)
 
 
 def stream_session(
-    spark: SparkSession, opening: str, trades: str, ticks: str, files_per_batch: int | None = None, multiline: bool = False
-) -> list[DataFrame]:
-    """Follow the folders of opening holdings, trades and price ticks."""
-    folders = {OPENING_HOLDINGS: opening, TRADES: trades, PRICE_TICKS: ticks}
-    return [stream_csv(spark, feed, folder, files_per_batch, multiline) for feed, folder in folders.items()]
+    spark: SparkSession,
+    opening: str,
+    trades: str,
+    ticks: str,
+    files_per_batch: int | None = None,
+    multiline: bool = False,
+) -> SessionFeeds:
+    """Follow the folders of opening holdings, trades and price ticks.
+
+    `files_per_batch` does not hold back opening holdings: all are due at the open, and would be late after it.
+    """
+    return SessionFeeds(
+        stream_csv(spark, OPENING_HOLDINGS, opening, None, multiline),
+        stream_csv(spark, TRADES, trades, files_per_batch, multiline),
+        stream_csv(spark, PRICE_TICKS, ticks, files_per_batch, multiline),
+    )

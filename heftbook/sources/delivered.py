@@ -30,9 +30,11 @@ def restore_files(lines: DataFrame, feed: Feed, folder: str) -> None:
     A file too large for one task is continued in `<file>.2`, `<file>.3` and so on.
     """
     landing = Folder(lines.sparkSession, folder)
-    ordered = lines.where(F.col("feed") == feed.name).hint("rebalance", "file_path").sortWithinPartitions("file_path", "line_id")
+    by_file = lines.where(F.col("feed") == feed.name).hint("rebalance", "file_path")
+    ordered = by_file.sortWithinPartitions("file_path", "line_id").select("file_path", "raw_line")
     with FreshFolder(landing, ".restoring") as path:
-        ordered.select("file_path", "raw_line").write.partitionBy("file_path").text(path, compression="none")
+        # Reading takes off one CRLF, so even a line that itself ends in a carriage return comes back as it was.
+        ordered.write.partitionBy("file_path").text(path, compression="none", lineSep="\r\n")
         written = Folder(lines.sparkSession, path)
         for partition, parts in groupby(written.find("file_path=*/part-*"), lambda name: name.partition("/")[0]):
             file_path = unquote(partition.removeprefix("file_path="))

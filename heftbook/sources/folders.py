@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(self._hadoop_path(self.path))
 
@@ -22,6 +22,11 @@ class Folder:
         """The folder's absolute path as Spark spells it in the URIs of the files that it reads."""
         return self._root.toUri().getRawPath()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the folder is on a disk or network share of the operating system."""
+        return self._root.toUri().getScheme() == "file"
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
@@ -35,15 +40,15 @@ class Folder:
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def move(self, name: str, target: str) -> None:
-        """Rename a file or folder to the full path `target` on the same file system."""
+        """Rename a file or folder to the full path `target`, on the same file system and not yet taken."""
         destination = self._hadoop_path(target)
         if not self._files.exists(destination.getParent()):
             self._files.mkdirs(destination.getParent())
-        if not self._files.rename(self._hadoop_path(self / name), destination):
+        if self._files.exists(destination) or not self._files.rename(self._hadoop_path(self / name), destination):
             raise OSError(f"cannot move {self / name} to {target}")
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small file that readers see whole or not at all."""
+        """Write a small new file that readers see whole or not at all."""
         hidden = f".{uuid4().hex}"
         stream = self._files.create(self._hadoop_path(self / hidden))
         try:

@@ -1,8 +1,19 @@
 """The declared layout of the five feeds. Nothing is inferred from data."""
 
 from dataclasses import dataclass
-
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 POSITION_KEY = ("account_id", "instrument_id")
 
@@ -47,6 +58,14 @@ class Feed:
         return extended(self.fields, ts=TimestampType()) if "ts" in self.fields.names else self.fields
 
 
+class SessionFeeds(NamedTuple):
+    """The three feeds that intraday valuation needs, as tables or as streams."""
+
+    opening: DataFrame
+    trades: DataFrame
+    ticks: DataFrame
+
+
 _HOLDING = schema_of(account_id=LongType(), instrument_id=StringType(), direction=StringType(), volume=IntegerType())
 _QUOTE = schema_of(instrument_id=StringType(), last_price=DoubleType(), ts=StringType())
 _FILL = schema_of(

@@ -1,16 +1,15 @@
-"""Parquet tables that a job can write to again after a failure without repeating rows.
+"""Parquet tables that a job can write to again after a failure without losing or repeating rows.
 
-Plain Parquet has no MERGE and no transactions. `DayTable` relies on Spark's overwrite of single
-partitions. `AppendTable` and `KeyedTable` write every commit to a new folder, which counts once
-Spark has marked it `_SUCCESS`; a commit has a version number, and committing a version a second
-time does nothing. Each table has one writer at a time.
+Plain Parquet has no MERGE and no transactions. So every write is a *commit* to a new folder,
+`commit=<version>_<kind>_<unique id>`, which counts once Spark has marked it `_SUCCESS`. Nothing
+is overwritten, and a reader never sees half a write. Each table has one writer at a time.
 """
 
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
@@ -25,41 +24,7 @@ def as_schema(schema: StructType | str) -> StructType:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).limit(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-
-
-class DayTable:
-    """A table split into `dt=DAY` folders, written a whole day at a time."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = as_schema(schema)
-
-    def read(self) -> DataFrame:
-        if not self.folder.find("dt=*"):
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder.path).select(self.schema.names)
-
-    def days(self) -> list[str]:
-        """The days that have been written."""
-        return list(self._day_folders())
-
-    def replace_days(self, rows: DataFrame, days: Iterable[str] = ()) -> None:
-        """Replace the days that occur in `rows`, and empty those of `days` that do not."""
-        wanted = set(days)
-        before = {name: self._files(name) for day, name in self._day_folders().items() if day in wanted}
-        rows = rows.select(self.schema.names)
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite", "dt")
-        for name, files in before.items():
-            if self._files(name) == files:
-                no_rows(self.spark, self.schema).drop("dt").write.parquet(self.folder / name, "overwrite")
-
-    def _day_folders(self) -> dict[str, str]:
-        return {unquote(name.removeprefix("dt=")): name for name in self.folder.find("dt=*")}
-
-    def _files(self, day_folder: str) -> list[str]:
-        return self.folder.find(f"{day_folder}/part-*")
+    return spark.read.schema(schema).parquet().limit(0)
 
 
 class _Commit(NamedTuple):
@@ -68,59 +33,82 @@ class _Commit(NamedTuple):
     name: str
 
 
-class _CommittedTable:
-    """Commits in folders named `commit=<version>_<kind>_<unique id>`."""
-
+class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = as_schema(schema)
 
     def has_version(self, version: int) -> bool:
-        return bool(self.folder.find(f"commit={version}_*/_SUCCESS"))
+        return bool(self._commits(version))
 
     def latest_version(self, before: int | None = None) -> int | None:
-        return max((commit.version for commit in self._commits(before)), default=None)
+        return max((commit.version for commit in self._commits(before=before)), default=None)
 
-    def _commits(self, before: int | None = None) -> list[_Commit]:
+    def _commits(self, version: int | None = None, before: int | None = None) -> list[_Commit]:
         commits = []
-        for marker in self.folder.find("commit=*/_SUCCESS"):
+        for marker in self.folder.find(f"commit={'*' if version is None else version}_*/_SUCCESS"):
             name = marker.partition("/")[0]
-            version, kind, _ = name.removeprefix("commit=").split("_")
-            commits.append(_Commit(int(version), kind, name))
+            number, kind, _ = name.removeprefix("commit=").split("_")
+            commits.append(_Commit(int(number), kind, name))
         return sorted(commit for commit in commits if before is None or commit.version < before)
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> FreshFolder:
+    def _commit(self, writer: DataFrameWriter, version: int, kind: str, subfolders: Iterable[str] = ()) -> FreshFolder:
         target = FreshFolder(self.folder, f"commit={version}_{kind}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target.path)
+        for name in subfolders:
+            Folder(self.spark, f"{target.path}/{name}").create()
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target.path, mode="append")
         return target
 
-    def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
+    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
         schema = extended(schema, commit=StringType())
-        if not commits:
+        if not names:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*[self.folder / commit.name for commit in commits])
+        return reader.parquet(*[self.folder / name for name in names])
 
 
-class AppendTable(_CommittedTable):
-    """A table that only grows."""
+class AppendTable(_Table):
+    """A table that only grows. Appending a version a second time does nothing."""
 
     def append(self, rows: DataFrame, version: int) -> None:
         if not self.has_version(version):
-            self._commit(rows.select(self.schema.names), version, "rows")
+            self._commit(rows.select(self.schema.names).write, version, "rows")
 
     def read(self, version: int | None = None) -> DataFrame:
         """All rows, or only those appended as `version`."""
-        commits = [commit for commit in self._commits() if version in (None, commit.version)]
-        return self._scan(commits, self.schema).drop("commit")
+        return self._scan([commit.name for commit in self._commits(version)], self.schema).drop("commit")
+
+
+class DayTable(_Table):
+    """A table split into `dt=DAY` folders. Each day is read from the latest commit that has it."""
+
+    def read(self) -> DataFrame:
+        return self._scan(list(self._day_folders().values()), self.schema).select(self.schema.names)
+
+    def days(self) -> list[str]:
+        """The days that have been written."""
+        return sorted(self._day_folders())
+
+    def replace_days(self, rows: DataFrame, days: Iterable[str] = ()) -> None:
+        """Replace the days that occur in `rows`, and empty those of `days` that do not."""
+        stored = self._day_folders()
+        replaced = [stored[day].partition("/")[2] for day in days if day in stored]
+        writer = rows.select(self.schema.names).write.partitionBy("dt")
+        self._commit(writer, (self.latest_version() or 0) + 1, "days", subfolders=replaced)
 
+    def _day_folders(self) -> dict[str, str]:
+        order = {commit.name: place for place, commit in enumerate(self._commits())}
+        found = [name.split("/") for name in self.folder.find("commit=*/dt=*")]
+        committed = sorted((order[commit], commit, day) for commit, day in found if commit in order)
+        return {unquote(day.removeprefix("dt=")): f"{commit}/{day}" for _, commit, day in committed}
 
-class KeyedTable(_CommittedTable):
-    """A table with one row per key, kept by upserts and deletes.
 
-    A merge writes only the changed rows, and reading takes each key's latest. After
-    `compact_after` merges the next one writes the table in full, which bounds the work of reading.
+class KeyedTable(_Table):
+    """A table with one row per key, kept by upserts and deletes. Merging a version a second time does nothing.
+
+    A merge writes only the changed rows, and reading takes each key's latest. After every
+    `compact_after` merges the table is also written in full, which bounds the work of reading.
     Without `keep_history`, the commits made in this run are removed two compactions later.
     """
 
@@ -137,48 +125,52 @@ class KeyedTable(_CommittedTable):
         self.keys = list(keys)
         self.compact_after = compact_after
         self.keep_history = keep_history
-        self._own_commits: dict[int, FreshFolder] = {}
+        self._own_commits: list[tuple[int, FreshFolder]] = []
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before version `before`."""
-        commits = self._since_compaction(self._commits(before))
-        rows = self._scan(commits[:1], self.schema).drop("commit")
-        return self._applied(rows, self._latest_changes(commits[1:])) if commits[1:] else rows
+        names = [commit.name for commit in self._since_compaction(before)]
+        rows = self._scan(names[:1], self.schema).drop("commit")
+        return self._applied(rows, self._latest_changes(names[1:])) if names[1:] else rows
 
     def merge(self, rows: DataFrame, version: int, delete: Column | None = None) -> None:
         """Insert or update `rows`, one per key; the keys of rows that meet `delete` are deleted instead."""
         if self.has_version(version):
             return
-        commits = self._since_compaction(self._commits())
+        commits = self._since_compaction()
         if commits and version < commits[-1].version:
             raise ValueError(f"{self.folder.path} is at version {commits[-1].version} and cannot take {version}")
 
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
         changes = rows.select(*self.schema.names, deleted.alias("_deleted"))
-        if 0 < len(commits) <= self.compact_after:
-            self._own_commits[version] = self._commit(changes, version, "changes")
-        else:
-            self._own_commits[version] = self._commit(self._applied(self.read(), changes), version, "full")
-            self._forget(before=commits[0].version if commits else version)
-
-    def _forget(self, before: int) -> None:
-        if not self.keep_history:
-            for version in [version for version in self._own_commits if version < before]:
-                self._own_commits.pop(version).remove()
-
-    @staticmethod
-    def _since_compaction(commits: list[_Commit]) -> list[_Commit]:
+        if not commits:
+            self._store(self._kept(changes), version, "full")
+            return
+        self._store(changes, version, "changes")
+        if len(commits) >= self.compact_after:
+            self._store(self.read(), version, "full")
+            while not self.keep_history and self._own_commits[0][0] < commits[0].version:
+                self._own_commits.pop(0)[1].remove()
+
+    def _store(self, rows: DataFrame, version: int, kind: str) -> None:
+        self._own_commits.append((version, self._commit(rows.write, version, kind)))
+
+    def _since_compaction(self, before: int | None = None) -> list[_Commit]:
+        commits = self._commits(before=before)
         return commits[max((place for place, commit in enumerate(commits) if commit.kind == "full"), default=0) :]
 
-    def _latest_changes(self, commits: Sequence[_Commit]) -> DataFrame:
-        changes = self._scan(commits, extended(self.schema, _deleted=BooleanType()))
-        if len(commits) == 1:
+    def _latest_changes(self, names: Sequence[str]) -> DataFrame:
+        changes = self._scan(names, extended(self.schema, _deleted=BooleanType()))
+        if len(names) == 1:
             return changes
         version = F.substring_index("commit", "_", 1).cast("bigint")
         values = [name for name in changes.columns if name not in (*self.keys, "commit")]
         return changes.groupBy(*self.keys).agg(*[F.max_by(name, version).alias(name) for name in values])
 
+    def _kept(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("_deleted")).select(self.schema.names)
+
     def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         changed = changes.select([F.col(key).alias(f"_changed_{key}") for key in self.keys])
-        unchanged = rows.join(changed, [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys], "left_anti")
-        return unchanged.unionByName(changes.where(~F.col("_deleted")).select(self.schema.names))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
+        return rows.join(changed, same_key, "left_anti").unionByName(self._kept(changes))

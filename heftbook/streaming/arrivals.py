@@ -15,12 +15,13 @@ from heftbook.functions.times import MINUTE, SECOND, window_end, with_event_time
 from heftbook.operators.joins import lookup_join
 from heftbook.operators.ranking import latest_rows
 from heftbook.operators.running import MAX, SUM, running
+from heftbook.plans.intraday import IntradaySettings
 from heftbook.plans.positions import current_positions, opening_movements, trade_movements
 from heftbook.plans.quality import TOLERANCE, arrival_lags
 from heftbook.session import run_together, staged
 from heftbook.sources.schemas import POSITION_KEY
 from heftbook.streaming.clock import END_OF_TIME
-from heftbook.streaming.job import BEGINNING_OF_TIME, OrderedJob
+from heftbook.streaming.job import BEGINNING_OF_TIME, OrderedJob, Period
 
 logger = logging.getLogger(__name__)
 
@@ -31,19 +32,22 @@ class PositionChangelog(OrderedJob):
     `opening` is a table, not a stream: it is in place before the first trade and makes no updates.
     """
 
-    SCHEMA = "account_id bigint, instrument_id string, arrived_at timestamp, old_volume bigint, new_volume bigint, ts timestamp"
+    SCHEMA = (
+        "account_id bigint, instrument_id string, arrived_at timestamp, "
+        "old_volume bigint, new_volume bigint, ts timestamp"
+    )
 
-    def __init__(self, opening: DataFrame, trades: DataFrame, folder: str, session_open: str, tolerance: int = TOLERANCE):
+    def __init__(self, opening: DataFrame, trades: DataFrame, folder: str, settings: IntradaySettings):
         super().__init__(
             [trade_movements(trades, "arrived_at")],
             folder,
-            tolerance,
+            settings.tolerance,
             time="arrived_at",
             keys=POSITION_KEY,
             aggregates=[F.sum("volume_change").alias("volume_change"), F.max("ts").alias("ts")],
-            period=SECOND,
+            period=Period(SECOND),
         )
-        self._opening = current_positions(opening_movements(opening, session_open))
+        self._opening = current_positions(opening_movements(opening, settings.session_open, settings.signed_opening))
         self.positions = self._keyed_table("positions", self._opening.schema, POSITION_KEY)
         self.log = self._append_table("log", self.SCHEMA)
 
@@ -58,17 +62,17 @@ class PositionChangelog(OrderedJob):
             .join(rows, list(POSITION_KEY), "left_semi")
             .withColumn("arrived_at", F.timestamp_seconds(F.lit(BEGINNING_OF_TIME)))
         )
-        entries = rows.withColumn("total_volume", F.col("volume_change")).unionByName(brought_forward, allowMissingColumns=True)
+        arrived = rows.withColumn("total_volume", F.col("volume_change"))
         so_far = running(
-            entries.withColumn("n_entries", F.lit(1)),
+            arrived.unionByName(brought_forward, allowMissingColumns=True).withColumn("n_entries", F.lit(1)),
             POSITION_KEY,
             ["arrived_at"],
             {"total_volume": SUM, "ts": MAX, "n_entries": SUM},
-            blocks=[10 * MINUTE],
+            blocks=[MINUTE],
         )
         old_volume = F.when(F.col("n_entries") > 1, F.col("total_volume") - F.col("volume_change"))
-        updates = so_far.where(present("volume_change")).withColumns({"old_volume": old_volume, "new_volume": F.col("total_volume")})
-        self.log.append(updates, end)
+        updates = so_far.withColumns({"old_volume": old_volume, "new_volume": F.col("total_volume")})
+        self.log.append(updates.where(present("volume_change")), end)
         latest = latest_rows(self.log.read(end), POSITION_KEY, "arrived_at")
         self.positions.merge(latest.withColumnRenamed("new_volume", "total_volume"), end)
 
@@ -98,7 +102,7 @@ class OnTimeFlow(OrderedJob):
             time="arrived_at",
             keys=["ts", "account_id"],
             aggregates=[F.count("*").alias("n_trades"), F.sum("net_volume").alias("net_volume")],
-            period=SECOND,
+            period=Period(SECOND),
         )
         self.minutes = self._append_table("minutes", self.SCHEMA)
         self.open_minutes = self._keyed_table("open_minutes", self.SCHEMA, self.KEY)
@@ -118,7 +122,7 @@ class OnTimeFlow(OrderedJob):
         is_late = F.col("lag") > self.clock.tolerance
         with staged(self.spark, lookup_join(seen, arrival_lags(seen), ["arrived_at", "ts"])) as judged:
             n_late = F.coalesce(F.max("n_late"), F.lit(0)) + sum_where(is_late, F.col("n_trades"))
-            progress = judged.agg(F.max("arrived_at").alias("arrived_at"), F.max("ts").alias("ts"), n_late.alias("n_late"))
+            progress = judged.agg(*[F.max(time).alias(time) for time in ("arrived_at", "ts")], n_late.alias("n_late"))
             newest, dropped = progress.select(F.unix_seconds("ts"), "n_late").first()
 
             on_time = judged.where(~is_late & present("account_id")).withColumn("minute_end", window_end("ts", MINUTE))
@@ -128,7 +132,8 @@ class OnTimeFlow(OrderedJob):
                 .groupBy(*self.KEY)
                 .agg(F.sum("n_trades").alias("n_trades"), F.sum("net_volume").alias("net_volume"))
             )
-            is_closed = F.lit(end >= END_OF_TIME) | (F.unix_seconds("minute_end") + self.clock.tolerance <= F.lit(newest))
+            is_passed = F.unix_seconds("minute_end") + self.clock.tolerance <= F.lit(newest)
+            is_closed = is_passed | F.lit(end >= END_OF_TIME)
             run_together(
                 self.spark,
                 lambda: self.minutes.append(flow.where(is_closed), end),

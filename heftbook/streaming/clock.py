@@ -43,7 +43,8 @@ class Clock:
         beats = self._declared.withColumn("offset", F.explode(F.lit([self.tolerance, *offsets]))).select(
             *[value.alias(name) for name, value in columns.items()], F.lit(True).alias("_is_beat")
         )
-        return events.withColumn("_is_beat", F.lit(False)).unionByName(beats).withWatermark(time, f"{self.tolerance} seconds")
+        together = events.withColumn("_is_beat", F.lit(False)).unionByName(beats)
+        return together.withWatermark(time, f"{self.tolerance} seconds")
 
     def watermarked(self, events: DataFrame, time: str = "ts") -> DataFrame:
         """The events with a watermark on `time` that follows the clock. Filter them before, not after."""

@@ -11,15 +11,16 @@ from heftbook.functions.nulls import present
 from heftbook.operators.joins import lookup_join
 from heftbook.operators.ranking import top_share
 from heftbook.plans import positions, quotes
-from heftbook.plans.intraday import IntradaySettings
+from heftbook.plans.intraday import IntradaySettings, session_movements
 from heftbook.session import run_together
-from heftbook.sources.schemas import POSITION_KEY, TRADES
+from heftbook.sources.schemas import POSITION_KEY, TRADES, SessionFeeds
 from heftbook.streaming.job import BatchwiseJob, UpsertJob
 
 
-def current_holdings(opening: DataFrame, trades: DataFrame, folder: str, session_open: str) -> UpsertJob:
+def current_holdings(opening: DataFrame, trades: DataFrame, folder: str, settings: IntradaySettings) -> UpsertJob:
     """Keep every account's current position in each instrument."""
-    return UpsertJob(positions.current_positions(positions.movements(opening, trades, session_open)), folder, POSITION_KEY)
+    moves = positions.movements(opening, trades, settings.session_open, settings.signed_opening)
+    return UpsertJob(positions.current_positions(moves), folder, POSITION_KEY)
 
 
 def current_prices(ticks: DataFrame, folder: str) -> UpsertJob:
@@ -34,7 +35,9 @@ def repeated_fills(trades: DataFrame, folder: str) -> UpsertJob:
     """
     fill = TRADES.fields.names
     copies = trades.groupBy(fill).agg(
-        F.count("*").alias("n_copies"), F.min("arrived_at").alias("first_arrival"), F.max("arrived_at").alias("last_arrival")
+        F.count("*").alias("n_copies"),
+        F.min("arrived_at").alias("first_arrival"),
+        F.max("arrived_at").alias("last_arrival"),
     )
     return UpsertJob(copies.where(F.col("n_copies") > 1), folder, fill)
 
@@ -45,28 +48,34 @@ class LiveConcentration(BatchwiseJob):
     A micro-batch revalues the accounts that traded in it and those that hold an instrument it priced.
     """
 
+    POSITIONS_SCHEMA = "account_id bigint, instrument_id string, total_volume bigint"
+    ACCOUNTS_SCHEMA = "account_id bigint, market_value double, concentration double, n_unpriced bigint"
+
     output_mode = "update"
 
-    def __init__(self, opening: DataFrame, trades: DataFrame, ticks: DataFrame, folder: str, settings: IntradaySettings):
+    def __init__(self, feeds: SessionFeeds, folder: str, settings: IntradaySettings):
         # One aggregation serves both feeds: a row without an account is an instrument's price.
-        events = positions.movements(opening, trades, settings.session_open).unionByName(
-            quotes.usable_ticks(ticks).select("instrument_id", "ts", "last_price"), allowMissingColumns=True
+        ticks = quotes.usable_ticks(feeds.ticks).select("instrument_id", "ts", "last_price")
+        latest = (
+            session_movements(feeds, settings)
+            .unionByName(ticks, allowMissingColumns=True)
+            .groupBy(*POSITION_KEY)
+            .agg(F.sum("volume_change").alias("total_volume"), quotes.last_price().alias("last_price"))
         )
-        latest = events.groupBy(*POSITION_KEY).agg(F.sum("volume_change").alias("total_volume"), quotes.last_price().alias("last_price"))
         super().__init__(latest, folder)
         self.top_n = settings.top_n
-        self.positions = self._keyed_table("positions", "account_id bigint, instrument_id string, total_volume bigint", POSITION_KEY)
+        self.positions = self._keyed_table("positions", self.POSITIONS_SCHEMA, POSITION_KEY)
         self.prices = self._keyed_table("prices", "instrument_id string, last_price double", ["instrument_id"])
-        self.accounts = self._keyed_table(
-            "accounts", "account_id bigint, market_value double, concentration double, n_unpriced bigint", ["account_id"]
-        )
+        self.accounts = self._keyed_table("accounts", self.ACCOUNTS_SCHEMA, ["account_id"])
 
     def result(self) -> DataFrame:
         return self.accounts.read()
 
     def _process(self, rows: DataFrame, batch_id: int) -> None:
         traded, repriced = rows.where(present("account_id")), rows.where(~present("account_id"))
-        run_together(self.spark, lambda: self.positions.merge(traded, batch_id), lambda: self.prices.merge(repriced, batch_id))
+        run_together(
+            self.spark, lambda: self.positions.merge(traded, batch_id), lambda: self.prices.merge(repriced, batch_id)
+        )
 
         held = self.positions.read()
         holders = held.join(repriced, "instrument_id", "left_semi")

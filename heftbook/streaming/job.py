@@ -7,6 +7,7 @@ resumes where it stopped.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,21 +15,37 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from heftbook.functions.times import DAY
-from heftbook.session import default_settings, staged
+from heftbook.session import default_settings, is_local, session_settings, staged
+from heftbook.sources.folders import Folder
 from heftbook.sources.tables import AppendTable, KeyedTable, as_schema
 from heftbook.streaming.clock import Clock
 
-# Used unless the session says otherwise: state lives off the heap, and a commit uploads only its changes.
+_SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
+# State lives off the heap, and a commit uploads only its changes.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted file system, Spark's default manager starts several processes for each checkpoint file.
+_PLAIN_FILE_MANAGER = f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 
 # Earlier than any row that passes a watermark, which starts at the epoch.
 BEGINNING_OF_TIME = -DAY
 
 
+class Period(NamedTuple):
+    """Tumbling periods of `length` seconds, with their bounds `offset` seconds from the round times."""
+
+    length: int
+    offset: int = 0
+
+
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """How many rows, as condensed before the state store, a query's recent micro-batches dropped as late."""
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+
+
 class StreamJob(ABC):
     """A stream of `rows` and the way they are stored."""
 
@@ -45,29 +62,41 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self) -> DataStreamWriter: ...
 
-    def run_once(self) -> StreamingQuery:
-        """Process the input at hand and stop. Open windows stay open for the next run."""
-        query = self._start(availableNow=True)
+    def run_once(self, flush: bool = True) -> StreamingQuery:
+        """Process the input at hand and stop. Open windows stay open for the next run.
+
+        Without `flush`, the windows that the last rows closed wait for the next run too, which saves a micro-batch.
+        """
+        query = self._start(flush, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return query
 
-    def run_to_end(self) -> None:
-        """Process the input at hand as all there will ever be, and close every window."""
-        self.run_once()
+    def run_to_end(self) -> StreamingQuery:
+        """Like `run_once`, but take the input at hand as all there will ever be, and close every window."""
+        query = self.run_once(flush=False)
         if self.clock is not None:
             self.clock.advance()
             self.run_once()
+        return query
 
     def follow(self, every: int = 60) -> StreamingQuery:
         """Keep processing new input every `every` seconds, until the returned query is stopped."""
-        return self._start(processingTime=f"{every} seconds")
-
-    def _start(self, **trigger: bool | str) -> StreamingQuery:
-        with default_settings(self.spark, STATE_SETTINGS):
-            return self._writer().trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return self._start(flush=True, processingTime=f"{every} seconds")
+
+    def _start(self, flush: bool, **trigger: bool | str) -> StreamingQuery:
+        defaults = dict(STATE_SETTINGS)
+        if Folder(self.spark, self.folder).is_mounted:
+            defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_FILE_MANAGER
+        if is_local(self.spark):
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        flushing = {"spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower()}
+        writer = self._writer().trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
+        # A query copies the session's settings as it starts.
+        with default_settings(self.spark, defaults), session_settings(self.spark, flushing):
+            return writer.start()
 
     def _keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, keep_history=False)
@@ -146,14 +175,13 @@ class OrderedJob(BatchwiseJob):
         time: str,
         keys: Sequence[str],
         aggregates: Sequence[Column],
-        period: int,
-        offset: int = 0,
+        period: Period,
     ):
         clock = Clock(feeds[0].sparkSession, folder, tolerance)
         # The beat one period back makes the last closed period show up even if it has no rows.
-        timed = [clock.with_beats(feed, time, -period) for feed in feeds]
+        timed = [clock.with_beats(feed, time, -period.length) for feed in feeds]
         events = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), timed)
-        window = F.window(time, f"{period} seconds", startTime=f"{offset % period} seconds")
+        window = F.window(time, f"{period.length} seconds", startTime=f"{period.offset % period.length} seconds")
         closed = (
             events.groupBy(window, F.unix_micros(time).alias("_micros"), *keys, "_is_beat")
             .agg(*aggregates)

@@ -32,7 +32,9 @@ class FeedLoader(StreamJob):
         )
 
 
-def load_feed(spark: SparkSession, feed: Feed, source: str, folder: str, files_per_batch: int | None = None) -> FeedLoader:
+def load_feed(
+    spark: SparkSession, feed: Feed, source: str, folder: str, files_per_batch: int | None = None
+) -> FeedLoader:
     """Load the files under `source` as they are."""
     return FeedLoader(stream_lines(spark, feed, source, files_per_batch), folder)
 
@@ -41,4 +43,5 @@ def load_opening_events(
     spark: SparkSession, source: str, folder: str, session_open: str, files_per_batch: int | None = None
 ) -> FeedLoader:
     """Load opening holdings as the first position events of the session that opens at `session_open`."""
-    return FeedLoader(opening_events(stream_lines(spark, OPENING_HOLDINGS, source, files_per_batch), session_open), folder)
+    lines = stream_lines(spark, OPENING_HOLDINGS, source, files_per_batch)
+    return FeedLoader(opening_events(lines, session_open), folder)

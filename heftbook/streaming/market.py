@@ -49,11 +49,14 @@ def active_accounts(trades: DataFrame, folder: str, length: int = HOUR, toleranc
             distinct_estimate("account_id").alias("n_accounts"),
             distinct_estimate(F.xxhash64(*POSITION_KEY)).alias("n_positions"),
         )
+        .select(F.col("window.end").alias("hour_end"), "n_trades", "n_accounts", "n_positions")
     )
-    return AppendJob(activity.select(F.col("window.end").alias("hour_end"), "n_trades", "n_accounts", "n_positions"), folder, clock)
+    return AppendJob(activity, folder, clock)
 
 
-def off_market_trades(trades: DataFrame, ticks: DataFrame, folder: str, reach: int = SECOND, tolerance: int = TOLERANCE) -> AppendJob:
+def off_market_trades(
+    trades: DataFrame, ticks: DataFrame, folder: str, reach: int = SECOND, tolerance: int = TOLERANCE
+) -> AppendJob:
     """Flag the fills priced outside the range of their instrument's ticks within `reach` seconds.
 
     A sliding window condenses the ticks to the range around each second, and a fill joins the one
@@ -72,7 +75,8 @@ def off_market_trades(trades: DataFrame, ticks: DataFrame, folder: str, reach: i
     priced = with_event_time(trades.where(present("instrument_id") & is_positive("trade_price")))
     fills_clock = Clock(trades.sparkSession, folder, tolerance + reach + 1)
     fills = fills_clock.watermarked(priced.select(*FILL_COLUMNS, settled_at.alias("settled_at")), "settled_at")
-    flagged = fills.join(ranges, ["instrument_id", "settled_at"]).where(~F.col("trade_price").between(F.col("low_price"), F.col("high_price")))
+    in_range = F.col("trade_price").between(F.col("low_price"), F.col("high_price"))
+    flagged = fills.join(ranges, ["instrument_id", "settled_at"]).where(~in_range)
     return AppendJob(flagged.select(*FILL_COLUMNS, "low_price", "high_price"), folder, clock)
 
 

@@ -6,15 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heftbook.functions.times import day_of, parse_time
-from heftbook.session import default_settings, run_together, scratch_folder
+from heftbook.session import run_together, scratch_folder
 from heftbook.sources.csv_feeds import write_csv
 from heftbook.sources.folders import Folder
 from heftbook.sources.schemas import Feed
 from heftbook.streaming.job import StreamJob
 
-# Between deliveries, the windows that a run has closed can wait for the next run's first batch.
-_MORE_TO_COME = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 class Replay:
     """Cuts tables at the same points in time into deliveries, and hands these to a job one by one.
@@ -56,7 +53,8 @@ class Replay:
         waiting, inbox = self._add_feed()
         numbered = self._numbered(rows, time)
         if by_day:
-            self._writes.append(lambda: write_csv(numbered.withColumn("dt", day_of("arrived_at")), feed, waiting, "delivery", "dt"))
+            dated = numbered.withColumn("dt", day_of("arrived_at"))
+            self._writes.append(lambda: write_csv(dated, feed, waiting, "delivery", "dt"))
         else:
             self._writes.append(lambda: write_csv(numbered, feed, waiting, "delivery"))
         return inbox
@@ -70,8 +68,7 @@ class Replay:
             run_together(self.spark, *self._writes)
             for delivery in range(len(self._cuts)):
                 self._deliver(delivery)
-                with default_settings(self.spark, _MORE_TO_COME):
-                    job.run_once()
+                job.run_once(flush=False)
             self._deliver(len(self._cuts))
             if job.clock is not None:
                 job.clock.advance()
@@ -86,7 +83,8 @@ class Replay:
     def _numbered(self, rows: DataFrame, time: Column | None) -> DataFrame:
         second = F.unix_seconds(self._time if time is None else time)
         cuts_passed = sum(((F.col("_second") >= cut).cast("int") for cut in self._cuts), F.lit(0))
-        return rows.withColumn("_second", second).withColumn("delivery", F.coalesce(cuts_passed, F.lit(0))).drop("_second")
+        delivery = F.coalesce(cuts_passed, F.lit(0))
+        return rows.withColumn("_second", second).withColumn("delivery", delivery).drop("_second")
 
     def _deliver(self, delivery: int) -> None:
         feeds = Folder(self.spark, self._feeds.path)

@@ -1,6 +1,7 @@
 """Live intraday valuation, by the same rules and operators as `heftbook.plans.intraday`.
 
-`LiveValuation` values position changes; its subclasses also publish figures built on them.
+`LiveValuation` values position changes; its subclasses also publish figures built on them. Every
+job here is made from the three feeds as streams, its own folder and the settings.
 """
 
 from collections.abc import Callable
@@ -12,21 +13,36 @@ from pyspark.sql import functions as F
 from heftbook.functions.nulls import present
 from heftbook.functions.times import DAY, SECOND
 from heftbook.operators import spans
+from heftbook.operators.joins import lookup_join
 from heftbook.operators.ranking import latest_rows
 from heftbook.plans import intraday
 from heftbook.plans.intraday import VALUES_SCHEMA, IntradaySettings
 from heftbook.plans.limits import WEIGHT_LIMIT, is_breach
-from heftbook.plans.positions import movements, position_changes
-from heftbook.plans.quality import TOLERANCE
+from heftbook.plans.positions import with_total_volume
 from heftbook.plans.quotes import usable_ticks
 from heftbook.session import run_together, staged
-from heftbook.sources.schemas import POSITION_KEY
+from heftbook.sources.schemas import POSITION_KEY, SessionFeeds
 from heftbook.sources.tables import no_rows
-from heftbook.streaming.job import BEGINNING_OF_TIME, OrderedJob
+from heftbook.streaming.job import BEGINNING_OF_TIME, OrderedJob, Period
 
 POSITIONS_SCHEMA = "account_id bigint, instrument_id string, ts timestamp, total_volume bigint, holding_value double"
 PRICES_SCHEMA = "instrument_id string, ts timestamp, last_price double"
 
+EACH_SECOND = Period(SECOND)
+
+
+def each_step(settings: IntradaySettings) -> Period:
+    """The periods of event time that decide one snapshot each."""
+    return Period(settings.step)
+
+
+def each_window(settings: IntradaySettings) -> Period:
+    """The periods of event time that decide one window each.
+
+    A window's last label is one step before its end, and shows the snapshot of one step before that.
+    """
+    return Period(settings.window, offset=-2 * settings.step)
+
 
 class Stretch(NamedTuple):
     """The time from `start` up to `end` that has just closed, in epoch seconds.
@@ -47,26 +63,16 @@ class LiveValuation(OrderedJob):
     tables, `positions` and `prices`, with one row per position and per instrument.
     """
 
-    def __init__(
-        self,
-        opening: DataFrame,
-        trades: DataFrame,
-        ticks: DataFrame,
-        folder: str,
-        settings: IntradaySettings,
-        tolerance: int = TOLERANCE,
-        period: int = SECOND,
-        offset: int = 0,
-    ):
+    def __init__(self, feeds: SessionFeeds, folder: str, settings: IntradaySettings, period: Period = EACH_SECOND):
+        quotes = usable_ticks(feeds.ticks).select("instrument_id", "ts", "last_price")
         super().__init__(
-            [movements(opening, trades, settings.session_open), usable_ticks(ticks).select("instrument_id", "ts", "last_price")],
+            [intraday.session_movements(feeds, settings), quotes],
             folder,
-            tolerance,
+            settings.tolerance,
             time="ts",
             keys=POSITION_KEY,
             aggregates=[F.sum("volume_change").alias("volume_change"), F.max("last_price").alias("last_price")],
             period=period,
-            offset=offset,
         )
         self.settings = settings
         self.changes = self._append_table("changes", VALUES_SCHEMA)
@@ -88,8 +94,9 @@ class LiveValuation(OrderedJob):
         brought_forward = held.join(moves, list(POSITION_KEY), "left_semi").select(
             *POSITION_KEY, "ts", F.col("total_volume").alias("volume_change")
         )
-        new = position_changes(moves.unionByName(brought_forward)).where(F.unix_seconds("ts") >= start)
-        valued = intraday.value_changes(new, quotes.unionByName(self.prices.read(before=end)))
+        # No blocks are needed: a key has at most one row for each second of the stretch.
+        new = with_total_volume(moves.unionByName(brought_forward), blocks=()).where(F.unix_seconds("ts") >= start)
+        valued = intraday.value_changes(new, quotes.unionByName(self.prices.read(before=end)), blocks=())
         run_together(
             self.spark,
             lambda: self.changes.append(valued, end),
@@ -105,28 +112,24 @@ class LiveValuation(OrderedJob):
 
     def _snapshots(self, stretch: Stretch) -> DataFrame:
         """The snapshot spans that a stretch makes final, those of positions that were quiet in it included."""
+        step = self.settings.step
         changed_today = stretch.held.where(F.unix_seconds("ts") >= stretch.start // DAY * DAY)
         whole_days = intraday.snapshot_spans(stretch.changes.unionByName(changed_today), self.settings)
-        return spans.clip(whole_days, F.lit(stretch.start + self.settings.step), F.lit(stretch.end + self.settings.step))
+        return spans.clip(whole_days, F.lit(stretch.start + step), F.lit(stretch.end + step))
 
 
-class LiveStepFigures(LiveValuation):
-    """Appends a figure of every closed step once, through quiet steps too.
-
-    `figure` is one of the `step_` functions of `heftbook.plans.intraday`.
-    """
+class LiveFigures(LiveValuation):
+    """Appends a `figure` of the snapshots of every closed period once to `table`, through quiet periods too."""
 
     def __init__(
         self,
-        opening: DataFrame,
-        trades: DataFrame,
-        ticks: DataFrame,
+        feeds: SessionFeeds,
         folder: str,
         settings: IntradaySettings,
         figure: Callable[[DataFrame, IntradaySettings], DataFrame],
-        tolerance: int = TOLERANCE,
+        period: Period,
     ):
-        super().__init__(opening, trades, ticks, folder, settings, tolerance, period=settings.step)
+        super().__init__(feeds, folder, settings, period)
         self._figure = figure
         no_snapshots = intraday.snapshot_spans(no_rows(self.spark, self.positions.schema), settings)
         self.table = self._append_table("table", figure(no_snapshots, settings).schema)
@@ -138,48 +141,43 @@ class LiveStepFigures(LiveValuation):
         self.table.append(self._figure(self._snapshots(stretch), self.settings), stretch.end)
 
 
-class LiveHourlyValues(LiveValuation):
-    """Appends each account's summed market value of every closed window once, to `market_values`."""
+def live_snapshots(feeds: SessionFeeds, folder: str, settings: IntradaySettings) -> LiveFigures:
+    """Every step, each position's last known value."""
+    return LiveFigures(feeds, folder, settings, intraday.step_snapshots, each_step(settings))
 
-    def __init__(
-        self,
-        opening: DataFrame,
-        trades: DataFrame,
-        ticks: DataFrame,
-        folder: str,
-        settings: IntradaySettings,
-        tolerance: int = TOLERANCE,
-    ):
-        # A window's last label is one step before its end and shows the snapshot of one step before that.
-        super().__init__(opening, trades, ticks, folder, settings, tolerance, period=settings.window, offset=-2 * settings.step)
-        self.market_values = self._append_table("market_values", "account_id bigint, ts timestamp, market_value double")
 
-    def result(self) -> DataFrame:
-        return self.market_values.read()
+def live_market_values(feeds: SessionFeeds, folder: str, settings: IntradaySettings) -> LiveFigures:
+    """Every step, each account's market value."""
+    return LiveFigures(feeds, folder, settings, intraday.step_market_values, each_step(settings))
 
-    def _publish(self, stretch: Stretch) -> None:
-        self.market_values.append(intraday.window_market_values(self._snapshots(stretch), self.settings), stretch.end)
+
+def live_top_weights(feeds: SessionFeeds, folder: str, settings: IntradaySettings) -> LiveFigures:
+    """Every step, each account's N most valuable instruments and their weights."""
+    return LiveFigures(feeds, folder, settings, intraday.step_top_weights, each_step(settings))
+
+
+def live_window_values(feeds: SessionFeeds, folder: str, settings: IntradaySettings) -> LiveFigures:
+    """Every window, each account's summed market value."""
+    return LiveFigures(feeds, folder, settings, intraday.window_market_values, each_window(settings))
 
 
-class LiveHourlyReport(LiveHourlyValues):
+def live_window_concentration(feeds: SessionFeeds, folder: str, settings: IntradaySettings) -> LiveFigures:
+    """Every window, the mean and peak combined share of each account's N largest holdings."""
+    return LiveFigures(feeds, folder, settings, intraday.window_concentration, each_window(settings))
+
+
+class LiveHourlyReport(LiveValuation):
     """One job with two outputs per closed window: `market_values`, and `weights`, the mean top-N instrument weight.
 
     With `console_rows`, that many new rows of each output are also printed.
     """
 
-    def __init__(
-        self,
-        opening: DataFrame,
-        trades: DataFrame,
-        ticks: DataFrame,
-        folder: str,
-        settings: IntradaySettings,
-        tolerance: int = TOLERANCE,
-        console_rows: int = 0,
-    ):
-        super().__init__(opening, trades, ticks, folder, settings, tolerance)
+    def __init__(self, feeds: SessionFeeds, folder: str, settings: IntradaySettings, console_rows: int = 0):
+        super().__init__(feeds, folder, settings, each_window(settings))
         self.console_rows = console_rows
-        self.weights = self._append_table("weights", f"account_id bigint, ts timestamp, {settings.weight_column} double")
+        key = "account_id bigint, ts timestamp"
+        self.weights = self._append_table("weights", f"{key}, {settings.weight_column} double")
+        self.market_values = self._append_table("market_values", f"{key}, market_value double")
 
     def result(self) -> DataFrame:
         return self.weights.read().join(self.market_values.read(), ["account_id", "ts"])
@@ -199,27 +197,19 @@ class LiveHourlyReport(LiveHourlyValues):
 class ConcentrationAlerts(LiveValuation):
     """Appends an alert once when an account's top-N weight passes `limit`, and again when it falls back."""
 
-    def __init__(
-        self,
-        opening: DataFrame,
-        trades: DataFrame,
-        ticks: DataFrame,
-        folder: str,
-        settings: IntradaySettings,
-        limit: float = WEIGHT_LIMIT,
-        tolerance: int = TOLERANCE,
-    ):
-        super().__init__(opening, trades, ticks, folder, settings, tolerance, period=settings.step)
+    SCHEMA = "account_id bigint, minute_end timestamp, alert string, weight double"
+
+    def __init__(self, feeds: SessionFeeds, folder: str, settings: IntradaySettings, limit: float = WEIGHT_LIMIT):
+        super().__init__(feeds, folder, settings, each_step(settings))
         self.limit = limit
-        schema = "account_id bigint, minute_end timestamp, alert string, weight double"
-        self.alerts = self._append_table("alerts", schema)
-        self.last_alerts = self._keyed_table("last_alerts", schema, ["account_id"])
+        self.alerts = self._append_table("alerts", self.SCHEMA)
+        self.last_alerts = self._keyed_table("last_alerts", self.SCHEMA, ["account_id"])
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
     def _publish(self, stretch: Stretch) -> None:
-        held = stretch.held.join(stretch.changes, "account_id", "left_semi")
+        held = lookup_join(stretch.held, stretch.changes.select("account_id").distinct(), ["account_id"], "left_semi")
         values = stretch.changes.unionByName(held.withColumn("ts", F.timestamp_seconds(F.lit(stretch.start - 1))))
         is_new = F.unix_seconds("minute_end") > stretch.start
         status = F.when(is_breach(F.col("weight"), self.limit), "raised").otherwise("cleared")

@@ -1,11 +1,13 @@
 """Compare results with DuckDB and with rows written out in a test."""
 
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from heftbook.sources.schemas import FEEDS
@@ -19,33 +21,46 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def to_table(rows: DataFrame) -> pa.Table:
+def to_table(rows: DataFrame | pa.Table) -> pa.Table:
     """A result as an Arrow table, with timestamps as zoneless UTC."""
-    table = rows.toArrow()
-    zoneless = [pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(zoneless))
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types)))
 
 
-def tuples(rows: DataFrame) -> list[tuple]:
-    """A result as sorted tuples, nulls last, with timestamps as text."""
-    records = _in_order(to_table(rows)).to_pylist()
-    return [tuple(str(value) if isinstance(value, datetime) else value for value in record.values()) for record in records]
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Tuples sorted with nulls last."""
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+    """A result as sorted tuples, with timestamps as text."""
+    records = [record.values() for record in to_table(rows).to_pylist()]
+    return in_order(tuple(str(value) if isinstance(value, datetime) else value for value in row) for row in records)
+
+
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    """Assert that a result has these rows in any order; doubles may differ by their order of summing."""
+    assert tuples(actual) == [
+        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        for row in in_order(expected)
+    ]
+
+
+def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert the same columns, types and rows in any order; doubles may differ by their order of summing."""
-    got = _in_order(to_table(actual))
-    wanted = _in_order(to_table(expected) if isinstance(expected, DataFrame) else expected)
-    assert [(field.name, field.type) for field in got.schema] == [(field.name, field.type) for field in wanted.schema]
-    assert got.num_rows == wanted.num_rows
+    got, wanted = _sorted(to_table(actual)), _sorted(to_table(expected))
+    assert got.schema == wanted.schema, f"{got.schema}\nis not\n{wanted.schema}"
+    assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
     for name in got.column_names:
-        assert got[name].is_null().equals(wanted[name].is_null()), f"the nulls of {name} differ"
-        if pa.types.is_floating(got[name].type):
-            np.testing.assert_allclose(got[name].to_numpy(), wanted[name].to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+        ours, theirs = got[name], wanted[name]
+        assert ours.is_null().equals(theirs.is_null()), f"the nulls of {name} differ"
+        if pa.types.is_floating(ours.type):
+            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
         else:
-            assert got[name].equals(wanted[name]), f"the values of {name} differ"
+            assert ours.equals(theirs), f"the values of {name} differ"
