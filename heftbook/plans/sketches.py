@@ -58,7 +58,8 @@ def busiest_instruments(ticks: DataFrame, share: float = 0.01) -> DataFrame:
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
         .agg(F.count("*").alias("n"), sketch.alias("sketch"))
     )
-    merged = partial.agg(
+    # Without a group, Spark would try to merge the sketch of an empty partition, and fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n").alias("total_ticks"), F.expr(f"approx_top_k_combine(sketch, {INSTRUMENTS_TRACKED})").alias("sketch")
     )
     return (

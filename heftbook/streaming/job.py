@@ -162,6 +162,8 @@ class OrderedJob(BatchwiseJob):
     A watermarked aggregation holds the rows of open periods in Spark's state store, condensed by
     `aggregates` to one per time and `keys`. Each of the `feeds` has its own watermark, and a period
     closes when the slowest has passed it. Rows of a period that has closed are dropped as late.
+    Spark stores only the slowest watermark, so after a restart nothing closes until every feed has
+    delivered again or the clock is advanced.
 
     `_advance` gets the rows of the periods that closed together. It can use the batch operators, hot
     keys and all, seeded from tables whose version is the `end` of the time that they cover.

@@ -1,11 +1,13 @@
 """Live views of the market and of trading, on Spark's own windowed aggregations and stream joins."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heftbook.functions.amounts import is_positive
 from heftbook.functions.nulls import present
-from heftbook.functions.times import HOUR, MINUTE, SECOND, with_event_time
+from heftbook.functions.times import HOUR, MINUTE, SECOND, seconds_between, window_end, with_event_time
 from heftbook.operators.ranking import top_weights
 from heftbook.plans.quality import TOLERANCE
 from heftbook.plans.quotes import first_price, last_price, positive_ticks, usable_ticks
@@ -15,6 +17,9 @@ from heftbook.sources.schemas import POSITION_KEY
 from heftbook.streaming.clock import Clock
 from heftbook.streaming.job import AppendJob, BatchwiseJob
 
+# Longer blocks mean fewer rows in state, and later verdicts on fills.
+_SECONDS_PER_BLOCK = 10
+
 
 def _window(length: int) -> Column:
     return F.window("ts", f"{length} seconds")
@@ -59,25 +64,40 @@ def off_market_trades(
 ) -> AppendJob:
     """Flag the fills priced outside the range of their instrument's ticks within `reach` seconds.
 
-    A sliding window condenses the ticks to the range around each second, and a fill joins the one
-    window that is centred on it. The join key so includes the time, which spreads a busy instrument
-    over all tasks, and no fill is multiplied by its ticks.
+    Ticks are condensed to one row per instrument and block of a few seconds, with the lowest and
+    highest price of each second from `reach` before the block to `reach` after it. A fill joins the
+    one row of its block. The join key so includes the time, which spreads a busy instrument over
+    the tasks, and no fill is multiplied by its ticks.
     """
+    block, width = _SECONDS_PER_BLOCK, _SECONDS_PER_BLOCK + 2 * reach
+
+    def each_second(extreme: Callable[[Column], Column]) -> Column:
+        return F.array([extreme(F.expr(f"if(place = {place}, last_price, NULL)")) for place in range(width)])
+
     clock = Clock(trades.sparkSession, folder, tolerance)
     ranges = (
         clock.watermarked(positive_ticks(ticks).select("instrument_id", "ts", "last_price"))
-        .groupBy("instrument_id", F.window("ts", f"{2 * reach + 1} seconds", "1 second"))
-        .agg(F.min("last_price").alias("low_price"), F.max("last_price").alias("high_price"))
-        .select("instrument_id", F.window_time("window").alias("settled_at"), "low_price", "high_price")
+        .withColumn("window", F.window("ts", f"{width} seconds", f"{block} seconds", f"{-reach % block} seconds"))
+        .select("instrument_id", "window", seconds_between("window.start", "ts").alias("place"), "last_price")
+        .groupBy("instrument_id", "window")
+        .agg(each_second(F.min).alias("lows"), each_second(F.max).alias("highs"))
+        .select("instrument_id", F.window_time("window").alias("settled_at"), "lows", "highs")
     )
     # The last microsecond of the fill's window, which is what Spark takes as that window's event time.
-    settled_at = F.timestamp_micros(F.unix_micros("ts") + (reach + 1) * 1_000_000 - 1)
+    settled_at = F.timestamp_micros(F.unix_micros(window_end("ts", block)) + reach * 1_000_000 - 1)
     priced = with_event_time(trades.where(present("instrument_id") & is_positive("trade_price")))
-    fills_clock = Clock(trades.sparkSession, folder, tolerance + reach + 1)
+    fills_clock = Clock(trades.sparkSession, folder, tolerance + block + reach)
     fills = fills_clock.watermarked(priced.select(*FILL_COLUMNS, settled_at.alias("settled_at")), "settled_at")
-    in_range = F.col("trade_price").between(F.col("low_price"), F.col("high_price"))
-    flagged = fills.join(ranges, ["instrument_id", "settled_at"]).where(~in_range)
-    return AppendJob(flagged.select(*FILL_COLUMNS, "low_price", "high_price"), folder, clock)
+
+    def around_fill(prices: str) -> Column:
+        return F.slice(prices, F.pmod(F.unix_seconds("ts"), F.lit(block)).cast("int") + 1, 2 * reach + 1)
+
+    matched = fills.join(ranges, ["instrument_id", "settled_at"]).select(
+        *FILL_COLUMNS,
+        F.array_min(around_fill("lows")).alias("low_price"),
+        F.array_max(around_fill("highs")).alias("high_price"),
+    )
+    return AppendJob(matched.where("trade_price < low_price OR trade_price > high_price"), folder, clock)
 
 
 class MostTraded(BatchwiseJob):

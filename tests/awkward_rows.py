@@ -43,7 +43,8 @@ ODD_TIMES = [
     "2025-05-09 10:00:00.0",
     "２０２５-05-09 10:00:00",
 ]
-ODD_FIELDS = ["", '""', " 1", "+1", "1.", ".5", "1e3", "NaN", "-0", "007", "2147483648", "9" * 20, '"1,200"', "１", 'a"']
+ODD_NUMBERS = [" 1", "+1", "1.", ".5", "1e3", "NaN", "-0", "007", "2147483648", "9" * 20, '"1,200"', "１"]
+ODD_FIELDS = ["", '""', *ODD_NUMBERS, 'a"']
 ODD_FILES = ["dt=2025-05-09/_hidden.csv", "dt=2025-05-09/a b+c%20[1].csv", "dt=2025-05-10/x.csv", "no_day.csv"]
 
 
