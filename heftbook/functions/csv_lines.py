@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, NumericType, StructType, TimestampType
 
+from heftbook.functions.evaluation import evaluated_once
 from heftbook.functions.times import parse_time
 
 # Why a line is rejected, in the order in which the checks apply.
@@ -68,11 +69,8 @@ def reject_reason(line: Column, fields: Column, schema: StructType) -> Column:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add `fields`, each `raw_line` split once.
-
-    The one-element explode keeps Spark from copying the split into every later check of a field.
-    """
-    return lines.withColumn("fields", F.explode_outer(F.array(split_record(F.col("raw_line")))))
+    """Add `fields`, the split `raw_line`."""
+    return lines.withColumn("fields", evaluated_once(split_record(F.col("raw_line"))))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -10,6 +10,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heftbook.functions.evaluation import evaluated_once
+
 SECOND = 1
 MINUTE = 60
 HOUR = 3600
@@ -29,22 +31,15 @@ def time_literal(text: str) -> Column:
     return F.timestamp_seconds(F.lit(epoch_seconds(text)))
 
 
-def _read_as_utc(text: Column) -> Column:
-    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_seconds(since_epoch.cast("bigint"))
-
-
 def parse_time(text: Column) -> Column:
     """The timestamp that a feed's text names; null unless it is a real time in the feeds' format."""
-    return F.when(text.rlike(TIME_SHAPE), _read_as_utc(text))
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.when(text.rlike(TIME_SHAPE), F.timestamp_seconds(since_epoch.cast("bigint")))
 
 
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Keep the rows whose text `ts` is valid, with `ts` as a timestamp."""
-    # Filtering on parse_time() would have Spark run the pattern twice for every row.
-    text = F.col("ts")
-    time = _read_as_utc(text)
-    return rows.where(text.rlike(TIME_SHAPE) & time.isNotNull()).withColumn("ts", time)
+    return rows.withColumn("ts", evaluated_once(parse_time(F.col("ts")))).where("ts IS NOT NULL")
 
 
 def floor_seconds(seconds: Column, length: int) -> Column:

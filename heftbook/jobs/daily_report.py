@@ -1,5 +1,6 @@
 """The daily top-N weight report: for one day, from unchecked deliveries, or for all of history."""
 
+import logging
 from collections.abc import Sequence
 from itertools import batched
 from urllib.parse import quote
@@ -15,6 +16,8 @@ from heftbook.sources.csv_feeds import read_csv
 from heftbook.sources.schemas import DAILY_HOLDINGS, DAILY_PRICES
 from heftbook.sources.tables import DayTable
 
+logger = logging.getLogger(__name__)
+
 
 def report_table(spark: SparkSession, folder: str) -> DayTable:
     """The stored report, split by day."""
@@ -38,7 +41,8 @@ def report_day(
 ) -> DataFrame:
     """The report of one day from `dt=DAY` folders of CSV, of which only that day's are read.
 
-    With `output`, the day is first stored in the report table there.
+    With `output`, the day is first stored in the report table there. A day that was not delivered
+    is an error, not an empty report.
     """
     holdings = read_csv(spark, DAILY_HOLDINGS, holdings_folder, day, multiline)
     prices = read_csv(spark, DAILY_PRICES, prices_folder, day, multiline)
@@ -102,4 +106,5 @@ def backfill_report(
         _publish(table, holdings, prices, days, n)
         for day in days:
             table.folder.write_text(note(day), "")
+        logger.info("%s: stored the days from %s through %s", output, days[0], days[-1])
     return table

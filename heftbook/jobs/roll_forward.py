@@ -1,5 +1,6 @@
 """Merge each day's trades into the stored holdings, to get the next session's opening holdings."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from heftbook.sources.csv_feeds import write_csv
 from heftbook.sources.schemas import OPENING_HOLDINGS, POSITION_KEY
 from heftbook.sources.tables import KeyedTable
 
+logger = logging.getLogger(__name__)
+
 SCHEMA = "account_id bigint, instrument_id string, direction string, volume bigint"
 _OPENING_VERSION = 0
 
@@ -36,7 +39,10 @@ class HoldingsBook:
         net = F.sum("volume_change").alias("volume_change")
         by_date = trade_movements(trades).groupBy(*POSITION_KEY, date_of("ts").alias("trade_date")).agg(net)
         for trade_date, moves in each_date(by_date, "trade_date"):
-            self._merge_date(trade_date, moves)
+            if self.table.has_version(trade_date.toordinal()):
+                logger.info("%s: skipping %s, which is merged already", self.table.folder.path, trade_date)
+            else:
+                self._merge_date(trade_date, moves)
 
     def export(self, folder: str) -> None:
         """Write the book to a new folder as CSV in the layout of the opening holdings."""

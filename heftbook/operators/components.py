@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heftbook.operators.joins import lookup_join
+from heftbook.operators.joins import splittable_join
 from heftbook.session import materialize
 
 
@@ -28,14 +28,14 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge on to its parent's lowest parent."""
-    above = lookup_join(edges, _lowest_parents(edges).withColumnRenamed("child", "parent"), ["parent"], "left")
+    above = splittable_join(edges, _lowest_parents(edges).withColumnRenamed("child", "parent"), ["parent"], "left")
     return above.select("child", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and all its other parents, under its lowest parent."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
-    below = lookup_join(edges, _lowest_parents(edges), ["child"])
+    below = splittable_join(edges, _lowest_parents(edges), ["child"])
     return below.select(moved.alias("child"), F.col("lowest").alias("parent")).distinct()
 
 

@@ -11,27 +11,33 @@ from heftbook.functions.times import DAY, seconds_around
 from heftbook.operators.partitioning import fan_out, shard_count, shard_of
 from heftbook.operators.running import LAST, running
 
+JoinType = Literal["inner", "left", "left_semi"]
+
+
+def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """An equi-join in which adaptive execution can split a hot key of `rows`.
+
+    It splits a skewed partition only if both sides of the join come straight from a shuffle. A
+    lookup that was just aggregated by `keys` does not, as Spark reuses its partitioning, and the
+    hot key would stay in one task. Joining on a hash of the keys as well costs one shuffle of the
+    lookup and makes the split possible. Spark still broadcasts a side that it measures to be small.
+    """
+    rows, lookup = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return rows.join(lookup, [*keys, "_key_hash"], how).drop("_key_hash")
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left", "left_semi"] = "inner"
-) -> DataFrame:
-    """An equi-join of many `rows`, which may have a hot key, with a `lookup` of few rows per key.
 
-    Adaptive execution splits a skewed partition only if both sides of the join come straight from
-    a shuffle. A lookup that was just aggregated by `keys` does not, as Spark reuses its
-    partitioning, and the hot key would stay in one task. Joining on a hash of the keys as well
-    costs one shuffle of the lookup and makes the split possible.
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """A `splittable_join` of many `rows` with a much smaller `lookup`.
 
-    Spark still broadcasts a lookup that it measures to be small. An inner join is run as a left
-    join and a filter, or Spark would broadcast the `rows` whenever their files compress better.
+    Spark sizes an aggregated lookup by the files it came from, and would broadcast the `rows`
+    whenever theirs compress better. So an inner join is run as a left join, which cannot broadcast
+    its left side, and a filter that names both sides, which Spark cannot fold back into the join.
     """
-    key_hash = F.xxhash64(*keys)
-    on = [*keys, "_key_hash"]
-    rows, lookup = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     if how != "inner":
-        return rows.join(lookup, on, how).drop("_key_hash")
-    joined = rows.where(present(*keys)).join(lookup.withColumn("_found", key_hash), on, "left")
-    return joined.where("_found <=> _key_hash").drop("_key_hash", "_found")
+        return splittable_join(rows, lookup, keys, how)
+    key = F.col(keys[0])
+    joined = splittable_join(rows.where(present(*keys)), lookup.withColumn("_found", key), keys, "left")
+    return joined.where(F.col("_found").eqNullSafe(key)).drop("_found")
 
 
 def sharded_join(left: DataFrame, right: DataFrame, keys: Sequence[str], member: str) -> DataFrame:

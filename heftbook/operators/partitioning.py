@@ -1,14 +1,19 @@
 """Partitioning for rows that are about to multiply."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_SHARD = 2_000
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread rows over all shuffle partitions; by their present size Spark would give them too few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def shard_count(rows_per_shard: int = ROWS_PER_SHARD) -> Column:

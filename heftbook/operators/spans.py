@@ -123,11 +123,22 @@ def slide(spans: DataFrame, keys: Sequence[str], step: int, length: int, time: s
     """One row for every step of every span, with `aggregates` over the key's last `length` seconds.
 
     Each day of a key is computed on its own, from its steps and a copy of those just before it.
+    Once the window lies wholly inside a span it has *settled*, and its aggregates are repeated
+    for the rest of the span rather than computed again.
     """
     look_back = length - step
-    day = F.col("_day")
-    by_day = clip(spans.withColumn("_day", _windows_touched(DAY, look_back)), day - look_back, day + DAY)
-    stepped = fan_out(by_day, *keys, "_day").withColumn("_step", _steps(step))
+    day, at = F.col("_day"), F.col("_step")
+    settles = F.col("span_from") + look_back
     recent = Window.partitionBy(*keys, "_day").orderBy("_step").rangeBetween(-look_back, Window.currentRow)
-    slid = stepped.withColumns({name: aggregate.over(recent) for name, aggregate in aggregates.items()})
-    return slid.where(F.col("_step") >= day).select(*keys, F.timestamp_seconds("_step").alias(time), *aggregates)
+    by_day = clip(spans.withColumn("_day", _windows_touched(DAY, look_back)), day - look_back, day + DAY)
+    return (
+        fan_out(by_day, *keys, "_day")
+        .withColumn("_step", _steps(step))
+        .where((at <= settles) | (at >= F.col("span_until") - look_back))
+        .withColumns({name: aggregate.over(recent) for name, aggregate in aggregates.items()})
+        .where(at <= settles)
+        .withColumns({"span_from": at, "span_until": F.when(at < settles, at + step).otherwise(F.col("span_until"))})
+        .withColumn("_step", _steps(step))
+        .where(at >= day)
+        .select(*keys, F.timestamp_seconds(at).alias(time), *aggregates)
+    )

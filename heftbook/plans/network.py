@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heftbook.operators.components import connected_components
-from heftbook.operators.joins import lookup_join
+from heftbook.operators.joins import lookup_join, splittable_join
 from heftbook.operators.ranking import top_share
 from heftbook.operators.similarity import SimilarSets
 from heftbook.plans.concentration import stakes
@@ -64,12 +64,12 @@ def crowding_scores(holdings: DataFrame, prices: DataFrame, passes: int = 20, da
     scores = instruments.select("instrument_id", F.lit(even_score).alias("score"))
     for done in range(1, passes + 1):
         received = (
-            lookup_join(edges, scores, ["instrument_id"])
+            splittable_join(edges, scores, ["instrument_id"])
             .groupBy("account_id")
             .agg(F.sum(F.col("score") / F.col("n_holders")).alias("received"))
         )
         scores = (
-            lookup_join(edges, received, ["account_id"])
+            splittable_join(edges, received, ["account_id"])
             .groupBy("instrument_id")
             .agg(((1 - damping) * even_score + damping * F.sum(F.col("received") * F.col("weight"))).alias("score"))
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from heftbook.functions.nulls import present
 from heftbook.functions.times import date_of
+from heftbook.operators.partitioning import shuffle_partitions
 from heftbook.plans.concentration import stakes
 from heftbook.plans.limits import daily_weights
 from heftbook.plans.quality import arrivals
@@ -32,6 +33,11 @@ def distinct_estimate(value: Column | str) -> Column:
     return F.theta_sketch_estimate(F.theta_sketch_agg(value, DISTINCT_LOG_SIZE))
 
 
+def _merger() -> Column:
+    """A grouping key for merging sketches in two steps, so that no task gets the sketch of every input partition."""
+    return F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))
+
+
 def weight_quantiles(holdings: DataFrame, prices: DataFrame, n: int = 2) -> DataFrame:
     """The spread of the accounts' top-N weights on each day."""
     weights = daily_weights(holdings, prices, n)
@@ -40,8 +46,14 @@ def weight_quantiles(holdings: DataFrame, prices: DataFrame, n: int = 2) -> Data
 
 def distinct_holders(holdings: DataFrame) -> DataFrame:
     """About how many different accounts have ever held each instrument."""
-    by_instrument = stakes(holdings).groupBy("instrument_id")
-    return by_instrument.agg(F.count("*").alias("n_rows"), distinct_estimate("account_id").alias("n_holders"))
+    n_holders = F.theta_sketch_estimate(F.theta_union_agg("sketch", DISTINCT_LOG_SIZE))
+    return (
+        stakes(holdings)
+        .groupBy("instrument_id", _merger())
+        .agg(F.count("*").alias("n"), F.theta_sketch_agg("account_id", DISTINCT_LOG_SIZE).alias("sketch"))
+        .groupBy("instrument_id")
+        .agg(F.sum("n").alias("n_rows"), n_holders.alias("n_holders"))
+    )
 
 
 def busiest_instruments(ticks: DataFrame, share: float = 0.01) -> DataFrame:
@@ -52,10 +64,9 @@ def busiest_instruments(ticks: DataFrame, share: float = 0.01) -> DataFrame:
         raise ValueError(f"a share of {share} is too small to tell from the sketch's error")
     most = ceil(1 / (share - 2 * error))
     sketch = F.expr(f"approx_top_k_accumulate(instrument_id, {INSTRUMENTS_TRACKED})")
-    # Merging in two steps keeps a single task from receiving the sketch of every input partition.
     partial = (
         ticks.where(present("instrument_id"))
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
+        .groupBy(_merger())
         .agg(F.count("*").alias("n"), sketch.alias("sketch"))
     )
     # Without a group, Spark would try to merge the sketch of an empty partition, and fail.
@@ -72,5 +83,10 @@ def busiest_instruments(ticks: DataFrame, share: float = 0.01) -> DataFrame:
 def arrival_delays(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Percentiles, per live feed and day, of the seconds from an event to its arrival."""
     delay = (F.unix_micros("arrived_at") - F.unix_micros("ts")) / 1e6
-    by_day = arrivals(tables).groupBy("source_table", date_of("ts").alias("event_date"))
-    return by_day.agg(F.count("*").alias("n_rows"), *percentiles(delay, [50, 95, 99]))
+    rows = arrivals(tables)
+    # Percentile sketches cannot be merged in two steps; coalescing bounds how many there are instead.
+    return (
+        rows.coalesce(shuffle_partitions(rows.sparkSession))
+        .groupBy("source_table", date_of("ts").alias("event_date"))
+        .agg(F.count("*").alias("n_rows"), *percentiles(delay, [50, 95, 99]))
+    )

@@ -9,20 +9,23 @@ from heftbook.queries import REPORT_DAY
 from heftbook.session import run_together, scratch_folder
 from heftbook.sources.archive import Archive
 from heftbook.sources.csv_feeds import write_csv
-from heftbook.sources.schemas import DAILY_HOLDINGS, DAILY_PRICES
+from heftbook.sources.folders import Folder
+from heftbook.sources.schemas import DAILY_HOLDINGS, DAILY_PRICES, Feed
 
 
 def daily_top_weight_report(spark: SparkSession, data_dir: str, day: str = REPORT_DAY, n: int = 2) -> DataFrame:
     """The daily job end to end: export both tables to day folders of CSV, and report one day from those."""
-    holdings, prices = Archive(spark, data_dir).daily_tables()
+
+    def export(feed: Feed, landing: str) -> str:
+        folder = f"{landing}/{feed.name}"
+        write_csv(Archive(spark, data_dir).read(feed), feed, folder, "dt")
+        # The archive is complete, so a day without rows is delivered as an empty folder.
+        Folder(spark, f"{folder}/dt={day}").create()
+        return folder
+
     with scratch_folder(spark, "day_folders") as landing:
-        run_together(
-            spark,
-            lambda: write_csv(holdings, DAILY_HOLDINGS, f"{landing}/holdings", "dt"),
-            lambda: write_csv(prices, DAILY_PRICES, f"{landing}/prices", "dt"),
-        )
-        output = scratch_folder(spark, "report").path
-        return report_day(spark, f"{landing}/holdings", f"{landing}/prices", day, n, output, multiline=True)
+        folders = run_together(spark, lambda: export(DAILY_HOLDINGS, landing), lambda: export(DAILY_PRICES, landing))
+        return report_day(spark, *folders, day, n, scratch_folder(spark, "report").path, multiline=True)
 
 
 def daily_top_weight_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

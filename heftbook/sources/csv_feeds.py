@@ -1,24 +1,23 @@
 """Feeds as folders of headerless CSV files."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from heftbook.sources.folders import Folder
 from heftbook.sources.schemas import OPENING_HOLDINGS, PRICE_TICKS, TRADES, Feed, SessionFeeds
-from heftbook.sources.tables import no_rows
-
-logger = logging.getLogger(__name__)
 
 # Quotes inside a quoted field are doubled, and text is never trimmed.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Spark reads an empty field as `nullValue` and then as null. Setting that to a noncharacter,
-# rather than to the default of no text, keeps a quoted empty text apart from null.
-_READ_OPTIONS = {**_DIALECT, "nullValue": "\uffff"}
 
 ROWS_PER_FILE = 2_000_000
 
 
+def _read_options(multiline: bool) -> dict[str, str | bool]:
+    # Spark reads an empty field as `nullValue` and then as null. Setting that to a noncharacter,
+    # rather than to the default of no text, keeps a quoted empty text apart from null.
+    options = {**_DIALECT, "nullValue": "\uffff"}
+    # Left to guess a file's line end, Spark would take the first line break, even one inside a field.
+    return {**options, "multiLine": True, "lineSep": "\n"} if multiline else options
+
+
 def write_csv(rows: DataFrame, feed: Feed, folder: str, *split_by: str) -> None:
     """Write rows to a new folder in the feed's layout, in subfolders by the `split_by` columns."""
     writer = rows.select(*feed.fields.names, *split_by).write.partitionBy(*split_by)
@@ -30,20 +29,18 @@ def read_csv(
 ) -> DataFrame:
     """Read a feed's folder, or only its folder of one day, without listing the others.
 
+    A field that is not of its type fails the read; `heftbook.sources.delivered` sets such lines aside.
     Pass `multiline` if quoted fields may hold line breaks; Spark then cannot split a large file.
     """
-    if day is not None and not Folder(spark, folder).contains(f"dt={day}"):
-        logger.warning("%s has no folder for %s", folder, day)
-        return no_rows(spark, feed.row_schema)
-    reader = spark.read.schema(feed.row_schema).options(**_READ_OPTIONS, multiLine=multiline, basePath=folder)
+    reader = spark.read.schema(feed.row_schema).options(**_read_options(multiline), mode="FAILFAST", basePath=folder)
     return reader.csv(folder if day is None else f"{folder}/dt={day}").select(feed.row_schema.names)
 
 
 def stream_csv(
     spark: SparkSession, feed: Feed, folder: str, files_per_batch: int | None = None, multiline: bool = False
 ) -> DataFrame:
-    """Follow a feed's folder and all its subfolders, oldest file first."""
-    reader = spark.readStream.options(**_READ_OPTIONS, multiLine=multiline, recursiveFileLookup=True)
+    """Follow a feed's folder and all its subfolders, oldest file first. A field that is not of its type is null."""
+    reader = spark.readStream.options(**_read_options(multiline), recursiveFileLookup=True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.schema(feed.fields).csv(folder)

@@ -97,6 +97,12 @@ class DayTable(_Table):
         writer = rows.select(self.schema.names).write.partitionBy("dt")
         self._commit(writer, (self.latest_version() or 0) + 1, "days", subfolders=replaced)
 
+    def superseded(self) -> list[str]:
+        """The paths of the commits whose days have all been replaced, and which are safe to delete."""
+        commits = self._commits()
+        current = {name.partition("/")[0] for name in self._day_folders().values()}
+        return [self.folder / commit.name for commit in commits if commit.name not in current]
+
     def _day_folders(self) -> dict[str, str]:
         order = {commit.name: place for place, commit in enumerate(self._commits())}
         found = [name.split("/") for name in self.folder.find("commit=*/dt=*")]
@@ -152,6 +158,11 @@ class KeyedTable(_Table):
             while not self.keep_history and self._own_commits[0][0] < commits[0].version:
                 self._own_commits.pop(0)[1].remove()
 
+    def superseded(self) -> list[str]:
+        """The paths of the commits that are safe to delete: not even a repeat of the last merge reads them."""
+        needed = self._since_compaction(before=self.latest_version())
+        return [self.folder / commit.name for commit in self._commits() if needed and commit < needed[0]]
+
     def _store(self, rows: DataFrame, version: int, kind: str) -> None:
         self._own_commits.append((version, self._commit(rows.write, version, kind)))
 

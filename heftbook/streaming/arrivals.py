@@ -59,7 +59,7 @@ class PositionChangelog(OrderedJob):
             self.positions.merge(self._opening, BEGINNING_OF_TIME)
         brought_forward = (
             self.positions.read(before=end)
-            .join(rows, list(POSITION_KEY), "left_semi")
+            .join(rows.select(*POSITION_KEY).distinct(), list(POSITION_KEY), "left_semi")
             .withColumn("arrived_at", F.timestamp_seconds(F.lit(BEGINNING_OF_TIME)))
         )
         arrived = rows.withColumn("total_volume", F.col("volume_change"))

@@ -28,7 +28,10 @@ class Clock:
         self._declared = spark.readStream.schema("until bigint").csv(self._folder.path)
 
     def advance(self, until: int = END_OF_TIME) -> None:
-        """Declare that no row before epoch second `until` is still to come; by default, that none at all is."""
+        """Declare that no row before epoch second `until` is still to come; by default, that none at all is.
+
+        The job must read what it has been sent by its next micro-batch, or its backlog will be late.
+        """
         self._folder.write_text(f"{uuid4().hex}.csv", f"{until}\n")
 
     def with_beats(self, events: DataFrame, time: str, *offsets: int) -> DataFrame:

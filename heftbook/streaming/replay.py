@@ -1,23 +1,38 @@
 """Play archived feeds through a streaming job, to rebuild its output or try a change on past days."""
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heftbook.functions.times import day_of, parse_time
+from heftbook.operators.partitioning import shuffle_partitions
 from heftbook.session import run_together, scratch_folder
 from heftbook.sources.csv_feeds import write_csv
 from heftbook.sources.folders import Folder
 from heftbook.sources.schemas import Feed
 from heftbook.streaming.job import StreamJob
 
+# A job holds a whole delivery in state, so a larger archive is cut into more of them.
+ROWS_PER_STATE_PARTITION = 1_000_000
+
+
+def _even_cuts(rows: DataFrame, second: Column, n_parts: int) -> list[int]:
+    if n_parts < 2:
+        return []
+    fractions = [number / n_parts for number in range(1, n_parts)]
+    (cuts,) = rows.agg(F.percentile_approx(second, fractions, 50 * n_parts)).first()
+    return sorted(set(cuts or []))
+
 
 class Replay:
     """Cuts tables at the same points in time into deliveries, and hands these to a job one by one.
 
-    `time` is the timestamp by which rows are delivered, and the cuts give the table `pace`
-    deliveries of about equal size. Rows are passed on unchanged; those without a time come first.
+    `time` is the timestamp by which rows are delivered, and the cuts split the table `pace` into
+    `deliveries` or more parts of about equal size. Rows are passed on unchanged; those without a
+    time come first.
+
     Add feeds with `stream` or `csv_folder`, build the job over them in `job_folder`, then `drive` it.
     """
 
@@ -27,9 +42,8 @@ class Replay:
         self._time = time
         self._feeds = scratch_folder(self.spark, "feeds")
         self._writes: list[Callable[[], None]] = []
-        fractions = [number / deliveries for number in range(1, deliveries)]
-        cuts = pace.agg(F.percentile_approx(F.unix_seconds(time), fractions, 100)).first()[0] if fractions else None
-        self._cuts = sorted(set(cuts or []))
+        needed = ceil(pace.count() / (ROWS_PER_STATE_PARTITION * shuffle_partitions(self.spark)))
+        self._cuts = _even_cuts(pace, F.unix_seconds(time), max(deliveries, needed))
 
     @classmethod
     def in_event_order(cls, pace: DataFrame, deliveries: int = 2) -> "Replay":

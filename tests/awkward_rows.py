@@ -24,7 +24,7 @@ BOUNDARIES = [
 DELAYS = [-2, 0, 0, 0, 0.5, 1, 5, 6, 7, 3600, 3 * 86400]
 
 ODD_INSTRUMENTS = [None, "", "0", "a.x", " A.X", "B", "C.", "D.all", "E.none", "#F", "～.Z", "\U0001f600.Z"]
-QUOTED_INSTRUMENTS = ['G,"H"', "I\\", "J\nK"]
+QUOTED_INSTRUMENTS = ['G,"H"', '"', "I\\", "J\nK", "L\rM", "N\r\n", " "]
 ODD_DIRECTIONS = [None, "", "long", "Long ", "Long, covered", "多"]
 ODD_VOLUMES = [None, 0, -100, 2**31 - 1, -(2**31)]
 ODD_PRICES = [None, float("nan"), float("inf"), float("-inf"), 0.0, -1.0]

@@ -1,6 +1,8 @@
 """Feeds as CSV files, trusted and delivered."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from heftbook.sources.archive import Archive
@@ -29,7 +31,22 @@ def test_reading_a_day_touches_only_its_folder(spark, tmp_path):
 
     assert [path.rpartition("/")[2] for path in rows.inputFiles()] == ["wanted.csv"]
     assert_rows(rows, [(2, "B", "Short", 7, "2025-05-09")])
-    assert_rows(read_csv(spark, DAILY_HOLDINGS, str(tmp_path), "2025-05-10"), [])
+
+
+def test_an_empty_day_has_no_rows_but_a_missing_day_is_an_error(spark, tmp_path):
+    (tmp_path / "dt=2025-05-09").mkdir()
+
+    assert_rows(read_csv(spark, DAILY_HOLDINGS, str(tmp_path), "2025-05-09"), [])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_csv(spark, DAILY_HOLDINGS, str(tmp_path), "2025-05-10")
+
+
+def test_a_damaged_number_in_a_trusted_file_is_not_taken_for_null(spark, tmp_path):
+    # A damaged line, made up for this test.
+    write_lines(tmp_path, ["A,N/A,"])
+
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        read_csv(spark, PRICE_TICKS, str(tmp_path)).collect()
 
 
 def test_delivered_files_may_end_their_lines_either_way(spark, tmp_path):

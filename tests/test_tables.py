@@ -46,6 +46,7 @@ def test_replacing_days_leaves_the_others_and_removes_no_file(spark, tmp_path):
 
     assert_rows(table.read(), [("2025-05-08", 1), ("2025-05-09", 5), ("2025-05-09", 5), (None, 4)])
     assert before < files_under(tmp_path)
+    assert table.superseded() == []
 
 
 def test_all_days_can_be_emptied(spark, tmp_path):
@@ -55,6 +56,7 @@ def test_all_days_can_be_emptied(spark, tmp_path):
     table.replace_days(frame(spark, DAILY, []), table.days())
 
     assert_rows(table.read(), [])
+    assert table.superseded() == [str(path) for path in tmp_path.glob("commit=1_*")]
 
 
 def test_merges_behave_like_a_dictionary_across_compactions(spark, tmp_path):
@@ -94,3 +96,5 @@ def test_compaction_removes_only_the_commits_of_its_own_run(spark, tmp_path):
 
     assert [restarted.has_version(version) for version in range(4)] == [True, False, True, True]
     assert_rows(restarted.read(), [("a", 0), ("b", 3)])
+    unread = [*tmp_path.glob("commit=0_*"), *tmp_path.glob("commit=2_changes_*")]
+    assert restarted.superseded() == [str(path) for path in unread]
