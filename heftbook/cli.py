@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from heftbook.functions.times import epoch_seconds
+from heftbook.functions.times import MINUTE, epoch_seconds
 from heftbook.jobs.daily_report import backfill_report, report_day, report_deliveries
 from heftbook.jobs.hourly_replay import replay_hourly
 from heftbook.jobs.loading import load_day_folders
@@ -79,11 +80,18 @@ def _settings(options: Namespace) -> IntradaySettings:
     )
 
 
+def _warn_of_late_rows(query: StreamingQuery) -> None:
+    if late := dropped_by_watermark(query):
+        logger.warning("about %d recent rows came after their period had closed and were dropped", late)
+
+
 def _run_stream(job: StreamJob, options: Namespace) -> None:
     if options.follow:
-        job.follow(options.follow).awaitTermination()
-    elif late := dropped_by_watermark(job.run_to_end() if options.final else job.run_once()):
-        logger.warning("at least %d rows came after their period had closed and were dropped", late)
+        query = job.follow(options.follow)
+        while not query.awaitTermination(10 * MINUTE):
+            _warn_of_late_rows(query)
+    else:
+        _warn_of_late_rows(job.run_to_end() if options.final else job.run_once())
 
 
 def daily_report(spark: SparkSession, options: Namespace) -> None:

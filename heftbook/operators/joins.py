@@ -47,8 +47,8 @@ def sharded_join(left: DataFrame, right: DataFrame, keys: Sequence[str], member:
     """
     counts = right.groupBy(*keys).agg(shard_count().alias("_shards"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    copied = lookup_join(left, counts, keys).withColumn("_shard", every_shard).drop("_shards")
-    split = lookup_join(right, counts, keys).withColumn("_shard", shard_of(member, "_shards")).drop("_shards")
+    copied = splittable_join(left, counts, keys).withColumn("_shard", every_shard).drop("_shards")
+    split = splittable_join(right, counts, keys).withColumn("_shard", shard_of(member, "_shards")).drop("_shards")
     shard = [*keys, "_shard"]
     return fan_out(copied, *shard).join(fan_out(split, *shard), shard).drop("_shard")
 
@@ -60,6 +60,7 @@ def asof_join(
     time: str,
     version_time: str,
     blocks: Sequence[int] = (DAY,),
+    moments: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join each event with the latest version of its key at or before its `time`.
 
@@ -68,11 +69,12 @@ def asof_join(
 
     Only the distinct times of the events are placed among the versions, so the ordered scan sees
     at most two rows per key and time however many events a key has. `blocks` is as for `running`.
+    If the events are costly to compute, pass cheaper rows with the same keys and times as `moments`.
     """
     moment = [*keys, time]
     stamped = versions.withColumn(version_time, F.col(time))
     payload = {name: LAST for name in stamped.columns if name not in moment}
-    probes = events.select(*moment).distinct()
+    probes = (events if moments is None else moments).select(*moment).distinct()
     timeline = stamped.withColumn("_is_probe", F.lit(False)).unionByName(
         probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
     )

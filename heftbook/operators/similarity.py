@@ -11,7 +11,7 @@ from math import ceil, floor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heftbook.operators.joins import lookup_join, sharded_join
+from heftbook.operators.joins import sharded_join, splittable_join
 from heftbook.session import materialize
 
 # Sets up to this size are found by combinations of several items, which few strangers share.
@@ -42,13 +42,13 @@ class SimilarSets:
         sets = members.groupBy("set_id").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
         sets = sets.where(F.col("size") >= min_size)
         originals = sets.groupBy("fingerprint").agg(F.min("set_id").alias("original"))
-        self.copies = materialize(lookup_join(sets, originals, ["fingerprint"]).drop("fingerprint"))
+        self.copies = materialize(splittable_join(sets, originals, ["fingerprint"]).drop("fingerprint"))
 
         sizes = self.copies.where(F.col("set_id") == F.col("original")).select("set_id", "size")
         # The fraction only breaks ties between items that are equally common.
         rarity = F.count("*") + F.pmod(F.xxhash64("item"), F.lit(2**20)) / 2**20
         ranks = members.groupBy("item").agg(rarity.alias("rarity"))
-        self._items = materialize(lookup_join(lookup_join(members, sizes, ["set_id"]), ranks, ["item"]))
+        self._items = materialize(splittable_join(splittable_join(members, sizes, ["set_id"]), ranks, ["item"]))
         self._signatures = materialize(self._combined_signatures().unionByName(self._single_signatures()))
 
     def pairs(self) -> DataFrame:
@@ -85,13 +85,13 @@ class SimilarSets:
             .agg(F.min(F.struct("size_a", "a")).alias("leader"))
             .select("signature", "leader.*")
         )
-        to_leaders = materialize(self._verified(lookup_join(_side(signatures, "b"), leaders, ["signature"])))
+        to_leaders = materialize(self._verified(splittable_join(_side(signatures, "b"), leaders, ["signature"])))
         camps = to_leaders.groupBy(F.col("b").alias("set_id")).agg(F.min("a").alias("camp"))
-        camped = lookup_join(signatures, camps, ["set_id"], "left").withColumn("camp", F.coalesce("camp", "set_id"))
+        camped = splittable_join(signatures, camps, ["set_id"], "left").withColumn("camp", F.coalesce("camp", "set_id"))
 
         indexed = _side(camped.where("indexed"), "a", "camp")
         probes = _side(camped, "b", F.col("camp").alias("own_camp"))
-        to_other_camps = lookup_join(probes, indexed.select("signature", "camp").distinct(), ["signature"]).where(
+        to_other_camps = splittable_join(probes, indexed.select("signature", "camp").distinct(), ["signature"]).where(
             F.col("camp") != F.col("own_camp")
         )
         across_camps = self._verified(sharded_join(to_other_camps, indexed, ["signature", "camp"], "a"))
@@ -137,7 +137,7 @@ class SimilarSets:
         prefix_ends = F.percentile_approx("rarity", fractions, _CUTOFF_ACCURACY)
         cutoffs = large.groupBy("set_id").agg(prefix_ends.alias("cutoffs"))
         probing, indexed = (F.col("rarity") <= F.col("cutoffs")[place] for place in range(2))
-        prefixes = lookup_join(large, cutoffs, ["set_id"]).where(probing)
+        prefixes = splittable_join(large, cutoffs, ["set_id"]).where(probing)
         return prefixes.select("set_id", "size", F.xxhash64("item").alias("signature"), indexed.alias("indexed"))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:

@@ -70,17 +70,17 @@ def session_movements(feeds: SessionFeeds, settings: IntradaySettings) -> DataFr
     return movements(feeds.opening, feeds.trades, settings.session_open, settings.signed_opening)
 
 
-def value_changes(changes: DataFrame, prices: DataFrame, blocks: Sequence[int] = (DAY,)) -> DataFrame:
-    """Value position changes at the per-second `prices` in force; an unpriced change has a null value."""
-    priced = asof_join(changes, prices, ["instrument_id"], "ts", "price_ts", blocks)
+def value_changes(changes: DataFrame, moves: DataFrame, prices: DataFrame, blocks: Sequence[int] = (DAY,)) -> DataFrame:
+    """Value the position changes that `moves` made at the per-second `prices` in force; null if there is none."""
+    priced = asof_join(changes, prices, ["instrument_id"], "ts", "price_ts", blocks, moments=moves)
     value = F.col("total_volume") * F.col("last_price")
     return priced.select(*POSITION_KEY, "ts", "total_volume", "last_price", "price_ts", value.alias("holding_value"))
 
 
 def holding_values(feeds: SessionFeeds, settings: IntradaySettings) -> DataFrame:
     """Every change of every position, valued at the price in force at that moment."""
-    changes = position_changes(session_movements(feeds, settings))
-    return value_changes(changes, second_prices(usable_ticks(feeds.ticks)))
+    moves = session_movements(feeds, settings)
+    return value_changes(position_changes(moves), moves, second_prices(usable_ticks(feeds.ticks)))
 
 
 def snapshot_spans(values: DataFrame, settings: IntradaySettings) -> DataFrame:

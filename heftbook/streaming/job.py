@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote_plus, urlencode
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,10 @@ class Period(NamedTuple):
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
-    """How many rows, as condensed before the state store, a query's recent micro-batches dropped as late."""
+    """About how many rows a query's recent micro-batches dropped as late.
+
+    Spark counts them after they are condensed for the state store, and counts late beats of the clock too.
+    """
     return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
 
 
@@ -98,6 +102,15 @@ class StreamJob(ABC):
         with default_settings(self.spark, defaults), session_settings(self.spark, flushing):
             return writer.start()
 
+    def _pin(self, **parameters: object) -> None:
+        """Record the parameters that the job's state depends on, and refuse to resume with others."""
+        record, wanted = Folder(self.spark, f"{self.folder}/parameters"), urlencode(parameters)
+        recorded = record.find("*=*")
+        if not recorded:
+            record.write_text(wanted, "")
+        elif recorded != [wanted]:
+            raise ValueError(f"{self.folder} holds a job with other parameters: {unquote_plus(recorded[0])}")
+
     def _keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, keep_history=False)
 

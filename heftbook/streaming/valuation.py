@@ -74,6 +74,7 @@ class LiveValuation(OrderedJob):
             aggregates=[F.sum("volume_change").alias("volume_change"), F.max("last_price").alias("last_price")],
             period=period,
         )
+        self._pin(period=period.length, step=settings.step, window=settings.window, top_n=settings.top_n)
         self.settings = settings
         self.changes = self._append_table("changes", VALUES_SCHEMA)
         self.positions = self._keyed_table("positions", POSITIONS_SCHEMA, POSITION_KEY)
@@ -96,7 +97,7 @@ class LiveValuation(OrderedJob):
         )
         # No blocks are needed: a key has at most one row for each second of the stretch.
         new = with_total_volume(moves.unionByName(brought_forward), blocks=()).where(F.unix_seconds("ts") >= start)
-        valued = intraday.value_changes(new, quotes.unionByName(self.prices.read(before=end)), blocks=())
+        valued = intraday.value_changes(new, moves, quotes.unionByName(self.prices.read(before=end)), blocks=())
         run_together(
             self.spark,
             lambda: self.changes.append(valued, end),

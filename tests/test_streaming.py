@@ -4,12 +4,14 @@ Each run builds its job anew, so that all it knows of earlier runs comes from it
 """
 
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from heftbook.functions.times import epoch_seconds
 from heftbook.plans.intraday import IntradaySettings
+from heftbook.session import session_settings
 from heftbook.sources.schemas import OPENING_HOLDINGS, PRICE_TICKS, TRADES, SessionFeeds
 from heftbook.streaming import arrivals, current, market, valuation
 from heftbook.streaming.job import dropped_by_watermark
@@ -42,6 +44,12 @@ class Session:
         self.folder = str(folder / "job")
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def session(spark, tmp_path):
     return Session(spark, tmp_path)
@@ -144,9 +152,20 @@ def test_both_hourly_outputs_survive_a_stop_and_a_failure_between_them(session):
     assert_rows(job().result(), one_account.HOURLY_REPORT)
 
 
+def test_a_job_may_resume_with_another_tolerance_but_not_with_another_window(session):
+    def job(**changed):
+        return valuation.LiveHourlyReport(session.feeds, session.folder, replace(SETTINGS, **changed))
+
+    job()
+    job(tolerance=30)
+
+    with pytest.raises(ValueError, match="window=3600"):
+        job(window=1800)
+
+
 def test_an_alert_is_not_raised_again_after_a_failure_or_a_restart(session):
     def job():
-        return valuation.ConcentrationAlerts(session.feeds, session.folder, IntradaySettings(at("09:30:00"), top_n=1))
+        return valuation.ConcentrationAlerts(session.feeds, session.folder, replace(SETTINGS, top_n=1))
 
     session.ticks.deliver(tick(1, "09:00:00"), tick(1, "09:00:00", "B"), tick(1, "10:05:00"))
     session.trades.deliver(buy(9, "10:00:00"), buy(1, "10:00:30", "B"), buy(7, "10:05:00"))
