@@ -1,8 +1,7 @@
 """The daily top-N weight report: for one day, from unchecked deliveries, or for all of history."""
 
 import logging
-from collections.abc import Sequence
-from itertools import batched
+from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +74,19 @@ def report_deliveries(
     return table
 
 
+def _in_writes(row_counts: Mapping[str, int], rows_per_write: int) -> Iterator[list[str]]:
+    """The days in order, in groups of about `rows_per_write` rows. A larger day is never split."""
+    days, n_rows = [], 0
+    for day in sorted(row_counts):
+        days.append(day)
+        n_rows += row_counts[day]
+        if n_rows >= rows_per_write:
+            yield days
+            days, n_rows = [], 0
+    if days:
+        yield days
+
+
 def backfill_report(
     holdings: DataFrame,
     prices: DataFrame,
@@ -83,26 +95,28 @@ def backfill_report(
     last_day: str | None = None,
     n: int = 2,
     run: str = "initial",
-    days_per_write: int = 32,
+    rows_per_write: int = 100_000_000,
 ) -> DayTable:
     """Store the report of every day from `first_day` through `last_day`, by default of all.
 
     Each finished day is noted under the name of the `run`. Starting the same run again resumes it
-    and skips those days; a run with a new name computes its days afresh and replaces them. A stop
-    loses at most the `days_per_write` days in progress.
+    and skips those days; a run with a new name computes its days afresh and replaces them. Small
+    days are written together, so a stop loses the work on about `rows_per_write` holdings or one day.
     """
     table = report_table(holdings.sparkSession, output)
-    in_range = holdings
+    in_range, stored = holdings, table.days()
     if first_day is not None:
-        in_range = in_range.where(F.col("dt") >= first_day)
+        in_range, stored = in_range.where(F.col("dt") >= first_day), [day for day in stored if day >= first_day]
     if last_day is not None:
-        in_range = in_range.where(F.col("dt") <= last_day)
+        in_range, stored = in_range.where(F.col("dt") <= last_day), [day for day in stored if day <= last_day]
+    # One entry per day. A stored day whose holdings were withdrawn is computed too, which empties it.
+    row_counts = dict.fromkeys(stored, 0) | dict(in_range.groupBy("dt").count().collect())
 
     def note(day: str) -> str:
         return f"_finished/{quote(run, safe='')}-top{n}/{quote(day, safe='')}.done"
 
-    pending = [day for day in day_list(in_range).first()["days"] if not table.folder.contains(note(day))]
-    for days in batched(pending, days_per_write):
+    pending = {day: n_rows for day, n_rows in row_counts.items() if not table.folder.contains(note(day))}
+    for days in _in_writes(pending, rows_per_write):
         _publish(table, holdings, prices, days, n)
         for day in days:
             table.folder.write_text(note(day), "")

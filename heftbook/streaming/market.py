@@ -19,6 +19,8 @@ from heftbook.streaming.job import AppendJob, BatchwiseJob
 
 # Longer blocks mean fewer rows in state, and later verdicts on fills.
 _SECONDS_PER_BLOCK = 10
+# One for each bit of a bigint.
+_SALTS = 64
 
 
 def _window(length: int) -> Column:
@@ -59,40 +61,59 @@ def active_accounts(trades: DataFrame, folder: str, length: int = HOUR, toleranc
     return AppendJob(activity, folder, clock)
 
 
-def off_market_trades(
-    trades: DataFrame, ticks: DataFrame, folder: str, reach: int = SECOND, tolerance: int = TOLERANCE
-) -> AppendJob:
-    """Flag the fills priced outside the range of their instrument's ticks within `reach` seconds.
+def _price_ranges(events: DataFrame, reach: int) -> DataFrame:
+    """Per instrument, block and `salt` that has fills: the `lows` and `highs` of its ticks, second by second.
 
-    Ticks are condensed to one row per instrument and block of a few seconds, with the lowest and
-    highest price of each second from `reach` before the block to `reach` after it. A fill joins the
-    one row of its block. The join key so includes the time, which spreads a busy instrument over
-    the tasks, and no fill is multiplied by its ticks.
+    The seconds run from `reach` before the block to `reach` after it. `events` are the ticks and,
+    to tell which salts are wanted, the fills.
     """
     block, width = _SECONDS_PER_BLOCK, _SECONDS_PER_BLOCK + 2 * reach
 
     def each_second(extreme: Callable[[Column], Column]) -> Column:
         return F.array([extreme(F.expr(f"if(place = {place}, last_price, NULL)")) for place in range(width)])
 
-    clock = Clock(trades.sparkSession, folder, tolerance)
-    ranges = (
-        clock.watermarked(positive_ticks(ticks).select("instrument_id", "ts", "last_price"))
-        .withColumn("window", F.window("ts", f"{width} seconds", f"{block} seconds", f"{-reach % block} seconds"))
-        .select("instrument_id", "window", seconds_between("window.start", "ts").alias("place"), "last_price")
+    wanted = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1)
+    return (
+        events.withColumn("window", F.window("ts", f"{width} seconds", f"{block} seconds", f"{-reach % block} seconds"))
+        .select("instrument_id", "window", seconds_between("window.start", "ts").alias("place"), "last_price", "salt")
         .groupBy("instrument_id", "window")
-        .agg(each_second(F.min).alias("lows"), each_second(F.max).alias("highs"))
-        .select("instrument_id", F.window_time("window").alias("settled_at"), "lows", "highs")
+        .agg(
+            each_second(F.min).alias("lows"),
+            each_second(F.max).alias("highs"),
+            F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"),
+        )
+        .where(present("salts"))
+        .select("instrument_id", F.window_time("window").alias("settled_at"), "lows", "highs", "salts")
+        .withColumn("salt", F.explode(wanted))
     )
+
+
+def off_market_trades(
+    trades: DataFrame, ticks: DataFrame, folder: str, reach: int = SECOND, tolerance: int = TOLERANCE
+) -> AppendJob:
+    """Flag the fills priced outside the range of their instrument's ticks within `reach` seconds.
+
+    Ticks are condensed to one row per instrument and block of a few seconds, and a fill joins the
+    row of its block, so no fill is multiplied by its ticks. The join key has the block and a salt,
+    which spread a busy instrument over many tasks.
+    """
+    spark, block = trades.sparkSession, _SECONDS_PER_BLOCK
     # The last microsecond of the fill's window, which is what Spark takes as that window's event time.
     settled_at = F.timestamp_micros(F.unix_micros(window_end("ts", block)) + reach * 1_000_000 - 1)
-    priced = with_event_time(trades.where(present("instrument_id") & is_positive("trade_price")))
-    fills_clock = Clock(trades.sparkSession, folder, tolerance + block + reach)
-    fills = fills_clock.watermarked(priced.select(*FILL_COLUMNS, settled_at.alias("settled_at")), "settled_at")
+    fills = with_event_time(trades.where(present("instrument_id") & is_positive("trade_price"))).select(
+        *FILL_COLUMNS, settled_at.alias("settled_at"), F.pmod(F.hash(*trades.columns), F.lit(_SALTS)).alias("salt")
+    )
+
+    clock = Clock(spark, folder, tolerance)
+    quotes = clock.watermarked(positive_ticks(ticks).select("instrument_id", "ts", "last_price"))
+    salts = clock.watermarked(fills.select("instrument_id", "ts", "salt"))
+    ranges = _price_ranges(quotes.unionByName(salts, allowMissingColumns=True), reach)
+    waiting = Clock(spark, folder, tolerance + block + reach).watermarked(fills, "settled_at")
 
     def around_fill(prices: str) -> Column:
         return F.slice(prices, F.pmod(F.unix_seconds("ts"), F.lit(block)).cast("int") + 1, 2 * reach + 1)
 
-    matched = fills.join(ranges, ["instrument_id", "settled_at"]).select(
+    matched = waiting.join(ranges, ["instrument_id", "settled_at", "salt"]).select(
         *FILL_COLUMNS,
         F.array_min(around_fill("lows")).alias("low_price"),
         F.array_max(around_fill("highs")).alias("high_price"),

@@ -35,7 +35,7 @@ class TestBackfill:
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(DayTable, "replace_days", stop_on_friday)
-            backfill_report(*self.tables(spark, price=1), str(tmp_path), days_per_write=1)
+            backfill_report(*self.tables(spark, price=1), str(tmp_path), rows_per_write=1)
 
         # The new price shows which days the second run computed.
         table = backfill_report(*self.tables(spark, price=2), str(tmp_path))
@@ -50,6 +50,14 @@ class TestBackfill:
         stored = report_table(spark, str(tmp_path)).read()
         assert_rows(stored.select("dt", "market_value"), [(THURSDAY, 10.0), (FRIDAY, 20.0), (MONDAY, 10.0)])
 
+    def test_a_new_run_empties_a_day_whose_holdings_were_withdrawn(self, spark, tmp_path):
+        holdings, prices = self.tables(spark, price=1)
+        backfill_report(holdings, prices, str(tmp_path))
+
+        table = backfill_report(holdings.where(F.col("dt") == MONDAY), prices, str(tmp_path), FRIDAY, run="corrected")
+
+        assert_rows(table.read().select("dt"), [(THURSDAY,), (MONDAY,)])
+
 
 def test_loading_a_day_again_replaces_its_rows_and_its_quarantine(spark, tmp_path):
     output = str(tmp_path / "loaded")
