@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heftbook.jobs.loading import load_day_folders
-from heftbook.plans.calendar import day_list
 from heftbook.plans.valuation import REPORT_SCHEMA, top_weight_report
 from heftbook.session import run_together
 from heftbook.sources.csv_feeds import read_csv

@@ -1,14 +1,11 @@
 """Partitioning for rows that are about to multiply."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 2_000
-
+from heftbook.session import shuffle_partitions
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+ROWS_PER_SHARD = 2_000
 
 
 def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -27,7 +27,7 @@ from heftbook.operators.spans import SPAN
 from heftbook.plans.positions import movements, position_changes
 from heftbook.plans.quality import TOLERANCE, on_time
 from heftbook.plans.quotes import second_prices, usable_ticks
-from heftbook.session import materialize, run_together
+from heftbook.session import materialize
 from heftbook.sources.schemas import POSITION_KEY, SessionFeeds
 
 ACCOUNT_SPAN = ("account_id", *SPAN)
@@ -181,12 +181,7 @@ def late_row_impact(feeds: SessionFeeds, settings: IntradaySettings) -> DataFram
 
     Where the two differ, a live job may have published a figure that a replay would correct.
     """
-    spark = feeds.trades.sparkSession
-    trades, ticks = run_together(
-        spark,
-        lambda: materialize(on_time(feeds.trades, settings.tolerance)),
-        lambda: materialize(on_time(feeds.ticks, settings.tolerance)),
-    )
+    trades, ticks = materialize(on_time(feeds.trades, settings.tolerance)), on_time(feeds.ticks, settings.tolerance)
     complete, punctual = (
         window_market_values(snapshot_spans(holding_values(rows, settings), settings), settings)
         for rows in (feeds, SessionFeeds(feeds.opening, trades, ticks))

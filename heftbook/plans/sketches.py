@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from heftbook.functions.nulls import present
 from heftbook.functions.times import date_of
-from heftbook.operators.partitioning import shuffle_partitions
 from heftbook.plans.concentration import stakes
 from heftbook.plans.limits import daily_weights
 from heftbook.plans.quality import arrivals
+from heftbook.session import shuffle_partitions
 
 # An estimated percentile is off by at most this fraction's inverse in rank.
 PERCENTILE_ACCURACY = 10_000

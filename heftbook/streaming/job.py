@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from heftbook.functions.times import DAY
-from heftbook.session import default_settings, is_local, session_settings, staged
+from heftbook.session import default_settings, session_settings, shuffle_partitions, staged
 from heftbook.sources.folders import Folder
 from heftbook.sources.tables import AppendTable, KeyedTable, as_schema
 from heftbook.streaming.clock import Clock
@@ -91,11 +91,9 @@ class StreamJob(ABC):
         return self._start(flush=True, processingTime=f"{every} seconds")
 
     def _start(self, flush: bool, **trigger: bool | str) -> StreamingQuery:
-        defaults = dict(STATE_SETTINGS)
+        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
         if Folder(self.spark, self.folder).is_mounted:
             defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_FILE_MANAGER
-        if is_local(self.spark):
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         flushing = {"spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower()}
         writer = self._writer().trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
         # A query copies the session's settings as it starts.

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heftbook.functions.times import day_of, parse_time
-from heftbook.operators.partitioning import shuffle_partitions
-from heftbook.session import run_together, scratch_folder
+from heftbook.session import run_together, scratch_folder, shuffle_partitions
 from heftbook.sources.csv_feeds import write_csv
 from heftbook.sources.folders import Folder
 from heftbook.sources.schemas import Feed

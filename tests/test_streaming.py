@@ -9,15 +9,20 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from heftbook.functions.times import epoch_seconds
+from heftbook.functions.amounts import is_positive
+from heftbook.functions.times import MINUTE, epoch_seconds
 from heftbook.plans.intraday import IntradaySettings
+from heftbook.plans.trading import fills_with_nearby_ticks
+from heftbook.queries import intraday, live
 from heftbook.session import session_settings
+from heftbook.sources.archive import Archive
 from heftbook.sources.schemas import OPENING_HOLDINGS, PRICE_TICKS, TRADES, SessionFeeds
 from heftbook.streaming import arrivals, current, market, valuation
 from heftbook.streaming.job import dropped_by_watermark
 from heftbook.streaming.loading import load_feed
+from heftbook.streaming.replay import Replay
 from tests import one_account
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, assert_same
 from tests.inputs import Inbox, write_lines
 
 SETTINGS = IntradaySettings(one_account.SESSION_OPEN)
@@ -152,6 +157,15 @@ def test_both_hourly_outputs_survive_a_stop_and_a_failure_between_them(session):
     assert_rows(job().result(), one_account.HOURLY_REPORT)
 
 
+def test_live_and_replayed_figures_agree_under_other_settings(spark, awkward_archive):
+    settings = replace(SETTINGS, top_n=3, step=5 * MINUTE, window=35 * MINUTE, signed_opening=True)
+
+    assert_same(
+        live.stream_hourly_weight_and_value(spark, awkward_archive, settings),
+        intraday.hourly_weight_and_value_replay(spark, awkward_archive, settings),
+    )
+
+
 def test_a_job_may_resume_with_another_tolerance_but_not_with_another_window(session):
     def job(**changed):
         return valuation.LiveHourlyReport(session.feeds, session.folder, replace(SETTINGS, **changed))
@@ -233,6 +247,17 @@ def test_a_fill_is_judged_only_once_all_its_ticks_can_have_come(session):
     assert_rows(job().result(), [(1, "O", "B", at("10:00:04"), 1.0, 2.0, 3.0)])
 
 
+@pytest.mark.parametrize("reach", [0, 12])
+def test_the_live_and_the_batch_match_of_fills_agree_at_any_reach(spark, awkward_archive, reach):
+    _, trades, ticks = Archive(spark, awkward_archive).session_tables()
+    replay = Replay.in_event_order(trades)
+
+    flagged = replay.drive(market.off_market_trades(*map(replay.stream, (trades, ticks)), replay.job_folder, reach))
+
+    matched = fills_with_nearby_ticks(trades.where(is_positive("trade_price")), ticks.where("last_price > 0"), reach)
+    assert_same(flagged, matched.where("trade_price NOT BETWEEN low_price AND high_price").drop("n_ticks"))
+
+
 def test_late_trades_are_counted_across_restarts(spark, tmp_path):
     trades = Inbox(spark, tmp_path / "trades", TRADES.archive_schema)
 
