@@ -67,9 +67,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive the loss of any executor."""
+    """Compute `rows` once into the shared folder, where they outlive the loss of any executor.
+
+    Nothing reads the shuffles that led to them again, so Spark is told to free those at once.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        self_cleaning = rows.select("*")
+    return self_cleaning.checkpoint()
 
 
 @contextmanager
