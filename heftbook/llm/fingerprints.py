@@ -18,7 +18,7 @@ from heftbook.llm.arrays import mix
 from heftbook.llm.batches import Columns, text_function
 
 _GEAR_BITS = 16
-_GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
+GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 # A chunk is one number: its length in the low bits, and its digest above them.
 _LENGTH_MASK = (1 << 12) - 1
 
@@ -91,7 +91,7 @@ def _fingerprints(texts: pa.Array, chunking: Chunking) -> Columns:
 
 def _gear_hashes(data: bytes) -> np.ndarray:
     """The rolling hash `2 * hash + gear[byte]` after each byte, with the span covered doubling in each pass."""
-    hashes = _GEAR.take(np.frombuffer(data, np.uint8))
+    hashes = GEAR.take(np.frombuffer(data, np.uint8))
     span = 1
     while span < _GEAR_BITS:
         hashes[span:] += hashes[:-span] << span

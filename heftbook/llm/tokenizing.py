@@ -40,6 +40,10 @@ class Encoder:
         """Read a definition from `folder`, by default TOKENIZER_DIR. Tasks are sent its content, not its path."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
 
+    def __getstate__(self) -> dict[str, str]:
+        """A task builds its own tokenizers."""
+        return {"_definition": self._definition}
+
     def encode(self, text: str) -> np.ndarray:
         quick, added_tokens = self._quick
         if quick is None or len(text) > _TIKTOKEN_MAX_CHARS or any(token in text for token in added_tokens):
