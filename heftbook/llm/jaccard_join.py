@@ -10,6 +10,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from heftbook.llm.arrays import hash_ngrams, owners_of, runs
 from heftbook.llm.batches import Columns, annotate, per_group
-from heftbook.llm.lsh_forest import Forest, neighbourhoods
+from heftbook.llm.lsh_forest import Forest, matched_leaves, neighbourhoods
 from heftbook.llm.words import NON_SPACE, Words
 from heftbook.operators.components import connected_components
 from heftbook.operators.joins import splittable_join
@@ -30,6 +31,7 @@ from heftbook.session import materialize
 # A document with more n-grams than this takes the room of several in its block.
 _NGRAMS_PER_PLACE = 1_000
 _MATRIX_COLUMNS = 2_048
+_DOCS_PER_STORED_PART = 100_000
 
 
 class JaccardJoin:
@@ -54,13 +56,15 @@ class JaccardJoin:
         self._texts = docs.where(F.col("doc_id").isNotNull()).select(
             F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text"
         )
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        self._n_parts = max(ceil(self._texts.count() / _DOCS_PER_STORED_PART), cores)
         sketches = annotate(self._texts, self._steps.sketch, "digest binary, size long, signature binary", "text")
         sketch = F.struct("version", "digest", "size", "signature")
-        self._docs = materialize(sketches.groupBy("doc_id").agg(F.min(sketch).alias("one")).select("doc_id", "one.*"))
+        self._docs = self._stored(sketches.groupBy("doc_id").agg(F.min(sketch).alias("one")).select("doc_id", "one.*"))
 
         first = F.min(F.struct("doc_id", "version", "size", "signature")).alias("first")
         sets = self._docs.where("size > 0").groupBy("digest").agg(first, F.count("*").alias("n_copies"))
-        self._sets = materialize(sets.select("digest", "n_copies", "first.*"))
+        self._sets = self._stored(sets.select("digest", "n_copies", "first.*"))
 
     def membership(self) -> DataFrame:
         """Each `doc_id` with its `representative`: the least id that has the same set of n-grams."""
@@ -76,7 +80,7 @@ class JaccardJoin:
 
     def classes(self) -> DataFrame:
         """Each `doc_id` with `n_links`, copies included, and `class_id`: the least id that links lead to."""
-        found = materialize(per_group(self._tiles(), self._steps.count_links, "doc_id long, root long, n_links long"))
+        found = self._stored(per_group(self._tiles(), self._steps.count_links, "doc_id long, root long, n_links long"))
         components = connected_components(found.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
         own = self._sets.selectExpr("doc_id", "doc_id AS root", "n_copies - 1 AS n_links", "digest")
         facts = own.unionByName(found, allowMissingColumns=True).unionByName(
@@ -91,13 +95,18 @@ class JaccardJoin:
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
 
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """Rows without texts are small, and one file for each shuffle partition would make many tiny ones."""
+        return materialize(rows.coalesce(self._n_parts))
+
     def _per_document(self, per_set: DataFrame) -> DataFrame:
         return splittable_join(self._docs.select("doc_id", "digest"), per_set, ["digest"], "left")
 
     def _tiles(self) -> GroupedData:
         """The candidates with their texts, grouped by cell and pair of blocks."""
-        candidates = neighbourhoods(self._steps.forest, self._sets, self._steps.threshold)
-        members = materialize(
+        forest, threshold = self._steps.forest, self._steps.threshold
+        candidates = neighbourhoods(forest, self._stored(matched_leaves(forest, self._sets, threshold)), threshold)
+        members = self._stored(
             candidates.join(self._sets.select("doc_id", "version", "size", "n_copies"), "doc_id")
             .select("*", F.posexplode("leaders").alias("n_earlier", "cell"))
             .withColumn("earlier_cells", F.slice("leaders", 1, F.col("n_earlier")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from heftbook.llm.arrays import mix, offsets_of
 from heftbook.operators.joins import splittable_join
-from heftbook.session import materialize, shuffle_partitions
+from heftbook.session import shuffle_partitions
 
 _SYMBOL = np.dtype(np.uint16)
 
@@ -55,18 +55,20 @@ class Forest:
         raise ValueError(f"{self.trees} trees cannot reach a recall of {self.target_recall} at this threshold")
 
 
-def neighbourhoods(forest: Forest, sets: DataFrame, threshold: float) -> DataFrame:
-    """For each `doc_id` whose `signature` shares a trie node with another, `leaders`: each such node's least id.
+def matched_leaves(forest: Forest, sets: DataFrame, threshold: float) -> DataFrame:
+    """The leaves of `sets` (`doc_id`, `signature`) that match another as far as a search at `threshold` may ask."""
+    scan = partial(_match_neighbours, forest, shallowest=forest.depth_for({threshold: 1}))
+    return _sorted_leaves(forest, sets).mapInArrow(scan, "path binary, doc_id long, matched long, similarity double")
+
+
+def neighbourhoods(forest: Forest, leaves: DataFrame, threshold: float) -> DataFrame:
+    """For each `doc_id` whose `matched_leaves` share a node with another's, `leaders`: each such node's least id.
 
     The depth of the nodes adapts to the corpus. The first trie shows how alike its similar pairs
     are, and prefixes are shortened no further than those pairs need: a corpus of close copies
     keeps long prefixes and gets few false candidates, one with pairs at the threshold gets short ones.
     """
     shallowest = forest.depth_for({threshold: 1})
-    scan = partial(_match_neighbours, forest, shallowest=shallowest)
-    schema = "path binary, doc_id long, matched long, similarity double"
-    leaves = materialize(_sorted_leaves(forest, sets).mapInArrow(scan, schema))
-
     seen = leaves.where(F.col("similarity") > threshold).groupBy("similarity").count().collect()
     # A pair shows in one trie with a chance that its similarity gives. As pairs right at the
     # threshold are the likeliest not to show, a few of them are assumed whatever was seen.
