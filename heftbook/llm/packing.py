@@ -62,7 +62,7 @@ def pack_documents(
     """
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 1
     n_shards = ceil(size / shard_bytes)
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards)).cast("int")
+    shard = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_shards)).cast("int")
     pieces = tokenize_into_pieces(docs, encoder, capacity, end_id).withColumn("shard", shard)
     ordered = pieces.repartitionById(n_shards, "shard").sortWithinPartitions(
         F.desc("length"), "doc_id", "piece", "start", "ids"
