@@ -1,28 +1,23 @@
 """Join documents whose word n-grams are nearly the same.
 
 1. Documents with equal sets of n-grams are copies, and only the least id among them goes on.
-2. An LSH forest puts sets that may be similar into common nodes. The nodes with the same least member
-   make one *cell*, so a text is sent to a few cells rather than to a node of every tree.
-3. Cells are cut into blocks of bounded size, and a task verifies one block against one other. A pair
+2. An LSH forest puts sets that may be similar into common nodes. The nodes with the same least member, their
+   *leader*, make one *cell*, so a text is sent to a few cells rather than to a node of every tree.
+3. A crowded cell is thinned in two exact ways. A *loner* has too many n-grams that no other member has to be
+   linked to any. Members close to one leader are a *clique*: by the triangle inequality, they are all linked.
+4. Cells are cut into blocks of bounded size, and a task verifies one block against one other. A pair
    belongs to the first cell that has both its members, and so is counted once.
-4. A task returns link counts and a spanning forest: one row per member, however many links there are.
+5. A task returns link counts and a spanning forest: one row per member, however many links there are.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from math import ceil
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from heftbook.llm.arrays import hash_ngrams, owners_of, runs
-from heftbook.llm.batches import Columns, annotate, per_group
+from heftbook.llm.batches import annotate, per_group
 from heftbook.llm.lsh_forest import Forest, matched_leaves, neighbourhoods
-from heftbook.llm.words import NON_SPACE, Words
+from heftbook.llm.ngram_sets import NgramSets
 from heftbook.operators.components import connected_components
 from heftbook.operators.joins import splittable_join
 from heftbook.operators.partitioning import fan_out, shard_of
@@ -30,8 +25,8 @@ from heftbook.session import materialize
 
 # A document with more n-grams than this takes the room of several in its block.
 _NGRAMS_PER_PLACE = 1_000
-_MATRIX_COLUMNS = 2_048
-_DOCS_PER_STORED_PART = 100_000
+_DOCS_PER_STORED_PART = 20_000
+_ROUNDING_MARGIN = 1e-9
 
 
 class JaccardJoin:
@@ -47,25 +42,31 @@ class JaccardJoin:
     """
 
     def __init__(
-        self, docs: DataFrame, threshold: float = 0.8, n: int = 5, forest: Forest = Forest(), block_size: int = 400
+        self, docs: DataFrame, threshold: float = 0.8, n: int = 5, forest: Forest = Forest(), block_size: int = 600
     ):
         if not 0 < threshold <= 1 or n < 1:
             raise ValueError("the threshold must be above 0 and at most 1, and n at least 1")
-        self._steps = _Steps(threshold, n, forest)
+        self._ngrams = NgramSets(threshold, n, forest)
         self._block_size = block_size
-        self._texts = docs.where(F.col("doc_id").isNotNull()).select(
+        texts = docs.where(F.col("doc_id").isNotNull()).select(
             F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text"
         )
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        self._n_parts = max(ceil(self._texts.count() / _DOCS_PER_STORED_PART), cores)
-        sketches = annotate(self._texts, self._steps.sketch, "digest binary, size long, signature binary", "text")
-        sketch = F.struct("version", "digest", "size", "signature")
-        self._docs = self._stored(sketches.groupBy("doc_id").agg(F.min(sketch).alias("one")).select("doc_id", "one.*"))
+        self._n_parts = max(ceil(texts.count() / _DOCS_PER_STORED_PART), cores)
+
+        sketches = annotate(texts, self._ngrams.sketch, "digest binary, size long, signature binary", "text")
+        sketch = F.min(F.struct("version", "digest", "size", "signature")).alias("one")
+        self._docs = self._stored(sketches.groupBy("doc_id").agg(sketch).select("doc_id", "one.*"))
 
         first = F.min(F.struct("doc_id", "version", "size", "signature")).alias("first")
         sets = self._docs.where("size > 0").groupBy("digest").agg(first, F.count("*").alias("n_copies"))
         self._sets = self._stored(sets.select("digest", "n_copies", "first.*"))
 
+        led = neighbourhoods(forest, self._stored(matched_leaves(forest, self._sets, threshold)), threshold)
+        candidates = led.join(self._sets.drop("digest", "signature"), "doc_id")
+        with_text = candidates.join(texts, ["doc_id", "version"]).drop("version")
+        self._candidates = self._stored(with_text.dropDuplicates(["doc_id"]))
+
     def membership(self) -> DataFrame:
         """Each `doc_id` with its `representative`: the least id that has the same set of n-grams."""
         members = self._per_document(self._sets.select("digest", F.col("doc_id").alias("representative")))
@@ -76,11 +77,19 @@ class JaccardJoin:
 
         A crowd of different but similar texts has quadratically many; `classes` does not list them.
         """
-        return per_group(self._tiles(), self._steps.list_links, "doc_a long, doc_b long, similarity double")
+        tiles = self._tiles(self._members(clique_from=float("inf")))
+        return per_group(tiles, self._ngrams.list_links, "doc_a long, doc_b long, similarity double")
+
+    def classes(self, count_links: bool = True) -> DataFrame:
+        """Each `doc_id` with `class_id`, the least id that links lead to, and its `n_links`, copies included.
+
+        Without `count_links`, all that are linked to one leader can pass for a clique, which saves much more work.
+        """
+        threshold = self._ngrams.threshold
+        members = self._members(clique_from=(1 + threshold) / 2 + _ROUNDING_MARGIN if count_links else threshold)
+        verified = per_group(self._tiles(members), self._ngrams.count_links, "doc_id long, root long, n_links long")
+        found = self._stored(verified).unionByName(_links_within_cliques(members))
 
-    def classes(self) -> DataFrame:
-        """Each `doc_id` with `n_links`, copies included, and `class_id`: the least id that links lead to."""
-        found = self._stored(per_group(self._tiles(), self._steps.count_links, "doc_id long, root long, n_links long"))
         components = connected_components(found.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
         own = self._sets.selectExpr("doc_id", "doc_id AS root", "n_copies - 1 AS n_links", "digest")
         facts = own.unionByName(found, allowMissingColumns=True).unionByName(
@@ -89,37 +98,73 @@ class JaccardJoin:
         sets = facts.groupBy("doc_id").agg(
             F.max("digest").alias("digest"), F.min("root").alias("class_id"), F.sum("n_links").alias("n_links")
         )
-        return self._per_document(sets.drop("doc_id")).select(
-            "doc_id",
-            F.coalesce("class_id", "doc_id").alias("class_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        )
+        counts = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
+        class_id = F.coalesce("class_id", "doc_id").alias("class_id")
+        return self._per_document(sets.drop("doc_id")).select("doc_id", class_id, *counts)
 
     def _stored(self, rows: DataFrame) -> DataFrame:
-        """Rows without texts are small, and one file for each shuffle partition would make many tiny ones."""
+        """These rows are a small part of the corpus, and a file for each shuffle partition would be tiny."""
         return materialize(rows.coalesce(self._n_parts))
 
     def _per_document(self, per_set: DataFrame) -> DataFrame:
         return splittable_join(self._docs.select("doc_id", "digest"), per_set, ["digest"], "left")
 
-    def _tiles(self) -> GroupedData:
-        """The candidates with their texts, grouped by cell and pair of blocks."""
-        forest, threshold = self._steps.forest, self._steps.threshold
-        candidates = neighbourhoods(forest, self._stored(matched_leaves(forest, self._sets, threshold)), threshold)
-        members = self._stored(
-            candidates.join(self._sets.select("doc_id", "version", "size", "n_copies"), "doc_id")
-            .select("*", F.posexplode("leaders").alias("n_earlier", "cell"))
-            .withColumn("earlier_cells", F.slice("leaders", 1, F.col("n_earlier")))
-            .drop("leaders", "n_earlier")
+    def _n_blocks(self, room: Column) -> Column:
+        return F.ceil(room / (self._block_size * _NGRAMS_PER_PLACE))
+
+    def _members(self, clique_from: float) -> DataFrame:
+        """One row per candidate and cell that is left after thinning, with the leader of its `clique` if it has one."""
+        members = _in_cells(self._candidates)
+        cells = members.groupBy("cell").agg(self._n_blocks(_room()).alias("n_blocks"))
+        crowds = self._stored(cells.where("n_blocks > 1"))
+        if crowds.isEmpty():
+            return members.withColumn("clique", F.lit(None).cast("long"))
+
+        crowded = self._stored(splittable_join(members, crowds, ["cell"]))
+        verdicts = self._cliques(crowded, clique_from).unionByName(self._loners(crowded), allowMissingColumns=True)
+        per_candidate = verdicts.groupBy("doc_id").agg(
+            F.min("clique").alias("clique"), F.when(F.max("is_loner"), F.collect_set("cell")).alias("left")
         )
-        places = F.sum(F.greatest(F.col("size") / _NGRAMS_PER_PLACE, F.lit(1)).cast("decimal(18, 3)"))
-        cells = members.groupBy("cell").agg(F.ceil(places / self._block_size).cast("long").alias("n_blocks"))
-        placed = splittable_join(members, cells, ["cell"]).join(self._texts, ["doc_id", "version"])
-        tiled = placed.withColumn("block", shard_of("doc_id", "n_blocks")).withColumn(
-            "other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+        judged = self._candidates.join(per_candidate, "doc_id", "left")
+        remaining = F.coalesce(F.array_except("leaders", "left"), "leaders")
+        return _in_cells(self._stored(judged.withColumn("leaders", remaining).drop("left")))
+
+    def _cliques(self, crowded: DataFrame, clique_from: float) -> DataFrame:
+        """Each `doc_id` and `cell` of the crowds, with the cell as its `clique` if it is that similar to the leader."""
+        blocks = F.when(F.col("doc_id") == F.col("cell"), _below(F.col("n_blocks")))
+        dealt = crowded.withColumn("block", F.explode(blocks.otherwise(F.array(shard_of("doc_id", "n_blocks")))))
+        groups = fan_out(dealt.select("cell", "block", "doc_id", "text"), "cell", "block").groupBy("cell", "block")
+        compared = per_group(groups, self._ngrams.compare_with_leader, "doc_id long, cell long, similarity double")
+        return compared.withColumn("clique", F.when(F.col("similarity") >= clique_from, F.col("cell")))
+
+    def _loners(self, crowded: DataFrame) -> DataFrame:
+        """The `doc_id`s that would miss the threshold even with a partner that had all their shared n-grams."""
+        docs = crowded.select("doc_id", "size", "text").dropDuplicates(["doc_id"])
+        uses = annotate(docs, self._ngrams.hashes, "ngrams array<long>", "text").withColumn("ngram", F.explode("ngrams"))
+        ngrams = uses.groupBy("ngram").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("doc_id", "size")])
+        private = ngrams.where("n = 1").groupBy("doc_id", "size").count()
+        loners = private.where((F.col("size") - F.col("count")) / F.col("size") < self._ngrams.threshold)
+        return loners.select("doc_id", F.lit(True).alias("is_loner"))
+
+    def _tiles(self, members: DataFrame) -> GroupedData:
+        """The members by cell and pair of blocks. A cell's largest clique has blocks of its own, which never meet."""
+        largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("room", "clique")))
+        cells = (
+            members.groupBy("cell", "clique")
+            .agg(_room().alias("room"))
+            .groupBy("cell")
+            .agg(
+                largest["clique"].alias("core"),
+                self._n_blocks(F.zeroifnull(largest["room"])).alias("n_core"),
+                self._n_blocks(F.sum("room") - F.zeroifnull(largest["room"])).alias("n_fringe"),
+            )
         )
-        tiled = tiled.select(
-            *["cell", "doc_id", "n_copies", "earlier_cells", "text", "block"],
+        in_core, n_fringe = F.col("clique") == F.col("core"), F.col("n_fringe")
+        block = F.when(in_core, n_fringe + shard_of("doc_id", "n_core")).otherwise(shard_of("doc_id", "n_fringe"))
+        n_to_meet = F.when(in_core, n_fringe).otherwise(n_fringe + F.col("n_core"))
+        placed = splittable_join(members, cells.where(n_fringe > 0), ["cell"]).withColumn("block", block)
+        tiled = placed.withColumn("other", F.explode(_below(n_to_meet))).select(
+            *["cell", "doc_id", "n_copies", "earlier_cells", "clique", "text", "block"],
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
         )
@@ -128,91 +173,26 @@ class JaccardJoin:
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataFrame:
     """Keep the least `doc_id` of each class of a `JaccardJoin`, with all its rows. Rows without an id stay."""
-    classes = JaccardJoin(docs, threshold, n).classes()
+    classes = JaccardJoin(docs, threshold, n).classes(count_links=False)
     duplicates = materialize(classes.where("doc_id != class_id").select("doc_id"))
     return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti")
 
 
-@dataclass(frozen=True)
-class _Steps:
-    """What tasks do with a slice of texts, and with a tile of candidates."""
-
-    threshold: float
-    n: int
-    forest: Forest
-
-    def sketch(self, texts: pa.Array) -> Columns:
-        sets = self._ngram_sets(texts)
-        return {
-            "digest": [xxhash.xxh3_128_digest(ngrams.tobytes()) for ngrams in sets],
-            "size": [len(ngrams) for ngrams in sets],
-            "signature": self.forest.signatures(sets),
-        }
-
-    def list_links(self, tile: pa.Table) -> pa.Table:
-        a, b, similarity = self._verify(tile)
-        ids = tile["doc_id"].to_numpy()
-        a, b = ids[a], ids[b]
-        return pa.table({"doc_a": np.minimum(a, b), "doc_b": np.maximum(a, b), "similarity": similarity})
-
-    def count_links(self, tile: pa.Table) -> pa.Table:
-        a, b, _ = self._verify(tile)
-        ids, n_copies = tile["doc_id"].to_numpy(), tile["n_copies"].to_numpy()
-        member, partner = np.concatenate([a, b]), np.concatenate([b, a])
-        n_links = np.bincount(member, n_copies[partner], len(ids)).astype(np.int64)
-        roots = ids.copy()
-        while (roots[a] != roots[b]).any():
-            np.minimum.at(roots, member, roots[partner])
-        return pa.table({"doc_id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-    def _verify(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs of rows that are this tile's to judge and reach the threshold, and their similarities."""
-        rows = np.unique(tile["doc_id"].to_numpy(), return_index=True)[1]
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        blocks = tile["block"].to_numpy()[rows]
-        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-
-        earlier = [np.array(cells, np.int64) for cells in tile["earlier_cells"].take(rows).to_pylist()]
-        is_own = _overlaps(earlier, left, right) == 0
-        a, b = np.nonzero(np.triu(is_own, 1) if low == high else is_own)
-        if not len(a):
-            return a, b, np.empty(0)
-
-        sets = self._ngram_sets(tile["text"].take(rows).combine_chunks())
-        sizes = np.array([len(ngrams) for ngrams in sets])
-        shared = _overlaps(sets, left, right)[a, b]
-        a, b = left[a], right[b]
-        similarity = shared / (sizes[a] + sizes[b] - shared)
-        linked = similarity >= self.threshold
-        return rows[a[linked]], rows[b[linked]], similarity[linked]
-
-    def _ngram_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The sorted, distinct n-gram hashes of each text."""
-        words = Words(pc.utf8_lower(texts), NON_SPACE)
-        ngrams = hash_ngrams(words.hashes, self.n)
-        sets = []
-        for first, count in zip(words.offsets.tolist(), words.counts.tolist()):
-            if count < self.n:
-                sets.append(hash_ngrams(words.hashes[first : first + count], self.n)[:1])
-            else:
-                ordered = np.sort(ngrams[first : first + count - self.n + 1])
-                sets.append(ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])])
-        return sets
-
-
-def _overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The number of members that each `left` set has in common with each other `right` set."""
-    members = np.concatenate(sets)
-    order = np.argsort(members)
-    holders = runs(members[order])[1]
-    rows = owners_of([len(each) for each in sets])[order[np.repeat(holders > 1, holders)]]
-    holders = holders[holders > 1]
-    columns = owners_of(holders)
-
-    overlaps = np.zeros((len(left), len(right)))
-    for first in range(0, len(holders), _MATRIX_COLUMNS):
-        part = slice(*np.searchsorted(columns, [first, first + _MATRIX_COLUMNS]))
-        holds = np.zeros((len(sets), min(len(holders) - first, _MATRIX_COLUMNS)), np.float32)
-        holds[rows[part], columns[part] - first] = 1
-        overlaps += holds[left] @ holds[right].T
-    return overlaps
+def _in_cells(candidates: DataFrame) -> DataFrame:
+    members = candidates.select("*", F.posexplode("leaders").alias("n_earlier", "cell"))
+    return members.withColumn("earlier_cells", F.slice("leaders", 1, F.col("n_earlier"))).drop("leaders", "n_earlier")
+
+
+def _links_within_cliques(members: DataFrame) -> DataFrame:
+    in_cliques = members.where("clique IS NOT NULL AND size(earlier_cells) = 0").select("doc_id", "clique", "n_copies")
+    sizes = in_cliques.groupBy("clique").agg(F.sum("n_copies").alias("n_docs"))
+    linked = splittable_join(in_cliques, sizes, ["clique"])
+    return linked.selectExpr("doc_id", "clique AS root", "n_docs - n_copies AS n_links")
+
+
+def _room() -> Column:
+    return F.sum(F.greatest("size", F.lit(_NGRAMS_PER_PLACE)))
+
+
+def _below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)

@@ -8,6 +8,7 @@ import pytest
 
 from heftbook.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from heftbook.llm.lsh_forest import Forest
+from heftbook.llm.ngram_sets import NgramSets
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, assert_extras_kept, documents, prose, spaced_words, with_extras, with_ids
 
@@ -60,7 +61,28 @@ def texts():
 
 @pytest.mark.parametrize("block_size", [400, 15])
 def test_classes_and_link_counts_are_exact_however_cells_are_cut(spark, texts, block_size):
-    assert_rows(JaccardJoin(documents(spark, texts), block_size=block_size).classes(), classes_of(texts))
+    join = JaccardJoin(documents(spark, texts), block_size=block_size)
+
+    assert_rows(join.classes(), classes_of(texts))
+    assert_rows(join.classes(count_links=False), [row[:2] for row in classes_of(texts)])
+
+
+def test_crowds_of_close_copies_and_of_strangers_are_settled_without_comparing_their_pairs(spark, monkeypatch):
+    n = 3_000
+    copies = [" ".join([*prose(-1, 100), f"number{number}"]) for number in range(n)]
+    strangers = [" ".join(prose(0, 80) + prose(number, 25)) for number in range(2, n + 2)]
+    compared, count_links = spark.sparkContext.accumulator(0), NgramSets.count_links
+
+    def counting(self, tile):
+        compared.add(len(tile))
+        return count_links(self, tile)
+
+    monkeypatch.setattr(NgramSets, "count_links", counting)
+
+    classes = JaccardJoin(documents(spark, copies + strangers), block_size=100).classes()
+
+    assert_rows(classes, [(doc, 0, n - 1) if doc < n else (doc, doc, 0) for doc in range(2 * n)])
+    assert compared.value < n
 
 
 def test_pairs_of_representatives_and_membership_hold_every_link(spark, texts):
