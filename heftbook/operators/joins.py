@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from heftbook.functions.nulls import present
 from heftbook.functions.times import DAY, seconds_around
 from heftbook.operators.partitioning import fan_out, shard_count, shard_of
-from heftbook.operators.running import LAST, running
+from heftbook.operators.running import LAST, Measure, running
 
 JoinType = Literal["inner", "left", "left_semi"]
 
@@ -40,12 +40,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Jo
     return joined.where(F.col("_found").eqNullSafe(key)).drop("_found")
 
 
-def sharded_join(left: DataFrame, right: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+def sharded_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], member: str, n_shards: Column | None = None
+) -> DataFrame:
     """A many-to-many inner join, with a key's `right` rows cut into shards by their `member` column.
 
     Adaptive execution judges skew by a join's input, and misses a key whose output is what is large.
+    `n_shards` is an aggregate over a key's `right` rows; by default it goes by their number.
     """
-    counts = right.groupBy(*keys).agg(shard_count().alias("_shards"))
+    counts = right.groupBy(*keys).agg((shard_count() if n_shards is None else n_shards).alias("_shards"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
     copied = splittable_join(left, counts, keys).withColumn("_shard", every_shard).drop("_shards")
     split = splittable_join(right, counts, keys).withColumn("_shard", shard_of(member, "_shards")).drop("_shards")
@@ -61,6 +64,7 @@ def asof_join(
     version_time: str,
     blocks: Sequence[int] = (DAY,),
     moments: DataFrame | None = None,
+    measure: Measure = LAST,
 ) -> DataFrame:
     """Left-join each event with the latest version of its key at or before its `time`.
 
@@ -70,10 +74,11 @@ def asof_join(
     Only the distinct times of the events are placed among the versions, so the ordered scan sees
     at most two rows per key and time however many events a key has. `blocks` is as for `running`.
     If the events are costly to compute, pass cheaper rows with the same keys and times as `moments`.
+    With `MAX` as the `measure`, the greatest version so far is taken, and a time may have several.
     """
     moment = [*keys, time]
     stamped = versions.withColumn(version_time, F.col(time))
-    payload = {name: LAST for name in stamped.columns if name not in moment}
+    payload = {name: measure for name in stamped.columns if name not in moment}
     probes = (events if moments is None else moments).select(*moment).distinct()
     timeline = stamped.withColumn("_is_probe", F.lit(False)).unionByName(
         probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True

@@ -44,6 +44,13 @@ def running(
     return _scan(rows, keys, order, measures, blocks, through=Window.currentRow)
 
 
+def preceding(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure], blocks: Sequence[int]
+) -> DataFrame:
+    """Like `running`, but without the row itself."""
+    return _scan(rows, keys, order, measures, blocks, through=-1)
+
+
 def _scan(
     rows: DataFrame,
     keys: Sequence[str],

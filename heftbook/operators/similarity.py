@@ -2,11 +2,15 @@
 
 With items ordered from rare to common, two sets that overlap enough must meet early in both
 (Chaudhuri et al., ICDE 2006; Xiao et al., WWW 2008). Only sets that share a *signature* from that
-early part are compared, so a popular item pairs nobody up.
+early part are compared. A signature combines several items, so strangers seldom share one.
+
+A large set would have too many combinations. Its items are dealt by a hash into groups, and only
+combined within a group (Wang et al., SIGMOD 2016): of any 2g + 1 shared items, three fall into one
+of g groups. The number of groups goes by the smaller set of a pair, and doubles as that doubles.
 """
 
 from fractions import Fraction
-from math import ceil, floor
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +18,12 @@ from pyspark.sql import functions as F
 from heftbook.operators.joins import sharded_join, splittable_join
 from heftbook.session import materialize
 
-# Sets up to this size are found by combinations of several items, which few strangers share.
-# Larger sets would have too many combinations, and are found by their rare items one by one.
+# The items of a set up to this size make a single group.
 SMALL_SET = 32
 ITEMS_PER_SIGNATURE = 3
+_CUTOFFS = 100
 _CUTOFF_ACCURACY = 1_000
+_COMPARED_ITEMS_PER_SHARD = 500_000
 
 
 class SimilarSets:
@@ -49,21 +54,25 @@ class SimilarSets:
         rarity = F.count("*") + F.pmod(F.xxhash64("item"), F.lit(2**20)) / 2**20
         ranks = members.groupBy("item").agg(rarity.alias("rarity"))
         self._items = materialize(splittable_join(splittable_join(members, sizes, ["set_id"]), ranks, ["item"]))
-        self._signatures = materialize(self._combined_signatures().unionByName(self._single_signatures()))
+        self._signatures = materialize(self._combinations(self._small_prefixes().unionByName(self._large_prefixes())))
+
+    def candidates(self) -> DataFrame:
+        """The sets `a` and `b` that share a signature, once for each that they share."""
+        signatures = self._signatures
+        return sharded_join(_side(signatures, "b"), _side(signatures.where("indexed"), "a"), ["signature"], "a")
 
     def pairs(self) -> DataFrame:
         """Every similar pair once: `set_a` less than `set_b`, `n_shared` and `similarity`."""
-        signatures = self._signatures
-        candidates = sharded_join(_side(signatures, "b"), _side(signatures.where("indexed"), "a"), ["signature"], "a")
         with_itself = self.copies.where("set_id != original").selectExpr(
             "original AS a", "original AS b", "size AS n_shared", "1D AS similarity"
         )
-        between_originals = self._verified(candidates).unionByName(with_itself.distinct())
+        between_originals = self._verified(self.candidates()).unionByName(with_itself.distinct())
 
         def copies_of(side: str) -> DataFrame:
             return self.copies.select(F.col("original").alias(side), F.col("set_id").alias(f"copy_{side}"))
 
-        expanded = sharded_join(between_originals.join(copies_of("a"), "a"), copies_of("b"), ["b"], "copy_b")
+        half_expanded = sharded_join(between_originals, copies_of("a"), ["a"], "copy_a")
+        expanded = sharded_join(half_expanded, copies_of("b"), ["b"], "copy_b")
         return expanded.where((F.col("a") != F.col("b")) | (F.col("copy_a") < F.col("copy_b"))).select(
             F.least("copy_a", "copy_b").alias("set_a"),
             F.greatest("copy_a", "copy_b").alias("set_b"),
@@ -91,54 +100,73 @@ class SimilarSets:
 
         indexed = _side(camped.where("indexed"), "a", "camp")
         probes = _side(camped, "b", F.col("camp").alias("own_camp"))
-        to_other_camps = splittable_join(probes, indexed.select("signature", "camp").distinct(), ["signature"]).where(
-            F.col("camp") != F.col("own_camp")
-        )
+        to_camps = sharded_join(probes, indexed.select("signature", "camp").distinct(), ["signature"], "camp")
+        to_other_camps = to_camps.where(F.col("camp") != F.col("own_camp"))
         across_camps = self._verified(sharded_join(to_other_camps, indexed, ["signature", "camp"], "a"))
         to_originals = self.copies.select(F.col("original").alias("a"), F.col("set_id").alias("b")).where("a != b")
         return to_leaders.unionByName(across_camps).select("a", "b").unionByName(to_originals)
 
-    def _combined_signatures(self) -> DataFrame:
-        """Signatures for the pairs whose smaller set is small.
+    def _with_prefix_lengths(self, sets: DataFrame) -> DataFrame:
+        """One row per set and `n_groups` that a pair with it as the larger set may use.
 
-        A set probes with all its signatures, and is `indexed` under those that find it as the smaller set.
+        The set's first `n_probing` items then find smaller sets, and its first `n_indexed` are found by larger ones.
         """
+        size = F.col("size")
+
+        def least_overlap(share: Fraction) -> Column:
+            return F.ceil(size * share.numerator / share.denominator)
 
-        def prefix_length(share: Fraction) -> Column:
-            return F.col("size") - F.ceil(F.col("size") * share.numerator / share.denominator) + self._width
+        def doublings(of_size: Column) -> Column:
+            return F.length(F.ltrim(F.bin(F.floor((of_size - 1) / SMALL_SET)), F.lit("0")))
 
-        chosen = (
-            self._items.where(F.col("size") <= floor(SMALL_SET / self._threshold))
-            .groupBy("set_id", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("rarity", "item")))["item"].alias("rest"))
-            .withColumn("rest", F.slice("rest", 1, prefix_length(self._threshold).cast("int")))
-            .withColumns({"signature": F.lit(0), "reached": F.lit(0)})
+        level = F.explode(F.sequence(doublings(least_overlap(self._threshold)), doublings(size)))
+        grouped = sets.withColumn("level", level).withColumn("n_groups", F.expr("shiftleft(1L, level)"))
+        reach = size + (self._width - 1) * F.col("n_groups") + 1
+        n_indexed = F.when(F.col("level") == doublings(size), reach - least_overlap(self._share_of_smaller))
+        return grouped.withColumns({"n_probing": reach - least_overlap(self._threshold), "n_indexed": n_indexed})
+
+    def _small_prefixes(self) -> DataFrame:
+        """The probing items of each small set, rarest first."""
+        items = F.sort_array(F.collect_list(F.struct("rarity", "item")))["item"]
+        sets = self._items.where(F.col("size") <= SMALL_SET).groupBy("set_id", "size").agg(items.alias("items"))
+        prefix = F.slice("items", 1, F.col("n_probing").cast("int"))
+        return self._with_prefix_lengths(sets).select("set_id", "size", "n_groups", prefix.alias("rest"), "n_indexed")
+
+    def _large_prefixes(self) -> DataFrame:
+        """The probing items of each group of each large set, rarest first.
+
+        A large set is never sorted. A quantile sketch places the end of its prefix, late enough to
+        cover the sketch's error, and a longer prefix loses no pair.
+        """
+
+        def cutoff(length: str) -> Column:
+            step = F.ceil((F.col(length) / F.col("size") + 2 / _CUTOFF_ACCURACY) * _CUTOFFS)
+            return F.element_at("cutoffs", F.when(step > _CUTOFFS, _CUTOFFS).otherwise(step).cast("int"))
+
+        large = self._items.where(F.col("size") > SMALL_SET)
+        fractions = [step / _CUTOFFS for step in range(1, _CUTOFFS + 1)]
+        cutoffs = F.percentile_approx("rarity", fractions, _CUTOFF_ACCURACY).alias("cutoffs")
+        ends = self._with_prefix_lengths(large.groupBy("set_id", "size").agg(cutoffs)).select(
+            "set_id", "n_groups", cutoff("n_probing").alias("last_probing"), cutoff("n_indexed").alias("last_indexed")
         )
+        prefixes = splittable_join(large, ends, ["set_id"]).where("rarity <= last_probing")
+        groups = prefixes.groupBy("set_id", "size", "n_groups", F.pmod(F.hash("item"), "n_groups").alias("group")).agg(
+            F.sort_array(F.collect_list(F.struct("rarity", "item")))["item"].alias("rest"),
+            F.count_if(F.col("rarity") <= F.col("last_indexed")).alias("n_indexed"),
+        )
+        return groups.drop("group")
+
+    def _combinations(self, prefixes: DataFrame) -> DataFrame:
+        """A set probes with all its signatures, and is `indexed` under those that find it as the smaller set."""
+        chosen = prefixes.withColumns({"signature": F.col("n_groups"), "reached": F.lit(0)})
         for _ in range(self._width):
             chosen = chosen.select("*", F.posexplode("rest").alias("skipped", "item")).select(
-                "set_id",
-                "size",
+                *["set_id", "size", "n_indexed"],
                 F.slice("rest", F.col("skipped") + 2, F.size("rest")).alias("rest"),
                 F.xxhash64("signature", "item").alias("signature"),
                 (F.col("reached") + F.col("skipped") + 1).alias("reached"),
             )
-        indexed = F.col("reached") <= prefix_length(self._share_of_smaller)
-        return chosen.select("set_id", "size", "signature", indexed.alias("indexed"))
-
-    def _single_signatures(self) -> DataFrame:
-        """Signatures for the pairs of large sets.
-
-        A large set is never sorted. A quantile sketch places the end of its prefix, late enough to
-        cover the sketch's error, and a longer prefix loses no pair.
-        """
-        large = self._items.where(F.col("size") > SMALL_SET)
-        margin = 1 / SMALL_SET + 2 / _CUTOFF_ACCURACY
-        fractions = [min(1.0, 1 - float(share) + margin) for share in (self._threshold, self._share_of_smaller)]
-        prefix_ends = F.percentile_approx("rarity", fractions, _CUTOFF_ACCURACY)
-        cutoffs = large.groupBy("set_id").agg(prefix_ends.alias("cutoffs"))
-        probing, indexed = (F.col("rarity") <= F.col("cutoffs")[place] for place in range(2))
-        prefixes = splittable_join(large, cutoffs, ["set_id"]).where(probing)
-        return prefixes.select("set_id", "size", F.xxhash64("item").alias("signature"), indexed.alias("indexed"))
+        return chosen.select("set_id", "size", "signature", (F.col("reached") <= F.col("n_indexed")).alias("indexed"))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidate pairs, `a` being the smaller set, whose counted overlap reaches the threshold."""
@@ -149,9 +177,10 @@ class SimilarSets:
 
         a_is_smaller = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
         pair = ["a", "b", "size_a", "size_b"]
-        plausible = candidates.where(a_is_smaller & reaches(size_a, size_b)).select(pair).distinct()
+        plausible = materialize(candidates.where(a_is_smaller & reaches(size_a, size_b)).select(pair).distinct())
         items_a, items_b = (self._items.select(F.col("set_id").alias(side), "item") for side in "ab")
-        in_both = plausible.join(items_a, "a").join(items_b, ["b", "item"])
+        n_shards = F.least(F.count("*"), F.ceil(F.sum(size_a) / _COMPARED_ITEMS_PER_SHARD))
+        in_both = sharded_join(items_a, plausible, ["a"], "b", n_shards).join(items_b, ["b", "item"])
         overlaps = in_both.groupBy(pair).agg(F.count("*").alias("n_shared"))
         either = size_a + size_b - shared
         return overlaps.where(reaches(shared, either)).select("a", "b", shared, (shared / either).alias("similarity"))

@@ -16,7 +16,7 @@ def families_of_sets():
     """Chains of copies and near copies, on both sides of `SMALL_SET`, that all hold one popular item."""
     random = Random(0)
     sets = []
-    for size in (2, 4, 5, 6, 9, 20, SMALL_SET - 2, SMALL_SET, SMALL_SET + 3, 80):
+    for size in (2, 4, 5, 6, 9, 20, SMALL_SET - 2, SMALL_SET, SMALL_SET + 3, 2 * SMALL_SET, 80, 4 * SMALL_SET + 5):
         items = set(random.sample(range(1, 150), size))
         for _ in range(12):
             sets.append(items | {0})
@@ -60,6 +60,15 @@ def test_a_crowd_of_near_copies_is_linked_without_listing_its_pairs(spark):
     assert len(links) < 2 * len(crowd)
 
 
+def test_large_strangers_are_hardly_ever_candidates(spark):
+    random = Random(2)
+    strangers = {set_id: random.sample(range(8_000), 50) for set_id in range(4_000)}
+
+    candidates = SimilarSets(members(spark, strangers), 0.8, 5).candidates()
+
+    assert candidates.where("a != b").count() < len(strangers) / 10
+
+
 def test_components_follow_chains_of_any_length(spark):
     chain = Random(1).sample(range(100, 400), 300)
     links = [*pairwise(chain), (1, 2), (2, 1), (2, 3), (3, 1), *[(50, leaf) for leaf in range(40, 50)]]
