@@ -6,7 +6,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heftbook.functions.amounts import sum_where
 from heftbook.functions.nulls import present
 from heftbook.operators.joins import lookup_join
 from heftbook.plans.calendar import trading_days
@@ -83,6 +82,27 @@ def next_day_breaches(
     return scored.select(*ACCOUNT_DAY, "weight", "breached", "probability")
 
 
+def _price_errors(holdings: DataFrame, prices: DataFrame) -> DataFrame:
+    """The close of each instrument on each day that it is held or quoted, and its `price_error` if it is suspect.
+
+    That is its distance from the median of the closes around it; in a long halt, from the nearest close.
+    A close that is missing values its holdings at nothing, and so is off by the whole usual close.
+    """
+    close = F.col("last_price")
+    by_day = Window.partitionBy("instrument_id").orderBy("dt")
+    nearby = F.sort_array(F.collect_list(close).over(by_day.rowsBetween(-_CLOSES_EITHER_SIDE, _CLOSES_EITHER_SIDE)))
+    usual = F.coalesce(
+        F.get(nearby, (F.size(nearby) / 2).cast("int")),
+        F.last(close, ignorenulls=True).over(by_day),
+        F.first(close, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    )
+    held_days = holdings.where(present("instrument_id")).select(*INSTRUMENT_DAY).distinct()
+    closes = closing_prices(prices).join(held_days, list(INSTRUMENT_DAY), "full").withColumn("usual", usual)
+    is_plausible = close.between(F.col("usual") / _SUSPECT_FACTOR, F.col("usual") * _SUSPECT_FACTOR)
+    error = F.when(is_plausible, 0).otherwise(F.coalesce(close, F.lit(0)) - F.col("usual"))
+    return closes.select(*INSTRUMENT_DAY, close, error.alias("price_error"))
+
+
 def anomaly_scores(
     holdings: DataFrame, prices: DataFrame, n: int = 2, threshold: float = 6.0, min_days: int = 5
 ) -> DataFrame:
@@ -95,22 +115,13 @@ def anomaly_scores(
 
     A day that scores above `threshold` has a `likely_cause`:
 
-    * `price` if suspect closes explain at least half of the gap to the usual value;
+    * `price` if suspect or missing closes explain at least half of the gap to the usual value;
     * else `behaviour` if a neighbouring day is unusual too;
     * else `booking`, a one-day spike in the holdings themselves.
     """
-    close = F.col("last_price")
-    around = Window.partitionBy("instrument_id").orderBy("dt").rowsBetween(-_CLOSES_EITHER_SIDE, _CLOSES_EITHER_SIDE)
-    closes = materialize(
-        closing_prices(prices)
-        .withColumn("nearby", F.sort_array(F.collect_list(close).over(around)))
-        .select(*INSTRUMENT_DAY, close, F.get("nearby", (F.size("nearby") / 2).cast("int")).alias("usual_close"))
-    )
-    usual_close = F.col("usual_close")
-    is_suspect = ~close.between(usual_close / _SUSPECT_FACTOR, usual_close * _SUSPECT_FACTOR)
-    values = with_value(lookup_join(holdings.where(present("account_id")), closes, INSTRUMENT_DAY))
-    price_error = F.abs(F.col("volume") * (close - usual_close))
-    report = report_of_values(values, n, mispriced=sum_where(is_suspect, price_error))
+    held = holdings.where(present("account_id"))
+    values = with_value(lookup_join(held, materialize(_price_errors(held, prices)), INSTRUMENT_DAY))
+    report = report_of_values(values, n, mispriced=F.sum(F.abs(F.col("volume") * F.col("price_error"))))
 
     account = Window.partitionBy("account_id")
     usual = {

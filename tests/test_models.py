@@ -97,6 +97,20 @@ def test_planted_faults_are_flagged_with_their_cause_and_nothing_else_is(spark):
     assert_rows(scores.where("score IS NULL").select("account_id").distinct(), [(6,)])
 
 
+def test_a_null_close_and_a_halt_are_blamed_on_the_price(spark):
+    days = [f"2025-04-{number:02}" for number in range(1, 26)]
+    unpriced = {1: days[5:6], 2: days[8:11], 3: days[:9], 4: days[-9:]}
+    cells = [(account, f"I{account}-{place}", day) for account in unpriced for place in range(2) for day in days]
+    missing = [(account, f"I{account}-0", day) for account in unpriced for day in unpriced[account]]
+    holdings = [(account, instrument, "Long", 100, day) for account, instrument, day in cells]
+    prices = [(cell[1], 10, None, cell[2]) for cell in cells if cell not in missing] + [("I1-0", None, None, days[5])]
+
+    scores = learning.anomaly_scores(frame(spark, DAILY_HOLDINGS, holdings), frame(spark, DAILY_PRICES, prices))
+
+    flagged = scores.where("is_anomaly").select("account_id", "dt", "likely_cause")
+    assert_rows(flagged, [(account, day, "price") for account, _, day in missing])
+
+
 def test_every_valued_day_of_the_report_is_scored(spark, awkward_archive):
     scores = portfolios.concentration_anomaly_scores(spark, awkward_archive)
 
