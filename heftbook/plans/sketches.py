@@ -11,7 +11,6 @@ from heftbook.functions.times import date_of
 from heftbook.plans.concentration import stakes
 from heftbook.plans.limits import daily_weights
 from heftbook.plans.quality import arrivals
-from heftbook.session import shuffle_partitions
 
 # An estimated percentile is off by at most this fraction's inverse in rank.
 PERCENTILE_ACCURACY = 10_000
@@ -19,6 +18,8 @@ PERCENTILE_ACCURACY = 10_000
 DISTINCT_LOG_SIZE = 14
 # The frequent-items sketch then miscounts an instrument by less than 0.05% of all ticks.
 INSTRUMENTS_TRACKED = 6_000
+# A KLL sketch of this size misplaces a percentile by about 0.02% in rank.
+DELAY_SKETCH_SIZE = 16_384
 _SKETCH_MERGERS = 64
 
 
@@ -83,10 +84,13 @@ def busiest_instruments(ticks: DataFrame, share: float = 0.01) -> DataFrame:
 def arrival_delays(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Percentiles, per live feed and day, of the seconds from an event to its arrival."""
     delay = (F.unix_micros("arrived_at") - F.unix_micros("ts")) / 1e6
-    rows = arrivals(tables)
-    # Percentile sketches cannot be merged in two steps; coalescing bounds how many there are instead.
+    sketch = F.kll_merge_agg_double("sketch", DELAY_SKETCH_SIZE)
+    estimates = [F.kll_sketch_get_quantile_double("sketch", F.lit(n / 100)).alias(f"p{n}") for n in (50, 95, 99)]
     return (
-        rows.coalesce(shuffle_partitions(rows.sparkSession))
-        .groupBy("source_table", date_of("ts").alias("event_date"))
-        .agg(F.count("*").alias("n_rows"), *percentiles(delay, [50, 95, 99]))
+        arrivals(tables)
+        .groupBy("source_table", date_of("ts").alias("event_date"), _merger())
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double(delay, DELAY_SKETCH_SIZE).alias("sketch"))
+        .groupBy("source_table", "event_date")
+        .agg(F.sum("n").alias("n_rows"), sketch.alias("sketch"))
+        .select("source_table", "event_date", "n_rows", *estimates)
     )
