@@ -5,12 +5,14 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from heftbook.functions.times import MINUTE, epoch_seconds
+from heftbook.functions.times import epoch_seconds
 from heftbook.jobs.daily_report import backfill_report, report_day, report_deliveries
+from heftbook.jobs.dates import DayRange
+from heftbook.jobs.day_close import DayClose
 from heftbook.jobs.hourly_replay import replay_hourly
 from heftbook.jobs.loading import load_day_folders
 from heftbook.jobs.price_history import PriceHistory
@@ -18,17 +20,17 @@ from heftbook.jobs.restatement import RestatedReport
 from heftbook.jobs.roll_forward import HoldingsBook
 from heftbook.plans.intraday import IntradaySettings
 from heftbook.queries import daily, estimates, feeds, intraday, live, portfolios, trading
-from heftbook.session import build_session
+from heftbook.session import build_session, own_scratch
 from heftbook.sources.archive import Archive
+from heftbook.sources.console import print_rows
 from heftbook.sources.csv_feeds import stream_session
 from heftbook.sources.schemas import FEEDS, PRICE_TICKS, TRADES
 from heftbook.streaming import valuation
 from heftbook.streaming.clock import Clock
 from heftbook.streaming.current import LiveConcentration
-from heftbook.streaming.job import StreamJob, dropped_by_watermark
+from heftbook.streaming.job import StreamJob
 from heftbook.streaming.loading import load_feed, load_opening_events
-
-logger = logging.getLogger(__name__)
+from heftbook.streaming.sessions import SessionRollover
 
 # The ready-made reports by name, each a function of the session and an archive folder.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -80,25 +82,20 @@ def _settings(options: Namespace) -> IntradaySettings:
     )
 
 
-def _warn_of_late_rows(query: StreamingQuery) -> None:
-    if late := dropped_by_watermark(query):
-        logger.warning("about %d recent rows came after their period had closed and were dropped", late)
-
-
 def _run_stream(job: StreamJob, options: Namespace) -> None:
     if options.follow:
-        query = job.follow(options.follow)
-        while not query.awaitTermination(10 * MINUTE):
-            _warn_of_late_rows(query)
+        job.follow(options.follow).awaitTermination()
+    elif options.final:
+        job.run_to_end()
     else:
-        _warn_of_late_rows(job.run_to_end() if options.final else job.run_once())
+        job.run_once()
 
 
 def daily_report(spark: SparkSession, options: Namespace) -> None:
     """Report each account's market value and top-N weight of one day, from day folders of CSV."""
     rows = report_day(spark, options.holdings, options.prices, options.day, options.top_n, options.output)
     if options.output is None:
-        rows.orderBy("account_id").show(options.rows, truncate=False)
+        print_rows(rows.orderBy("account_id"), options.rows)
 
 
 def checked_report(spark: SparkSession, options: Namespace) -> None:
@@ -136,14 +133,23 @@ def price_history(spark: SparkSession, options: Namespace) -> None:
 
 
 def hourly_replay(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the hourly weights and market values in batch from the archive."""
-    replay_hourly(Archive(spark, options.archive).session_tables(), options.output, _settings(options))
+    """Rebuild the hourly weights and market values in batch from the archive, for a range of days."""
+    days = DayRange(options.first_day, options.last_day)
+    replay_hourly(Archive(spark, options.archive).session_tables(), options.output, _settings(options), days)
+
+
+def close_days(spark: SparkSession, options: Namespace) -> None:
+    """Turn the archived live feeds into day folders of holdings and prices, and print the daily report from them."""
+    books, days = DayClose(spark, options.output, options.opening_day), DayRange(options.first_day, options.last_day)
+    books.close(Archive(spark, options.archive).session_tables(), days)
+    books.print_report(days, options.top_n)
 
 
 def live_hourly(spark: SparkSession, options: Namespace) -> None:
     """Stream three CSV feeds to each account's hourly top-N weight and market value, stored and printed."""
     streams = stream_session(spark, options.opening, options.trades, options.ticks, options.files_per_batch)
-    _run_stream(valuation.LiveHourlyReport(streams, options.output, _settings(options), options.rows), options)
+    show = partial(print_rows, preview=options.rows)
+    _run_stream(SessionRollover(streams, options.output, _settings(options), options.reopen, show), options)
 
 
 def live_figure(spark: SparkSession, options: Namespace) -> None:
@@ -177,7 +183,7 @@ def report(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made report over the archive."""
     rows = REPORTS[options.name](spark, options.archive)
     if options.output is None:
-        rows.show(options.rows, truncate=False)
+        print_rows(rows, options.rows)
     else:
         rows.write.parquet(options.output)
 
@@ -210,7 +216,7 @@ def build_parser() -> ArgumentParser:
     source = _folder("--source", "the feed's CSV files")
     output = _folder("--output", "where the job keeps its tables")
     optional_output = _folder("--output", "store the result here rather than print it", required=False)
-    rows = _number("--rows", "most rows to print", 100, int)
+    rows = _option("--rows", metavar="N", type=int, help="print only a preview of so many rows (default: print all)")
     day = _option("--day", type=iso_day, required=True, help="yyyy-MM-dd")
     days = _option("--days", type=iso_day, nargs="+", help="only these days (default: all that were delivered)")
     top_two = _number("--top-n", "how many holdings make the top", 2)
@@ -229,14 +235,17 @@ def build_parser() -> ArgumentParser:
     day_range = [_option(f"--{end}-day", type=iso_day, help=f"default: the {end} of all") for end in ("first", "last")]
     run = _option("--run", default="initial", help="a run with a new name computes finished days again")
     cutoff = _option("--cutoff", default="15:00:05", help="the early report uses ticks that arrived by then")
+    reopen = _option("--reopen", type=event_time, action="append", default=[], help="when a later session opens")
+    opening_day = _option("--opening-day", type=iso_day, required=True, help="the day of the opening holdings")
     export = _folder("--export", "a new folder for the holdings as CSV", required=False)
 
     commands = {
         daily_report: [*day_folders, day, top_two, optional_output, rows],
-        live_hourly: [*live_folders, output, *session, stream, rows],
+        live_hourly: [*live_folders, output, *session, reopen, stream, rows],
         live_figure: [_option("figure", choices=LIVE_FIGURES), *live_folders, output, *session, stream],
         advance_clock: [output, _option("--until", type=event_time, required=True, help="yyyy-MM-dd HH:mm:ss")],
-        hourly_replay: [archive, output, *session],
+        hourly_replay: [archive, output, *session, *day_range],
+        close_days: [archive, output, opening_day, *day_range, top_two],
         checked_report: [*day_folders, output, days, top_two],
         backfill: [archive, output, *day_range, top_two, run],
         restate: [archive, output, day, cutoff, top_two],
@@ -262,4 +271,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("heftbook").setLevel(logging.INFO)
-    options.command(build_session(dict(options.conf)), options)
+    spark = build_session(dict(options.conf))
+    with own_scratch(spark):
+        options.command(spark, options)

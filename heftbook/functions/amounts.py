@@ -32,6 +32,11 @@ def signed(volume: str) -> Column:
     return F.when(direction == LONG, shares).when(direction == SHORT, -shares).otherwise(0)
 
 
+def side_of(net_volume: Column) -> Column:
+    """The direction of a position that is not zero."""
+    return F.when(net_volume > 0, LONG).otherwise(SHORT)
+
+
 def sum_where(condition: Column, amount: Column) -> Column:
     """Aggregate: the sum of `amount` over the rows that meet `condition`, zero if none does."""
     return F.sum(F.when(condition, amount).otherwise(0))

@@ -6,6 +6,7 @@ are whole seconds throughout the library.
 """
 
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,17 @@ DAY = 86400
 TIME_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
+class Period(NamedTuple):
+    """Tumbling periods of `length` seconds, with their bounds `offset` seconds from the round times."""
+
+    length: int
+    offset: int = 0
+
+    def start_of[Seconds: (int, Column)](self, second: Seconds) -> Seconds:
+        """The start of the period that holds an epoch second."""
+        return second - ((second - self.offset) % self.length + self.length) % self.length
+
+
 def epoch_seconds(text: str) -> int:
     """A parameter such as `2025-01-31 09:30:00` as epoch seconds."""
     return int(datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=UTC).timestamp())
@@ -37,6 +49,12 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_SHAPE), F.timestamp_seconds(since_epoch.cast("bigint")))
 
 
+def format_time(time: Column | str) -> Column:
+    """A timestamp as text in the feeds' format, followed by its fraction of a second if it has one."""
+    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(time)
+    return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")
+
+
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Keep the rows whose text `ts` is valid, with `ts` as a timestamp."""
     return rows.withColumn("ts", evaluated_once(parse_time(F.col("ts")))).where("ts IS NOT NULL")

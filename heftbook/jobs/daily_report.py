@@ -7,6 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heftbook.jobs.dates import DayRange
 from heftbook.jobs.loading import load_day_folders
 from heftbook.plans.valuation import REPORT_SCHEMA, top_weight_report
 from heftbook.session import run_together
@@ -103,11 +104,8 @@ def backfill_report(
     days are written together, so a stop loses the work on about `rows_per_write` holdings or one day.
     """
     table = report_table(holdings.sparkSession, output)
-    in_range, stored = holdings, table.days()
-    if first_day is not None:
-        in_range, stored = in_range.where(F.col("dt") >= first_day), [day for day in stored if day >= first_day]
-    if last_day is not None:
-        in_range, stored = in_range.where(F.col("dt") <= last_day), [day for day in stored if day <= last_day]
+    wanted = DayRange(first_day, last_day)
+    in_range, stored = holdings.where(wanted.holds(F.col("dt"))), wanted.among(table.days())
     # One entry per day. A stored day whose holdings were withdrawn is computed too, which empties it.
     row_counts = dict.fromkeys(stored, 0) | dict(in_range.groupBy("dt").count().collect())
 

@@ -1,14 +1,28 @@
-"""Work through rows one date at a time."""
+"""Choose days, and work through rows one date at a time."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from heftbook.session import scratch_folder
 from heftbook.sources.folders import Folder
 
 
+class DayRange(NamedTuple):
+    """The days from `first` through `last`, as yyyy-MM-dd; by default all days."""
+
+    first: str | None = None
+    last: str | None = None
+
+    def holds(self, day: Column) -> Column:
+        return day.between(self.first or day, self.last or day)
+
+    def among(self, days: Iterable[str]) -> list[str]:
+        return [day for day in days if (self.first or day) <= day <= (self.last or day)]
+
+
 def each_date(rows: DataFrame, column: str) -> Iterator[tuple[date, DataFrame]]:
     """The non-null dates in `column`, in order, each with its rows; these are readable until the loop ends.
 

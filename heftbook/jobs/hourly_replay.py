@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heftbook.functions.times import day_of
+from heftbook.jobs.dates import DayRange
 from heftbook.plans.intraday import IntradaySettings, session_snapshots, window_weights_and_values
 from heftbook.session import run_together, staged
 from heftbook.sources.schemas import SessionFeeds
@@ -23,8 +24,10 @@ class HourlyTables(NamedTuple):
         return self.weights.read().drop("dt").join(self.market_values.read().drop("dt"), ["account_id", "ts"])
 
 
-def replay_hourly(feeds: SessionFeeds, output: str, settings: IntradaySettings) -> HourlyTables:
-    """Write `output`/weights and `output`/market_values, replacing the rows of an earlier run."""
+def replay_hourly(
+    feeds: SessionFeeds, output: str, settings: IntradaySettings, days: DayRange = DayRange()
+) -> HourlyTables:
+    """Write `output`/weights and `output`/market_values, replacing the stored rows of `days` and of no others."""
     spark = feeds.trades.sparkSession
 
     def table(name: str, figure: str) -> DayTable:
@@ -33,10 +36,10 @@ def replay_hourly(feeds: SessionFeeds, output: str, settings: IntradaySettings)
     tables = HourlyTables(table("weights", settings.weight_column), table("market_values", "market_value"))
     figures = window_weights_and_values(session_snapshots(feeds, settings), settings)
     day = day_of(F.timestamp_seconds(F.unix_seconds("ts") - settings.window))
-    with staged(spark, figures.withColumn("dt", day).hint("rebalance", "dt")) as rows:
+    with staged(spark, figures.withColumn("dt", day).where(days.holds(F.col("dt"))).hint("rebalance", "dt")) as rows:
         run_together(
             spark,
-            lambda: tables.weights.replace_days(rows, tables.weights.days()),
-            lambda: tables.market_values.replace_days(rows, tables.market_values.days()),
+            lambda: tables.weights.replace_days(rows, days.among(tables.weights.days())),
+            lambda: tables.market_values.replace_days(rows, days.among(tables.market_values.days())),
         )
     return tables

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from heftbook.functions.times import day_of
 from heftbook.session import run_together
-from heftbook.sources.delivered import QUARANTINE_SCHEMA, bad_lines, good_lines, read_lines
+from heftbook.sources.delivered import QUARANTINE_SCHEMA, good_and_bad_lines, read_lines
 from heftbook.sources.folders import Folder
 from heftbook.sources.schemas import Feed
 from heftbook.sources.tables import DayTable
@@ -30,19 +30,14 @@ def load_day_folders(
     Loading a day again replaces it in both. Where the feed has times, `misfiled` marks the rows
     whose time names another day than their folder.
     """
-    lines = read_lines(spark, feed, source, days)
-    rows = good_lines(lines).select(*feed.fields.names, "dt")
-    if "ts" in rows.columns:
-        rows = rows.withColumn("misfiled", day_of("ts") != F.col("dt"))
-    if days is None:
-        days = [unquote(name.removeprefix("dt=")) for name in Folder(spark, source).find("dt=*")]
-
-    loaded = LoadedFeed(
-        DayTable(spark, f"{output}/table", rows.schema), DayTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
-    )
-    run_together(
-        spark,
-        lambda: loaded.table.replace_days(rows, days),
-        lambda: loaded.quarantine.replace_days(bad_lines(lines), days),
-    )
-    return loaded
+    with good_and_bad_lines(spark, read_lines(spark, feed, source, days)) as (good, bad):
+        rows = good.select(*feed.fields.names, "dt")
+        if "ts" in rows.columns:
+            rows = rows.withColumn("misfiled", day_of("ts") != F.col("dt"))
+        if days is None:
+            days = [unquote(name.removeprefix("dt=")) for name in Folder(spark, source).find("dt=*")]
+
+        table = DayTable(spark, f"{output}/table", rows.schema)
+        quarantine = DayTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
+        run_together(spark, lambda: table.replace_days(rows, days), lambda: quarantine.replace_days(bad, days))
+    return LoadedFeed(table, quarantine)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from heftbook.functions.times import date_of
 from heftbook.jobs.dates import each_date
+from heftbook.jobs.journal import Journal
 from heftbook.operators.joins import lookup_join
 from heftbook.plans.quotes import price_versions, usable_ticks
 from heftbook.sources.tables import AppendTable, KeyedTable
@@ -21,25 +22,31 @@ class PriceHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.prices = AppendTable(spark, f"{folder}/prices", "instrument_id string, ts timestamp, last_price double")
         self.versions = KeyedTable(spark, f"{folder}/versions", VERSIONS_SCHEMA, VERSION_KEY)
+        self._journal = Journal(self.prices, self.versions, self._merge_load)
 
     def merge_ticks(self, ticks: DataFrame) -> None:
-        """Merge the ticks of each date of arrival as one load. A date that is merged already is skipped."""
+        """Merge the ticks of each date of arrival as one load. Ticks that were merged before change nothing."""
         loads = usable_ticks(ticks).groupBy("instrument_id", "ts", date_of("arrived_at").alias("load_date"))
-        for load_date, load in each_date(loads.agg(F.max("last_price").alias("last_price")), "load_date"):
-            self._merge_load(load, load_date.toordinal())
+        for _, load in each_date(loads.agg(F.max("last_price").alias("last_price")), "load_date"):
+            self._journal.record(self._news(load))
+
+    def _news(self, load: DataFrame) -> DataFrame:
+        """The prices of a load that are the first of their second, or higher than the stored ones."""
+        span = load.agg(*[F.unix_seconds(extreme("ts")) for extreme in (F.min, F.max)]).first()
+        stored = self.prices.read().where(F.col("ts").between(*[F.timestamp_seconds(F.lit(end)) for end in span]))
+        same_second = [load[name] == stored[name] for name in ("instrument_id", "ts")]
+        return load.join(stored, [*same_second, load["last_price"] <= stored["last_price"]], "left_anti")
 
     def _merge_load(self, load: DataFrame, version: int) -> None:
         if self.versions.latest_version() is None:
             self.versions.merge(price_versions(load), version)
-        elif not self.versions.has_version(version):
+        else:
             self.versions.merge(self._changes(load), version, delete=F.col("last_price").isNull())
-        self.prices.append(load, version)
 
     def _changes(self, load: DataFrame) -> DataFrame:
-        """The versions that a load adds or alters, and with a null price those that it removes.
+        """The versions that a stored load adds or alters, and with a null price those that it removes.
 
         Each instrument is rebuilt from its earliest new tick on, starting with the version in force just before.
         """
@@ -57,7 +64,7 @@ class PriceHistory:
         stale = with_since(self.versions.read().where(lasts_until(earliest))).where(lasts_until(since))
         in_force = stale.where(F.col("valid_from") < since).withColumnRenamed("valid_from", "ts")
         known = with_since(self.prices.read().where(F.col("ts") >= earliest)).where(F.col("ts") >= since)
-        rebuilt = price_versions(load.union(known.select(load.columns)).union(in_force.select(load.columns)))
+        rebuilt = price_versions(known.select(load.columns).union(in_force.select(load.columns)))
 
         content = F.struct("valid_to", "last_price")
         old = stale.select(*VERSION_KEY, content.alias("old"))

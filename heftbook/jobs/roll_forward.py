@@ -1,34 +1,32 @@
 """Merge each day's trades into the stored holdings, to get the next session's opening holdings."""
 
-import logging
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heftbook.functions.amounts import LONG, SHORT
+from heftbook.functions.amounts import side_of
 from heftbook.functions.times import date_of
 from heftbook.jobs.dates import each_date
+from heftbook.jobs.journal import Journal
 from heftbook.plans.positions import signed_holdings, trade_movements
 from heftbook.sources.csv_feeds import write_csv
 from heftbook.sources.schemas import OPENING_HOLDINGS, POSITION_KEY
-from heftbook.sources.tables import KeyedTable
-
-logger = logging.getLogger(__name__)
+from heftbook.sources.tables import AppendTable, KeyedTable
 
 SCHEMA = "account_id bigint, instrument_id string, direction string, volume bigint"
+_JOURNAL_SCHEMA = "account_id bigint, instrument_id string, arrived_at timestamp, volume_change bigint, trade_date date"
 _OPENING_VERSION = 0
 
 
 class HoldingsBook:
     """The net holding of each account in each instrument, stored under `folder`.
 
-    A trade date is the version of its merge. So a date is merged at most once, and one that comes
-    after a later date is refused.
+    A journal keeps the net volume that was merged per position, trade date and moment of arrival. Trades
+    are compared with it, so they may come in any order and any number of times, and each counts once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, SCHEMA, POSITION_KEY)
+        self.table = KeyedTable(spark, f"{folder}/holdings", SCHEMA, POSITION_KEY)
+        self._journal = Journal(AppendTable(spark, f"{folder}/journal", _JOURNAL_SCHEMA), self.table, self._add)
 
     def open(self, opening: DataFrame) -> None:
         """Start the book from netted opening holdings, unless it is started already."""
@@ -36,25 +34,27 @@ class HoldingsBook:
 
     def merge_trades(self, trades: DataFrame) -> None:
         """Merge the trades date by date: insert new positions, update changed ones and delete those at zero."""
-        net = F.sum("volume_change").alias("volume_change")
-        by_date = trade_movements(trades).groupBy(*POSITION_KEY, date_of("ts").alias("trade_date")).agg(net)
+        arrival, net = [*POSITION_KEY, "arrived_at"], F.sum("volume_change").alias("volume_change")
+        by_date = trade_movements(trades, "arrived_at").withColumn("trade_date", date_of("ts")).drop("ts")
         for trade_date, moves in each_date(by_date, "trade_date"):
-            if self.table.has_version(trade_date.toordinal()):
-                logger.info("%s: skipping %s, which is merged already", self.table.folder.path, trade_date)
-            else:
-                self._merge_date(trade_date, moves)
+            merged = self._journal.entries.read().where(F.col("trade_date") == trade_date)
+            taken_back = merged.select(*arrival, (-F.col("volume_change")).alias("volume_change"))
+            both = moves.withColumn("is_given", F.lit(True)).unionByName(taken_back, allowMissingColumns=True)
+            # Merged trades that are not given again stay merged.
+            unmerged = both.groupBy(arrival).agg(net, F.max("is_given").alias("is_given"))
+            new = unmerged.where("is_given AND volume_change != 0")
+            self._journal.record(new.withColumn("trade_date", F.lit(trade_date)))
 
     def export(self, folder: str) -> None:
         """Write the book to a new folder as CSV in the layout of the opening holdings."""
         write_csv(self.table.read(), OPENING_HOLDINGS, folder)
 
-    def _merge_date(self, trade_date: date, moves: DataFrame) -> None:
-        changed = moves.where(F.col("volume_change") != 0)
-        stored = signed_holdings(self.table.read().join(changed, list(POSITION_KEY), "left_semi"))
-        self._store_net(changed.unionByName(stored.select(changed.columns)), trade_date.toordinal())
+    def _add(self, entries: DataFrame, version: int) -> None:
+        moves = entries.select(*POSITION_KEY, "volume_change")
+        stored = signed_holdings(self.table.read().join(moves, list(POSITION_KEY), "left_semi"))
+        self._store_net(moves.unionByName(stored.select(moves.columns)), version)
 
     def _store_net(self, moves: DataFrame, version: int) -> None:
         net = F.sum("volume_change")
-        direction = F.when(net > 0, LONG).otherwise(SHORT)
-        holdings = moves.groupBy(*POSITION_KEY).agg(direction.alias("direction"), F.abs(net).alias("volume"))
+        holdings = moves.groupBy(*POSITION_KEY).agg(side_of(net).alias("direction"), F.abs(net).alias("volume"))
         self.table.merge(holdings, version, delete=F.col("volume") == 0)

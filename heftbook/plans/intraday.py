@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heftbook.functions.nulls import present
-from heftbook.functions.times import DAY, HOUR, MINUTE, epoch_seconds
+from heftbook.functions.times import DAY, HOUR, MINUTE, Period, epoch_seconds
 from heftbook.operators import spans
 from heftbook.operators.joins import asof_join
 from heftbook.operators.ranking import top_share, top_weights
 from heftbook.operators.spans import SPAN
 from heftbook.plans.positions import movements, position_changes
-from heftbook.plans.quality import TOLERANCE, on_time
+from heftbook.plans.quality import TOLERANCE
 from heftbook.plans.quotes import second_prices, usable_ticks
 from heftbook.session import materialize
 from heftbook.sources.schemas import POSITION_KEY, SessionFeeds
@@ -64,23 +64,46 @@ class IntradaySettings:
         """The name of the windowed weight in the results."""
         return f"weight_top{self.top_n}"
 
+    @property
+    def step_periods(self) -> Period:
+        """The periods of event time that decide one snapshot each."""
+        return Period(self.step)
+
+    @property
+    def window_periods(self) -> Period:
+        """The periods of event time that decide one window each.
+
+        A window's last label is one step before its end, and shows the snapshot of one step before that.
+        """
+        return Period(self.window, offset=-2 * self.step)
+
+    @property
+    def opening_rules(self) -> dict[str, str | bool]:
+        """The settings that decide what the opening holdings mean, by name."""
+        return {"session_open": self.session_open, "signed_opening": self.signed_opening}
+
 
 def session_movements(feeds: SessionFeeds, settings: IntradaySettings) -> DataFrame:
     """The movements of the feeds' opening holdings and trades."""
     return movements(feeds.opening, feeds.trades, settings.session_open, settings.signed_opening)
 
 
-def value_changes(changes: DataFrame, moves: DataFrame, prices: DataFrame, blocks: Sequence[int] = (DAY,)) -> DataFrame:
-    """Value the position changes that `moves` made at the per-second `prices` in force; null if there is none."""
-    priced = asof_join(changes, prices, ["instrument_id"], "ts", "price_ts", blocks, moments=moves)
-    value = F.col("total_volume") * F.col("last_price")
-    return priced.select(*POSITION_KEY, "ts", "total_volume", "last_price", "price_ts", value.alias("holding_value"))
+def value_changes(
+    changes: DataFrame, moments: DataFrame, prices: DataFrame, at: str = "ts", blocks: Sequence[int] = (DAY,)
+) -> DataFrame:
+    """Value position changes at the per-second `prices` in force at their time `at`; null if there is none.
+
+    `moments` and `blocks` are as for `asof_join`.
+    """
+    priced = asof_join(changes, prices.withColumnRenamed("ts", at), ["instrument_id"], at, "price_ts", blocks, moments)
+    return priced.withColumn("holding_value", F.col("total_volume") * F.col("last_price"))
 
 
 def holding_values(feeds: SessionFeeds, settings: IntradaySettings) -> DataFrame:
     """Every change of every position, valued at the price in force at that moment."""
     moves = session_movements(feeds, settings)
-    return value_changes(position_changes(moves), moves, second_prices(usable_ticks(feeds.ticks)))
+    valued = value_changes(position_changes(moves), moves, second_prices(usable_ticks(feeds.ticks)))
+    return valued.select(*POSITION_KEY, "ts", "total_volume", "last_price", "price_ts", "holding_value")
 
 
 def snapshot_spans(values: DataFrame, settings: IntradaySettings) -> DataFrame:
@@ -176,19 +199,6 @@ def sliding_concentration(snapshots: DataFrame, settings: IntradaySettings) -> D
     )
 
 
-def late_row_impact(feeds: SessionFeeds, settings: IntradaySettings) -> DataFrame:
-    """Each window's `market_value` from all rows, beside its `on_time_value` without the late trades and ticks.
-
-    Where the two differ, a live job may have published a figure that a replay would correct.
-    """
-    trades, ticks = materialize(on_time(feeds.trades, settings.tolerance)), on_time(feeds.ticks, settings.tolerance)
-    complete, punctual = (
-        window_market_values(snapshot_spans(holding_values(rows, settings), settings), settings)
-        for rows in (feeds, SessionFeeds(feeds.opening, trades, ticks))
-    )
-    return complete.join(punctual.withColumnRenamed("market_value", "on_time_value"), ["account_id", "ts"], "left")
-
-
 def long_weight_history(values: DataFrame, settings: IntradaySettings) -> DataFrame:
     """Each account's top-N `weight` among its positive values, at the `minute_end` of each step that changed them.
 

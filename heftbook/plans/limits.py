@@ -10,7 +10,16 @@ from heftbook.functions.nulls import present
 from heftbook.operators.joins import lookup_join
 from heftbook.operators.ranking import top_rows
 from heftbook.plans.calendar import trading_days
-from heftbook.plans.valuation import ACCOUNT_DAY, positions, top_weight_report
+from heftbook.plans.valuation import (
+    ACCOUNT_DAY,
+    INSTRUMENT_DAY,
+    closing_prices,
+    positions,
+    report_of_values,
+    top_weight_report,
+    with_value,
+)
+from heftbook.session import materialize
 
 WEIGHT_LIMIT = 0.8
 # A weight that is exactly at the limit must not breach it through floating-point error.
@@ -48,6 +57,36 @@ def breach_episodes(holdings: DataFrame, prices: DataFrame, n: int = 2, limit: f
     )
 
 
+def breach_causes(holdings: DataFrame, prices: DataFrame, n: int = 2, limit: float = WEIGHT_LIMIT) -> DataFrame:
+    """Each breach by an account that was within the limit the trading day before, with its `cause`.
+
+    `untraded_weight` is what the weight would be had the account kept the holdings of the day before. The cause is:
+
+    * `holdings` if that is within the limit;
+    * else `unpriced` if one of those holdings had a value and has lost its close;
+    * else `prices`.
+    """
+    closes = materialize(closing_prices(prices))
+    by_day = Window.partitionBy("account_id").orderBy("dt")
+    previous_weight = F.when(F.lag("dt").over(by_day) == F.col("previous_dt"), F.lag("weight").over(by_day))
+    weights = daily_weights(holdings, closes, n).join(trading_days(holdings), "dt")
+    is_new = is_breach(F.col("weight"), limit) & ~is_breach(F.col("previous_weight"), limit)
+    breaches = materialize(weights.withColumn("previous_weight", previous_weight).where(is_new))
+
+    # Only the accounts that newly breach are valued a second time.
+    before = {"dt": "previous_dt", "last_price": "previous_close"}
+    day_pairs, known = breaches.select(*ACCOUNT_DAY, "previous_dt"), closes.select(*INSTRUMENT_DAY, "last_price")
+    kept = lookup_join(holdings.withColumnsRenamed(before), day_pairs, ["account_id", "previous_dt"])
+    kept = lookup_join(kept, known.withColumnsRenamed(before), ["instrument_id", "previous_dt"], "left")
+    values = with_value(lookup_join(kept, known, INSTRUMENT_DAY, "left"))
+    lost_close = F.bool_or(present("volume", "previous_close") & ~present("last_price"))
+    untraded = report_of_values(values, n, lost_close=lost_close).withColumnRenamed("top_n_weight", "untraded_weight")
+    cause = F.when(~is_breach(F.col("untraded_weight"), limit), "holdings").when(F.col("lost_close"), "unpriced")
+    return breaches.join(untraded, list(ACCOUNT_DAY)).select(
+        *ACCOUNT_DAY, "previous_weight", "weight", "untraded_weight", cause.otherwise("prices").alias("cause")
+    )
+
+
 def capped_weights(holdings: DataFrame, prices: DataFrame, cap: float = 0.25) -> DataFrame:
     """Each position's `weight`, and its `target_weight` once no position of the account exceeds `cap`.
 

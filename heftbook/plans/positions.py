@@ -4,14 +4,12 @@ A *movement* is a signed `volume_change` of an account in an instrument at a tim
 functions that make movements work on streams as well as on tables.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heftbook.functions.amounts import LONG, signed
 from heftbook.functions.nulls import present
-from heftbook.functions.times import DAY, day_of, time_literal, with_event_time
+from heftbook.functions.times import day_of, time_literal, with_event_time
 from heftbook.operators.joins import lookup_join
 from heftbook.operators.running import SUM, running
 from heftbook.plans.calendar import day_list
@@ -53,41 +51,50 @@ def current_positions(moves: DataFrame) -> DataFrame:
 
 def position_changes(moves: DataFrame) -> DataFrame:
     """One row per position and second with movements: their net `volume_change` and the `total_volume` after it."""
-    return with_total_volume(moves.groupBy(*POSITION_KEY, "ts").agg(F.sum("volume_change").alias("volume_change")))
-
-
-def with_total_volume(netted: DataFrame, blocks: Sequence[int] = (DAY,)) -> DataFrame:
-    """Add the running `total_volume` to movements netted per position and second. `blocks` is as for `running`."""
+    netted = moves.groupBy(*POSITION_KEY, "ts").agg(F.sum("volume_change").alias("volume_change"))
     counted = netted.withColumn("total_volume", F.col("volume_change"))
-    return running(counted, POSITION_KEY, ["ts"], {"total_volume": SUM}, blocks)
+    return running(counted, POSITION_KEY, ["ts"], {"total_volume": SUM})
 
 
-def reconcile(opening: DataFrame, trades: DataFrame, holdings: DataFrame, first_day: str) -> DataFrame:
-    """Where opening holdings plus trades disagree with the end-of-day `holdings` from `first_day` on.
-
-    Here every volume is signed by its own direction. Only accounts with an opening holding or a
-    trade are compared.
-    """
-    booked = signed_holdings(holdings.where(F.col("dt") >= first_day))
+def _dated_movements(opening: DataFrame, trades: DataFrame, first_day: str) -> DataFrame:
+    """Every volume signed by its own direction, with the day `since` which it counts."""
     since_open = signed_holdings(opening).select(*POSITION_KEY, F.lit(first_day).alias("since"), "volume_change")
     since_trade = trade_movements(trades).select(
         *POSITION_KEY, F.greatest(day_of("ts"), F.lit(first_day)).alias("since"), "volume_change"
     )
-    moves = since_open.unionByName(since_trade)
+    return since_open.unionByName(since_trade)
+
 
+def end_of_day_positions(opening: DataFrame, trades: DataFrame, first_day: str, days: Column) -> DataFrame:
+    """Each position's `total_volume` at the end of each `dt` in the array `days`, once it has had a movement.
+
+    The opening holdings are those of `first_day`. Here every volume is signed by its own direction.
+    """
     by_day = Window.partitionBy(*POSITION_KEY).orderBy("since")
     stretches = (
-        moves.groupBy(*POSITION_KEY, "since")
+        _dated_movements(opening, trades, first_day)
+        .groupBy(*POSITION_KEY, "since")
         .agg(F.sum("volume_change").alias("volume_change"))
-        .withColumns({"expected_volume": F.sum("volume_change").over(by_day), "until": F.lead("since").over(by_day)})
-        .withColumn("days", day_list(holdings.where(F.col("dt") >= first_day)).scalar())
+        .withColumns({"total_volume": F.sum("volume_change").over(by_day), "until": F.lead("since").over(by_day)})
+        .withColumn("days", days)
     )
 
     def in_stretch(day: Column) -> Column:
         return (day >= F.col("since")) & (F.col("until").isNull() | (day < F.col("until")))
 
-    expected = stretches.select(F.explode(F.filter("days", in_stretch)).alias("dt"), *POSITION_KEY, "expected_volume")
-    watched = lookup_join(booked, moves.select("account_id").distinct(), ["account_id"], "left_semi")
+    return stretches.select(F.explode(F.filter("days", in_stretch)).alias("dt"), *POSITION_KEY, "total_volume")
+
+
+def reconcile(opening: DataFrame, trades: DataFrame, holdings: DataFrame, first_day: str) -> DataFrame:
+    """Where the `end_of_day_positions` disagree with the booked `holdings` from `first_day` on.
+
+    Only accounts with an opening holding or a trade are compared.
+    """
+    compared = holdings.where(F.col("dt") >= first_day)
+    positions = end_of_day_positions(opening, trades, first_day, day_list(compared).scalar())
+    expected = positions.withColumnRenamed("total_volume", "expected_volume")
+    accounts = _dated_movements(opening, trades, first_day).select("account_id").distinct()
+    watched = lookup_join(signed_holdings(compared), accounts, ["account_id"], "left_semi")
     both = expected.unionByName(
         watched.select("dt", *POSITION_KEY, F.col("volume_change").alias("booked_volume")), allowMissingColumns=True
     )

@@ -81,14 +81,6 @@ def arrival_lags(rows: DataFrame, *keys: str) -> DataFrame:
     return seen.withColumn("lag", seconds_between("ts", "newest")).drop("newest")
 
 
-def on_time(rows: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
-    """A live feed's rows, unchanged, that have a valid time and were at most `tolerance` seconds behind."""
-    lags = arrival_lags(with_event_time(rows.select("ts", "arrived_at")))
-    in_time = lags.where(F.col("lag") <= tolerance).select("arrived_at", F.col("ts").alias("_time"))
-    timed = rows.withColumn("_time", parse_time(F.col("ts")))
-    return timed.join(in_time, ["arrived_at", "_time"], "left_semi").select(rows.columns)
-
-
 def late_row_audit(tables: Mapping[str, DataFrame], tolerance: int = TOLERANCE) -> DataFrame:
     """Per live feed and hour of event time: how many rows were more than `tolerance` seconds behind."""
     return (

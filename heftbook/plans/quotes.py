@@ -12,9 +12,14 @@ from heftbook.functions.nulls import present
 from heftbook.functions.times import DAY, window_start, with_event_time
 
 
+def is_usable() -> Column:
+    """Whether a tick has an instrument and a finite price. Zero and negative prices count."""
+    return present("instrument_id") & is_finite("last_price")
+
+
 def usable_ticks(ticks: DataFrame) -> DataFrame:
-    """The ticks with an instrument, a finite price and a valid time. Zero and negative prices count."""
-    return with_event_time(ticks.where(present("instrument_id") & is_finite("last_price")))
+    """The ticks that are usable and have a valid time."""
+    return with_event_time(ticks.where(is_usable()))
 
 
 def positive_ticks(ticks: DataFrame) -> DataFrame:

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from heftbook.functions.amounts import finite_or_null
 from heftbook.functions.nulls import present
+from heftbook.functions.times import day_of
 from heftbook.operators.joins import asof_join, lookup_join
 from heftbook.operators.ranking import top_share, top_weights
+from heftbook.plans.quotes import last_price, usable_ticks
+from heftbook.session import materialize
 
 INSTRUMENT_DAY = ("instrument_id", "dt")
 ACCOUNT_DAY = ("dt", "account_id")
@@ -118,3 +121,24 @@ def unpriced_holdings(holdings: DataFrame, prices: DataFrame) -> DataFrame:
             F.sum("volume").alias("total_volume"),
         )
     )
+
+
+def close_disagreements(holdings: DataFrame, prices: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Where the archived close of a day with ticks differs from the day's last tick, or only one of them exists.
+
+    `value_difference` is the market value that the daily report gains by using the archived close.
+    """
+    by_day = usable_ticks(ticks).groupBy("instrument_id", day_of("ts").alias("dt"))
+    live = materialize(by_day.agg(last_price().alias("live_close")))
+    # One entry per day. As a literal list, the days let the scans of both daily tables skip the others.
+    is_checked = F.col("dt").isin([day for (day,) in live.select("dt").distinct().collect()])
+    archived = closing_prices(prices.where(is_checked)).withColumnRenamed("last_price", "archived_close")
+    held = holdings.where(is_checked & present("account_id")).groupBy(*INSTRUMENT_DAY).agg(F.sum("volume").alias("n"))
+
+    differing = live.join(archived, list(INSTRUMENT_DAY), "full").where("NOT archived_close <=> live_close")
+    volume, gap = F.zeroifnull("n"), F.zeroifnull("archived_close") - F.zeroifnull("live_close")
+    return differing.join(held, list(INSTRUMENT_DAY), "left").select(
+        *["dt", "instrument_id", "archived_close", "live_close"],
+        volume.alias("held_volume"),
+        (volume * gap).alias("value_difference"),
+    )

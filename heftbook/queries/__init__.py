@@ -9,4 +9,5 @@ from heftbook.plans.intraday import IntradaySettings
 # What the reports cover unless they are told otherwise.
 REPORT_DAY = "2025-05-09"
 SESSION_OPEN = f"{REPORT_DAY} 09:30:00"
+NEXT_SESSION_OPEN = "2025-05-12 09:30:00"
 SESSION = IntradaySettings(SESSION_OPEN)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heftbook.jobs.daily_report import backfill_report, report_day
+from heftbook.jobs.dates import DayRange
+from heftbook.jobs.day_close import DayClose
 from heftbook.jobs.restatement import RestatedReport
 from heftbook.plans import concentration, limits, risk, valuation
 from heftbook.queries import REPORT_DAY
@@ -42,6 +44,15 @@ def daily_top_weight_restatement(spark: SparkSession, data_dir: str, day: str =
     return report.table.read()
 
 
+def end_of_day_close(
+    spark: SparkSession, data_dir: str, days: DayRange = DayRange(), n: int = 2, first_day: str = REPORT_DAY
+) -> DataFrame:
+    """The daily report as it is printed from day folders of CSV that the live feeds were closed into."""
+    books = DayClose(spark, scratch_folder(spark, "closed_days").path, first_day)
+    books.close(Archive(spark, data_dir).session_tables(), days)
+    return books.print_report(days, n)
+
+
 def daily_top_weight_carried_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report with halted instruments valued at their last known close."""
     return valuation.carried_price_report(*Archive(spark, data_dir).daily_tables())
@@ -52,6 +63,12 @@ def daily_closing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.closing_prices(Archive(spark, data_dir).daily_prices)
 
 
+def closing_price_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived closes that the live feed's last ticks contradict, and the market value at stake."""
+    archive = Archive(spark, data_dir)
+    return valuation.close_disagreements(*archive.daily_tables(), archive.price_ticks)
+
+
 def daily_holding_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every priced holding row with its close, value and weight."""
     return valuation.valuation_statement(*Archive(spark, data_dir).daily_tables())
@@ -97,6 +114,11 @@ def concentration_breach_episodes(spark: SparkSession, data_dir: str) -> DataFra
     return limits.breach_episodes(*Archive(spark, data_dir).daily_tables())
 
 
+def concentration_breach_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether holdings, prices or a missing price brought about each new breach of the 80% top-two limit."""
+    return limits.breach_causes(*Archive(spark, data_dir).daily_tables())
+
+
 def capped_weight_rebalance(spark: SparkSession, data_dir: str, day: str = REPORT_DAY) -> DataFrame:
     """Target weights with no position above 25% of its account."""
     return limits.capped_weights(*Archive(spark, data_dir).daily_tables(day)).drop("dt")

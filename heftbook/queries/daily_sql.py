@@ -3,6 +3,13 @@
 from heftbook.queries import REPORT_DAY
 from heftbook.queries.shared_sql import DAILY, LIVE_FEEDS, signed, top_share
 
+_LIVE_CLOSES = """
+live_closes AS (
+    SELECT strftime(ts, '%Y-%m-%d') AS dt, instrument_id, first(last_price ORDER BY ts DESC) AS live_close
+    FROM prices
+    GROUP BY ALL
+)"""
+
 TOP_WEIGHT_HISTORY = f"""
 WITH {DAILY}
 SELECT dt, account_id, {top_share("value", 2)} AS top_n_weight, sum(value) AS market_value
@@ -148,6 +155,57 @@ FROM (SELECT *, count(*) FILTER (starts_run) OVER (PARTITION BY account_id ORDER
 GROUP BY account_id, run
 """
 
+BREACH_CAUSES = f"""
+WITH {DAILY},
+weights AS (SELECT dt, account_id, top_n_weight AS weight FROM ({TOP_WEIGHT_HISTORY})),
+untraded AS (
+    SELECT next_dt AS dt, account_id, {top_share("volume * later.close", 2)} AS untraded_weight,
+           bool_or(volume * earlier.close IS NOT NULL AND later.close IS NULL) AS lost_close
+    FROM daily_holdings h
+    JOIN days ON days.dt = h.dt
+    LEFT JOIN closes earlier ON earlier.instrument_id = h.instrument_id AND earlier.dt = h.dt
+    LEFT JOIN closes later ON later.instrument_id = h.instrument_id AND later.dt = next_dt
+    GROUP BY next_dt, account_id
+)
+SELECT w.dt, w.account_id, previous.weight AS previous_weight, w.weight, untraded_weight,
+       CASE WHEN untraded_weight <= 0.800000001 THEN 'holdings' WHEN lost_close THEN 'unpriced' ELSE 'prices' END
+           AS cause
+FROM weights w
+JOIN untraded USING (dt, account_id)
+JOIN days USING (dt)
+JOIN weights previous ON previous.dt = previous_dt AND previous.account_id = w.account_id
+WHERE w.weight > 0.800000001 AND previous.weight <= 0.800000001
+"""
+
+CLOSE_DISAGREEMENTS = f"""
+WITH {DAILY}, {LIVE_FEEDS}, {_LIVE_CLOSES},
+archived AS (SELECT dt, instrument_id, close AS archived_close FROM closes WHERE dt IN (SELECT dt FROM live_closes)),
+held AS (SELECT dt, instrument_id, sum(volume) AS volume FROM daily_holdings WHERE account_id IS NOT NULL GROUP BY ALL)
+SELECT dt, instrument_id, archived_close, live_close, coalesce(volume, 0)::BIGINT AS held_volume,
+       held_volume * (coalesce(archived_close, 0) - coalesce(live_close, 0)) AS value_difference
+FROM archived FULL JOIN live_closes USING (dt, instrument_id) LEFT JOIN held USING (dt, instrument_id)
+WHERE archived_close IS DISTINCT FROM live_close
+"""
+
+REPORT_OF_CLOSED_DAYS = f"""
+WITH {LIVE_FEEDS}, {_LIVE_CLOSES},
+worths AS (
+    SELECT dt, account_id, abs(sum(bought)) * live_close AS worth
+    FROM (
+        SELECT account_id, instrument_id, ts, {signed("volume")} AS bought FROM opening
+        UNION ALL
+        SELECT account_id, instrument_id, ts, bought FROM fills
+    )
+    JOIN live_closes USING (instrument_id)
+    WHERE dt >= '{REPORT_DAY}' AND ts::DATE <= dt::DATE
+    GROUP BY dt, account_id, instrument_id, live_close
+    HAVING sum(bought) <> 0
+)
+SELECT dt, account_id, {top_share("worth", 2)} AS top_n_weight, sum(worth) AS market_value
+FROM worths
+GROUP BY dt, account_id
+"""
+
 CAPPED_WEIGHTS = f"""
 WITH RECURSIVE {DAILY},
 weights AS (

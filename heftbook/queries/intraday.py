@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heftbook.jobs.hourly_replay import replay_hourly
 from heftbook.jobs.price_history import PriceHistory
 from heftbook.jobs.roll_forward import HoldingsBook
-from heftbook.plans import intraday, marking, positions
+from heftbook.plans import intraday, lateness, marking, positions
 from heftbook.plans.intraday import IntradaySettings
 from heftbook.queries import REPORT_DAY, SESSION, SESSION_OPEN
 from heftbook.session import scratch_folder
@@ -61,9 +61,20 @@ def hourly_weight_and_value_replay(
     return replay_hourly(feeds, scratch_folder(spark, "hourly").path, settings).read()
 
 
-def hourly_late_row_impact(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
-    """Each account's hourly market value with and without the rows that were over five seconds late."""
-    return intraday.late_row_impact(Archive(spark, data_dir).session_tables(), settings)
+def hourly_late_row_impact(
+    spark: SparkSession,
+    data_dir: str,
+    settings: IntradaySettings = SESSION,
+    rule: lateness.Rule = lateness.dropped_when_behind,
+) -> DataFrame:
+    """Each account's hourly market value from all rows, and under a rule that by default drops the late ones."""
+    return lateness.late_row_impact(Archive(spark, data_dir).session_tables(), settings, rule)
+
+
+def hourly_replay_differences(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
+    """Each account's hourly market value from a replay, beside what the live job published as the rows arrived."""
+    compared = hourly_late_row_impact(spark, data_dir, settings, lateness.carried_when_closed)
+    return compared.withColumnRenamed("on_time_value", "published_value")
 
 
 def mark_to_market_minutes(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:

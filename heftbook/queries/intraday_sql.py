@@ -1,7 +1,7 @@
 """The results of `heftbook.queries.intraday`, stated in DuckDB SQL. The live twins must match them too."""
 
 from heftbook.queries import REPORT_DAY
-from heftbook.queries.shared_sql import INTRADAY, LIVE_FEEDS, signed, top_share, with_lag
+from heftbook.queries.shared_sql import INTRADAY, LIVE_FEEDS, SNAPSHOTS, signed, top_share, with_lag
 
 POSITION_CHANGES = f"WITH {INTRADAY} FROM changes"
 
@@ -51,6 +51,63 @@ LEFT JOIN (
 ) USING (account_id, ts)
 """
 
+
+def hourly_figures(valued: str) -> str:
+    """SQL for the hourly weight and market value of the position changes in the last of these tables, `valued`."""
+    return f"""
+WITH {LIVE_FEEDS}, {valued}, {SNAPSHOTS}
+SELECT account_id, {_HOUR_END} AS ts, avg(weight) FILTER (place <= 10) AS weight_top10,
+       sum(holding_value) AS market_value
+FROM (
+    SELECT *, row_number() OVER (label ORDER BY holding_value DESC NULLS LAST) AS place,
+           holding_value / nullif(sum(holding_value) OVER label, 0) AS weight
+    FROM snapshots
+    WINDOW label AS (PARTITION BY account_id, label_time)
+)
+GROUP BY ALL
+"""
+
+
+# The periods that decide the hours end two minutes before them, and close five seconds later.
+_VALUED_AS_PUBLISHED = """
+arrivals AS (
+    SELECT DISTINCT arrived_at, max(ts) FILTER (is_fill) OVER earlier AS fill,
+           max(ts) FILTER (NOT is_fill) OVER earlier AS tick
+    FROM (SELECT arrived_at, ts, true AS is_fill FROM fills UNION ALL SELECT arrived_at, ts, false FROM ticks)
+    WINDOW earlier AS (ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+closed AS (
+    SELECT arrived_at, date_trunc('hour', least(fill, tick) + INTERVAL 115 SECOND) - INTERVAL 2 MINUTE AS first_open
+    FROM arrivals
+    WHERE fill IS NOT NULL AND tick IS NOT NULL
+),
+changes AS (
+    SELECT account_id, instrument_id, ts, sum(sum(volume)) OVER (PARTITION BY account_id, instrument_id ORDER BY ts)
+        AS total_volume
+    FROM (
+        SELECT account_id, instrument_id, ts, volume FROM opening
+        UNION ALL
+        SELECT account_id, instrument_id, greatest(ts, first_open), bought
+        FROM fills LEFT JOIN closed USING (arrived_at)
+    )
+    GROUP BY account_id, instrument_id, ts
+),
+known AS (
+    SELECT DISTINCT instrument_id, greatest(ts, first_open) AS since,
+           (max({'ts': ts, 'price': last_price}) OVER (PARTITION BY instrument_id ORDER BY since)).price AS price
+    FROM ticks LEFT JOIN closed USING (arrived_at)
+),
+valued AS (
+    SELECT c.*, total_volume * price AS holding_value
+    FROM changes c ASOF LEFT JOIN known k ON c.instrument_id = k.instrument_id AND ts >= since
+)"""
+
+REPLAY_DIFFERENCES = f"""
+FROM ({HOURLY_MARKET_VALUE})
+FULL JOIN (SELECT account_id, ts, market_value AS published_value FROM ({hourly_figures(_VALUED_AS_PUBLISHED)}))
+USING (account_id, ts)
+"""
+
 _MINUTE_CONCENTRATION = f"""
 WITH {INTRADAY}
 SELECT account_id, label_time, {top_share("holding_value", 10)} AS concentration

@@ -1,17 +1,20 @@
 """The streaming jobs, each run to its end over a replay of the archived feeds."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heftbook.functions.times import time_literal
+from heftbook.functions.times import parse_time, time_literal
 from heftbook.plans.intraday import IntradaySettings
-from heftbook.queries import SESSION
+from heftbook.queries import NEXT_SESSION_OPEN, SESSION
 from heftbook.sources.archive import Archive
+from heftbook.sources.console import print_rows
 from heftbook.sources.csv_feeds import stream_session
 from heftbook.sources.schemas import OPENING_HOLDINGS, PRICE_TICKS, TRADES, SessionFeeds
-from heftbook.streaming import arrivals, current, market, valuation
+from heftbook.streaming import arrivals, current, market, sessions, valuation
 from heftbook.streaming.job import StreamJob
 from heftbook.streaming.replay import Replay
 
@@ -29,7 +32,7 @@ def _replay_session(
     settings: IntradaySettings,
     deliveries: int = 2,
 ) -> DataFrame:
-    replay = Replay.in_event_order(archive.trades, deliveries)
+    replay = Replay.in_event_order(archive.trades, archive.price_ticks, deliveries=deliveries)
     return replay.drive(job(_session_streams(replay, archive, settings), replay.job_folder, settings))
 
 
@@ -38,7 +41,7 @@ def stream_hourly_weight_and_value(
 ) -> DataFrame:
     """The live job end to end: from three CSV feeds to each account's hourly weight and market value."""
     archive = Archive(spark, data_dir)
-    replay = Replay.in_event_order(archive.trades)
+    replay = Replay.in_event_order(archive.trades, archive.price_ticks)
     feeds = stream_session(
         spark,
         replay.csv_folder(archive.opening_holdings, OPENING_HOLDINGS, time_literal(settings.session_open)),
@@ -54,6 +57,28 @@ def stream_hourly_value_restart(spark: SparkSession, data_dir: str, settings: In
     return _replay_session(Archive(spark, data_dir), valuation.live_window_values, settings, deliveries=3)
 
 
+def stream_hourly_carry_late_trades(
+    spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION
+) -> DataFrame:
+    """The hourly outputs, stored and printed, from trades as they arrived: a late one still moves its position."""
+    opening, trades, ticks = Archive(spark, data_dir).session_tables()
+    replay = Replay.in_arrival_order(trades, ticks)
+    at_once, by_event_time = F.lit(None).cast("timestamp"), parse_time(F.col("ts"))
+    feeds = SessionFeeds(replay.stream(opening, at_once), replay.stream(trades), replay.stream(ticks, by_event_time))
+    return replay.drive(sessions.HourlyByArrival(feeds, replay.job_folder, settings, print_rows))
+
+
+def stream_session_rollover(
+    spark: SparkSession,
+    data_dir: str,
+    settings: IntradaySettings = SESSION,
+    later_opens: Sequence[str] = (NEXT_SESSION_OPEN,),
+) -> DataFrame:
+    """The hourly outputs over several sessions, each of which opens with the positions that the last one left."""
+    job = partial(sessions.SessionRollover, later_opens=later_opens)
+    return _replay_session(Archive(spark, data_dir), job, settings, deliveries=3)
+
+
 def stream_hourly_top_ten_concentration(
     spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION
 ) -> DataFrame:
@@ -91,7 +116,7 @@ def stream_concentration_alerts(spark: SparkSession, data_dir: str, settings: In
 def stream_live_concentration(spark: SparkSession, data_dir: str, settings: IntradaySettings = SESSION) -> DataFrame:
     """Each account's current market value and top-ten concentration."""
     archive = Archive(spark, data_dir)
-    replay = Replay.in_arrival_order(archive.trades)
+    replay = Replay.in_arrival_order(archive.trades, archive.price_ticks)
     feeds = _session_streams(replay, archive, settings)
     return replay.drive(current.LiveConcentration(feeds, replay.job_folder, settings))
 
@@ -159,6 +184,6 @@ def stream_approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFra
 def stream_off_market_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fills priced outside the range of the ticks within one second."""
     archive = Archive(spark, data_dir)
-    replay = Replay.in_event_order(archive.trades)
+    replay = Replay.in_event_order(archive.trades, archive.price_ticks)
     trades, ticks = replay.stream(archive.trades), replay.stream(archive.price_ticks)
     return replay.drive(market.off_market_trades(trades, ticks, replay.job_folder))

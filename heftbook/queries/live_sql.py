@@ -3,9 +3,45 @@
 The jobs that have a batch twin share its statement in `heftbook.queries.intraday_sql`.
 """
 
+from heftbook.queries import NEXT_SESSION_OPEN
+from heftbook.queries.intraday_sql import hourly_figures
 from heftbook.queries.shared_sql import INTRADAY, LIVE_FEEDS, signed, top_share, with_lag
 from heftbook.queries.trading_sql import fills_near_ticks
 
+_VALUED_CHANGES = """
+changes AS (
+    SELECT account_id, instrument_id, ts, sum(sum(volume)) OVER so_far AS total_volume,
+           max(max(priced_at)) OVER so_far AS priced_at
+    FROM effective
+    GROUP BY account_id, instrument_id, ts
+    WINDOW so_far AS (PARTITION BY account_id, instrument_id ORDER BY ts)
+),
+valued AS (
+    SELECT c.*, total_volume * last_price AS holding_value
+    FROM changes c ASOF LEFT JOIN prices p ON c.instrument_id = p.instrument_id AND priced_at >= p.ts
+)"""
+
+HOURLY_WITH_LATE_TRADES = hourly_figures(f"""
+effective AS (
+    SELECT account_id, instrument_id, ts, ts AS priced_at, volume::BIGINT AS volume FROM opening
+    UNION ALL
+    SELECT account_id, instrument_id, ts + to_seconds(greatest(lag - 5, 0)), ts, bought FROM {with_lag("fills")}
+), {_VALUED_CHANGES}""")
+
+HOURLY_OVER_SESSIONS = hourly_figures(f"""
+effective AS (
+    SELECT *, ts AS priced_at
+    FROM (
+        FROM movements
+        UNION ALL
+        SELECT account_id, instrument_id, TIMESTAMP '{NEXT_SESSION_OPEN}', 0
+        FROM movements
+        WHERE ts <= '{NEXT_SESSION_OPEN}'
+        GROUP BY account_id, instrument_id
+        HAVING sum(volume) <> 0
+    )
+), {_VALUED_CHANGES}""")
+
 CONCENTRATION_ALERTS = f"""
 WITH {INTRADAY},
 latest AS (

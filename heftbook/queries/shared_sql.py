@@ -81,6 +81,19 @@ movements AS (
     SELECT account_id, instrument_id, ts, bought FROM fills
 )"""
 
+SNAPSHOTS = """
+snapshots AS (
+    SELECT account_id, instrument_id, snapshot_time, snapshot_time + INTERVAL 1 MINUTE AS label_time,
+           arg_max(holding_value, ts) FILTER (holding_value IS NOT NULL) AS holding_value
+    FROM (
+        SELECT *, unnest(generate_series(
+            date_trunc('minute', ts) + INTERVAL 1 MINUTE, ts::DATE + INTERVAL 1 DAY, INTERVAL 1 MINUTE
+        )) AS snapshot_time
+        FROM valued
+    )
+    GROUP BY ALL
+)"""
+
 INTRADAY = f"""{LIVE_FEEDS},
 changes AS (
     SELECT account_id, instrument_id, ts, sum(volume)::BIGINT AS volume_change,
@@ -93,14 +106,4 @@ valued AS (
            total_volume * last_price AS holding_value
     FROM changes c ASOF LEFT JOIN prices p ON c.instrument_id = p.instrument_id AND c.ts >= p.ts
 ),
-snapshots AS (
-    SELECT account_id, instrument_id, snapshot_time, snapshot_time + INTERVAL 1 MINUTE AS label_time,
-           arg_max(holding_value, ts) FILTER (holding_value IS NOT NULL) AS holding_value
-    FROM (
-        SELECT *, unnest(generate_series(
-            date_trunc('minute', ts) + INTERVAL 1 MINUTE, ts::DATE + INTERVAL 1 DAY, INTERVAL 1 MINUTE
-        )) AS snapshot_time
-        FROM valued
-    )
-    GROUP BY ALL
-)"""
+{SNAPSHOTS}"""

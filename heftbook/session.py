@@ -1,9 +1,10 @@
 """The Spark session, and the shared folder that holds intermediate results."""
 
-import tempfile
+import atexit
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from tempfile import TemporaryDirectory
 from threading import RLock
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ from heftbook.sources.folders import Folder, FreshFolder
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A long-lived session deletes a checkpoint once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default encoding, this one lets filters on a time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot key's partition even if that costs a shuffle, and do not sort a table to join a small one.
@@ -27,6 +30,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_OWN_SCRATCH = "heftbook.scratch.dir"
 _settings_lock = RLock()
 
 
@@ -49,13 +53,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without that setting."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may go without that setting. It gets a temporary folder that ends with the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="heftbook-")
+        temporary = TemporaryDirectory(prefix="heftbook-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -63,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
     """A new folder inside the shared folder; used in a `with` block, it is removed at the end."""
-    return FreshFolder(Folder(spark, shared_folder(spark)), purpose)
+    return FreshFolder(Folder(spark, spark.conf.get(_OWN_SCRATCH, None) or shared_folder(spark)), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -77,6 +86,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return self_cleaning.checkpoint()
 
 
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the checkpoints and scratch folders of a block in one new folder, which is removed at its end."""
+    context = spark.sparkContext
+    shared = shared_folder(spark)
+    with scratch_folder(spark, "run") as path:
+        spark.conf.set(_OWN_SCRATCH, path)
+        context.setCheckpointDir(path)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_OWN_SCRATCH)
+            context.setCheckpointDir(shared)
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but only for the length of a block, and as a DataFrame of session `spark`."""

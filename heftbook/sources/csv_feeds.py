@@ -1,8 +1,15 @@
 """Feeds as folders of headerless CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
 
-from heftbook.sources.schemas import OPENING_HOLDINGS, PRICE_TICKS, TRADES, Feed, SessionFeeds
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
+
+from heftbook.sources.folders import file_stream
+from heftbook.sources.schemas import OPENING_HOLDINGS, PRICE_TICKS, TRADES, Feed, SessionFeeds, schema_of
+from heftbook.sources.tables import DayTable
 
 # Quotes inside a quoted field are doubled, and text is never trimmed.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -18,10 +25,13 @@ def _read_options(multiline: bool) -> dict[str, str | bool]:
     return {**options, "multiLine": True, "lineSep": "\n"} if multiline else options
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("csv").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+
+
 def write_csv(rows: DataFrame, feed: Feed, folder: str, *split_by: str) -> None:
     """Write rows to a new folder in the feed's layout, in subfolders by the `split_by` columns."""
-    writer = rows.select(*feed.fields.names, *split_by).write.partitionBy(*split_by)
-    writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+    _writer(rows.select(*feed.fields.names, *split_by)).partitionBy(*split_by).save(folder)
 
 
 def read_csv(
@@ -36,14 +46,40 @@ def read_csv(
     return reader.csv(folder if day is None else f"{folder}/dt={day}").select(feed.row_schema.names)
 
 
+class CsvDayTable(DayTable):
+    """A `DayTable` whose `dt=DAY` folders hold headerless CSV, as those of the daily feeds do."""
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("csv").options(**_read_options(multiline=True), mode="FAILFAST")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return _writer(rows)
+
+
 def stream_csv(
     spark: SparkSession, feed: Feed, folder: str, files_per_batch: int | None = None, multiline: bool = False
 ) -> DataFrame:
-    """Follow a feed's folder and all its subfolders, oldest file first. A field that is not of its type is null."""
-    reader = spark.readStream.options(**_read_options(multiline), recursiveFileLookup=True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.schema(feed.fields).csv(folder)
+    """Follow a feed's folder and all its subfolders, oldest file first.
+
+    A line with too few or too many fields, or with a number that is none, has only null fields. Its
+    `damage` holds its `file_path`, its text as `raw_line` and the `reason`; that of a good line is null.
+    NaN and the infinities are numbers here, and times stay text.
+    """
+    names = feed.fields.names
+    options = {**_read_options(multiline), "columnNameOfCorruptRecord": "misshapen", "columnPruning": False}
+    as_text = schema_of(**dict.fromkeys([*names, "misshapen"], StringType()))
+    lines = file_stream(spark, files_per_batch).options(**options).schema(as_text).csv(folder)
+
+    numeric = [field for field in feed.fields if isinstance(field.dataType, NumericType)]
+    numbers = {field.name: F.col(field.name).try_cast(field.dataType) for field in numeric}
+    has_bad_number = reduce(or_, [(F.col(name) != "") & number.isNull() for name, number in numbers.items()])
+    reason = F.when(F.col("misshapen").isNotNull(), "shape").when(has_bad_number, "number")
+    raw_line = F.coalesce("misshapen", F.to_csv(F.struct(*names), _DIALECT))
+    is_good = F.col("reason").isNull()
+    return lines.select("*", "_metadata.file_path", reason.alias("reason")).select(
+        *[F.when(is_good, numbers.get(name, F.col(name))).alias(name) for name in names],
+        F.when(~is_good, F.struct("file_path", raw_line.alias("raw_line"), "reason")).alias("damage"),
+    )
 
 
 def stream_session(

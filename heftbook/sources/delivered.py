@@ -1,46 +1,44 @@
 """Delivered files that may hold damaged lines, read line by line so that each can be accounted for."""
 
-import re
-from collections.abc import Sequence
-from itertools import groupby
-from urllib.parse import quote, unquote
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heftbook.functions.csv_lines import parse_lines
-from heftbook.sources.folders import Folder, FreshFolder
+from heftbook.session import staged
+from heftbook.sources.folders import Folder, file_stream
 from heftbook.sources.schemas import Feed
 
 QUARANTINE_SCHEMA = "file_path string, raw_line string, reason string, dt string"
 
 # Only a line feed ends a line, so that a stray carriage return cannot make two lines of one.
 _READ_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
-
-
-def _landing_path(file_path: str) -> str:
-    """A recorded path, escaped so that it can neither leave the landing folder nor be hidden from Spark."""
-    names = [quote(name, safe="=") for name in file_path.split("/") if name]
-    return "/".join(re.sub(r"\A[._]", lambda first: f"%{ord(first[0]):02X}", name) for name in names)
+# A restored file is a folder of parts, named by this and the file's escaped path.
+_RESTORED = "restored"
 
 
 def restore_files(lines: DataFrame, feed: Feed, folder: str) -> None:
     """Write a feed's archived lines back to their files, in order of receipt, making `folder` the feed's folder.
 
-    A file too large for one task is continued in `<file>.2`, `<file>.3` and so on.
+    Each file becomes `dt=DAY/restored=<path>/`, which the tasks write in place. The path is escaped,
+    so it can neither lead out of `folder` nor hide a file from Spark. `folder` must be new or empty.
     """
-    landing = Folder(lines.sparkSession, folder)
-    by_file = lines.where(F.col("feed") == feed.name).hint("rebalance", "file_path")
-    ordered = by_file.sortWithinPartitions("file_path", "line_id").select("file_path", "raw_line")
-    with FreshFolder(landing, ".restoring") as path:
-        # Reading takes off one CRLF, so even a line that itself ends in a carriage return comes back as it was.
-        ordered.write.partitionBy("file_path").text(path, compression="none", lineSep="\r\n")
-        written = Folder(lines.sparkSession, path)
-        for partition, parts in groupby(written.find("file_path=*/part-*"), lambda name: name.partition("/")[0]):
-            file_path = unquote(partition.removeprefix("file_path="))
-            target = landing / _landing_path(file_path.removeprefix(f"{feed.name}/"))
-            for number, part in enumerate(parts, start=1):
-                written.move(part, target if number == 1 else f"{target}.{number}")
+    if Folder(lines.sparkSession, folder).find("*"):
+        raise FileExistsError(f"{folder} is not empty")
+    path = F.regexp_replace("file_path", f"^{feed.name}/", "")
+    named = lines.where(F.col("feed") == feed.name).withColumns({"dt": _day_of(path), _RESTORED: path})
+    ordered = named.hint("rebalance", _RESTORED).sortWithinPartitions("dt", _RESTORED, "line_id")
+    writer = ordered.select("dt", _RESTORED, "raw_line").write.partitionBy("dt", _RESTORED).mode("append")
+    # Reading takes off one CRLF, so even a line that itself ends in a carriage return comes back as it was.
+    writer.text(folder, compression="none", lineSep="\r\n")
+
+
+def _day_of(file_path: Column) -> Column:
+    """The day that a file's own folder names, if any."""
+    parent = F.substring_index(F.substring_index(F.concat(F.lit("/"), file_path), "/", -2), "/", 1)
+    return F.when(parent.startswith("dt="), F.substr(parent, F.lit(len("dt=") + 1)))
 
 
 def _unescape(text: Column) -> Column:
@@ -50,13 +48,13 @@ def _unescape(text: Column) -> Column:
 
 def _checked(text: DataFrame, feed: Feed, root: Folder) -> DataFrame:
     line = F.col("value")
+    path = _unescape(F.substring_index("_metadata.file_path", f"{root.uri_path}/", -1))
+    escaped = F.substring_index(F.substring_index(path, f"/{_RESTORED}=", -1), "/", 1)
     located = text.select(
-        _unescape(F.substring_index("_metadata.file_path", f"{root.uri_path}/", -1)).alias("file_path"),
+        F.when(path.contains(f"/{_RESTORED}="), _unescape(escaped)).otherwise(path).alias("file_path"),
         F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line).alias("raw_line"),
     )
-    parent = F.substring_index(F.substring_index(F.concat(F.lit("/"), "file_path"), "/", -2), "/", 1)
-    day = F.when(parent.startswith("dt="), _unescape(F.substr(parent, F.lit(len("dt=") + 1))))
-    return parse_lines(located.withColumn("dt", day), feed.checked_fields)
+    return parse_lines(located.withColumn("dt", _unescape(_day_of(F.col("file_path")))), feed.checked_fields)
 
 
 def read_lines(spark: SparkSession, feed: Feed, folder: str, days: Sequence[str] | None = None) -> DataFrame:
@@ -72,17 +70,13 @@ def read_lines(spark: SparkSession, feed: Feed, folder: str, days: Sequence[str]
 
 def stream_lines(spark: SparkSession, feed: Feed, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_lines` as a stream that takes each new file once."""
-    reader = spark.readStream.options(**_READ_OPTIONS)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).options(**_READ_OPTIONS)
     return _checked(reader.format("text").load(folder), feed, Folder(spark, folder))
 
 
-def good_lines(checked: DataFrame) -> DataFrame:
-    """The checked lines that passed."""
-    return checked.where(F.col("reason").isNull())
-
-
-def bad_lines(checked: DataFrame) -> DataFrame:
-    """The checked lines that belong in quarantine."""
-    return checked.where(F.col("reason").isNotNull())
+@contextmanager
+def good_and_bad_lines(spark: SparkSession, checked: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The checked lines that passed, and those for quarantine, parsed once and kept for the length of a block."""
+    is_bad = F.col("reason").isNotNull()
+    with staged(spark, checked.withColumn("raw_line", F.when(is_bad, F.col("raw_line")))) as lines:
+        yield lines.where(~is_bad), lines.where(is_bad)

@@ -3,6 +3,16 @@
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes each file under a folder once, oldest first.
+
+    By default Spark ignores a file that is a week older than the newest, as a redelivered one often is.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="1000000d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 class Folder:
@@ -39,6 +49,10 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(self / pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or under a folder."""
+        return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def move(self, name: str, target: str) -> None:
         """Rename a file or folder to the full path `target`, on the same file system and not yet taken."""
         destination = self._hadoop_path(target)
@@ -57,6 +71,16 @@ class Folder:
             stream.close()
         self.move(hidden, self / name)
 
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file; none if there is no such file."""
+        if not self.contains(name):
+            return None
+        stream = self._files.open(self._hadoop_path(self / name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
 
 class FreshFolder:
     """A uniquely named folder made in this run: the only kind that the library ever removes."""

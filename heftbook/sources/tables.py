@@ -1,18 +1,20 @@
 """Parquet tables that a job can write to again after a failure without losing or repeating rows.
 
 Plain Parquet has no MERGE and no transactions. So every write is a *commit* to a new folder,
-`commit=<version>_<kind>_<unique id>`, which counts once Spark has marked it `_SUCCESS`. Nothing
-is overwritten, and a reader never sees half a write. Each table has one writer at a time.
+`commit=<version>...`, which counts only once it is complete. Nothing is overwritten, and a reader
+never sees half a write. Each table has one writer at a time.
 """
 
 from collections.abc import Iterable, Sequence
+from math import ceil
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
+from heftbook.operators.joins import lookup_join
 from heftbook.sources.folders import Folder, FreshFolder
 from heftbook.sources.schemas import extended
 
@@ -27,6 +29,43 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet().limit(0)
 
 
+class AppendTable:
+    """A table that only grows. Appending a version a second time does nothing.
+
+    A version is written under a hidden name and then renamed, as Spark's own checkpoints are. So
+    appending never lists the table, however long its history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = as_schema(schema)
+
+    def has_version(self, version: int) -> bool:
+        return self.folder.contains(f"commit={version}")
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        if not self.has_version(version):
+            unfinished = FreshFolder(self.folder, ".writing")
+            with unfinished as path:
+                rows.select(self.schema.names).write.parquet(path)
+                self.folder.move(unfinished.name, self.folder / f"commit={version}")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """All rows, or only those appended as `version`."""
+        return self._scan("" if version is None else f"commit={version}").drop("commit")
+
+    def read_after(self, version: int) -> DataFrame:
+        """The rows of all later versions."""
+        rows = self._scan("")
+        return rows.where(F.col("commit") > version).drop("commit") if "commit" in rows.columns else rows
+
+    def _scan(self, name: str) -> DataFrame:
+        if not self.folder.contains(name):
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.folder / name)
+
+
 class _Commit(NamedTuple):
     version: int
     kind: str
@@ -34,6 +73,8 @@ class _Commit(NamedTuple):
 
 
 class _Table:
+    """A table whose commits, `commit=<version>_<kind>_<unique id>`, replace parts of earlier ones."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -57,34 +98,31 @@ class _Table:
         target = FreshFolder(self.folder, f"commit={version}_{kind}")
         for name in subfolders:
             Folder(self.spark, f"{target.path}/{name}").create()
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target.path, mode="append")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(target.path, mode="append")
         return target
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
         schema = extended(schema, commit=StringType())
         if not names:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*[self.folder / name for name in names])
+        reader = self._reader().schema(schema).option("basePath", self.folder.path)
+        return reader.load([self.folder / name for name in names]).select(schema.names)
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("parquet")
 
-class AppendTable(_Table):
-    """A table that only grows. Appending a version a second time does nothing."""
-
-    def append(self, rows: DataFrame, version: int) -> None:
-        if not self.has_version(version):
-            self._commit(rows.select(self.schema.names).write, version, "rows")
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """All rows, or only those appended as `version`."""
-        return self._scan([commit.name for commit in self._commits(version)], self.schema).drop("commit")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet")
 
 
 class DayTable(_Table):
     """A table split into `dt=DAY` folders. Each day is read from the latest commit that has it."""
 
-    def read(self) -> DataFrame:
-        return self._scan(list(self._day_folders().values()), self.schema).select(self.schema.names)
+    def read(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all days, or of these."""
+        stored = self._day_folders()
+        names = [stored[day] for day in (stored if days is None else days) if day in stored]
+        return self._scan(names, self.schema).drop("commit")
 
     def days(self) -> list[str]:
         """The days that have been written."""
@@ -94,7 +132,7 @@ class DayTable(_Table):
         """Replace the days that occur in `rows`, and empty those of `days` that do not."""
         stored = self._day_folders()
         replaced = [stored[day].partition("/")[2] for day in days if day in stored]
-        writer = rows.select(self.schema.names).write.partitionBy("dt")
+        writer = self._writer(rows.select(self.schema.names)).partitionBy("dt")
         self._commit(writer, (self.latest_version() or 0) + 1, "days", subfolders=replaced)
 
     def superseded(self) -> list[str]:
@@ -110,12 +148,71 @@ class DayTable(_Table):
         return {unquote(day.removeprefix("dt=")): f"{commit}/{day}" for _, commit, day in committed}
 
 
-class KeyedTable(_Table):
+class _LayeredTable(_Table):
+    """A table that consists of its latest `full` commit and the `changes` since, some perhaps `folded` into one.
+
+    Without `keep_history`, the commits made in this run are removed once they are superseded.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keep_history: bool = True):
+        super().__init__(spark, path, schema)
+        self.keep_history = keep_history
+        self._own_commits: dict[str, FreshFolder] = {}
+
+    def superseded(self) -> list[str]:
+        """The paths of the commits that are safe to delete: not even a repeat of the last write reads them."""
+        commits = self._commits()
+        earlier = [commit for commit in commits if commit.version < commits[-1].version]
+        full, changes = self._layers_of(earlier)
+        return [self.folder / commit.name for commit in earlier if commit != full and commit not in changes]
+
+    def _layers(self, before: int | None = None) -> tuple[_Commit | None, list[_Commit]]:
+        return self._layers_of(self._commits(before=before))
+
+    @staticmethod
+    def _layers_of(commits: Iterable[_Commit]) -> tuple[_Commit | None, list[_Commit]]:
+        full, changes = None, []
+        for commit in commits:
+            if commit.kind.startswith("full"):
+                full, changes = commit, []
+            else:
+                changes = [commit] if commit.kind == "folded" else [*changes, commit]
+        return full, changes
+
+    def _store(self, writer: DataFrameWriter, version: int, kind: str) -> None:
+        commit = self._commit(writer, version, kind)
+        if not self.keep_history:
+            self._own_commits[commit.path] = commit
+            for path in self._own_commits.keys() & self.superseded():
+                self._own_commits.pop(path).remove()
+
+
+class WorkingTable(_LayeredTable):
+    """Rows that a job carries from one step to the next. Writing a version a second time does nothing."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before version `before`."""
+        full, changes = self._layers(before)
+        return self._scan([commit.name for commit in (full, *changes) if commit], self.schema).drop("commit")
+
+    def add(self, rows: DataFrame, version: int) -> None:
+        if not self.has_version(version):
+            self._store(self._writer(rows.select(self.schema.names)), version, "changes")
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        if not self.has_version(version):
+            self._store(self._writer(rows.select(self.schema.names)), version, "full")
+
+
+class KeyedTable(_LayeredTable):
     """A table with one row per key, kept by upserts and deletes. Merging a version a second time does nothing.
 
-    A merge writes only the changed rows, and reading takes each key's latest. After every
-    `compact_after` merges the table is also written in full, which bounds the work of reading.
-    Without `keep_history`, the commits made in this run are removed two compactions later.
+    A merge writes only the changed rows, and reading takes each key's latest. Every `compact_after`
+    merges the changes are folded into one set. The whole table is rewritten only once they have grown
+    to a quarter of it, so the work of writing follows what changed.
+
+    With `bucket_by`, some of the keys, a large table is stored in hash buckets of about `bucket_bytes`,
+    and a `lookup` reads only the buckets that it needs.
     """
 
     def __init__(
@@ -126,62 +223,82 @@ class KeyedTable(_Table):
         keys: Sequence[str],
         compact_after: int = 16,
         keep_history: bool = True,
+        bucket_by: Sequence[str] = (),
+        bucket_bytes: int = 128 << 10,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, keep_history)
         self.keys = list(keys)
         self.compact_after = compact_after
-        self.keep_history = keep_history
-        self._own_commits: list[tuple[int, FreshFolder]] = []
+        self.bucket_by = list(bucket_by)
+        self.bucket_bytes = bucket_bytes
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before version `before`."""
-        names = [commit.name for commit in self._since_compaction(before)]
-        rows = self._scan(names[:1], self.schema).drop("commit")
-        return self._applied(rows, self._latest_changes(names[1:])) if names[1:] else rows
+        full, changes = self._layers(before)
+        return self._combined([full.name] if full else [], changes)
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of `read` that equal a row of `wanted` in the columns `bucket_by`."""
+        wanted = wanted.select(self.bucket_by).distinct()
+        full, changes = self._layers(before)
+        names = [full.name] if full else []
+        if full and (n_buckets := full.kind.removeprefix("full")):
+            touched = wanted.select(self._bucket(int(n_buckets))).distinct().collect()
+            names = list(filter(self.folder.contains, [f"{full.name}/bucket={bucket}" for (bucket,) in touched]))
+        return lookup_join(self._combined(names, changes), wanted, self.bucket_by, "left_semi")
 
     def merge(self, rows: DataFrame, version: int, delete: Column | None = None) -> None:
         """Insert or update `rows`, one per key; the keys of rows that meet `delete` are deleted instead."""
         if self.has_version(version):
             return
-        commits = self._since_compaction()
-        if commits and version < commits[-1].version:
-            raise ValueError(f"{self.folder.path} is at version {commits[-1].version} and cannot take {version}")
+        latest = self.latest_version()
+        if latest is not None and version < latest:
+            raise ValueError(f"{self.folder.path} is at version {latest} and cannot take {version}")
 
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
         changes = rows.select(*self.schema.names, deleted.alias("_deleted"))
-        if not commits:
-            self._store(self._kept(changes), version, "full")
+        if latest is None:
+            self._store(self._writer(self._kept(changes)), version, "full")
+        else:
+            self._store(self._writer(changes), version, "changes")
+        self._compact(version)
+
+    def _compact(self, version: int) -> None:
+        full, changes = self._layers()
+        is_due = len(changes) >= self.compact_after
+        if not is_due and not self.bucket_by:
             return
-        self._store(changes, version, "changes")
-        if len(commits) >= self.compact_after:
-            self._store(self.read(), version, "full")
-            while not self.keep_history and self._own_commits[0][0] < commits[0].version:
-                self._own_commits.pop(0)[1].remove()
-
-    def superseded(self) -> list[str]:
-        """The paths of the commits that are safe to delete: not even a repeat of the last merge reads them."""
-        needed = self._since_compaction(before=self.latest_version())
-        return [self.folder / commit.name for commit in self._commits() if needed and commit < needed[0]]
-
-    def _store(self, rows: DataFrame, version: int, kind: str) -> None:
-        self._own_commits.append((version, self._commit(rows.write, version, kind)))
-
-    def _since_compaction(self, before: int | None = None) -> list[_Commit]:
-        commits = self._commits(before=before)
-        return commits[max((place for place, commit in enumerate(commits) if commit.kind == "full"), default=0) :]
+        bucketed = int(full.kind.removeprefix("full") or 0) * self.bucket_bytes
+        changed = sum(self.folder.size_of(commit.name) for commit in changes)
+        size = (bucketed or self.folder.size_of(full.name)) + changed
+        if self.bucket_by and size - bucketed >= max(4 * self.bucket_bytes, size / 4):
+            n_buckets = ceil((self.folder.size_of(full.name) + changed) / self.bucket_bytes)
+            rows = self.read().withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
+            self._store(self._writer(rows).partitionBy("bucket"), version, f"full{n_buckets}")
+        elif is_due and changed >= size / 4 and not bucketed:
+            self._store(self._writer(self.read()), version, "full")
+        elif is_due:
+            self._store(self._writer(self._latest_changes(changes)), version, "folded")
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(n_buckets))
+
+    def _combined(self, full: Sequence[str], changes: Sequence[_Commit]) -> DataFrame:
+        rows = self._scan(full, self.schema).drop("commit")
+        if not changes:
+            return rows
+        latest = self._latest_changes(changes)
+        changed = latest.select([F.col(key).alias(f"_changed_{key}") for key in self.keys])
+        same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
+        return rows.join(changed, same_key, "left_anti").unionByName(self._kept(latest))
 
-    def _latest_changes(self, names: Sequence[str]) -> DataFrame:
-        changes = self._scan(names, extended(self.schema, _deleted=BooleanType()))
-        if len(names) == 1:
-            return changes
+    def _latest_changes(self, commits: Sequence[_Commit]) -> DataFrame:
+        changes = self._scan([commit.name for commit in commits], extended(self.schema, _deleted=BooleanType()))
+        if len(commits) == 1:
+            return changes.drop("commit")
         version = F.substring_index("commit", "_", 1).cast("bigint")
         values = [name for name in changes.columns if name not in (*self.keys, "commit")]
         return changes.groupBy(*self.keys).agg(*[F.max_by(name, version).alias(name) for name in values])
 
     def _kept(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("_deleted")).select(self.schema.names)
-
-    def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.select([F.col(key).alias(f"_changed_{key}") for key in self.keys])
-        same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
-        return rows.join(changed, same_key, "left_anti").unionByName(self._kept(changes))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from heftbook.functions.amounts import signed, sum_where
 from heftbook.functions.nulls import present
-from heftbook.functions.times import MINUTE, SECOND, window_end, with_event_time
+from heftbook.functions.times import MINUTE, SECOND, Period, window_end, with_event_time
 from heftbook.operators.joins import lookup_join
 from heftbook.operators.ranking import latest_rows
 from heftbook.operators.running import MAX, SUM, running
@@ -20,8 +20,8 @@ from heftbook.plans.positions import current_positions, opening_movements, trade
 from heftbook.plans.quality import TOLERANCE, arrival_lags
 from heftbook.session import run_together, staged
 from heftbook.sources.schemas import POSITION_KEY
-from heftbook.streaming.clock import END_OF_TIME
-from heftbook.streaming.job import BEGINNING_OF_TIME, OrderedJob, Period
+from heftbook.streaming.clock import BEGINNING_OF_TIME, END_OF_TIME
+from heftbook.streaming.job import OrderedJob, Stretch
 
 logger = logging.getLogger(__name__)
 
@@ -38,31 +38,25 @@ class PositionChangelog(OrderedJob):
     )
 
     def __init__(self, opening: DataFrame, trades: DataFrame, folder: str, settings: IntradaySettings):
-        super().__init__(
-            [trade_movements(trades, "arrived_at")],
-            folder,
-            settings.tolerance,
-            time="arrived_at",
-            keys=POSITION_KEY,
-            aggregates=[F.sum("volume_change").alias("volume_change"), F.max("ts").alias("ts")],
-            period=Period(SECOND),
-        )
+        moves = trade_movements(trades, "arrived_at")
+        super().__init__([moves], folder, settings.tolerance, "arrived_at", Period(SECOND), **settings.opening_rules)
         self._opening = current_positions(opening_movements(opening, settings.session_open, settings.signed_opening))
-        self.positions = self._keyed_table("positions", self._opening.schema, POSITION_KEY)
+        self.positions = self._keyed_table("positions", self._opening.schema, POSITION_KEY, bucket_by=POSITION_KEY)
         self.log = self._append_table("log", self.SCHEMA)
 
     def result(self) -> DataFrame:
         return self.log.read()
 
-    def _advance(self, rows: DataFrame, end: int) -> None:
+    def _advance(self, rows: DataFrame, stretch: Stretch) -> None:
+        end = stretch.end
         if self.positions.latest_version() is None:
             self.positions.merge(self._opening, BEGINNING_OF_TIME)
-        brought_forward = (
-            self.positions.read(before=end)
-            .join(rows.select(*POSITION_KEY).distinct(), list(POSITION_KEY), "left_semi")
-            .withColumn("arrived_at", F.timestamp_seconds(F.lit(BEGINNING_OF_TIME)))
+        before_all = F.timestamp_seconds(F.lit(BEGINNING_OF_TIME))
+        brought_forward = self.positions.lookup(rows, before=end).withColumn("arrived_at", before_all)
+        net = F.sum("volume_change")
+        arrived = rows.groupBy(*POSITION_KEY, "arrived_at").agg(
+            net.alias("volume_change"), net.alias("total_volume"), F.max("ts").alias("ts")
         )
-        arrived = rows.withColumn("total_volume", F.col("volume_change"))
         so_far = running(
             arrived.unionByName(brought_forward, allowMissingColumns=True).withColumn("n_entries", F.lit(1)),
             POSITION_KEY,
@@ -95,15 +89,7 @@ class OnTimeFlow(OrderedJob):
             F.when(present("trade_volume"), F.col("account_id")).alias("account_id"),
             signed("trade_volume").alias("net_volume"),
         )
-        super().__init__(
-            [timed],
-            folder,
-            tolerance,
-            time="arrived_at",
-            keys=["ts", "account_id"],
-            aggregates=[F.count("*").alias("n_trades"), F.sum("net_volume").alias("net_volume")],
-            period=Period(SECOND),
-        )
+        super().__init__([timed], folder, tolerance, "arrived_at", Period(SECOND), lag_allowed=tolerance)
         self.minutes = self._append_table("minutes", self.SCHEMA)
         self.open_minutes = self._keyed_table("open_minutes", self.SCHEMA, self.KEY)
         self.progress = self._append_table("progress", "arrived_at timestamp, ts timestamp, n_late bigint")
@@ -115,10 +101,14 @@ class OnTimeFlow(OrderedJob):
         """The number of trades dropped as late since the job first started."""
         return self.progress.read().agg(F.max("n_late")).first()[0] or 0
 
-    def _advance(self, rows: DataFrame, end: int) -> None:
-        start = self.open_minutes.latest_version(before=end) or BEGINNING_OF_TIME
+    def _advance(self, rows: DataFrame, stretch: Stretch) -> None:
+        start, end, _ = stretch
+        arrived_at = F.greatest("arrived_at", F.timestamp_seconds(F.lit(start))).alias("arrived_at")
+        arrived = rows.groupBy(arrived_at, "ts", "account_id").agg(
+            F.count("*").alias("n_trades"), F.sum("net_volume").alias("net_volume")
+        )
         # The last progress row stands in for all earlier trades: their last arrival and their newest time.
-        seen = rows.unionByName(self.progress.read(start), allowMissingColumns=True)
+        seen = arrived.unionByName(self.progress.read(start), allowMissingColumns=True)
         is_late = F.col("lag") > self.clock.tolerance
         with staged(self.spark, lookup_join(seen, arrival_lags(seen), ["arrived_at", "ts"])) as judged:
             n_late = F.coalesce(F.max("n_late"), F.lit(0)) + sum_where(is_late, F.col("n_trades"))

@@ -1,31 +1,36 @@
-"""Watermarks that an operator can move on when the feeds fall silent."""
+"""The event-time clock of a job, which an operator can move on when the feeds fall silent."""
 
+from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heftbook.functions.times import DAY, epoch_seconds
 from heftbook.plans.quality import TOLERANCE
-from heftbook.sources.folders import Folder
+from heftbook.sources.folders import Folder, file_stream
 
-# Later than any window that a valid event time can open.
+# Earlier and later than any window that a valid event time can open.
+BEGINNING_OF_TIME = epoch_seconds("0001-01-01 00:00:00") - 366 * DAY
 END_OF_TIME = epoch_seconds("9999-12-31 00:00:00") + 366 * DAY
 
 
 class Clock:
     """The event-time clock of the job in `folder`: the newest event less `tolerance` seconds.
 
-    Spark moves a watermark only when rows come, so the last windows before a lunch break, the close
-    or the end of the input would stay open. `advance` declares the feeds complete up to a time; the
-    job reads that declaration as one more stream, of *beats*.
+    Event time moves only when rows come, so the last windows before a lunch break, the close or the
+    end of the input would stay open. `advance` declares the feeds complete up to a time, and the job
+    reads these `declarations` as one more stream.
+
+    The lengths of the windows on a `watermarked` stream must divide `period`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tolerance: int = TOLERANCE):
+    def __init__(self, spark: SparkSession, folder: str, tolerance: int = TOLERANCE, period: int = DAY):
         self.tolerance = tolerance
+        self._lead_micros = ceil(-BEGINNING_OF_TIME / period) * period * 1_000_000
         self._folder = Folder(spark, f"{folder}/clock")
         self._folder.create()
-        self._declared = spark.readStream.schema("until bigint").csv(self._folder.path)
+        self.declarations = file_stream(spark).schema("until bigint").csv(self._folder.path)
 
     def advance(self, until: int = END_OF_TIME) -> None:
         """Declare that no row before epoch second `until` is still to come; by default, that none at all is.
@@ -34,23 +39,22 @@ class Clock:
         """
         self._folder.write_text(f"{uuid4().hex}.csv", f"{until}\n")
 
-    def with_beats(self, events: DataFrame, time: str, *offsets: int) -> DataFrame:
-        """The events with a watermark on `time`, and the beats among them, marked `_is_beat`.
+    def watermarked(self, events: DataFrame, time: str = "ts") -> DataFrame:
+        """The events with a watermark on `time` that follows the clock. Filter them before, not after.
 
-        Each declaration gives the beat that moves the watermark, and one at each of `offsets`
-        seconds from the declared time.
+        Spark's watermark starts in 1970 and would drop anything earlier. So `time` is moved ahead by
+        some two thousand years, in whole periods, and results are moved back by `true_time`.
         """
-        beat_time = F.timestamp_seconds(F.col("until") + F.col("offset"))
         # Placeholders rather than nulls: Spark pushes a join's null checks below the watermark.
-        columns = {field.name: F.lit(0).cast(field.dataType) for field in events.schema} | {time: beat_time}
-        beats = self._declared.withColumn("offset", F.explode(F.lit([self.tolerance, *offsets]))).select(
-            *[value.alias(name) for name, value in columns.items()], F.lit(True).alias("_is_beat")
-        )
-        together = events.withColumn("_is_beat", F.lit(False)).unionByName(beats)
-        return together.withWatermark(time, f"{self.tolerance} seconds")
-
-    def watermarked(self, events: DataFrame, time: str = "ts") -> DataFrame:
-        """The events with a watermark on `time` that follows the clock. Filter them before, not after."""
+        columns = {field.name: F.lit(0).cast(field.dataType) for field in events.schema}
+        columns |= {time: F.timestamp_seconds(F.col("until") + self.tolerance), "_is_event": F.lit(False)}
+        beats = self.declarations.select([value.alias(name) for name, value in columns.items()])
+        together = events.withColumn("_is_event", F.lit(True)).unionByName(beats)
+        ahead = together.withColumn(time, F.timestamp_micros(F.unix_micros(time) + self._lead_micros))
         # Naming the event time keeps Spark from dropping the beats before the watermark has seen them.
-        is_event = F.when(~F.col("_is_beat"), F.col(time)).isNotNull()
-        return self.with_beats(events, time).where(is_event).drop("_is_beat")
+        is_event = F.when(F.col("_is_event"), F.col(time)).isNotNull()
+        return ahead.withWatermark(time, f"{self.tolerance} seconds").where(is_event).drop("_is_event")
+
+    def true_time(self, time: Column | str) -> Column:
+        """The event time that a time on a `watermarked` stream stands for."""
+        return F.timestamp_micros(F.unix_micros(time) - self._lead_micros)

@@ -12,15 +12,15 @@ from heftbook.operators.joins import lookup_join
 from heftbook.operators.ranking import top_share
 from heftbook.plans import positions, quotes
 from heftbook.plans.intraday import IntradaySettings, session_movements
-from heftbook.session import run_together
+from heftbook.session import run_together, staged
 from heftbook.sources.schemas import POSITION_KEY, TRADES, SessionFeeds
-from heftbook.streaming.job import BatchwiseJob, UpsertJob
+from heftbook.streaming.job import BatchwiseJob, UpsertJob, union_of
 
 
 def current_holdings(opening: DataFrame, trades: DataFrame, folder: str, settings: IntradaySettings) -> UpsertJob:
     """Keep every account's current position in each instrument."""
     moves = positions.movements(opening, trades, settings.session_open, settings.signed_opening)
-    return UpsertJob(positions.current_positions(moves), folder, POSITION_KEY)
+    return UpsertJob(positions.current_positions(moves), folder, POSITION_KEY, **settings.opening_rules)
 
 
 def current_prices(ticks: DataFrame, folder: str) -> UpsertJob:
@@ -46,9 +46,12 @@ class LiveConcentration(BatchwiseJob):
     """Keeps each account's market value and top-N concentration at the latest prices.
 
     A micro-batch revalues the accounts that traded in it and those that hold an instrument it priced.
+    It finds the latter in `holders`, and reads the positions of no other accounts' buckets.
     """
 
-    POSITIONS_SCHEMA = "account_id bigint, instrument_id string, total_volume bigint"
+    HOLDERS_SCHEMA = "account_id bigint, instrument_id string"
+    POSITIONS_SCHEMA = f"{HOLDERS_SCHEMA}, total_volume bigint"
+    PRICES_SCHEMA = "instrument_id string, last_price double"
     ACCOUNTS_SCHEMA = "account_id bigint, market_value double, concentration double, n_unpriced bigint"
 
     output_mode = "update"
@@ -62,11 +65,14 @@ class LiveConcentration(BatchwiseJob):
             .groupBy(*POSITION_KEY)
             .agg(F.sum("volume_change").alias("total_volume"), quotes.last_price().alias("last_price"))
         )
-        super().__init__(latest, folder)
+        damaged = [feed.where(present("damage")).select("damage") for feed in feeds if "damage" in feed.columns]
+        super().__init__(union_of(latest, *damaged), folder, top_n=settings.top_n, **settings.opening_rules)
         self.top_n = settings.top_n
-        self.positions = self._keyed_table("positions", self.POSITIONS_SCHEMA, POSITION_KEY)
-        self.prices = self._keyed_table("prices", "instrument_id string, last_price double", ["instrument_id"])
-        self.accounts = self._keyed_table("accounts", self.ACCOUNTS_SCHEMA, ["account_id"])
+        account, instrument = ["account_id"], ["instrument_id"]
+        self.positions = self._keyed_table("positions", self.POSITIONS_SCHEMA, POSITION_KEY, bucket_by=account)
+        self.holders = self._keyed_table("holders", self.HOLDERS_SCHEMA, POSITION_KEY, bucket_by=instrument)
+        self.prices = self._keyed_table("prices", self.PRICES_SCHEMA, instrument, bucket_by=instrument)
+        self.accounts = self._keyed_table("accounts", self.ACCOUNTS_SCHEMA, account)
 
     def result(self) -> DataFrame:
         return self.accounts.read()
@@ -74,16 +80,17 @@ class LiveConcentration(BatchwiseJob):
     def _process(self, rows: DataFrame, batch_id: int) -> None:
         traded, repriced = rows.where(present("account_id")), rows.where(~present("account_id"))
         run_together(
-            self.spark, lambda: self.positions.merge(traded, batch_id), lambda: self.prices.merge(repriced, batch_id)
+            self.spark,
+            lambda: self.positions.merge(traded, batch_id),
+            lambda: self.holders.merge(traded, batch_id),
+            lambda: self.prices.merge(repriced, batch_id),
         )
 
-        held = self.positions.read()
-        holders = held.join(repriced, "instrument_id", "left_semi")
-        affected = traded.select("account_id").unionByName(holders.select("account_id")).distinct()
-        to_revalue = lookup_join(held, affected, ["account_id"], "left_semi")
-        values = lookup_join(to_revalue, self.prices.read(), ["instrument_id"], "left").withColumn(
-            "value", F.col("total_volume") * F.col("last_price")
-        )
-        n_unpriced = F.count_if(F.col("value").isNull()).alias("n_unpriced")
-        figures = top_share(values, ["account_id"], "value", self.top_n, of_all=[n_unpriced])
-        self.accounts.merge(figures.withColumnsRenamed({"total": "market_value", "share": "concentration"}), batch_id)
+        affected = traded.select("account_id").union(self.holders.lookup(repriced).select("account_id"))
+        with staged(self.spark, self.positions.lookup(affected)) as held:
+            priced = lookup_join(held, self.prices.lookup(held), ["instrument_id"], "left")
+            values = priced.withColumn("value", F.col("total_volume") * F.col("last_price"))
+            n_unpriced = F.count_if(F.col("value").isNull()).alias("n_unpriced")
+            figures = top_share(values, ["account_id"], "value", self.top_n, of_all=[n_unpriced])
+            named = figures.withColumnsRenamed({"total": "market_value", "share": "concentration"})
+            self.accounts.merge(named, batch_id)

@@ -4,22 +4,26 @@ A job owns one folder with its checkpoint and its tables. Built again over the s
 resumes where it stopped.
 """
 
+import json
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote_plus, urlencode
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from heftbook.functions.times import DAY
-from heftbook.session import default_settings, session_settings, shuffle_partitions, staged
+from heftbook.functions.nulls import present
+from heftbook.functions.times import DAY, Period
+from heftbook.session import default_settings, run_together, session_settings, shuffle_partitions, staged
 from heftbook.sources.folders import Folder
-from heftbook.sources.tables import AppendTable, KeyedTable, as_schema
-from heftbook.streaming.clock import Clock
+from heftbook.sources.tables import AppendTable, KeyedTable, WorkingTable, as_schema
+from heftbook.streaming.clock import BEGINNING_OF_TIME, END_OF_TIME, Clock
+
+logger = logging.getLogger(__name__)
 
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 # State lives off the heap, and a commit uploads only its changes.
@@ -31,33 +35,28 @@ STATE_SETTINGS = {
 # On a mounted file system, Spark's default manager starts several processes for each checkpoint file.
 _PLAIN_FILE_MANAGER = f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 
-# Earlier than any row that passes a watermark, which starts at the epoch.
-BEGINNING_OF_TIME = -DAY
-
+# A key has up to one row per second, so a longer stretch of its history is not left to one task.
+_LONGEST_SCAN = 7 * DAY
 
-class Period(NamedTuple):
-    """Tumbling periods of `length` seconds, with their bounds `offset` seconds from the round times."""
 
-    length: int
-    offset: int = 0
+def union_of(*streams: DataFrame) -> DataFrame:
+    """The rows of all streams, with nulls in the columns that only others have."""
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), streams)
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """About how many rows a query's recent micro-batches dropped as late.
+class StreamJob(ABC):
+    """A stream of `rows` and the way they are stored.
 
-    Spark counts them after they are condensed for the state store, and counts late beats of the clock too.
+    The kind of job and its `parameters` give its state and results their meaning. They are recorded
+    in its folder, and it refuses to resume with others.
     """
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
 
-
-class StreamJob(ABC):
-    """A stream of `rows` and the way they are stored."""
-
-    def __init__(self, rows: DataFrame, folder: str, clock: Clock | None = None):
+    def __init__(self, rows: DataFrame, folder: str, clock: Clock | None = None, **parameters: str | float):
         self.spark = rows.sparkSession
         self.rows = rows
         self.folder = folder
         self.clock = clock
+        self._pin({"job": type(self).__name__, **parameters})
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -100,17 +99,22 @@ class StreamJob(ABC):
         with default_settings(self.spark, defaults), session_settings(self.spark, flushing):
             return writer.start()
 
-    def _pin(self, **parameters: object) -> None:
-        """Record the parameters that the job's state depends on, and refuse to resume with others."""
-        record, wanted = Folder(self.spark, f"{self.folder}/parameters"), urlencode(parameters)
-        recorded = record.find("*=*")
-        if not recorded:
-            record.write_text(wanted, "")
-        elif recorded != [wanted]:
-            raise ValueError(f"{self.folder} holds a job with other parameters: {unquote_plus(recorded[0])}")
+    def _pin(self, parameters: dict[str, str | float]) -> None:
+        folder, wanted = Folder(self.spark, self.folder), json.dumps(parameters, sort_keys=True)
+        recorded = folder.read_text("parameters.json")
+        if recorded is None:
+            folder.write_text("parameters.json", wanted)
+        elif json.loads(recorded) != parameters:
+            listed = ", ".join(f"{name}={value}" for name, value in json.loads(recorded).items())
+            raise ValueError(f"{self.folder} holds a job with other parameters: {listed}")
+
+    def _keyed_table(
+        self, name: str, schema: StructType | str, keys: Sequence[str], bucket_by: Sequence[str] = ()
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, keep_history=False, bucket_by=bucket_by)
 
-    def _keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, keep_history=False)
+    def _working_table(self, name: str, schema: StructType | str) -> WorkingTable:
+        return WorkingTable(self.spark, f"{self.folder}/{name}", schema, keep_history=False)
 
     def _append_table(self, name: str, schema: StructType | str) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}", schema)
@@ -129,8 +133,8 @@ class AppendJob(StreamJob):
 class UpsertJob(StreamJob):
     """Keeps `folder`/table equal to a streaming aggregation by `keys`, writing only the rows that change."""
 
-    def __init__(self, rows: DataFrame, folder: str, keys: Sequence[str]):
-        super().__init__(rows, folder)
+    def __init__(self, rows: DataFrame, folder: str, keys: Sequence[str], **parameters: str | float):
+        super().__init__(rows, folder, **parameters)
         self.table = self._keyed_table("table", rows.schema, keys)
 
     def result(self) -> DataFrame:
@@ -152,10 +156,16 @@ class BatchwiseJob(StreamJob):
 
     The batch is staged in the shared folder first. That runs the stream's own operators just once,
     and moves the rows out of the stream's session, where adaptive execution is switched off.
+
+    Rows with `damage` (see `heftbook.sources.csv_feeds.stream_csv`) go to `quarantine` instead.
     """
 
     output_mode = "append"
 
+    @property
+    def quarantine(self) -> AppendTable:
+        return self._append_table("quarantine", "file_path string, raw_line string, reason string")
+
     @abstractmethod
     def _process(self, rows: DataFrame, batch_id: int) -> None: ...
 
@@ -164,20 +174,41 @@ class BatchwiseJob(StreamJob):
 
     def _stage(self, batch: DataFrame, batch_id: int) -> None:
         with staged(self.spark, batch) as rows:
+            if "damage" in rows.columns:
+                damaged = rows.where(present("damage.reason")).select("damage.*")
+                if n_damaged := damaged.count():
+                    self.quarantine.append(damaged, batch_id)
+                    logger.warning("%s: %d damaged lines were quarantined", self.folder, n_damaged)
+                rows = rows.where(~present("damage.reason")).drop("damage")
             self._process(rows, batch_id)
 
 
+class Stretch(NamedTuple):
+    """The time from `start` up to `end` that has just closed, in epoch seconds, and the `blocks` to scan it in."""
+
+    start: int
+    end: int
+    blocks: Sequence[int]
+
+
+class _Progress(NamedTuple):
+    """The time that each feed has `reached`, the `earliest` that any has had, and the `end` of the closed time."""
+
+    reached: dict[str, int]
+    earliest: int
+    end: int
+
+
 class OrderedJob(BatchwiseJob):
     """Releases rows in order of `time`, a whole `period` at a time, for logic that depends on that order.
 
-    A watermarked aggregation holds the rows of open periods in Spark's state store, condensed by
-    `aggregates` to one per time and `keys`. Each of the `feeds` has its own watermark, and a period
-    closes when the slowest has passed it. Rows of a period that has closed are dropped as late.
-    Spark stores only the slowest watermark, so after a restart nothing closes until every feed has
-    delivered again or the clock is advanced.
+    A period closes when each of the `feeds` is `tolerance` seconds past it, or the clock is advanced past
+    it; the `unawaited` streams hold nothing up. Until then its rows wait in a table. They cannot wait behind
+    a watermark, which would drop a late row unseen, and a position that misses a trade is wrong for good.
 
-    `_advance` gets the rows of the periods that closed together. It can use the batch operators, hot
-    keys and all, seeded from tables whose version is the `end` of the time that they cover.
+    `_advance` gets the rows of the periods that closed together, and with them any late rows of earlier
+    periods. It can use the batch operators, hot keys and all, seeded from tables whose version is the
+    `end` of the time that they cover.
     """
 
     def __init__(
@@ -186,28 +217,61 @@ class OrderedJob(BatchwiseJob):
         folder: str,
         tolerance: int,
         time: str,
-        keys: Sequence[str],
-        aggregates: Sequence[Column],
         period: Period,
+        unawaited: Sequence[DataFrame] = (),
+        **parameters: str | float,
     ):
         clock = Clock(feeds[0].sparkSession, folder, tolerance)
-        # The beat one period back makes the last closed period show up even if it has no rows.
-        timed = [clock.with_beats(feed, time, -period.length) for feed in feeds]
-        events = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), timed)
-        window = F.window(time, f"{period.length} seconds", startTime=f"{period.offset % period.length} seconds")
-        closed = (
-            events.groupBy(window, F.unix_micros(time).alias("_micros"), *keys, "_is_beat")
-            .agg(*aggregates)
-            .withColumns({time: F.timestamp_micros("_micros"), "_period_end": F.unix_seconds("window.end")})
-            .drop("window", "_micros")
-        )
-        super().__init__(closed, folder, clock)
+        self._feeds = [f"feed{number}" for number in range(len(feeds))]
+        self._time = time
+        self._period = period
+        reached = F.unix_seconds(time).alias("reached")
+        named = [feed.select("*", F.lit(name).alias("feed"), reached) for name, feed in zip(self._feeds, feeds)]
+        declared = clock.declarations.select(F.lit("clock").alias("feed"), F.col("until").alias("reached"))
+        super().__init__(union_of(*named, *unawaited, declared), folder, clock, **parameters)
+        self._waiting = self._working_table("waiting", self.rows.drop("feed", "reached", "damage").schema)
 
     @abstractmethod
-    def _advance(self, rows: DataFrame, end: int) -> None:
-        """Take in all rows from the previous call's `end` up to this one's, in epoch seconds."""
+    def _advance(self, rows: DataFrame, stretch: Stretch) -> None:
+        """Take in the rows before `stretch.end` that no earlier call has had."""
 
     def _process(self, rows: DataFrame, batch_id: int) -> None:
-        (end,) = rows.agg(F.max("_period_end")).first()
-        if end is not None:
-            self._advance(rows.where(~F.col("_is_beat")).drop("_is_beat", "_period_end"), end)
+        before = self._progress_after(batch_id - 1) or _Progress({}, END_OF_TIME, BEGINNING_OF_TIME)
+        after = self._progress_after(batch_id) or self._record_progress(rows, before, batch_id)
+        events = rows.where(present(self._time)).select(self._waiting.schema.names)
+        if after.end == before.end:
+            self._waiting.add(events, batch_id)
+            return
+
+        newest = max(after.reached.get(name, BEGINNING_OF_TIME) for name in self._feeds)
+        is_long = min(after.end, newest) - max(before.end, after.earliest) > _LONGEST_SCAN
+        stretch = Stretch(before.end, after.end, blocks=[DAY] if is_long else [])
+        held, is_due = events.union(self._waiting.read(before=batch_id)), F.unix_seconds(self._time) < after.end
+        run_together(
+            self.spark,
+            lambda: self._advance(held.where(is_due), stretch),
+            lambda: self._waiting.replace(held.where(~is_due), batch_id),
+        )
+
+    def _progress_after(self, batch_id: int) -> _Progress | None:
+        recorded = Folder(self.spark, f"{self.folder}/closed").read_text(str(batch_id))
+        return None if recorded is None else _Progress(**json.loads(recorded))
+
+    def _record_progress(self, rows: DataFrame, before: _Progress, batch_id: int) -> _Progress:
+        """Decide once what a micro-batch closes, so that repeating it closes the same under any tolerance."""
+        second = F.unix_seconds(self._time)
+        summaries = rows.groupBy("feed").agg(F.max("reached"), F.min(second), F.count_if(second < before.end)).collect()
+        reached, earliest = dict(before.reached), before.earliest
+        for name, newest, oldest, n_late in summaries:
+            if newest is not None:
+                reached[name] = max(newest, reached.get(name, newest))
+            if oldest is not None:
+                earliest = min(earliest, oldest)
+            if n_late:
+                logger.warning("%s: %d rows came after their period had closed", self.folder, n_late)
+
+        slowest = min(reached.get(name, BEGINNING_OF_TIME) for name in self._feeds)
+        complete = max(slowest - self.clock.tolerance, reached.get("clock", BEGINNING_OF_TIME))
+        after = _Progress(reached, earliest, max(before.end, self._period.start_of(complete)))
+        Folder(self.spark, f"{self.folder}/closed").write_text(str(batch_id), json.dumps(after._asdict()))
+        return after

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from heftbook.plans.positions import opening_events
 from heftbook.session import run_together
-from heftbook.sources.delivered import QUARANTINE_SCHEMA, bad_lines, good_lines, stream_lines
+from heftbook.sources.delivered import QUARANTINE_SCHEMA, good_and_bad_lines, stream_lines
 from heftbook.sources.schemas import OPENING_HOLDINGS, Feed
 from heftbook.streaming.job import StreamJob
 
@@ -25,11 +25,10 @@ class FeedLoader(StreamJob):
         return self.rows.writeStream.foreachBatch(self._store)
 
     def _store(self, lines: DataFrame, batch_id: int) -> None:
-        run_together(
-            self.spark,
-            lambda: self.table.append(good_lines(lines), batch_id),
-            lambda: self.quarantine.append(bad_lines(lines), batch_id),
-        )
+        with good_and_bad_lines(self.spark, lines) as (good, bad):
+            run_together(
+                self.spark, lambda: self.table.append(good, batch_id), lambda: self.quarantine.append(bad, batch_id)
+            )
 
 
 def load_feed(

@@ -29,7 +29,7 @@ def _window(length: int) -> Column:
 
 def price_bars(ticks: DataFrame, folder: str, length: int = MINUTE, tolerance: int = TOLERANCE) -> AppendJob:
     """Condense ticks into bars of first, highest, lowest and last price; each closed bar is stored once."""
-    clock = Clock(ticks.sparkSession, folder, tolerance)
+    clock = Clock(ticks.sparkSession, folder, tolerance, length)
     figures = {
         "open_price": first_price(),
         "high_price": F.max("last_price"),
@@ -42,12 +42,13 @@ def price_bars(ticks: DataFrame, folder: str, length: int = MINUTE, tolerance: i
         .groupBy("instrument_id", _window(length))
         .agg(*[figure.alias(name) for name, figure in figures.items()])
     )
-    return AppendJob(bars.select("instrument_id", F.col("window.end").alias("minute_end"), *figures), folder, clock)
+    minute_end = clock.true_time("window.end").alias("minute_end")
+    return AppendJob(bars.select("instrument_id", minute_end, *figures), folder, clock, length=length)
 
 
 def active_accounts(trades: DataFrame, folder: str, length: int = HOUR, tolerance: int = TOLERANCE) -> AppendJob:
     """Count each closed window's trades and estimate its distinct accounts and positions, in fixed state."""
-    clock = Clock(trades.sparkSession, folder, tolerance)
+    clock = Clock(trades.sparkSession, folder, tolerance, length)
     activity = (
         clock.watermarked(with_event_time(trades.where(present(*POSITION_KEY))).select(*POSITION_KEY, "ts"))
         .groupBy(_window(length))
@@ -56,9 +57,9 @@ def active_accounts(trades: DataFrame, folder: str, length: int = HOUR, toleranc
             distinct_estimate("account_id").alias("n_accounts"),
             distinct_estimate(F.xxhash64(*POSITION_KEY)).alias("n_positions"),
         )
-        .select(F.col("window.end").alias("hour_end"), "n_trades", "n_accounts", "n_positions")
+        .select(clock.true_time("window.end").alias("hour_end"), "n_trades", "n_accounts", "n_positions")
     )
-    return AppendJob(activity, folder, clock)
+    return AppendJob(activity, folder, clock, length=length)
 
 
 def _price_ranges(events: DataFrame, reach: int) -> DataFrame:
@@ -118,7 +119,7 @@ def off_market_trades(
         F.array_min(around_fill("lows")).alias("low_price"),
         F.array_max(around_fill("highs")).alias("high_price"),
     )
-    return AppendJob(matched.where("trade_price < low_price OR trade_price > high_price"), folder, clock)
+    return AppendJob(matched.where("trade_price < low_price OR trade_price > high_price"), folder, clock, reach=reach)
 
 
 class MostTraded(BatchwiseJob):
@@ -131,15 +132,15 @@ class MostTraded(BatchwiseJob):
     SCHEMA = "minute_end timestamp, volume_rank int, instrument_id string, traded_volume bigint, volume_share double"
 
     def __init__(self, trades: DataFrame, folder: str, n: int = 10, length: int = MINUTE, tolerance: int = TOLERANCE):
-        clock = Clock(trades.sparkSession, folder, tolerance)
+        clock = Clock(trades.sparkSession, folder, tolerance, length)
         counted = with_event_time(trades.where(present("instrument_id") & (F.col("trade_volume") > 0)))
         volumes = (
             clock.watermarked(counted.select("instrument_id", "ts", "trade_volume"))
             .groupBy("instrument_id", _window(length))
             .agg(F.sum("trade_volume").alias("traded_volume"))
-            .select(F.col("window.end").alias("minute_end"), "instrument_id", "traded_volume")
+            .select(clock.true_time("window.end").alias("minute_end"), "instrument_id", "traded_volume")
         )
-        super().__init__(volumes, folder, clock)
+        super().__init__(volumes, folder, clock, n=n, length=length)
         self.n = n
         self.table = self._append_table("table", self.SCHEMA)
 

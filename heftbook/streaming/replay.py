@@ -1,6 +1,6 @@
 """Play archived feeds through a streaming job, to rebuild its output or try a change on past days."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from heftbook.functions.times import day_of, parse_time
 from heftbook.session import run_together, scratch_folder, shuffle_partitions
 from heftbook.sources.csv_feeds import write_csv
-from heftbook.sources.folders import Folder
+from heftbook.sources.folders import Folder, file_stream
 from heftbook.sources.schemas import Feed
 from heftbook.streaming.job import StreamJob
 
-# A job holds a whole delivery in state, so a larger archive is cut into more of them.
+# A job may hold a whole delivery in state, so a larger archive is cut into more of them.
 ROWS_PER_STATE_PARTITION = 1_000_000
 
 
@@ -29,37 +29,38 @@ class Replay:
     """Cuts tables at the same points in time into deliveries, and hands these to a job one by one.
 
     `time` is the timestamp by which rows are delivered, and the cuts split the table `pace` into
-    `deliveries` or more parts of about equal size. Rows are passed on unchanged; those without a
-    time come first.
+    `deliveries` parts of about equal size, or more if it and the tables `alongside` it are large.
+    Rows are passed on unchanged; those without a time come first.
 
     Add feeds with `stream` or `csv_folder`, build the job over them in `job_folder`, then `drive` it.
     """
 
-    def __init__(self, pace: DataFrame, time: Column, deliveries: int):
+    def __init__(self, pace: DataFrame, time: Column, deliveries: int, alongside: Sequence[DataFrame] = ()):
         self.spark = pace.sparkSession
         self.job_folder = scratch_folder(self.spark, "job").path
         self._time = time
         self._feeds = scratch_folder(self.spark, "feeds")
         self._writes: list[Callable[[], None]] = []
-        needed = ceil(pace.count() / (ROWS_PER_STATE_PARTITION * shuffle_partitions(self.spark)))
+        n_rows = sum(table.count() for table in (pace, *alongside))
+        needed = ceil(n_rows / (ROWS_PER_STATE_PARTITION * shuffle_partitions(self.spark)))
         self._cuts = _even_cuts(pace, F.unix_seconds(time), max(deliveries, needed))
 
     @classmethod
-    def in_event_order(cls, pace: DataFrame, deliveries: int = 2) -> "Replay":
+    def in_event_order(cls, pace: DataFrame, *alongside: DataFrame, deliveries: int = 2) -> "Replay":
         """A replay by `ts`, in which no row is late."""
-        return cls(pace, parse_time(F.col("ts")), deliveries)
+        return cls(pace, parse_time(F.col("ts")), deliveries, alongside)
 
     @classmethod
-    def in_arrival_order(cls, pace: DataFrame, deliveries: int = 3) -> "Replay":
+    def in_arrival_order(cls, pace: DataFrame, *alongside: DataFrame, deliveries: int = 3) -> "Replay":
         """A replay by `arrived_at`, as the rows really came."""
-        return cls(pace, F.col("arrived_at"), deliveries)
+        return cls(pace, F.col("arrived_at"), deliveries, alongside)
 
     def stream(self, rows: DataFrame, time: Column | None = None) -> DataFrame:
         """A stream that will receive `rows`. Give `time` if they lack the replay's time column."""
         waiting, inbox = self._add_feed()
         numbered = self._numbered(rows, time)
         self._writes.append(lambda: numbered.write.partitionBy("delivery").parquet(waiting))
-        return self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
+        return file_stream(self.spark).schema(rows.schema).parquet(inbox)
 
     def csv_folder(self, rows: DataFrame, feed: Feed, time: Column | None = None, by_day: bool = False) -> str:
         """A folder that will receive `rows` as CSV files, `by_day` in a `dt=DAY` folder per day of arrival."""

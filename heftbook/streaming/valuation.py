@@ -1,126 +1,158 @@
 """Live intraday valuation, by the same rules and operators as `heftbook.plans.intraday`.
 
-`LiveValuation` values position changes; its subclasses also publish figures built on them. Every
-job here is made from the three feeds as streams, its own folder and the settings.
+Every job here is made from the three feeds as streams, its own folder and the settings. No row is lost
+for being late: an opening holding, trade or tick whose period has closed counts from the start of the
+first open period. What has been published never changes.
 """
 
+from abc import abstractmethod
 from collections.abc import Callable
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heftbook.functions.amounts import signed
+from heftbook.functions.evaluation import evaluated_once
 from heftbook.functions.nulls import present
-from heftbook.functions.times import DAY, SECOND
+from heftbook.functions.times import DAY, SECOND, Period, parse_time
 from heftbook.operators import spans
-from heftbook.operators.joins import lookup_join
 from heftbook.operators.ranking import latest_rows
+from heftbook.operators.running import MAX, SUM, running
 from heftbook.plans import intraday
 from heftbook.plans.intraday import VALUES_SCHEMA, IntradaySettings
 from heftbook.plans.limits import WEIGHT_LIMIT, is_breach
-from heftbook.plans.positions import with_total_volume
-from heftbook.plans.quotes import usable_ticks
+from heftbook.plans.positions import opening_events
+from heftbook.plans.quotes import is_usable, latest_prices, second_prices
 from heftbook.session import run_together, staged
 from heftbook.sources.schemas import POSITION_KEY, SessionFeeds
 from heftbook.sources.tables import no_rows
-from heftbook.streaming.job import BEGINNING_OF_TIME, OrderedJob, Period
+from heftbook.streaming.job import OrderedJob, Stretch
 
-POSITIONS_SCHEMA = "account_id bigint, instrument_id string, ts timestamp, total_volume bigint, holding_value double"
+VALUE_SCHEMA = "account_id bigint, instrument_id string, ts timestamp, holding_value double"
+POSITIONS_SCHEMA = f"{VALUE_SCHEMA}, total_volume bigint, priced_at timestamp"
 PRICES_SCHEMA = "instrument_id string, ts timestamp, last_price double"
 
-EACH_SECOND = Period(SECOND)
 
+def _events(feed: DataFrame, is_complete: Column, time: Column, *columns: Column | str) -> DataFrame:
+    """In one pass over a feed: its complete rows with a valid `ts`, and its damaged lines if it marks any."""
+    damage = [name for name in feed.columns if name == "damage"]
+    timed = feed.withColumn("ts", evaluated_once(F.when(is_complete, time))).select("ts", *columns, *damage)
+    return timed.dropna(how="all", subset=["ts", *damage])
 
-def each_step(settings: IntradaySettings) -> Period:
-    """The periods of event time that decide one snapshot each."""
-    return Period(settings.step)
 
+class ValuationJob(OrderedJob):
+    """Values every position change once, at the price in force then, and hands the changes to `_publish`.
 
-def each_window(settings: IntradaySettings) -> Period:
-    """The periods of event time that decide one window each.
-
-    A window's last label is one step before its end, and shows the snapshot of one step before that.
-    """
-    return Period(settings.window, offset=-2 * settings.step)
-
-
-class Stretch(NamedTuple):
-    """The time from `start` up to `end` that has just closed, in epoch seconds.
-
-    `changes` are its valued position changes, and `held` each position's last change before it.
+    What outlives a period is kept in two tables, `positions` and `prices`, with one row per position and
+    per instrument. A micro-batch looks up only the accounts and instruments that it has rows for.
     """
 
-    start: int
-    end: int
-    changes: DataFrame
-    held: DataFrame
+    # Further columns of the trades that a subclass needs.
+    _trade_columns: tuple[str, ...] = ()
 
-
-class LiveValuation(OrderedJob):
-    """Values every position change once, at the price in force at its event time, into `changes`.
-
-    Events wait in Spark's state until their period closes. What outlives a period is kept in two
-    tables, `positions` and `prices`, with one row per position and per instrument.
-    """
-
-    def __init__(self, feeds: SessionFeeds, folder: str, settings: IntradaySettings, period: Period = EACH_SECOND):
-        quotes = usable_ticks(feeds.ticks).select("instrument_id", "ts", "last_price")
+    def __init__(
+        self, feeds: SessionFeeds, folder: str, settings: IntradaySettings, period: Period, **parameters: str | float
+    ):
+        def movements(feed: DataFrame, volume: str, time: Column, *columns: str) -> DataFrame:
+            change = signed(volume).alias("volume_change")
+            return _events(feed, present(*POSITION_KEY, volume), time, *POSITION_KEY, change, *map(F.expr, columns))
+
+        opening = opening_events(feeds.opening, settings.session_open, settings.signed_opening)
+        trades = movements(feeds.trades, "trade_volume", parse_time(F.col("ts")), *self._trade_columns)
+        ticks = _events(feeds.ticks, is_usable(), parse_time(F.col("ts")), "instrument_id", "last_price")
+        parameters |= {"top_n": settings.top_n, "step": settings.step, "window": settings.window}
         super().__init__(
-            [intraday.session_movements(feeds, settings), quotes],
+            [trades, ticks],
             folder,
             settings.tolerance,
             time="ts",
-            keys=POSITION_KEY,
-            aggregates=[F.sum("volume_change").alias("volume_change"), F.max("last_price").alias("last_price")],
             period=period,
+            unawaited=[movements(opening, "volume", F.col("ts"))],
+            **parameters | settings.opening_rules,
         )
-        self._pin(period=period.length, step=settings.step, window=settings.window, top_n=settings.top_n)
         self.settings = settings
+        self.positions = self._keyed_table("positions", POSITIONS_SCHEMA, POSITION_KEY, bucket_by=["account_id"])
+        self.prices = self._keyed_table("prices", PRICES_SCHEMA, ["instrument_id"], bucket_by=["instrument_id"])
+
+    @abstractmethod
+    def _publish(self, changes: DataFrame, stretch: Stretch) -> None:
+        """Store the figures of a stretch's valued changes, as version `stretch.end`."""
+
+    def _advance(self, rows: DataFrame, stretch: Stretch) -> None:
+        end = stretch.end
+        moves = self._movements(rows.where(present("account_id")), stretch)
+        netted = moves.groupBy(*POSITION_KEY, "ts").agg(
+            F.sum("volume_change").alias("total_volume"), F.max("priced_at").alias("priced_at")
+        )
+        entries = netted.union(self.positions.lookup(moves, before=end).select(netted.columns))
+        totals = running(entries, POSITION_KEY, ["ts"], {"total_volume": SUM, "priced_at": MAX}, stretch.blocks)
+        new = totals.where(F.unix_seconds("ts") >= stretch.start)
+
+        ticks = rows.where(~present("account_id")).select(self.prices.schema.names)
+        instruments = ticks.select("instrument_id").union(moves.select("instrument_id"))
+        quotes = ticks.unionByName(self.prices.lookup(instruments, before=end))
+        prices = self._prices(second_prices(quotes), moves, stretch)
+        with staged(self.spark, intraday.value_changes(new, entries, prices, "priced_at", stretch.blocks)) as changes:
+            run_together(
+                self.spark,
+                lambda: self._publish(changes, stretch),
+                lambda: self.positions.merge(latest_rows(changes, POSITION_KEY, "ts"), end),
+                lambda: self.prices.merge(latest_prices(quotes), end),
+            )
+
+    def _movements(self, moves: DataFrame, stretch: Stretch) -> DataFrame:
+        """The movements of a stretch, with the `ts` at which each takes effect and the time that it is `priced_at`."""
+        effective = F.greatest("ts", F.timestamp_seconds(F.lit(stretch.start)))
+        return moves.select(*POSITION_KEY, "volume_change", effective.alias("ts"), effective.alias("priced_at"))
+
+    def _prices(self, prices: DataFrame, moves: DataFrame, stretch: Stretch) -> DataFrame:
+        """The prices that `moves` need, given those of the stretch and each instrument's last one before it."""
+        return prices
+
+
+class LiveValuation(ValuationJob):
+    """Appends every valued position change once to `changes`."""
+
+    def __init__(self, feeds: SessionFeeds, folder: str, settings: IntradaySettings):
+        super().__init__(feeds, folder, settings, Period(SECOND))
         self.changes = self._append_table("changes", VALUES_SCHEMA)
-        self.positions = self._keyed_table("positions", POSITIONS_SCHEMA, POSITION_KEY)
-        self.prices = self._keyed_table("prices", PRICES_SCHEMA, ["instrument_id"])
 
     def result(self) -> DataFrame:
         return self.changes.read()
 
-    def _publish(self, stretch: Stretch) -> None:
-        """Store further figures of a closed stretch, as version `stretch.end`."""
+    def _publish(self, changes: DataFrame, stretch: Stretch) -> None:
+        self.changes.append(changes, stretch.end)
 
-    def _advance(self, rows: DataFrame, end: int) -> None:
-        start = self.positions.latest_version(before=end) or BEGINNING_OF_TIME
-        held = self.positions.read(before=end)
-        moves = rows.where(present("account_id")).select(*POSITION_KEY, "ts", "volume_change")
-        quotes = rows.where(~present("account_id")).select(self.prices.schema.names)
 
-        brought_forward = held.join(moves, list(POSITION_KEY), "left_semi").select(
-            *POSITION_KEY, "ts", F.col("total_volume").alias("volume_change")
-        )
-        # No blocks are needed: a key has at most one row for each second of the stretch.
-        new = with_total_volume(moves.unionByName(brought_forward), blocks=()).where(F.unix_seconds("ts") >= start)
-        valued = intraday.value_changes(new, moves, quotes.unionByName(self.prices.read(before=end)), blocks=())
-        run_together(
-            self.spark,
-            lambda: self.changes.append(valued, end),
-            lambda: self.prices.merge(latest_rows(quotes, ["instrument_id"], "ts"), end),
-        )
+class SnapshotJob(ValuationJob):
+    """Hands the snapshot spans that each stretch makes final to `_store_figures`, through quiet periods too.
+
+    Only a position that has changed today has snapshots, so those are kept apart from the dormant ones.
+    """
+
+    def __init__(
+        self, feeds: SessionFeeds, folder: str, settings: IntradaySettings, period: Period, **parameters: str | float
+    ):
+        super().__init__(feeds, folder, settings, period, **parameters)
+        self._changed_today = self._working_table("changed_today", VALUE_SCHEMA)
+
+    @abstractmethod
+    def _store_figures(self, snapshots: DataFrame, version: int) -> None: ...
 
-        changes = self.changes.read(end).select(held.columns)
+    def _publish(self, changes: DataFrame, stretch: Stretch) -> None:
+        start, end, step = stretch.start, stretch.end, self.settings.step
+        values = changes.select(self._changed_today.schema.names).union(self._changed_today.read(before=end))
+        snapshots = spans.clip(intraday.snapshot_spans(values, self.settings), F.lit(start + step), F.lit(end + step))
+        still_today = latest_rows(values.where(F.unix_seconds("ts") >= end // DAY * DAY), POSITION_KEY, "ts")
         run_together(
             self.spark,
-            lambda: self.positions.merge(latest_rows(changes, POSITION_KEY, "ts"), end),
-            lambda: self._publish(Stretch(start, end, changes, held)),
+            lambda: self._store_figures(snapshots, end),
+            lambda: self._changed_today.replace(still_today, end),
         )
 
-    def _snapshots(self, stretch: Stretch) -> DataFrame:
-        """The snapshot spans that a stretch makes final, those of positions that were quiet in it included."""
-        step = self.settings.step
-        changed_today = stretch.held.where(F.unix_seconds("ts") >= stretch.start // DAY * DAY)
-        whole_days = intraday.snapshot_spans(stretch.changes.unionByName(changed_today), self.settings)
-        return spans.clip(whole_days, F.lit(stretch.start + step), F.lit(stretch.end + step))
-
 
-class LiveFigures(LiveValuation):
-    """Appends a `figure` of the snapshots of every closed period once to `table`, through quiet periods too."""
+class LiveFigures(SnapshotJob):
+    """Appends a `figure` of the snapshots of every closed period once to `table`."""
 
     def __init__(
         self,
@@ -130,7 +162,7 @@ class LiveFigures(LiveValuation):
         figure: Callable[[DataFrame, IntradaySettings], DataFrame],
         period: Period,
     ):
-        super().__init__(feeds, folder, settings, period)
+        super().__init__(feeds, folder, settings, period, figure=figure.__name__)
         self._figure = figure
         no_snapshots = intraday.snapshot_spans(no_rows(self.spark, self.positions.schema), settings)
         self.table = self._append_table("table", figure(no_snapshots, settings).schema)
@@ -138,44 +170,51 @@ class LiveFigures(LiveValuation):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _publish(self, stretch: Stretch) -> None:
-        self.table.append(self._figure(self._snapshots(stretch), self.settings), stretch.end)
+    def _store_figures(self, snapshots: DataFrame, version: int) -> None:
+        self.table.append(self._figure(snapshots, self.settings), version)
 
 
 def live_snapshots(feeds: SessionFeeds, folder: str, settings: IntradaySettings) -> LiveFigures:
     """Every step, each position's last known value."""
-    return LiveFigures(feeds, folder, settings, intraday.step_snapshots, each_step(settings))
+    return LiveFigures(feeds, folder, settings, intraday.step_snapshots, settings.step_periods)
 
 
 def live_market_values(feeds: SessionFeeds, folder: str, settings: IntradaySettings) -> LiveFigures:
     """Every step, each account's market value."""
-    return LiveFigures(feeds, folder, settings, intraday.step_market_values, each_step(settings))
+    return LiveFigures(feeds, folder, settings, intraday.step_market_values, settings.step_periods)
 
 
 def live_top_weights(feeds: SessionFeeds, folder: str, settings: IntradaySettings) -> LiveFigures:
     """Every step, each account's N most valuable instruments and their weights."""
-    return LiveFigures(feeds, folder, settings, intraday.step_top_weights, each_step(settings))
+    return LiveFigures(feeds, folder, settings, intraday.step_top_weights, settings.step_periods)
 
 
 def live_window_values(feeds: SessionFeeds, folder: str, settings: IntradaySettings) -> LiveFigures:
     """Every window, each account's summed market value."""
-    return LiveFigures(feeds, folder, settings, intraday.window_market_values, each_window(settings))
+    return LiveFigures(feeds, folder, settings, intraday.window_market_values, settings.window_periods)
 
 
 def live_window_concentration(feeds: SessionFeeds, folder: str, settings: IntradaySettings) -> LiveFigures:
     """Every window, the mean and peak combined share of each account's N largest holdings."""
-    return LiveFigures(feeds, folder, settings, intraday.window_concentration, each_window(settings))
+    return LiveFigures(feeds, folder, settings, intraday.window_concentration, settings.window_periods)
 
 
-class LiveHourlyReport(LiveValuation):
+class LiveHourlyReport(SnapshotJob):
     """One job with two outputs per closed window: `market_values`, and `weights`, the mean top-N instrument weight.
 
-    With `console_rows`, that many new rows of each output are also printed.
+    `show` is given the new rows of each output once they are stored, such as to print them.
     """
 
-    def __init__(self, feeds: SessionFeeds, folder: str, settings: IntradaySettings, console_rows: int = 0):
-        super().__init__(feeds, folder, settings, each_window(settings))
-        self.console_rows = console_rows
+    def __init__(
+        self,
+        feeds: SessionFeeds,
+        folder: str,
+        settings: IntradaySettings,
+        show: Callable[[DataFrame], None] | None = None,
+        **parameters: str | float,
+    ):
+        super().__init__(feeds, folder, settings, settings.window_periods, **parameters)
+        self._show = show
         key = "account_id bigint, ts timestamp"
         self.weights = self._append_table("weights", f"{key}, {settings.weight_column} double")
         self.market_values = self._append_table("market_values", f"{key}, market_value double")
@@ -183,40 +222,41 @@ class LiveHourlyReport(LiveValuation):
     def result(self) -> DataFrame:
         return self.weights.read().join(self.market_values.read(), ["account_id", "ts"])
 
-    def _publish(self, stretch: Stretch) -> None:
-        with staged(self.spark, intraday.window_weights_and_values(self._snapshots(stretch), self.settings)) as figures:
+    def _store_figures(self, snapshots: DataFrame, version: int) -> None:
+        with staged(self.spark, intraday.window_weights_and_values(snapshots, self.settings)) as figures:
             run_together(
                 self.spark,
-                lambda: self.weights.append(figures, stretch.end),
-                lambda: self.market_values.append(figures, stretch.end),
+                lambda: self.weights.append(figures, version),
+                lambda: self.market_values.append(figures, version),
             )
-        if self.console_rows:
+        if self._show is not None:
             for table in (self.weights, self.market_values):
-                table.read(stretch.end).orderBy("ts", "account_id").show(self.console_rows, truncate=False)
+                self._show(table.read(version).orderBy("ts", "account_id"))
 
 
-class ConcentrationAlerts(LiveValuation):
+class ConcentrationAlerts(ValuationJob):
     """Appends an alert once when an account's top-N weight passes `limit`, and again when it falls back."""
 
     SCHEMA = "account_id bigint, minute_end timestamp, alert string, weight double"
 
     def __init__(self, feeds: SessionFeeds, folder: str, settings: IntradaySettings, limit: float = WEIGHT_LIMIT):
-        super().__init__(feeds, folder, settings, each_step(settings))
+        super().__init__(feeds, folder, settings, settings.step_periods, limit=limit)
         self.limit = limit
         self.alerts = self._append_table("alerts", self.SCHEMA)
-        self.last_alerts = self._keyed_table("last_alerts", self.SCHEMA, ["account_id"])
+        self.last_alerts = self._keyed_table("last_alerts", self.SCHEMA, ["account_id"], bucket_by=["account_id"])
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _publish(self, stretch: Stretch) -> None:
-        held = lookup_join(stretch.held, stretch.changes.select("account_id").distinct(), ["account_id"], "left_semi")
-        values = stretch.changes.unionByName(held.withColumn("ts", F.timestamp_seconds(F.lit(stretch.start - 1))))
+    def _publish(self, changes: DataFrame, stretch: Stretch) -> None:
+        held = self.positions.lookup(changes, before=stretch.end)
+        just_before = F.timestamp_seconds(F.lit(stretch.start - 1))
+        values = held.withColumn("ts", just_before).union(changes.select(held.columns))
         is_new = F.unix_seconds("minute_end") > stretch.start
         status = F.when(is_breach(F.col("weight"), self.limit), "raised").otherwise("cleared")
         checks = intraday.long_weight_history(values, self.settings).where(is_new).withColumn("alert", status)
         before = F.lag("alert", default="cleared").over(Window.partitionBy("account_id").orderBy("minute_end"))
-        compared = checks.unionByName(self.last_alerts.read(before=stretch.end)).withColumn("before", before)
+        compared = checks.unionByName(self.last_alerts.lookup(changes, stretch.end)).withColumn("before", before)
         flips = compared.where(is_new & (F.col("alert") != F.col("before")))
         self.alerts.append(flips, stretch.end)
         self.last_alerts.merge(latest_rows(self.alerts.read(stretch.end), ["account_id"], "minute_end"), stretch.end)

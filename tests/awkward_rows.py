@@ -11,6 +11,7 @@ ACCOUNTS = [0, 1, 1, 1, 2, 3, -7, 2**40]
 INSTRUMENTS = ["A.X"] * 4 + [f"I{number}.Y" for number in range(12)]
 DAYS = ["2025-05-06", "2025-05-08", "2025-05-09", "2025-05-10", "2025-05-12"]
 BOUNDARIES = [
+    "1969-12-31 23:58:00",
     "2025-05-08 14:00:00",
     "2025-05-09 09:30:00",
     "2025-05-09 09:58:00",

@@ -1,15 +1,18 @@
 """Every command, on the day of one account."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from heftbook.cli import build_parser, main
-from heftbook.session import session_settings
+from heftbook.session import session_settings, shared_folder
 from heftbook.sources.schemas import DAILY_HOLDINGS, DAILY_PRICES, OPENING_HOLDINGS, PRICE_TICKS, TRADES
 from tests import one_account
 from tests.comparison import assert_rows
 from tests.inputs import arrow_table, write_lines
 from tests.one_account import DAY, SESSION_OPEN
+from tests.test_tables import files_under
 
 
 @pytest.fixture
@@ -18,8 +21,11 @@ def run(spark):
 
     def run_command(*words, **options):
         flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+        shared = Path(shared_folder(spark))
+        before = files_under(shared)
         with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
             main([*words, *flags])
+        assert files_under(shared) <= before, "the command left intermediate results behind"
 
     return run_command
 
@@ -66,7 +72,7 @@ def archive(tmp_path):
 
 def test_daily_report_prints_or_stores(run, day_folders, output, stored, capsys):
     run("daily-report", **day_folders, day=DAY)
-    assert f"|{DAY}|1|0.8920863309352518|13900.0|" in capsys.readouterr().out.replace(" ", "")
+    assert capsys.readouterr().out == f"dt,account_id,top_n_weight,market_value\n{DAY},1,0.8920863309352518,13900.0\n"
 
     run("daily-report", **day_folders, day=DAY, top_n=1, output=output)
     assert_rows(stored().drop("dt"), [(1, 10_000 / 13_900, 13_900.0)])
@@ -78,7 +84,42 @@ def test_live_hourly_stores_and_prints_both_outputs(run, live_folders, output, s
     assert_rows(stored("weights").join(stored("market_values"), ["account_id", "ts"]), one_account.HOURLY_REPORT)
     printed = capsys.readouterr().out
     assert "weight_top10" in printed
-    assert f"|{DAY} 11:00:00|628250.0" in printed
+    assert f"1,{DAY} 11:00:00,628250.0" in printed
+
+
+def test_every_row_is_printed_unless_a_preview_is_asked_for(run, day_folders, capsys):
+    write_lines(day_folders["holdings"] / f"dt={DAY}", [(n, one_account.FIRST, "Long", 1) for n in range(2, 151)])
+
+    for options, n_rows in ({}, 150), ({"rows": 3}, 3):
+        run("daily-report", **day_folders, day=DAY, **options)
+        printed = capsys.readouterr().out.splitlines()[1:]
+        assert [int(line.split(",")[1]) for line in printed] == list(range(1, n_rows + 1))
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "market_value"),
+    [(["live-hourly"], "market_values", 60 * 14_900), (["live-figure", "current-concentration"], "accounts", 13_900)],
+)
+def test_live_jobs_quarantine_damaged_lines(run, live_folders, output, stored, command, table, market_value):
+    # Damaged lines, made up for this test, and a buy and a sell of which one has a price that is not finite.
+    def fill(direction, price):
+        return f"1,O,{one_account.FIRST},{direction},Open,{price},7,{DAY} 10:02:00"
+
+    damaged = [(fill("Long", 1) + ",x,y", "shape"), (fill("Long", "N/A"), "number"), ("1,O", "shape")]
+    write_lines(live_folders["trades"], [*[line for line, _ in damaged], fill("Long", "NaN"), fill("Short", "")])
+
+    run(*command, "--final", **live_folders, output=output, session_open=SESSION_OPEN)
+
+    assert_rows(stored("quarantine").select("raw_line", "reason"), damaged)
+    assert stored(table).groupBy().max("market_value").first()[0] == market_value
+
+
+def test_closing_the_day_prints_its_report(run, archive, output, capsys):
+    run("close-days", archive=archive, output=output, opening_day=DAY)
+
+    assert capsys.readouterr().out.splitlines()[1:] == [",".join(map(str, row)) for row in one_account.DAILY_REPORT]
+    written = [line for part in output.glob(f"holdings/*/dt={DAY}/*.csv") for line in part.read_text().splitlines()]
+    assert sorted(written) == [",".join(map(str, row)) for row in one_account.CLOSING_HOLDINGS if row[-1]]
 
 
 def test_advancing_the_clock_closes_the_windows_of_a_live_figure(run, live_folders, output, stored):

@@ -74,7 +74,8 @@ def test_a_recorded_path_can_neither_leave_the_folder_nor_overwrite_a_file(spark
 
     restore_files(lines, PRICE_TICKS, str(landing))
 
-    (restored,) = tmp_path.rglob("escaped.csv")
+    (restored,) = tmp_path.rglob("*escaped.csv")
     assert restored.is_relative_to(landing)
-    with pytest.raises(OSError, match="cannot move"):
+    assert_rows(read_lines(spark, PRICE_TICKS, str(landing)).select("file_path"), [("../../escaped.csv",)])
+    with pytest.raises(FileExistsError):
         restore_files(lines, PRICE_TICKS, str(landing))

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from heftbook.jobs.daily_report import backfill_report, report_table
+from heftbook.jobs.dates import DayRange
+from heftbook.jobs.day_close import DayClose
 from heftbook.jobs.hourly_replay import replay_hourly
 from heftbook.jobs.loading import load_day_folders
 from heftbook.jobs.price_history import PriceHistory
@@ -12,7 +14,7 @@ from heftbook.jobs.roll_forward import HoldingsBook
 from heftbook.plans.intraday import IntradaySettings
 from heftbook.sources.csv_feeds import read_csv
 from heftbook.sources.schemas import DAILY_HOLDINGS, DAILY_PRICES, OPENING_HOLDINGS, PRICE_TICKS, TRADES, SessionFeeds
-from heftbook.sources.tables import DayTable
+from heftbook.sources.tables import DayTable, KeyedTable
 from tests.comparison import assert_rows
 from tests.inputs import frame, write_lines
 
@@ -116,6 +118,56 @@ def test_rolling_forward_inserts_updates_and_deletes_once(spark, tmp_path):
     assert_rows(read_csv(spark, OPENING_HOLDINGS, str(tmp_path / "next")), expected)
 
 
+def buys(spark, *rows):
+    """Buys of one instrument, each given by its volume, its day and its time of arrival."""
+    return frame(spark, TRADES, [(1, "O", "A", "Long", "Open", 1, n, f"{day} 10:00:00", at) for n, day, at in rows])
+
+
+def stopped(*arguments, **options):
+    raise InterruptedError
+
+
+def test_a_trade_counts_once_however_late_and_often_it_is_merged(spark, tmp_path, monkeypatch):
+    on_time, late, next_day = (10, FRIDAY, FRIDAY), (5, FRIDAY, MONDAY), (1_000, MONDAY, MONDAY)
+    book = HoldingsBook(spark, str(tmp_path))
+    book.open(frame(spark, OPENING_HOLDINGS, [(1, "A", "Long", 100)]))
+    book.merge_trades(buys(spark, on_time, next_day))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "merge", stopped)
+        book.merge_trades(buys(spark, late))
+
+    for given in [late], [on_time, late, next_day]:
+        book.merge_trades(buys(spark, *given))
+        assert_rows(book.table.read().select("volume"), [(1_115,)])
+    assert book.table.latest_version() == 3
+
+
+def test_two_loads_of_one_date_equal_one(spark, tmp_path):
+    morning, afternoon = f"{FRIDAY} 10:00:00", f"{FRIDAY} 14:00:00"
+    ticks = [("A", 1, morning, morning), ("A", 2, afternoon, afternoon)]
+    history = PriceHistory(spark, str(tmp_path))
+
+    for load in ticks[:1], ticks[1:], ticks:
+        history.merge_ticks(frame(spark, PRICE_TICKS, load))
+
+    assert_rows(history.versions.read(), [("A", morning, afternoon, 1.0), ("A", afternoon, None, 2.0)])
+    assert history.versions.latest_version() == 2
+
+
+def test_closing_a_day_again_counts_its_late_rows_and_leaves_the_other_days(spark, tmp_path):
+    feeds = SessionFeeds(
+        frame(spark, OPENING_HOLDINGS, [(1, "A", "Short", 100)]),
+        buys(spark, (10, FRIDAY, FRIDAY)),
+        frame(spark, PRICE_TICKS, [("A", 1, f"{day} 15:00:00", day) for day in DAYS]),
+    )
+    books = DayClose(spark, str(tmp_path), FRIDAY)
+    books.close(feeds)
+
+    books.close(feeds._replace(trades=buys(spark, (10, FRIDAY, FRIDAY), (5, FRIDAY, MONDAY))), DayRange(FRIDAY, FRIDAY))
+
+    assert_rows(books.print_report(), [(FRIDAY, 1, 1.0, 85.0), (MONDAY, 1, 1.0, 90.0)])
+
+
 def test_late_ticks_split_shorten_and_remove_price_versions(spark, tmp_path):
     def at(minute):
         return f"{FRIDAY} 10:0{minute}:00"
@@ -153,3 +205,14 @@ def test_a_second_replay_replaces_all_rows_of_the_first(spark, tmp_path):
     tables = replay_hourly(doubled, str(tmp_path), IntradaySettings(f"{MONDAY} 23:59:00"))
 
     assert_rows(tables.read(), [(1, "2025-05-13 01:00:00", 1.0, 20.0)])
+
+
+def test_a_replay_of_one_day_leaves_the_others(spark, tmp_path):
+    def replay(day, days):
+        feeds = SessionFeeds(frame(spark, OPENING_HOLDINGS, []), buys(spark, (1, day, day)), frame(spark, PRICE_TICKS, []))
+        return replay_hourly(feeds, str(tmp_path), IntradaySettings(f"{day} 09:30:00"), days)
+
+    replay(THURSDAY, DayRange())
+    tables = replay(MONDAY, DayRange(MONDAY, MONDAY))
+
+    assert_rows(tables.weights.read().select("dt").distinct(), [(day,) for day in DAYS])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heftbook.plans import valuation
-from heftbook.queries import REPORT_DAY, daily, feeds, intraday, trading
+from heftbook.queries import REPORT_DAY, daily, estimates, feeds, intraday, trading
 from heftbook.session import session_settings
 from heftbook.sources.archive import Archive
 
@@ -26,7 +26,10 @@ def plan_of(spark, capsys):
     [
         daily.daily_top_weight_carried_prices,
         daily.concentration_breach_episodes,
+        daily.concentration_breach_causes,
+        daily.closing_price_verification,
         daily.historical_value_at_risk,
+        intraday.hourly_replay_differences,
         intraday.minute_snapshots,
         intraday.position_reconciliation,
         trading.trade_tick_interval_match,
@@ -39,6 +42,20 @@ def test_joins_are_equi_joins_and_no_row_leaves_the_jvm(spark, awkward_archive,
     assert not re.findall("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(report(spark, awkward_archive)))
 
 
+@pytest.mark.parametrize("report", [intraday.hourly_late_row_impact, intraday.hourly_replay_differences])
+def test_both_views_of_late_rows_are_valued_in_one_scan_of_the_ticks(spark, awkward_archive, plan_of, report):
+    rows = report(spark, awkward_archive)
+    rows.collect()
+
+    executed = plan_of(rows).partition("\n+- == Initial Plan ==")[0]
+
+    assert len(re.findall("FileScan.*price_ticks", executed)) == 1
+
+
+def test_the_scan_of_the_delays_keeps_all_its_tasks(spark, awkward_archive, plan_of):
+    assert "Coalesce" not in plan_of(estimates.approx_arrival_delays(spark, awkward_archive))
+
+
 def test_the_day_and_the_needed_columns_reach_the_scans(spark, awkward_archive, plan_of):
     report = valuation.top_weight_report(*Archive(spark, awkward_archive).daily_tables(REPORT_DAY))
 

@@ -24,8 +24,10 @@ STATEMENTS = {
     daily.daily_top_weight_report: daily_sql.TOP_WEIGHT_REPORT,
     daily.daily_top_weight_backfill: daily_sql.TOP_WEIGHT_HISTORY,
     daily.daily_top_weight_restatement: daily_sql.RESTATED_REPORT,
+    daily.end_of_day_close: daily_sql.REPORT_OF_CLOSED_DAYS,
     daily.daily_top_weight_carried_prices: daily_sql.CARRIED_PRICE_REPORT,
     daily.daily_closing_prices: daily_sql.CLOSING_PRICES,
+    daily.closing_price_verification: daily_sql.CLOSE_DISAGREEMENTS,
     daily.daily_holding_values: daily_sql.VALUATION_STATEMENT,
     daily.daily_top_holdings: daily_sql.TOP_HOLDINGS,
     daily.unpriced_holdings: daily_sql.UNPRICED_HOLDINGS,
@@ -35,6 +37,7 @@ STATEMENTS = {
     daily.instrument_holder_concentration: daily_sql.HOLDER_CONCENTRATION,
     daily.firm_concentration_by_exchange: daily_sql.FIRM_CONCENTRATION,
     daily.concentration_breach_episodes: daily_sql.BREACH_EPISODES,
+    daily.concentration_breach_causes: daily_sql.BREACH_CAUSES,
     daily.capped_weight_rebalance: daily_sql.CAPPED_WEIGHTS,
     daily.value_change_attribution: daily_sql.VALUE_CHANGE_ATTRIBUTION,
     daily.historical_value_at_risk: daily_sql.VALUE_AT_RISK,
@@ -47,6 +50,7 @@ STATEMENTS = {
     intraday.sliding_hour_concentration: intraday_sql.SLIDING_CONCENTRATION,
     intraday.hourly_weight_and_value_replay: intraday_sql.HOURLY_WEIGHT_AND_VALUE,
     intraday.hourly_late_row_impact: intraday_sql.LATE_ROW_IMPACT,
+    intraday.hourly_replay_differences: intraday_sql.REPLAY_DIFFERENCES,
     intraday.mark_to_market_minutes: intraday_sql.MARK_TO_MARKET,
     intraday.position_reconciliation: intraday_sql.POSITION_BREAKS,
     intraday.holdings_roll_forward_merge: intraday_sql.ROLLED_HOLDINGS,
@@ -71,6 +75,8 @@ STATEMENTS = {
     feeds.late_row_audit: feeds_sql.LATE_ROW_AUDIT,
     live.stream_hourly_weight_and_value: intraday_sql.HOURLY_WEIGHT_AND_VALUE,
     live.stream_hourly_value_restart: intraday_sql.HOURLY_MARKET_VALUE,
+    live.stream_hourly_carry_late_trades: live_sql.HOURLY_WITH_LATE_TRADES,
+    live.stream_session_rollover: live_sql.HOURLY_OVER_SESSIONS,
     live.stream_hourly_top_ten_concentration: intraday_sql.HOURLY_CONCENTRATION,
     live.stream_holding_values: intraday_sql.HOLDING_VALUES,
     live.stream_minute_snapshots: intraday_sql.MINUTE_SNAPSHOTS,

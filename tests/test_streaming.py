@@ -3,6 +3,7 @@
 Each run builds its job anew, so that all it knows of earlier runs comes from its folder.
 """
 
+import os
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -10,20 +11,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from heftbook.functions.amounts import is_positive
-from heftbook.functions.times import MINUTE, epoch_seconds
+from heftbook.functions.times import DAY, MINUTE, epoch_seconds
+from heftbook.plans import lateness
 from heftbook.plans.intraday import IntradaySettings
 from heftbook.plans.trading import fills_with_nearby_ticks
 from heftbook.queries import intraday, live
 from heftbook.session import session_settings
 from heftbook.sources.archive import Archive
 from heftbook.sources.schemas import OPENING_HOLDINGS, PRICE_TICKS, TRADES, SessionFeeds
-from heftbook.streaming import arrivals, current, market, valuation
-from heftbook.streaming.job import dropped_by_watermark
+from heftbook.streaming import arrivals, current, market, sessions, valuation
 from heftbook.streaming.loading import load_feed
 from heftbook.streaming.replay import Replay
 from tests import one_account
-from tests.comparison import assert_rows, assert_same
-from tests.inputs import Inbox, write_lines
+from tests.comparison import assert_rows, assert_same, tuples
+from tests.inputs import Inbox, frame, write_lines
 
 SETTINGS = IntradaySettings(one_account.SESSION_OPEN)
 
@@ -77,7 +78,7 @@ def fail_after(write):
     return lambda *arguments: fail(write(*arguments))
 
 
-def test_disorder_within_the_tolerance_is_repaired_and_later_rows_are_dropped(session):
+def test_disorder_within_the_tolerance_is_repaired_and_later_rows_count_from_the_first_open_period(session, caplog):
     def job():
         return valuation.LiveValuation(session.feeds, session.folder, SETTINGS)
 
@@ -88,12 +89,13 @@ def test_disorder_within_the_tolerance_is_repaired_and_later_rows_are_dropped(se
 
     session.trades.deliver(buy(10, "10:00:05"), buy(1000, "10:00:04"))
     session.ticks.deliver(tick(7, "10:00:05"))
-    query = job().run_to_end()
+    session.opening.deliver((1, "A", "Long", 10_000))
+    job().run_to_end()
 
-    assert dropped_by_watermark(query) == 1
+    assert caplog.text.count("1 rows came after their period had closed") == 2
     assert_rows(
         job().result().select("ts", "total_volume", "last_price"),
-        [(at("10:00:00"), 1, 2.0), (at("10:00:05"), 11, 7.0), (at("10:00:10"), 111, 3.0)],
+        [(at("10:00:00"), 1, 2.0), (at("10:00:05"), 11_011, 7.0), (at("10:00:10"), 11_111, 3.0)],
     )
 
 
@@ -177,6 +179,171 @@ def test_a_job_may_resume_with_another_tolerance_but_not_with_another_window(ses
         job(window=1800)
 
 
+@pytest.mark.parametrize(
+    ("first", "second", "changed"),
+    [
+        (valuation.LiveValuation, valuation.LiveValuation, {"session_open": at("09:00:00")}),
+        (valuation.LiveValuation, valuation.LiveValuation, {"signed_opening": True}),
+        (valuation.live_snapshots, valuation.live_market_values, {}),
+        (valuation.live_snapshots, valuation.ConcentrationAlerts, {}),
+        (valuation.ConcentrationAlerts, lambda *arguments: valuation.ConcentrationAlerts(*arguments, limit=0.5), {}),
+        (current.LiveConcentration, current.LiveConcentration, {"top_n": 3}),
+    ],
+)
+def test_a_job_refuses_any_parameter_that_changes_its_meaning(session, first, second, changed):
+    first(session.feeds, session.folder, SETTINGS)
+
+    with pytest.raises(ValueError, match="other parameters"):
+        second(session.feeds, session.folder, replace(SETTINGS, **changed))
+
+
+def test_the_late_row_model_gives_what_the_hourly_job_publishes(spark, session):
+    arriving = [
+        buy(1, "10:00:00"),
+        tick(2, "09:00:00"),
+        buy(10, "11:00:00"),
+        buy(100, "10:20:00"),
+        tick(5, "11:30:00"),
+        buy(1_000, "10:30:00"),
+        tick(3, "10:10:00"),
+    ]
+    job = valuation.LiveHourlyReport(session.feeds, session.folder, SETTINGS)
+    for row in arriving:
+        (session.ticks if row[0] == "A" else session.trades).deliver(row)
+        job.run_once()
+    job.run_to_end()
+
+    stamped = [(*row, at(f"12:00:0{number}")) for number, row in enumerate(arriving)]
+    trades, ticks = ([row for row in stamped if (row[0] == "A") == is_tick] for is_tick in (False, True))
+    feeds = SessionFeeds(frame(spark, OPENING_HOLDINGS, []), frame(spark, TRADES, trades), frame(spark, PRICE_TICKS, ticks))
+    modelled = lateness.late_row_impact(feeds, SETTINGS, lateness.carried_when_closed)
+
+    assert_rows(modelled.drop("market_value"), tuples(job.market_values.read()))
+    assert tuples(modelled)[0][1:] == (at("11:00:00"), 20 * 2 + 10 * 303 + 28 * 3_303, 20 * 2 + 38 * 202)
+
+
+def test_late_trades_move_positions_alike_however_their_arrivals_are_cut(spark, tmp_path):
+    arriving = [
+        (*buy(1, "10:00:00"), at("10:00:00")),
+        (*buy(1, "11:10:00", "B"), at("11:10:00")),
+        (*buy(10, "10:50:00"), at("11:10:00")),
+        (*buy(1, "12:10:05", "B"), at("12:10:00")),
+        (*buy(100, "10:55:00"), at("12:20:00")),
+    ]
+    ticks = [tick(1, "09:00:00"), tick(2, "10:54:00"), tick(3, "10:56:00"), tick(4, "15:00:00")]
+
+    def market_values(name, deliveries):
+        session = Session(spark, tmp_path / name)
+        trades = Inbox(spark, tmp_path / name / "arrivals", TRADES.archive_schema)
+        session.ticks.deliver(*ticks)
+        for delivery in deliveries:
+            trades.deliver(*delivery)
+            job = sessions.HourlyByArrival(session.feeds._replace(trades=trades.stream), session.folder, SETTINGS)
+            job.run_once()
+        job.run_to_end()
+        return [value for _, _, value in tuples(job.market_values.read())[:3]]
+
+    # The last trade counts from 12:10:00, at the price of 10:55:00.
+    expected = [50 * 1 + 8 * 11, 60 * 11, 12 * 11 + 48 * 222]
+    assert market_values("whole", [arriving]) == market_values("single", [[trade] for trade in arriving]) == expected
+
+
+def test_a_later_session_opens_once_with_the_signed_positions_that_are_left(session):
+    monday = "2025-05-12"
+
+    def job(*later_opens):
+        return sessions.SessionRollover(session.feeds, session.folder, SETTINGS, later_opens)
+
+    session.opening.deliver((1, "A", "Long", 10), (1, "B", "Long", 5))
+    session.trades.deliver(buy(-5, "10:00:00", "B"), buy(-3, "10:00:00", "C"))
+    session.ticks.deliver(tick(1, "09:00:00"), tick(1, "09:00:00", "B"), tick(1, "09:00:00", "C"))
+    job().clock.advance(epoch_seconds("2025-05-10 02:00:00"))
+    job().run_once()
+    friday = tuples(job().result())
+
+    session.ticks.deliver(("A", 2, f"{monday} 09:25:00"))
+    failing = job(f"{monday} 09:30:00")
+    failing.positions.merge = fail
+    with pytest.raises(StreamingQueryException):
+        failing.run_to_end()
+    job(f"{monday} 09:30:00", f"{monday} 09:30:00").run_once()
+
+    assert_rows(job().openings.read(), [(1, "A", 10, monday), (1, "C", -3, monday)])
+    assert tuples(job().result())[: len(friday) + 1] == [*friday, (1, f"{monday} 10:00:00", 0.5, 28 * 17.0)]
+
+
+def test_the_changelog_repeats_no_update_after_a_failure(spark, tmp_path):
+    trades = Inbox(spark, tmp_path / "trades", TRADES.archive_schema)
+    opening = frame(spark, OPENING_HOLDINGS, [(1, "A", "Long", 100)])
+
+    def job():
+        return arrivals.PositionChangelog(opening, trades.stream, str(tmp_path / "job"), SETTINGS)
+
+    trades.deliver((*buy(10, "10:00:00"), at("10:00:01")), (*buy(1, "09:40:00"), at("10:01:00")))
+    failing = job()
+    failing.log.append = fail_after(failing.log.append)
+    with pytest.raises(StreamingQueryException):
+        failing.run_once()
+
+    job().run_to_end()
+
+    updates = job().result().select("old_volume", "new_volume", "ts")
+    assert_rows(updates, [(100, 110, at("10:00:00")), (110, 111, at("10:00:00"))])
+
+
+def test_live_concentration_is_revalued_after_a_failure_and_by_a_tick_alone(session):
+    def job():
+        return current.LiveConcentration(session.feeds, session.folder, replace(SETTINGS, top_n=1))
+
+    session.opening.deliver((1, "A", "Long", 3), (2, "C", "Long", 1))
+    session.trades.deliver(buy(1, "10:00:00", "B"))
+    session.ticks.deliver(tick(1, "10:00:00"), tick(1, "10:00:00", "B"))
+    failing = job()
+    failing.accounts.merge = fail
+    with pytest.raises(StreamingQueryException):
+        failing.run_once()
+    job().run_once()
+    assert_rows(job().result(), [(1, 4.0, 0.75, 0), (2, None, None, 1)])
+
+    session.ticks.deliver(tick(7, "10:01:00", "B"))
+    job().run_once()
+
+    assert_rows(job().result(), [(1, 10.0, 0.7, 0), (2, None, None, 1)])
+
+
+def test_a_minute_of_most_traded_instruments_is_stored_once_after_a_failure(session):
+    def job():
+        return market.MostTraded(session.feeds.trades, session.folder, n=1)
+
+    session.trades.deliver(buy(3, "10:00:00"), buy(1, "10:00:30", "B"), buy(4, "10:02:00", "B"))
+    job().run_once(flush=False)
+    session.trades.deliver(buy(1, "10:02:01", "B"))
+    failing = job()
+    failing.table.append = fail_after(failing.table.append)
+    with pytest.raises(StreamingQueryException):
+        failing.run_once()
+
+    job().run_to_end()
+
+    assert_rows(job().result(), [(at("10:01:00"), 1, "A", 3, 0.75), (at("10:03:00"), 1, "B", 5, 1.0)])
+
+
+def test_a_file_with_an_old_date_is_loaded_once(spark, tmp_path):
+    def run():
+        loader = load_feed(spark, PRICE_TICKS, str(tmp_path / "ticks"), str(tmp_path / "job"))
+        loader.run_once()
+        return loader.result().select("last_price")
+
+    write_lines(tmp_path / "ticks", ["A,1,"])
+    run()
+    write_lines(tmp_path / "ticks", ["A,2,"])
+    write_lines(tmp_path / "ticks", ["A,3,"], "old.csv")
+    os.utime(tmp_path / "ticks" / "old.csv", (DAY, DAY))
+
+    for _ in range(2):
+        assert_rows(run(), [(1.0,), (2.0,), (3.0,)])
+
+
 def test_an_alert_is_not_raised_again_after_a_failure_or_a_restart(session):
     def job():
         return valuation.ConcentrationAlerts(session.feeds, session.folder, replace(SETTINGS, top_n=1))

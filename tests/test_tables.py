@@ -1,9 +1,10 @@
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from heftbook.sources.tables import AppendTable, DayTable, KeyedTable
+from heftbook.sources.tables import AppendTable, DayTable, KeyedTable, WorkingTable
 from tests.comparison import assert_rows
 from tests.inputs import frame
 
@@ -28,8 +29,9 @@ def test_a_version_is_appended_once(spark, tmp_path):
 
 def test_a_write_that_did_not_finish_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), KEYED)
-    unmarked = frame(spark, KEYED, [("a", 1)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "commit=1_rows_interrupted"))
+    frame(spark, KEYED, [("a", 1)]).write.parquet(str(tmp_path / ".writing_interrupted"))
+    with pytest.raises(SparkRuntimeException):
+        table.append(spark.range(8).selectExpr("if(id < 7, 'a', raise_error('lost')) AS key", "1 AS value"), 1)
     assert_rows(table.read(), [])
 
     table.append(frame(spark, KEYED, [("a", 1), ("b", 2)]), 1)
@@ -37,6 +39,33 @@ def test_a_write_that_did_not_finish_is_invisible_and_can_be_repeated(spark, tmp
     assert_rows(table.read(), [("a", 1), ("b", 2)])
 
 
+def test_a_commit_without_its_marker_is_invisible_and_a_working_table_forgets_replaced_rows(spark, tmp_path):
+    table = WorkingTable(spark, str(tmp_path), KEYED, keep_history=False)
+    unmarked = frame(spark, KEYED, [("a", 0)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(str(tmp_path / "commit=4_changes_interrupted"))
+
+    for version, write in enumerate([table.add, table.add, table.replace, table.add], start=1):
+        write(frame(spark, KEYED, [("a", version)]), version)
+
+    assert_rows(table.read(), [("a", 3), ("a", 4)])
+    assert [table.has_version(version) for version in (1, 2, 3, 4)] == [False, False, True, True]
+
+
+@pytest.mark.parametrize("n_rows", [3_000, 30_000])
+def test_a_lookup_reads_few_rows_and_small_merges_never_rewrite_a_large_table(spark, tmp_path, n_rows):
+    table = KeyedTable(spark, str(tmp_path), KEYED, ["key"], compact_after=2, bucket_by=["key"], bucket_bytes=4_000)
+    table.merge(spark.range(n_rows).selectExpr("string(id) AS key", "int(id) AS value"), 0)
+    for version, change in enumerate([("1", -1), ("2", None), ("new", 7)], start=1):
+        table.merge(frame(spark, KEYED, [change]), version, delete=F.col("value").isNull())
+
+    found = table.lookup(frame(spark, "key string", [("1",), ("2",), ("3",), ("new",), ("unknown",)]))
+
+    assert_rows(found, [("1", -1), ("3", 3), ("new", 7)])
+    assert spark.read.schema(KEYED).parquet(*found.inputFiles()).count() < 3_000
+    assert table.read().count() == n_rows
+    assert not list(tmp_path.glob("commit=[1-9]_full*"))
+
+
 def test_replacing_days_leaves_the_others_and_removes_no_file(spark, tmp_path):
     table = DayTable(spark, str(tmp_path), DAILY)
     table.replace_days(frame(spark, DAILY, [("2025-05-08", 1), ("2025-05-09", 2), ("05/12:a", 3), (None, 4)]))
