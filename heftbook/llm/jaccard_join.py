@@ -140,8 +140,12 @@ class JaccardJoin:
     def _loners(self, crowded: DataFrame) -> DataFrame:
         """The `doc_id`s that would miss the threshold even with a partner that had all their shared n-grams."""
         docs = crowded.select("doc_id", "size", "text").dropDuplicates(["doc_id"])
-        uses = annotate(docs, self._ngrams.hashes, "ngrams array<long>", "text").withColumn("ngram", F.explode("ngrams"))
-        ngrams = uses.groupBy("ngram").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("doc_id", "size")])
+        ngrams = (
+            annotate(docs, self._ngrams.hashes, "ngrams array<long>", "text")
+            .withColumn("ngram", F.explode("ngrams"))
+            .groupBy("ngram")
+            .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+        )
         private = ngrams.where("n = 1").groupBy("doc_id", "size").count()
         loners = private.where((F.col("size") - F.col("count")) / F.col("size") < self._ngrams.threshold)
         return loners.select("doc_id", F.lit(True).alias("is_loner"))

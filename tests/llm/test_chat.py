@@ -66,10 +66,11 @@ def test_a_fingerprint_depends_on_nested_paths_but_not_on_values_order_or_metada
 
 
 def test_a_new_layout_is_a_declaration(spark):
-    layouts = {"ticket": [Turn("user", ["ticket.title"]), Messages("ticket.replies", "by.kind", "body", {"staff": "x"})]}
+    replies = Messages("ticket.replies", "by.kind", "body", {"staff": "assistant"})
+    layouts = {"ticket": [Turn("user", ["ticket.title"]), replies]}
     ticket = {"ticket": {"title": "Q", "replies": [{"by": {"kind": "staff"}, "body": "A"}]}}
 
-    assert converted(canonical_turns(records(spark, [ticket]), layouts)) == [("ticket", [("user", "Q"), ("x", "A")])]
+    assert converted(canonical_turns(records(spark, [ticket]), layouts)) == [("ticket", EXCHANGE)]
     with pytest.raises(ValueError, match="its own set"):
         canonical_turns(records(spark, []), {**layouts, "twin": layouts["ticket"]})
 
@@ -89,7 +90,8 @@ def test_hostile_turns_survive_a_round_trip_and_forge_no_marker(spark):
         return "".join(random.choices(bits, k=random.randrange(8)))
 
     def turn():
-        return random.choice(["user", "assistant", "assistant", None, hostile()]), random.choice([None, *[hostile()] * 9])
+        role = random.choice(["user", "assistant", "assistant", None, hostile()])
+        return role, hostile() if random.random() < 0.9 else None
 
     chats = [[turn() for _ in range(n % 6)] for n in range(300)] + [[turn() for _ in range(20_000)]]
     chats.append([("assistant", "<" + "\\" * 100_000 + "|")])

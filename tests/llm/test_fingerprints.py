@@ -44,7 +44,7 @@ def test_containment_survives_shifts_and_weighs_by_length(spark):
     text, other = " ".join(prose(1, 3_000)), " ".join(prose(2, 3_000))
     two_thirds = text[: 2 * len(text) // 3]
 
-    found = likeness(spark, [(text, text), (text, f"é{text}"), (text, other + text), (text, two_thirds), (text, other)])
+    found = likeness(spark, [(text, outer) for outer in (text, f"é{text}", other + text, two_thirds, other)])
 
     assert found == pytest.approx([1, 1, 1, 2 / 3, 0], abs=0.02)
 

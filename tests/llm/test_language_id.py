@@ -17,8 +17,8 @@ SYLLABLES = {"north": "sk ø rn bj al en", "south": "la ri ña to al en", "east"
 
 
 def sentence(language, seed, n_words):
-    random = Random(seed)
-    return " ".join("".join(random.choices(SYLLABLES[language].split(), k=random.randint(1, 4))) for _ in range(n_words))
+    random, syllables = Random(seed), SYLLABLES[language].split()
+    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(n_words))
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +89,9 @@ def test_a_switch_of_language_is_found_and_shared_words_follow_their_neighbours(
 
 
 def test_a_long_text_is_judged_by_all_its_words(spark, model):
-    (row,) = model.identify(documents(spark, [f"{sentence('north', 1, 10_000)} {sentence('east', 2, 30_000)}"])).collect()
+    text = f"{sentence('north', 1, 10_000)} {sentence('east', 2, 30_000)}"
+
+    (row,) = model.identify(documents(spark, [text])).collect()
 
     assert (row.lang_pred, row.score) == ("east", pytest.approx(0.75, abs=0.02))
 

@@ -56,7 +56,8 @@ def test_a_rewrapped_and_edited_notice_is_found_at_the_end_of_a_long_text(spark)
 
 
 def test_phrases_count_at_every_place_but_never_across_documents(spark):
-    texts = ["© All RIGHTS\nreserved; CC-BY, cc by-nc.", "all rights", "reserved cc", "by general public licenses", None]
+    texts = ["© All RIGHTS\nreserved; CC-BY, cc by-nc.", None]
+    texts += ["all rights", "reserved cc", "by general public licenses"]
 
     scanned = in_id_order(scan_licenses(documents(spark, texts)))
 

@@ -83,7 +83,7 @@ def test_sequences_are_gapless_nearly_full_and_hold_every_token_once(spark, enco
     for piece in sorted(packed, key=lambda piece: piece.offset):
         assert piece.offset == by_sequence[piece.sequence_id]
         by_sequence[piece.sequence_id] += piece.length
-    assert by_doc == {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for n, text in enumerate(texts)}
+    assert by_doc == {n: [*tokenizer.encode(text or "").ids, 2] for n, text in enumerate(texts)}
     assert max(by_sequence.values()) == 64
     assert len(by_sequence) <= 1.02 * sum(by_sequence.values()) / 64
     assert len({sequence >> 32 for sequence in by_sequence}) > 1
@@ -100,11 +100,14 @@ def test_assembled_sequences_are_their_pieces_in_order(spark, encoder, tokenizer
     (sequence,) = assemble_sequences(pack_documents(documents(spark, ["a", "b c"]), encoder)).collect()
 
     assert (sequence.doc_ids, sequence.lengths) == ([1, 0], [3, 2])
-    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*tokenizer.encode("b c").ids, 2, *tokenizer.encode("a").ids, 2]
+    longer, shorter = (tokenizer.encode(text).ids for text in ("b c", "a"))
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*longer, 2, *shorter, 2]
 
 
 def test_every_row_is_a_document_and_other_columns_are_ignored(spark, encoder):
     docs = with_extras(with_ids(spark, [(1, "a"), (1, "a"), (None, None)]), "length", "shard", "offset", "ids")
 
-    assert_rows(pack_documents(docs, encoder).select("doc_id", "length", "offset"), [(1, 2, 0), (1, 2, 2), (None, 1, 4)])
+    packed = pack_documents(docs, encoder)
+
+    assert_rows(packed.select("doc_id", "length", "offset"), [(1, 2, 0), (1, 2, 2), (None, 1, 4)])
     assert pack_documents(documents(spark, []), encoder).collect() == []

@@ -18,8 +18,8 @@ def corpus(data_root, tmp_path_factory):
     """The smallest sample corpus, with odd texts added to its documents."""
     folder, sample = tmp_path_factory.mktemp("corpus"), data_root / "sf0.001"
     docs = pq.read_table(sample / "documents.parquet").sort_by("doc_id")
-    odd = pa.Table.from_pylist([{"doc_id": n, "text": text} for n, text in enumerate(ODD_TEXTS, len(docs))], docs.schema)
-    pq.write_table(pa.concat_tables([docs, odd]), folder / "documents.parquet")
+    odd = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(ODD_TEXTS, len(docs))]
+    pq.write_table(pa.concat_tables([docs, pa.Table.from_pylist(odd, docs.schema)]), folder / "documents.parquet")
     pq.write_table(pq.read_table(sample / "benchmark.parquet"), folder / "benchmark.parquet")
     return str(folder)
 
@@ -71,7 +71,8 @@ def test_the_license_report_has_every_phrase_and_adds_labels_of_its_own(spark, c
 def test_the_packing_report_wastes_next_to_nothing(spark, corpus, texts):
     report = queries.packing_report(spark, corpus)
 
-    n_docs, n_sequences, n_tokens = report.agg(*map(F.count_distinct, ["doc_id", "sequence_id"]), F.sum("length")).first()
+    totals = report.selectExpr("count(DISTINCT doc_id)", "count(DISTINCT sequence_id)", "sum(length)")
+    n_docs, n_sequences, n_tokens = totals.first()
 
     assert n_docs == len(texts)
     assert n_sequences <= 1.02 * n_tokens / 1024

@@ -44,7 +44,8 @@ def brute_force(rows, window):
         for start in range(len(words) - window + 1):
             earliest.setdefault(tuple(words[start : start + window]), rank)
     for (doc_id, _), (rank, words) in zip(rows, ranked):
-        starts = [start for start in range(len(words)) if earliest.get(tuple(words[start : start + window]), rank) < rank]
+        windows = [tuple(words[start : start + window]) for start in range(len(words) - window + 1)]
+        starts = [start for start, passage in enumerate(windows) if earliest[passage] < rank]
         removed = {start + step for start in starts for step in range(window)}
         yield doc_id, len(words), len(removed), [word for place, word in enumerate(words) if place not in removed]
 

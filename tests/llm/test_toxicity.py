@@ -50,11 +50,13 @@ def test_unseen_texts_are_told_apart_and_scores_are_calibrated(spark, model):
 def test_features_see_stems_disguises_address_and_shouting(model):
     texts = pa.array(["You are a bl0rg, SNARVLEST of all ever!", "blorg", "you", None])
 
-    rude, alone, polite, empty = (dict(zip(FEATURES, row)) for row in model.lexicon.features(texts)["features"].to_pylist())
+    rows = model.lexicon.features(texts)["features"].to_pylist()
 
+    rude, alone, polite, empty = (dict(zip(FEATURES, row)) for row in rows)
     assert (rude["strong_lexicon_density"], rude["distinct_lexicon_words"]) == (2 / 8, 2)
     assert (rude["second_person_rate"], rude["second_person_proximity"]) == (1 / 8, 1 / 3)
-    assert [8 * rude[f"{name}_rate"] for name in ("capitals", "punctuation", "exclamation", "obfuscation")] == [1, 2, 1, 1]
+    assert (rude["capitals_rate"], rude["obfuscation_rate"]) == (1 / 8, 1 / 8)
+    assert (rude["punctuation_rate"], rude["exclamation_rate"]) == (2 / 8, 1 / 8)
     assert (alone["second_person_proximity"], polite["second_person_proximity"]) == (0, 0)
     assert set(empty.values()) == {0}
 
@@ -71,8 +73,8 @@ def test_odd_texts_repeated_rows_other_columns_and_empty_tables_stay(spark, mode
 
     scored = model.score(with_extras(with_ids(spark, rows), "score", *kept))
 
-    assert [0 <= row.score < 0.5 for row in scored.where("text IS NULL OR text NOT LIKE '%!%'").collect()] == [True] * 10
-    assert scored.count() == len(rows)
+    assert [0 <= row.score <= 1 for row in scored.collect()] == [True] * len(rows)
+    assert all(row.score < 0.5 for row in scored.collect() if "!" not in (row.text or ""))
     assert_extras_kept(scored, *kept)
     assert model.score(documents(spark, [])).collect() == []
 
