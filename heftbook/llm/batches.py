@@ -20,10 +20,10 @@ Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 SLICE_BYTES = 1 << 20
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into slices of about `SLICE_BYTES` of text. A text is never cut."""
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into slices of about `slice_bytes` of text. A text is never cut."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(starts // slice_bytes)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
@@ -36,7 +36,9 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema)
 
 
-def text_function(compute: Callable[..., Columns], schema: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[..., Columns], schema: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function of a text, and any further columns, that returns a struct of `schema`.
 
     `compute` gets a slice of each column, and returns one value per row for each field.
@@ -44,16 +46,18 @@ def text_function(compute: Callable[..., Columns], schema: str) -> Callable[...,
     fields = arrow_schema(schema)
 
     def over_slices(*columns: pa.Array) -> pa.Array:
-        results = (compute(*(column[part] for column in columns)) for part in slices(columns[0]))
+        results = (compute(*(column[part] for column in columns)) for part in slices(columns[0], slice_bytes))
         return pa.concat_arrays([as_batch(result, fields).to_struct_array() for result in results])
 
     return F.arrow_udf(over_slices, StructType.fromDDL(schema))
 
 
-def annotate(rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column | str) -> DataFrame:
+def annotate(
+    rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add the fields of a `text_function` of `inputs` to `rows`."""
     # Spark would copy a deterministic function into each later filter on its result, and run it again there.
-    return with_fields(rows, text_function(compute, schema).asNondeterministic()(*inputs))
+    return with_fields(rows, text_function(compute, schema, slice_bytes).asNondeterministic()(*inputs))
 
 
 def per_group(groups: GroupedData, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -79,8 +79,9 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     """Add the `fingerprint` of the JSON in `record`, the name of its `layout`, and its `turns` (role, text).
 
     A null text or role becomes empty, and one that is no string becomes its JSON. A record that is null,
-    malformed, of no known layout or of two at once keeps its row, with a null layout and null turns.
-    Each row is converted whole and on its own, so repeated rows get equal results.
+    malformed, too large for Spark's JSON parser, of no known layout or of two at once keeps its row, with a
+    null layout and null turns. Each row is converted whole and on its own, so repeated rows get equal results.
+    Other columns stay unless an added one has their name, and an empty table stays empty.
     """
     required = {name: sorted({path for part in parts for path in part.paths}) for name, parts in layouts.items()}
     if not required or not all(required.values()) or len(set(map(tuple, required.values()))) < len(required):

@@ -21,6 +21,7 @@ def format_chat(conversations: DataFrame, trained_roles: Sequence[str] = ("assis
 
     A null text or role is empty. No turns give an empty text, and null turns a null one. Each row is
     rendered whole and on its own, so repeated rows get equal results.
+    Other columns stay unless an added one has their name, and an empty table stays empty.
     """
 
     def segments(turn: Column) -> Column:

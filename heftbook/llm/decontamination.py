@@ -1,7 +1,7 @@
 """Find benchmark questions and answers in training documents, with an Aho-Corasick automaton."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterable, Sequence
+from functools import cached_property, reduce
 from math import ceil
 
 import ahocorasick
@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heftbook.llm.batches import Columns, text_function
+from heftbook.llm.batches import Columns, annotate
 from heftbook.llm.columns import unused_name
 from heftbook.llm.words import SPAN, Words, distinct, plain_words
+from heftbook.operators.joins import splittable_join
 from heftbook.session import materialize
 
 _SCAN = f"n_words long, hits array<struct<{SPAN}, item_id: string>>"
@@ -35,12 +36,13 @@ def find_contamination(
     * `item_ids`: the items found, sorted as strings;
     * `n_words`, `n_hit` (the words in any hit) and `contaminated`.
 
-    Null and empty texts have no words, in documents and items alike. Items that share a window are all
-    found, and those that share an id count as one. An item without an id hits, but is not in `item_ids`.
+    Null and empty texts have no words, and an empty benchmark hits nothing. Items that share a window are
+    all found, and those that share an id count as one. An item without an id hits, but is not in `item_ids`.
     Each document row is scanned whole and on its own, so repeated rows get equal results.
+    Other columns stay unless an added one has their name, and an empty table stays empty.
 
-    Nothing is shuffled. An automaton takes a few hundred times the memory of its texts, so a benchmark
-    of over `automaton_bytes` is dealt into parts of about that size, with one pass for each.
+    One automaton needs one pass and no shuffle, but a few hundred times the memory of its texts. So a
+    benchmark of over `automaton_bytes` is dealt into parts of about that size, with one pass for each.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -48,14 +50,14 @@ def find_contamination(
     items = items.where(F.col("text") != "")
     n_parts = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / automaton_bytes)
 
-    scan = unused_name()
-    for part in range(n_parts):
-        scanner = _Scanner(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).toArrow(), window)
-        docs, earlier_hits = (materialize(docs), [F.col("hits")]) if part else (docs, [])
-        docs = docs.withColumn(scan, text_function(scanner.scan, _SCAN).asNondeterministic()("text"))
-        hits = F.sort_array(F.concat(*earlier_hits, F.col(scan)["hits"]))
-        docs = docs.withColumns({"n_words": F.col(scan)["n_words"], "hits": hits}).drop(scan)
-    return docs.withColumns(
+    def scanned(rows: DataFrame, part: int) -> DataFrame:
+        own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
+        return annotate(rows, _Scanner(own_items.toArrow(), window).scan, _SCAN, "text")
+
+    found = scanned(docs, 0)
+    if n_parts > 1:
+        found = _with_further_hits(found, (scanned(docs.select("text"), part) for part in range(1, n_parts)))
+    return found.withColumns(
         {
             "n_hit": _words_covered(F.col("hits")),
             "item_ids": F.sort_array(F.array_distinct(F.array_compact(F.col("hits")["item_id"]))),
@@ -64,6 +66,18 @@ def find_contamination(
     )
 
 
+def _with_further_hits(found: DataFrame, scans: Iterable[DataFrame]) -> DataFrame:
+    """Add the hits of more scans. They run one after another, so that a task holds one automaton at a time."""
+    key, more = unused_name(), unused_name()
+    digest = F.sha2("text", 256).alias(key)
+    hits = [materialize(scan.where(F.size("hits") > 0).select(digest, "hits").distinct()) for scan in scans]
+    further = reduce(lambda some, others: some.union(others), hits)
+    per_text = further.groupBy(key).agg(F.flatten(F.collect_list("hits")).alias(more))
+    keyed = found.select(digest, F.struct("*").alias("row"))
+    joined = splittable_join(keyed, per_text, [key], "left").select("row.*", more)
+    return joined.withColumn("hits", F.sort_array(F.coalesce(F.concat("hits", more), "hits"))).drop(more)
+
+
 def _words_covered(spans: Column) -> Column:
     """The size of the union of spans that are sorted by their start."""
 

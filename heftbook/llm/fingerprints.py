@@ -40,6 +40,7 @@ def fingerprint(text: Column | str, chunking: Chunking = Chunking()) -> Column:
     """The distinct chunks of a whole text, as a sorted array of numbers.
 
     It depends on the text alone, so equal texts have equal fingerprints. Null and empty texts have no chunks.
+    As a column expression, it leaves a table's rows and other columns as they are.
     """
     return text_function(partial(_fingerprints, chunking=chunking), "chunks array<long>")(text)["chunks"]
 

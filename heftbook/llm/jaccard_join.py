@@ -37,8 +37,10 @@ class JaccardJoin:
     the `forest` says what share of the true links is found.
 
     Null and empty texts link to nothing. Rows without an id are left out. Rows that share an id are one
-    document, and if their texts differ, a hash picks one. Other columns are ignored. `block_size`, the
-    mean number of documents in a block, bounds a task's memory and does not change the result.
+    document, and if their texts differ, a hash picks one. Texts of any length are compared whole, other
+    columns are ignored, and an empty table has no links.
+
+    `block_size`, the mean number of documents in a block, bounds a task's memory and does not change the result.
     """
 
     def __init__(

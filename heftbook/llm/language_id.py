@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heftbook.llm.arrays import find, hash_ranges, offsets_of, owners_of, ranges, runs
-from heftbook.llm.batches import Columns, annotate
+from heftbook.llm.batches import SLICE_BYTES, Columns, annotate
 from heftbook.llm.crf import ChainCrf, Chains
 from heftbook.llm.sampling import training_sample
 from heftbook.llm.words import ALPHABETIC, SPAN, Words, distinct
@@ -104,9 +104,12 @@ class LanguageModel:
 
         A null text, or one without a letter, is `und` with score 0. Each row is labelled on its own,
         so repeated rows get equal results, and nothing is shuffled.
+        Other columns stay unless an added one has their name, and an empty table stays empty.
         """
         schema = f"lang_pred string, score double, lang_spans array<struct<{SPAN}, lang: string>>"
-        return annotate(docs, self._label, schema, "text")
+        # Every word takes a few numbers per language, so many languages call for fewer words at a time.
+        slice_bytes = SLICE_BYTES // (1 + len(self.languages) // 10)
+        return annotate(docs, self._label, schema, "text", slice_bytes=slice_bytes)
 
     def _label(self, texts: pa.Array) -> Columns:
         words, places, strings, items = _lettered_words(texts)

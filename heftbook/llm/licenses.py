@@ -41,6 +41,7 @@ def scan_licenses(
 
     Null and empty texts have no words. Templates that tie are all reported. Each row is scanned whole,
     and its result does not depend on other rows. Only token counts are shuffled.
+    Other columns stay unless an added one has their name, and an empty table stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

@@ -58,7 +58,7 @@ def pack_documents(
     sharding wastes little, and a task that is run again packs just as it did before.
 
     No token is dropped or repeated. A null or empty text is the end id alone, every row is a document
-    even if its id is null or repeated, and other columns are ignored.
+    even if its id is null or repeated, and other columns are ignored. An empty table gives no pieces.
     """
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 1
     n_shards = ceil(size / shard_bytes)

@@ -45,6 +45,7 @@ def remove_repeated_passages(
 
     Null and empty texts have no words and stay as they are. Rows with the same id, repeated rows among
     them, never cut each other, and a null id ranks last. A text of any length is searched whole.
+    Other columns stay unless an added one has their name, and an empty table stays empty.
 
     `shard_bytes` is the mean text per shard. The windows of an anchor that over `crowd` documents have
     are spread over all shards. Neither changes the result.

@@ -1,6 +1,7 @@
 """Score toxicity with gradient-boosted trees over dense features, calibrated by isotonic regression."""
 
 from dataclasses import dataclass
+from math import ceil
 from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -16,6 +17,7 @@ from heftbook.llm.toxicity_features import N_FOLDS, Lexicon
 from heftbook.session import materialize
 
 _FEATURES = "features array<double>"
+_EXAMPLES_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,7 @@ class ToxicityModel:
         fifth calibrates them if it has both labels.
 
         Null ids and labels are skipped, and a document with several labels is toxic if any says so.
+        Rows that share an id are one example, with the least of their texts.
         Unless the trees get both labels to learn from, the model scores every text with the share of
         toxic examples, which is 0 if there are no examples.
         """
@@ -64,7 +67,8 @@ class ToxicityModel:
         """Add `score`, the chance from 0 to 1 that each whole `text` is toxic.
 
         Null and empty texts have all features at zero, and are scored like any other. Each row is scored
-        on its own, so repeated rows get equal results, and nothing is shuffled.
+        on its own, so repeated rows get equal results, and nothing is shuffled. Other columns stay, except
+        an earlier `score`, and an empty table stays empty.
         """
         if self.trees is None:
             return docs.withColumn("score", F.lit(float(self.toxic_share)))
@@ -82,7 +86,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("label"))
     chosen = training_sample(marks.join(docs.select("doc_id"), "doc_id", "left_semi"), max_examples)
     fold = F.pmod(F.xxhash64(F.right("text", F.lit(200))), F.lit(N_FOLDS))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label", fold.alias("fold"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    one_each = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return one_each.select("text", "label", fold.alias("fold")).coalesce(ceil(max_examples / _EXAMPLES_PER_TASK))
 
 
 def _tree_scores(trees: GBTClassificationModel, rows: DataFrame, column: str) -> DataFrame:

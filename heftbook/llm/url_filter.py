@@ -70,6 +70,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
 
     The longest rule that fits decides; of equally long ones, one that blocks. Without a rule, a score
     above `threshold` blocks. Each row is judged whole and on its own, so repeated rows get equal results.
+    Other columns stay unless an added one has their name, and an empty table stays empty.
     """
     scored = _with_host_and_path(pages).withColumn("score", evaluated_once(model.score()))
     learned = F.when(F.col("score") > threshold, "block").otherwise("allow")

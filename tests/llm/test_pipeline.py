@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.comparison import assert_same
+from tests.comparison import assert_rows, assert_same
 from tests.inputs import frame
 from tests.llm.corpora import assert_extras_kept, prose, with_extras, with_ids
 
@@ -64,3 +64,14 @@ def test_each_stage_takes_out_its_cases_and_nothing_else(spark, corpus, monkeypa
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {})).collect() == []
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_keeps_clean_rows_that_are_repeated_or_full_of_nulls(spark, corpus, name, stage):
+    rows = [(1, "one " * 20, 80), (1, "one " * 20, 80), (None, "two " * 20, None), (None, None, None), (2, "", 0)]
+
+    result = stage(spark, frame(spark, "doc_id long, text string, n_chars long", rows), corpus)
+
+    assert_rows(result.select("doc_id"), [row[:1] for row in rows])
+    if name != "packing":
+        assert_rows(result, rows)
