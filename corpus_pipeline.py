@@ -21,18 +21,27 @@ from heftbook.session import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the corpus's labels finds toxic."""
+    """Drop the documents that a model learned from the corpus's labels finds toxic.
+
+    Each row is judged by its text alone, a null one as empty. Without any toxic label, every document stays.
+    """
     scored = fit_toxicity(docs, read_table(spark, sf_dir, "labels")).score(_set_aside(docs))
     return _restored(scored.where(F.col("score") < TOXIC_FROM), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    Rows that share that id all stay, and so do rows without an id or without words.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document already says, update `n_chars`, and drop a document that loses every word."""
+    """Cut out what an earlier document already says, update `n_chars`, and drop a document that loses every word.
+
+    Rows with the same id do not cut each other, and a row without an id comes after all others.
+    """
     cut = remove_repeated_passages(_set_aside(docs)).where("n_removed = 0 OR n_removed < n_words")
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -42,13 +51,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Each row is judged by its text alone."""
     scanned = find_contamination(_set_aside(docs), read_table(spark, sf_dir, "benchmark"))
     return _restored(scanned.where(~F.col("contaminated")), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, each with a checksum and its place in a sequence of 1,024 tokens."""
+    """The documents' token ids in pieces, each with a checksum and its place in a sequence of 1,024 tokens.
+
+    Every row is packed, whatever its id. A null or empty text is the end-of-document token alone.
+    """
     return pack_documents(docs, Encoder.from_file(TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
 
