@@ -89,6 +89,36 @@ def align(spans: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     )
 
 
+def totals(spans: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Disjoint spans for each group, with `n_spans`, the number of its spans that hold then, and their summed `value`.
+
+    A span adds its value where it begins and takes it off where it ends: two rows, however many others it
+    overlaps. The running sum has twelve decimals, so that what is taken off leaves nothing behind. The
+    odd value that is too large for it, from a corrupt price, is carried along with its end instead.
+    """
+    amount, sign = F.col(value), F.col("_sign")
+    fits = F.abs(amount) < 1e18
+    changes = {
+        "n_spans": sign,
+        "_n_values": F.when(amount.isNotNull(), sign),
+        "_sum": F.when(fits, sign * amount).otherwise(0).cast("decimal(30, 12)"),
+    }
+    outsized = F.collect_list(F.when(~fits & (sign > 0), F.struct("span_until", value)))
+    so_far = Window.partitionBy(*group).orderBy("span_from")
+    begun = F.flatten(F.collect_list(F.when(F.size("_outsized") > 0, F.col("_outsized"))).over(so_far))
+    summed = (
+        spans.selectExpr("*", "stack(2, span_from, 1, span_until, -1) AS (_bound, _sign)")
+        .groupBy(*group, F.col("_bound").alias("span_from"))
+        .agg(outsized.alias("_outsized"), *[F.sum(change).alias(name) for name, change in changes.items()])
+        .withColumns({name: F.sum(name).over(so_far) for name in changes})
+        .withColumns({"_outsized": begun, "span_until": F.lead("span_from").over(so_far)})
+    )
+    holding = F.filter("_outsized", lambda span: span["span_until"] > F.col("span_from"))
+    total = F.aggregate(holding[value], F.col("_sum").cast("double"), lambda so_far, more: so_far + more)
+    total = F.when(F.col("_n_values") > 0, total)
+    return summed.where("n_spans > 0").select(*group, *SPAN, "n_spans", total.alias(value))
+
+
 def _steps(step: int) -> Column:
     return F.explode(F.sequence("span_from", F.col("span_until") - step, F.lit(step)))
 

@@ -135,13 +135,9 @@ def _account_figures(snapshots: DataFrame, settings: IntradaySettings) -> DataFr
 
 def step_market_values(snapshots: DataFrame, settings: IntradaySettings) -> DataFrame:
     """Per account and `label_time`: the number of its snapshots and their sum."""
-    totals = (
-        _by_account_label(snapshots, settings)
-        .groupBy(*ACCOUNT_SPAN)
-        .agg(F.count("*").alias("n_instruments"), F.sum("holding_value").alias("market_value"))
-    )
+    totals = spans.totals(spans.shift(snapshots, settings.step), ["account_id", "period_start"], "holding_value")
     stepped = spans.each_step(totals, ["account_id"], settings.step, "label_time")
-    return stepped.select("account_id", "label_time", "n_instruments", "market_value")
+    return stepped.selectExpr("account_id", "label_time", "n_spans AS n_instruments", "holding_value AS market_value")
 
 
 def step_top_weights(snapshots: DataFrame, settings: IntradaySettings) -> DataFrame:

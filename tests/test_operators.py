@@ -13,7 +13,7 @@ from heftbook.operators.joins import asof_join, band_join, lookup_join, sharded_
 from heftbook.operators.partitioning import ROWS_PER_SHARD
 from heftbook.operators.ranking import top_rows, top_share, top_weights
 from heftbook.operators.running import LAST, MAX, SUM, running
-from tests.comparison import assert_rows, assert_same
+from tests.comparison import assert_rows, assert_same, tuples
 from tests.inputs import frame, time_text
 
 SERIES = "key string, ts timestamp, value bigint"
@@ -150,6 +150,15 @@ class TestSpans:
 
         assert_rows(spans.each_step(overall, [], HOUR, "end").select("end", "total"), by_end.items())
 
+    def test_a_total_keeps_no_trace_of_the_spans_that_have_ended(self, spark):
+        values = [float("inf"), 1e300, 1e17, 0.1, 0.2, 0.0, None]
+        rows = [(1, 0, until, value) for until, value in enumerate(values, start=1)] + [(1, 9, 10, -3.0)]
+
+        summed = spans.totals(frame(spark, "key int, span_from long, span_until long, x double", rows), ["key"], "x")
+
+        totals = [float("inf"), 1e300, 1e17, 0.3, 0.2, 0.0, None]
+        assert tuples(summed) == [*[(1, n, n + 1, 7 - n, total) for n, total in enumerate(totals)], (1, 9, 10, 1, -3.0)]
+
     def test_tumbling_windows_weigh_a_span_by_its_steps(self, sums, expected):
         length = 5 * HOUR
         in_windows = spans.tumble(sums, HOUR, length, "end")
