@@ -40,7 +40,8 @@ class SessionRollover(LiveHourlyReport):
         is_too_early = any(epoch_seconds(time) <= epoch_seconds(settings.session_open) for time in later_opens)
         if is_too_early or len(self._opens) < len(set(later_opens)):
             raise ValueError("later sessions must open after the first, and each on its own day")
-        super().__init__(feeds, folder, settings, show)
+        # It can take over the folder of a plain hourly job, and the other way round.
+        super().__init__(feeds, folder, settings, show, job=LiveHourlyReport.__name__)
         self.openings = DayTable(self.spark, f"{folder}/openings", self.OPENINGS_SCHEMA)
 
     def _movements(self, moves: DataFrame, stretch: Stretch) -> DataFrame:
