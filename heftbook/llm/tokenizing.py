@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -21,8 +22,6 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 # The pattern by which byte-level BPE splits a text before merging.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The regex engine of tiktoken gives up on a run of a million blanks, which no shorter text can hold.
-_TIKTOKEN_MAX_CHARS = 500_000
 
 
 class Encoder:
@@ -46,9 +45,11 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         quick, added_tokens = self._quick
-        if quick is None or len(text) > _TIKTOKEN_MAX_CHARS or any(token in text for token in added_tokens):
-            return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
-        return quick.encode_to_numpy(text, disallowed_special=())
+        if quick is not None and not any(token in text for token in added_tokens):
+            # Its regex engine gives up on a run of a million blanks.
+            with suppress(ValueError):
+                return quick.encode_to_numpy(text, disallowed_special=())
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
     @cached_property
     def _general(self) -> Tokenizer:
