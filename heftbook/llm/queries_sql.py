@@ -28,10 +28,13 @@ patterns AS (
     SELECT item_id, size, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
         AS passage
     FROM items WHERE size > 0),
+ahead AS (
+    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
+        AS words
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)),
 windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS place,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage
-    FROM docs, (SELECT DISTINCT size FROM patterns)),
+    SELECT doc_id, place, array_to_string(words[:size], ' ') AS passage
+    FROM ahead, (SELECT DISTINCT size FROM patterns)),
 hits AS (SELECT doc_id, item_id, place + unnest(range(size)) AS place FROM windows JOIN patterns USING (passage)),
 found AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
