@@ -81,6 +81,7 @@ def neighbourhoods(forest: Forest, leaves: DataFrame, threshold: float) -> DataF
     led = splittable_join(members, nodes.where("n_leaves > 1"), ["node"])
     return led.groupBy("doc_id").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
 
+
 def _sorted_leaves(forest: Forest, sets: DataFrame) -> DataFrame:
     """All leaves by `path`, the tree's number and the label. Ranges spread a crowded node over many tasks."""
     width = forest.height * _SYMBOL.itemsize
@@ -94,6 +95,7 @@ def _sorted_leaves(forest: Forest, sets: DataFrame) -> DataFrame:
     order = ["path", "doc_id"]
     return leaves.repartitionByRange(shuffle_partitions(sets.sparkSession), *order).sortWithinPartitions(*order)
 
+
 def _match_neighbours(forest: Forest, batches: Iterator[pa.RecordBatch], shallowest: int) -> Iterator[pa.RecordBatch]:
     """The leaves that share `shallowest` symbols with a neighbour, and in the first trie how alike the two are."""
     for leaves in filter(len, batches):
