@@ -63,7 +63,7 @@ def stream_csv(
 
     A line with too few or too many fields, or with a number that is none, has only null fields. Its
     `damage` holds its `file_path`, its text as `raw_line` and the `reason`; that of a good line is null.
-    NaN and the infinities are numbers here, and times stay text.
+    NaN and the infinities are numbers here, times stay text, and empty lines are skipped.
     """
     names = feed.fields.names
     options = {**_read_options(multiline), "columnNameOfCorruptRecord": "misshapen", "columnPruning": False}

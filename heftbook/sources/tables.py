@@ -71,6 +71,11 @@ class _Commit(NamedTuple):
     kind: str
     name: str
 
+    @property
+    def n_buckets(self) -> int:
+        """The number of buckets that a `full` commit is split into, which ends its kind; 0 if it is not split."""
+        return int(self.kind.removeprefix("full") or 0)
+
 
 class _Table:
     """A table whose commits, `commit=<version>_<kind>_<unique id>`, replace parts of earlier ones."""
@@ -242,9 +247,10 @@ class KeyedTable(_LayeredTable):
         wanted = wanted.select(self.bucket_by).distinct()
         full, changes = self._layers(before)
         names = [full.name] if full else []
-        if full and (n_buckets := full.kind.removeprefix("full")):
-            touched = wanted.select(self._bucket(int(n_buckets))).distinct().collect()
-            names = list(filter(self.folder.contains, [f"{full.name}/bucket={bucket}" for (bucket,) in touched]))
+        if full and full.n_buckets:
+            touched = wanted.select(self._bucket(full.n_buckets)).distinct().collect()
+            if len(touched) < full.n_buckets / 2:
+                names = list(filter(self.folder.contains, [f"{full.name}/bucket={bucket}" for (bucket,) in touched]))
         return lookup_join(self._combined(names, changes), wanted, self.bucket_by, "left_semi")
 
     def merge(self, rows: DataFrame, version: int, delete: Column | None = None) -> None:
@@ -264,11 +270,12 @@ class KeyedTable(_LayeredTable):
         self._compact(version)
 
     def _compact(self, version: int) -> None:
+        """Rewrite the table if a quarter of it is unbucketed or changed, and otherwise fold the changes when due."""
         full, changes = self._layers()
         is_due = len(changes) >= self.compact_after
         if not is_due and not self.bucket_by:
             return
-        bucketed = int(full.kind.removeprefix("full") or 0) * self.bucket_bytes
+        bucketed = full.n_buckets * self.bucket_bytes
         changed = sum(self.folder.size_of(commit.name) for commit in changes)
         size = (bucketed or self.folder.size_of(full.name)) + changed
         if self.bucket_by and size - bucketed >= max(4 * self.bucket_bytes, size / 4):

@@ -209,7 +209,8 @@ def test_a_second_replay_replaces_all_rows_of_the_first(spark, tmp_path):
 
 def test_a_replay_of_one_day_leaves_the_others(spark, tmp_path):
     def replay(day, days):
-        feeds = SessionFeeds(frame(spark, OPENING_HOLDINGS, []), buys(spark, (1, day, day)), frame(spark, PRICE_TICKS, []))
+        trades = buys(spark, (1, day, day))
+        feeds = SessionFeeds(frame(spark, OPENING_HOLDINGS, []), trades, frame(spark, PRICE_TICKS, []))
         return replay_hourly(feeds, str(tmp_path), IntradaySettings(f"{day} 09:30:00"), days)
 
     replay(THURSDAY, DayRange())

@@ -214,8 +214,9 @@ def test_the_late_row_model_gives_what_the_hourly_job_publishes(spark, session):
     job.run_to_end()
 
     stamped = [(*row, at(f"12:00:0{number}")) for number, row in enumerate(arriving)]
-    trades, ticks = ([row for row in stamped if (row[0] == "A") == is_tick] for is_tick in (False, True))
-    feeds = SessionFeeds(frame(spark, OPENING_HOLDINGS, []), frame(spark, TRADES, trades), frame(spark, PRICE_TICKS, ticks))
+    trades = frame(spark, TRADES, [row for row in stamped if row[0] != "A"])
+    ticks = frame(spark, PRICE_TICKS, [row for row in stamped if row[0] == "A"])
+    feeds = SessionFeeds(frame(spark, OPENING_HOLDINGS, []), trades, ticks)
     modelled = lateness.late_row_impact(feeds, SETTINGS, lateness.carried_when_closed)
 
     assert_rows(modelled.drop("market_value"), tuples(job.market_values.read()))
