@@ -249,7 +249,7 @@ class KeyedTable(_LayeredTable):
         names = [full.name] if full else []
         if full and full.n_buckets:
             touched = wanted.select(self._bucket(full.n_buckets)).distinct().collect()
-            if len(touched) < full.n_buckets / 2:
+            if len(touched) < 0.9 * full.n_buckets:
                 names = list(filter(self.folder.contains, [f"{full.name}/bucket={bucket}" for (bucket,) in touched]))
         return lookup_join(self._combined(names, changes), wanted, self.bucket_by, "left_semi")
 
