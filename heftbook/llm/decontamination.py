@@ -4,12 +4,13 @@ from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 from math import ceil
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heftbook.llm.aho_corasick import Automaton
+from heftbook.llm.arrays import owners_of, ranges
 from heftbook.llm.batches import Columns, annotate
 from heftbook.llm.columns import unused_name
 from heftbook.llm.words import SPAN, Words, distinct, plain_words
@@ -17,7 +18,6 @@ from heftbook.operators.joins import splittable_join
 from heftbook.session import materialize
 
 _SCAN = f"n_words long, hits array<struct<{SPAN}, item_id: string>>"
-_DIGIT_BITS = 5
 
 
 def find_contamination(
@@ -25,7 +25,7 @@ def find_contamination(
     benchmark: DataFrame,
     item_texts: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 1 << 20,
+    automaton_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Find where each document's `text` has `window` consecutive words of a benchmark item.
 
@@ -41,7 +41,7 @@ def find_contamination(
     Each document row is scanned whole and on its own, so repeated rows get equal results.
     Other columns stay unless an added one has their name, and an empty table stays empty.
 
-    One automaton needs one pass and no shuffle, but a few hundred times the memory of its texts. So a
+    One automaton needs one pass and no shuffle, but some tens of times the memory of its texts. So a
     benchmark of over `automaton_bytes` is dealt into parts of about that size, with one pass for each.
     """
     if window < 1:
@@ -91,58 +91,55 @@ def _words_covered(spans: Column) -> Column:
 
 
 class _Scanner:
-    """The automaton of some items, built in the task that uses it.
-
-    It reads each word as its number in the items' vocabulary, spelled with a fixed count of digits.
-    That takes fewer states than letters do, and a match's offset divides into a word's number.
-    """
+    """Scans texts for the windows of some items. Each task that uses it builds the automaton for itself."""
 
     def __init__(self, items: pa.Table, window: int):
-        self._texts = items["text"].combine_chunks()
-        ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-        self._item_ids, self._item_of = ids.dictionary, ids.indices.to_pylist()
-        self._vocabulary = distinct(plain_words(self._texts).strings())[0]
-        self._n_digits = max(ceil(len(self._vocabulary).bit_length() / _DIGIT_BITS), 1)
+        self._items = items
         self._window = window
 
     def scan(self, texts: pa.Array) -> Columns:
         words = plain_words(texts)
-        spans, latest = [], {}
-        matches = self._automaton.iter(self._spell(words)) if len(self._vocabulary) else ()
-        for last_digit, (length, items) in matches:
-            end = (last_digit + 1) // self._n_digits
-            start = end - length
-            if words.text_of[start] != words.text_of[end - 1]:
-                continue
-            for item in items:
-                span = latest.get(item)
-                if span and span[0] <= start < span[1]:
-                    span[1] = end
-                else:
-                    latest[item] = [start, end, item]
-                    spans.append(latest[item])
-        starts, ends, items = np.array(sorted(spans), np.int64).reshape(-1, 3).T
-        return {"n_words": words.counts, "hits": words.spans(starts, ends - starts, item_id=self._item_ids.take(items))}
+        return {"n_words": words.counts, "hits": self._windows.hits_in(words)}
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        words = plain_words(self._texts)
-        spelled = self._spell(words)
-        automaton = ahocorasick.Automaton()
-        for item, first, n_words in zip(self._item_of, words.offsets.tolist(), words.counts.tolist()):
-            length = min(n_words, self._window)
-            for start in range(first, first + n_words - length + 1) if length else ():
-                pattern = spelled[start * self._n_digits : (start + length) * self._n_digits]
-                if pattern not in automaton:
-                    automaton.add_word(pattern, (length, set()))
-                automaton.get(pattern)[1].add(item)
-        automaton.make_automaton()
-        return automaton
-
-    def _spell(self, words: Words) -> str:
-        """Each digit's place has characters of its own, so that a match cannot start inside a word."""
-        numbers = words.numbered_by(self._vocabulary)
-        spelled = np.empty((len(words), self._n_digits), np.uint8)
-        for place in range(self._n_digits):
-            spelled[:, place] = (numbers >> place * _DIGIT_BITS) & ((1 << _DIGIT_BITS) - 1) | place << _DIGIT_BITS
-        return spelled.tobytes().decode("latin-1")
+    def _windows(self) -> "_Windows":
+        return _Windows(self._items, self._window)
+
+
+class _Windows:
+    """The windows of some items as one automaton, whose symbols are words, and the items that have each."""
+
+    def __init__(self, items: pa.Table, window: int):
+        words = plain_words(items["text"].combine_chunks())
+        self._vocabulary, symbols = distinct(words.strings())
+        lengths = np.minimum(words.counts, window)
+        n_windows = np.where(lengths > 0, words.counts - lengths + 1, 0)
+        firsts, texts = ranges(words.offsets[:-1], n_windows), owners_of(n_windows)
+        # One more symbol stands for all the words that no item has.
+        self._automaton = Automaton(symbols, firsts, lengths[texts], len(self._vocabulary) + 1)
+
+        ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        self._item_ids = ids.dictionary
+        owned = np.unique(self._automaton.finals << 32 | ids.indices.to_numpy()[texts])
+        self._finals, self._items = np.divmod(owned, 1 << 32)
+
+    def hits_in(self, words: Words) -> pa.Array:
+        """For each text, the stretches that overlapping windows of one item cover."""
+        starts, ends, finals = self._automaton.matches(words.numbered_by(self._vocabulary))
+        in_one_text = words.text_of[starts] == words.text_of[ends - 1]
+        # Periodic text matches at every word, so a window's matches are joined before each of its items gets them.
+        starts, ends, finals = _joined(starts[in_one_text], ends[in_one_text], finals[in_one_text])
+        first, end = (np.searchsorted(self._finals, finals, side) for side in ("left", "right"))
+        match = owners_of(end - first)
+        starts, ends, items = _joined(starts[match], ends[match], self._items[ranges(first, end - first)])
+        order = np.lexsort([items, ends, starts])
+        return words.spans(starts[order], (ends - starts)[order], item_id=self._item_ids.take(items[order]))
+
+
+def _joined(starts: np.ndarray, ends: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, end and group of each stretch that overlapping intervals of one group cover."""
+    order = np.lexsort([starts, groups])
+    starts, ends, groups = starts[order], ends[order], groups[order]
+    reached_before = np.maximum.accumulate(np.append(0, groups << 32 | ends))[:-1]
+    opening = np.flatnonzero((groups << 32 | starts) >= reached_before)
+    return starts[opening], np.maximum.reduceat(ends, opening), groups[opening]

@@ -2,8 +2,13 @@
 
 from random import Random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from heftbook.llm.aho_corasick import Automaton
+from heftbook.llm.arrays import offsets_of
 from heftbook.llm.decontamination import find_contamination
 from tests.comparison import assert_rows
 from tests.inputs import frame
@@ -34,6 +39,29 @@ def brute_force(text, items):
     return len(words), len(hit), sorted(map(str, found - {None})), bool(hit)
 
 
+@settings(deadline=None, database=None)
+@given(
+    patterns=st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=7), max_size=12),
+    period=st.lists(st.integers(0, 3), max_size=40),
+    n_copied=st.integers(0, 150),
+)
+def test_the_automaton_finds_nested_overlapping_and_long_patterns_once_each(patterns, period, n_copied):
+    text = period * 9
+    patterns = [pattern for pattern in [*patterns, text[1:n_copied]] if pattern]
+    symbols, lengths = np.array(sum(patterns, []), np.int64), np.array(list(map(len, patterns)), np.int64)
+
+    automaton = Automaton(symbols, offsets_of(lengths)[:-1], lengths, n_symbols=4)
+
+    expected = {
+        (start, start + len(pattern), final)
+        for pattern, final in zip(patterns, automaton.finals)
+        for start in range(len(text))
+        if text[start : start + len(pattern)] == pattern
+    }
+    assert sorted(zip(*automaton.matches(np.array(text, np.int64)))) == sorted(expected)
+    assert len(set(automaton.finals)) == len(set(map(tuple, patterns)))
+
+
 @pytest.mark.parametrize("automaton_bytes", [1 << 20, 6_000])
 def test_every_window_is_found_with_one_automaton_or_several(spark, automaton_bytes):
     random = Random(0)
@@ -56,6 +84,17 @@ def test_every_window_is_found_with_one_automaton_or_several(spark, automaton_by
     assert summaries == [brute_force(text, items) for text in texts]
 
 
+def test_a_benchmark_of_several_megabytes_takes_one_pass_and_no_shuffle(spark, capsys):
+    items = [(n, " ".join(prose(n, 100))) for n in range(4_000)]
+
+    found = find_contamination(documents(spark, [items[7][1], "clean", items[-1][1]]), frame(spark, ITEMS, items))
+
+    found.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 0)
+    assert [(row.n_hit, row.item_ids) for row in in_id_order(found)] == [(100, ["7"]), (0, []), (100, ["3999"])]
+
+
 def test_hits_in_questions_and_answers_point_into_the_original_text(spark):
     benchmark = frame(spark, "item_id string, question string, answer string", [("q1", "Who wrote it?", "Zoë did.")])
     text = "Çà et là: WHO   wrote\nit... \U0001f600 zoë DID"
