@@ -6,7 +6,10 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from heftbook.llm.arrays import offsets_of, ranges
+from heftbook.llm.arrays import offsets_of, owners_of, ranges
+
+LANE_PLACES = 128
+_NEGLIGIBLE = 1e-12
 
 
 class Chains(NamedTuple):
@@ -69,19 +72,31 @@ class ChainCrf:
         scores = np.array([np.bincount(chains.feature_items, row.take(chains.features)) for row in self.weights])
         potentials = np.exp(scores - scores.max(axis=0)).T.copy().take(chains.items, axis=0)
         step = np.exp(self.transitions)
+        forward = potentials * _messages(potentials, step, chains.lengths)
+        backward = _messages(potentials[::-1].copy(), step.T, chains.lengths[::-1])[::-1]
+        return _normalised(forward * backward), forward, potentials * backward
+
 
-        # With the longest chains first, those that reach a position are a leading part of all chains.
-        starts = offsets_of(chains.lengths)[np.argsort(-chains.lengths, kind="stable")]
-        n_reaching = len(starts) - np.cumsum(np.bincount(chains.lengths))
-        later_places = [starts[:n] + position for position, n in enumerate(n_reaching.tolist()) if position and n]
-
-        forward, onward, backward = potentials.copy(), potentials, np.ones_like(potentials)
-        for places in later_places:
-            forward[places] = _normalised(forward.take(places, axis=0) * (forward.take(places - 1, axis=0) @ step))
-        for places in reversed(later_places):
-            backward[places - 1] = message = _normalised(onward.take(places, axis=0) @ step.T)
-            onward[places - 1] = onward.take(places - 1, axis=0) * message
-        return _normalised(forward * backward), forward, onward
+def _messages(potentials: np.ndarray, step: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each place and label, the scaled score of all paths that lead there from the start of the chain.
+
+    A long chain is read in many lanes side by side, each starting without knowledge of what came before.
+    A lane then runs on into the next and corrects it until the two agree, which they soon do, as a chain
+    forgets its past geometrically. The result is that of one pass from end to end, in far fewer steps.
+    """
+    offsets, n_lanes = offsets_of(lengths), -(-(lengths - 1) // LANE_PLACES)
+    chain = owners_of(n_lanes)
+    places, lasts = offsets[chain] + LANE_PLACES * ranges(0, n_lanes), offsets[chain + 1] - 1
+    messages, each_label = np.ones_like(potentials), np.ones(len(step))
+    message = messages[places]
+    while len(places):
+        message = _normalised((potentials.take(places, axis=0) * message) @ step)
+        places = places + 1
+        correction = abs(message - messages.take(places, axis=0)) @ each_label
+        messages[places] = message
+        going = np.flatnonzero((correction > _NEGLIGIBLE) & (places < lasts))
+        places, lasts, message = places[going], lasts[going], message.take(going, axis=0)
+    return messages
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:

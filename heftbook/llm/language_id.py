@@ -18,7 +18,6 @@ from heftbook.llm.words import ALPHABETIC, SPAN, Words, distinct
 UNDETERMINED = "und"
 AFFIX_BYTES = (1, 2, 3, 5)
 NGRAM_BYTES = (2, 4)
-CHAIN_WORDS = 256
 
 _N_FEATURES = 1 << 17
 _BATCH_WORDS = 10_000
@@ -40,7 +39,7 @@ class _Lexicon:
         dominant = (counts >= 5) & (counts >= 0.8 * totals[word])
         return cls(words[word[dominant]], np.append(language[dominant], n_labels).astype(np.uint64))
 
-    def chains(self, strings: pa.Array, items: np.ndarray, text_lengths: np.ndarray) -> Chains:
+    def chains(self, strings: pa.Array, items: np.ndarray, lengths: np.ndarray) -> Chains:
         """Texts of these lengths, whose words are `strings[items]`, as chains with features."""
         words = Words(strings, ALPHABETIC)
         sizes, each_word = words.ends - words.starts, np.arange(len(words))
@@ -53,10 +52,6 @@ class _Lexicon:
             starts = ranges(words.starts, counts)
             kinds.append((owners_of(counts), hash_ranges(words.data, starts, np.full(len(starts), n))))
         features = np.concatenate([(hashes + kind) & (_N_FEATURES - 1) for kind, (_, hashes) in enumerate(kinds)])
-
-        pieces = -(-text_lengths // CHAIN_WORDS)
-        text = owners_of(pieces)
-        lengths = (text_lengths[text] + ranges(0, pieces)) // pieces[text]
         return Chains(lengths, items, np.concatenate([owner for owner, _ in kinds]), features.view(np.int64))
 
 
@@ -97,7 +92,7 @@ class LanguageModel:
         return cls(languages, lexicon, ChainCrf.fit(batches, len(languages), _N_FEATURES, steps))
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Label the words of each whole `text` by forward-backward, in chains of up to `CHAIN_WORDS` words.
+        """Label the words of each `text` by forward-backward over the whole of it, however long it is.
 
         Adds `lang_spans`, the stretches of words with one likeliest `lang`; `lang_pred`, the language that
         the most words are expected to have; and `score`, their share. A tie goes to the first by name.

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from heftbook.llm.crf import ChainCrf, Chains
+from heftbook.llm.crf import LANE_PLACES, ChainCrf, Chains
 from heftbook.llm.language_id import LanguageModel
 from tests.comparison import assert_rows
 from tests.inputs import frame
@@ -68,6 +68,23 @@ class TestChainCrf:
                 assert (likelihood() - before) / 1e-7 == pytest.approx(gradient[index], abs=1e-4)
 
 
+@pytest.mark.parametrize("evidence", [1, 0.01], ids=["telling items", "a long memory"])
+def test_long_chains_get_the_marginals_of_one_pass_from_end_to_end(evidence):
+    random = np.random.default_rng(0)
+    crf = ChainCrf(evidence * random.normal(size=(3, 5)), 7 * np.eye(3) + evidence * random.normal(size=(3, 3)))
+    lengths = np.array([0, 1, LANE_PLACES, LANE_PLACES + 1, LANE_PLACES + 2, 20 * LANE_PLACES, 0, 2])
+    items, step = random.integers(5, size=lengths.sum()), np.exp(crf.transitions)
+    expected = []
+    for potentials in np.split(np.exp(crf.weights.T[items]), np.cumsum(lengths)[:-1]):
+        forward, backward = potentials.copy(), np.ones_like(potentials)
+        for place in range(1, len(potentials)):
+            forward[place] *= forward[place - 1] @ step / forward[place - 1].sum()
+            backward[-place - 1] = step @ (potentials[-place] * backward[-place]) / backward[-place].sum()
+        expected += [row / row.sum() for row in forward * backward]
+
+    np.testing.assert_allclose(crf.marginals(Chains(lengths, items, np.arange(5), np.arange(5))), expected, atol=1e-9)
+
+
 def test_unseen_texts_get_their_language(spark, model):
     texts = [sentence(language, seed, 8).title() for seed in range(100, 130) for language in SYLLABLES]
 
@@ -88,6 +105,15 @@ def test_a_switch_of_language_is_found_and_shared_words_follow_their_neighbours(
     assert (model.crf.transitions.argmax(axis=1) == range(3)).all()
 
 
+def test_shared_words_follow_their_neighbours_anywhere_in_a_long_text(spark, model):
+    switch = f"al en al en {sentence('south', 2, 300)}"
+    texts = [f"{sentence('south', 1, n_before)} {switch}" for n_before in range(250, 310)]
+
+    found = model.identify(documents(spark, texts)).collect()
+
+    assert {span.lang for row in found for span in row.lang_spans} == {"south"}
+
+
 def test_a_long_text_is_judged_by_all_its_words(spark, model):
     text = f"{sentence('north', 1, 10_000)} {sentence('east', 2, 30_000)}"
 
