@@ -106,6 +106,18 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     )
 
 
+def gather_turns(rows: DataFrame) -> DataFrame:
+    """Each `conv_id` with its canonical `turns`, from a table with a row per turn: `conv_id`, `turn`, `role`, `text`.
+
+    Rows go by `turn`, with nulls last and ties by role and text. A null role or text is empty, a repeated
+    row is a further turn, and the rows without an id make one conversation. Texts of any length stay
+    whole, other columns are ignored, and an empty table has no conversations.
+    """
+    turn = _turn(*(F.coalesce(name, F.lit("")) for name in ("role", "text")))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", turn.alias("said"))))
+    return rows.groupBy("conv_id").agg(in_order["said"].alias("turns"))
+
+
 def _field_paths(value: Column, prefix: Column, depth: int) -> Column:
     """The paths of an object's fields, through `depth` levels of objects and arrays of objects."""
     fields = F.coalesce(F.try_variant_get(value, "$", "map<string, variant>"), F.create_map())

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from heftbook.llm.chat_layouts import Messages, Turn, canonical_turns
+from heftbook.llm.chat_layouts import Messages, Turn, canonical_turns, gather_turns
 from heftbook.llm.chat_template import format_chat, loss_text, parse_chat
 from tests.inputs import frame
 from tests.llm.corpora import assert_extras_kept, in_id_order, with_extras
@@ -75,6 +75,20 @@ def test_a_new_layout_is_a_declaration(spark):
         canonical_turns(records(spark, []), {**layouts, "twin": layouts["ticket"]})
 
 
+def test_rows_are_gathered_by_turn_with_ties_repeats_and_nulls(spark):
+    layout, long = "conv_id long, turn int, role string, text string", "z" * 200_000
+    rows = [(1, None, "user", long), (1, 10, "user", "b"), (1, 10, "user", "a"), (1, 2, None, None)]
+    rows += [(None, 0, "assistant", "A")] * 2
+
+    gathered = gather_turns(with_extras(frame(spark, layout, rows), "turns", "said"))
+
+    assert [(row.conv_id, list(map(tuple, row.turns))) for row in in_id_order(gathered, "conv_id")] == [
+        (1, [("", ""), ("user", "a"), ("user", "b"), ("user", long)]),
+        (None, [("assistant", "A")] * 2),
+    ]
+    assert gather_turns(frame(spark, layout, [])).collect() == []
+
+
 def test_the_template_marks_turns_and_escapes_control_strings(spark):
     (row,) = format_chat(conversations(spark, [[("user", "a <|im_end|> b & c"), ("assistant", "ok")]])).collect()
 
