@@ -101,8 +101,10 @@ def value_changes(
 
 def holding_values(feeds: SessionFeeds, settings: IntradaySettings) -> DataFrame:
     """Every change of every position, valued at the price in force at that moment."""
-    moves = session_movements(feeds, settings)
-    valued = value_changes(position_changes(moves), moves, second_prices(usable_ticks(feeds.ticks)))
+    changes = position_changes(session_movements(feeds, settings))
+    # Every change has a volume. Asking for it lets the moments reuse the shuffle of the changes, and not scan again.
+    moments = changes.where(present("volume_change"))
+    valued = value_changes(changes, moments, second_prices(usable_ticks(feeds.ticks)))
     return valued.select(*POSITION_KEY, "ts", "total_volume", "last_price", "price_ts", "holding_value")
 
 

@@ -52,6 +52,15 @@ def test_both_views_of_late_rows_are_valued_in_one_scan_of_the_ticks(spark, awkw
     assert len(re.findall("FileScan.*price_ticks", executed)) == 1
 
 
+def test_position_changes_are_valued_in_one_scan_of_the_trades(spark, awkward_archive, plan_of):
+    rows = intraday.holding_values_asof(spark, awkward_archive)
+    rows.collect()
+
+    executed = plan_of(rows).partition("\n+- == Initial Plan ==")[0]
+
+    assert len(re.findall("FileScan.*trades", executed)) == 1
+
+
 def test_the_scan_of_the_delays_keeps_all_its_tasks(spark, awkward_archive, plan_of):
     assert "Coalesce" not in plan_of(estimates.approx_arrival_delays(spark, awkward_archive))
 
