@@ -6,7 +6,7 @@ never sees half a write. Each table has one writer at a time.
 """
 
 from collections.abc import Iterable, Sequence
-from math import ceil
+from math import ceil, sqrt
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -217,7 +217,8 @@ class KeyedTable(_LayeredTable):
     to a quarter of it, so the work of writing follows what changed.
 
     With `bucket_by`, some of the keys, a large table is stored in hash buckets of about `bucket_bytes`,
-    and a `lookup` reads only the buckets that it needs.
+    and a `lookup` reads only the buckets that it needs. Beyond `many_buckets`, their number and their size
+    both grow with the square root of the table's, so that a very large one is not millions of small files.
     """
 
     def __init__(
@@ -230,12 +231,14 @@ class KeyedTable(_LayeredTable):
         keep_history: bool = True,
         bucket_by: Sequence[str] = (),
         bucket_bytes: int = 128 << 10,
+        many_buckets: int = 1_024,
     ):
         super().__init__(spark, path, schema, keep_history)
         self.keys = list(keys)
         self.compact_after = compact_after
         self.bucket_by = list(bucket_by)
         self.bucket_bytes = bucket_bytes
+        self.many_buckets = many_buckets
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before version `before`."""
@@ -275,11 +278,11 @@ class KeyedTable(_LayeredTable):
         is_due = len(changes) >= self.compact_after
         if not is_due and not self.bucket_by:
             return
-        bucketed = full.n_buckets * self.bucket_bytes
+        bucketed = self._bytes_in(full.n_buckets)
         changed = sum(self.folder.size_of(commit.name) for commit in changes)
         size = (bucketed or self.folder.size_of(full.name)) + changed
         if self.bucket_by and size - bucketed >= max(4 * self.bucket_bytes, size / 4):
-            n_buckets = ceil((self.folder.size_of(full.name) + changed) / self.bucket_bytes)
+            n_buckets = self._buckets_for(self.folder.size_of(full.name) + changed)
             rows = self.read().withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
             self._store(self._writer(rows).partitionBy("bucket"), version, f"full{n_buckets}")
         elif is_due and changed >= size / 4 and not bucketed:
@@ -287,6 +290,14 @@ class KeyedTable(_LayeredTable):
         elif is_due:
             self._store(self._writer(self._latest_changes(changes)), version, "folded")
 
+    def _buckets_for(self, n_bytes: int) -> int:
+        n_small = n_bytes / self.bucket_bytes
+        return ceil(min(n_small, sqrt(n_small * self.many_buckets)))
+
+    def _bytes_in(self, n_buckets: int) -> float:
+        """The inverse of `_buckets_for`, which tells a bucketed commit's size without listing it."""
+        return n_buckets * self.bucket_bytes * max(n_buckets / self.many_buckets, 1)
+
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.bucket_by), F.lit(n_buckets))
 

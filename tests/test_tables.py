@@ -127,3 +127,17 @@ def test_compaction_removes_only_the_commits_of_its_own_run(spark, tmp_path):
     assert_rows(restarted.read(), [("a", 0), ("b", 3)])
     unread = [*tmp_path.glob("commit=0_*"), *tmp_path.glob("commit=2_changes_*")]
     assert restarted.superseded() == [str(path) for path in unread]
+
+
+def test_a_very_large_table_gets_larger_buckets_and_is_not_rewritten_for_a_small_change(spark, tmp_path):
+    def bucket_folders(n_rows):
+        folder, sizes = tmp_path / str(n_rows), {"bucket_bytes": 1 << 10, "many_buckets": 1}
+        table = KeyedTable(spark, str(folder), "id long, value long", ["id"], bucket_by=["id"], **sizes)
+        table.merge(spark.range(n_rows).selectExpr("id", "xxhash64(id) AS value"), 1)
+        table.merge(spark.range(7, 8).selectExpr("id", "0L AS value"), 2)
+        assert_rows(table.lookup(spark.range(7, 8)), [(7, 0)])
+        assert table.read().count() == n_rows
+        assert not list(folder.glob("commit=2_full*"))
+        return list(folder.glob("commit=*/bucket=*"))
+
+    assert len(bucket_folders(320_000)) / len(bucket_folders(20_000)) == pytest.approx(4, abs=0.5)
