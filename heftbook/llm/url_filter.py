@@ -1,4 +1,4 @@
-"""Judge URLs by rules and by a logistic regression on hashed character n-grams, in Spark SQL alone."""
+"""Judge URLs by rules and by a logistic regression on hashed character n-grams, without Python in any task."""
 
 import json
 import string
@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple, Self
 
-import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,16 +41,19 @@ class UrlModel:
         """Fit on at most `max_rows` rows of `url` and `label` (1 to block, 0 to allow), with an L2 `penalty`.
 
         Rows with a null in either column are skipped, and repeated rows count each time. A model
-        fitted on no rows scores every URL 0.5.
+        fitted on no rows scores every URL 0.5, and one fitted on a single label gives that label as the score.
         """
         usable = labelled.where(F.col("url").isNotNull()).select("url", F.col("label").cast("int"))
         sample = _with_host_and_path(training_sample(usable, max_rows))
-        examples = sample.select(_buckets(n_buckets).alias("buckets"), "label").collect()
-        if not examples:
+        if sample.isEmpty():
             return cls([0.0] * n_buckets, 0.0)
-        buckets, labels = zip(*examples)
-        *weights, bias = _logistic_regression(buckets, np.array(labels), n_buckets, penalty).round(6).tolist()
-        return cls(weights, bias)
+        stages = [
+            HashingTF(inputCol="ngrams", outputCol="buckets", numFeatures=n_buckets, binary=True),
+            Normalizer(inputCol="buckets", outputCol="features"),
+            LogisticRegression(family="binomial", regParam=penalty, standardization=False),
+        ]
+        fitted = Pipeline(stages=stages).fit(sample.select(_ngrams().alias("ngrams"), "label")).stages[-1]
+        return cls(fitted.coefficients.toArray().round(6).tolist(), fitted.intercept)
 
     def score(self) -> Column:
         """The chance that the URL with this row's `host` and `path` should be blocked."""
@@ -82,14 +87,19 @@ def _with_host_and_path(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
 
 
-def _buckets(n_buckets: int) -> Column:
-    """The distinct buckets of the character n-grams of `host` and of `path`, with their ends marked."""
+def _ngrams() -> Column:
+    """A number for each character n-gram of `host` and of `path`, with their ends marked."""
 
     def of(part: str, size: int) -> Column:
         ngrams = F.regexp_extract_all(F.concat(F.lit("^"), part, F.lit("$")), F.lit(f"(?s)(?=(.{{{size}}}))."))
-        return F.transform(ngrams, lambda ngram: F.pmod(F.hash(F.lit(part), ngram), F.lit(n_buckets)))
+        return F.transform(ngrams, lambda ngram: F.hash(F.lit(part), ngram))
+
+    return F.concat(*[of(part, size) for part in ("host", "path") for size in NGRAM_SIZES])
+
 
-    return F.array_distinct(F.concat(*[of(part, size) for part in ("host", "path") for size in NGRAM_SIZES]))
+def _buckets(n_buckets: int) -> Column:
+    """The distinct buckets that `HashingTF` gives the `_ngrams`. It hashes numbers, unlike strings, as SQL does."""
+    return F.array_distinct(F.transform(_ngrams(), lambda ngram: F.pmod(F.hash(ngram), F.lit(n_buckets))))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
@@ -108,22 +118,3 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     of_host = F.flatten(F.array_compact(F.array(*of_suffixes)))
     longest = F.array_max(F.filter(of_host, lambda rule: F.col("path").startswith(rule["path"])))
     return longest.dropFields("length", "path")
-
-
-def _logistic_regression(
-    buckets: Sequence[Sequence[int]], labels: np.ndarray, n_buckets: int, penalty: float, steps: int = 300
-) -> np.ndarray:
-    """Weights and then the bias, by Nesterov's accelerated gradient on rows scaled to unit length."""
-    sizes = np.array([len(row) for row in buckets])
-    rows, columns = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(buckets).astype(np.int64)
-    scale = 1 / np.sqrt(np.maximum(sizes, 1))
-    # Unit rows and a bias bound the loss's curvature by one half, which gives a safe step.
-    step_size = 1 / (0.5 + penalty)
-    current = previous = np.zeros(n_buckets + 1)
-    for step in range(steps):
-        ahead = current + step / (step + 3) * (current - previous)
-        margins = ahead[-1] + scale * np.bincount(rows, ahead[columns], len(sizes))
-        errors = ((1 + np.tanh(margins / 2)) / 2 - labels) / len(sizes)
-        slopes = np.bincount(columns, (errors * scale)[rows], n_buckets) + penalty * ahead[:-1]
-        previous, current = current, ahead - step_size * np.append(slopes, errors.sum())
-    return current

@@ -1,7 +1,9 @@
 """URL rules and the learned URL model. All URLs are made up for the tests."""
 
 import re
+from math import log
 from random import Random
+from statistics import mean
 
 import pytest
 
@@ -73,6 +75,27 @@ def test_a_model_fitted_on_nothing_has_no_opinion(spark):
     assert_rows(judged.select("score", "verdict"), [(0.5, "allow")] * 2)
 
 
+@pytest.mark.parametrize(("label", "verdict"), [(0, "allow"), (1, "block")])
+def test_a_model_fitted_on_one_label_gives_it_to_all(spark, label, verdict):
+    model = UrlModel.fit(frame(spark, LABELLED, [("https://a.test/", label), ("", label)]))
+
+    judged = judge_urls(pages(spark, ["https://b.test/", None]), model)
+
+    assert_rows(judged.select("score", "verdict"), [(float(label), verdict)] * 2)
+
+
+def test_scoring_uses_the_features_that_the_model_was_fitted_on(spark):
+    examples, penalty = [*labelled_urls(3, 80), ("https://bücher.test/日本語", 0), ("", 1)], 0.01
+    model = UrlModel.fit(frame(spark, LABELLED, examples), n_buckets=1_000, penalty=penalty)
+
+    judged = judge_urls(frame(spark, LABELLED, examples), model).collect()
+
+    # At the optimum, neither moving the bias nor scaling all weights lowers the penalised loss.
+    slope_of_scaling = mean((row.score - row.label) * log(row.score / (1 - row.score)) for row in judged)
+    assert mean(row.score - row.label for row in judged) == pytest.approx(0, abs=1e-3)
+    assert slope_of_scaling == pytest.approx(-penalty * sum(weight**2 for weight in model.weights), rel=0.01)
+
+
 def test_repeated_rows_other_columns_and_empty_tables_stay(spark):
     rows = with_extras(frame(spark, "url string", [("x://net/",)] * 2), "length", "label", "host", "rule", "verdict")
 
