@@ -1,4 +1,4 @@
-"""Turn JSON records of many prompt, instruction and message layouts into canonical turns, in Spark SQL alone.
+"""Turn nested records of many prompt, instruction and message layouts into canonical turns, in Spark SQL alone.
 
 A record's *fingerprint* is a hash of its nested field paths, such as `messages[].role`. Only paths that
 some layout requires are hashed, so key order, metadata and optional fields do not change it. Each layout
@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
 
 from heftbook.functions.evaluation import evaluated_once
 from heftbook.llm.columns import unused_name
@@ -39,12 +40,17 @@ class Turn:
 
 @dataclass(frozen=True)
 class Messages:
-    """One turn for each element of the array at `path`, with the role names in `aliases` translated."""
+    """One turn for each element of the array at `path`, with the role names in `aliases` translated.
+
+    With `part_text`, a text may also be an array of parts. Each part gives a line: that field of it, or
+    if it has none, the whole part.
+    """
 
     path: str
     role: str
     text: str
     aliases: Mapping[str, str] = field(default_factory=dict)
+    part_text: str | None = None
 
     @property
     def paths(self) -> list[str]:
@@ -56,16 +62,26 @@ class Messages:
             if self.aliases:
                 aliases = F.create_map(*[F.lit(name) for pair in self.aliases.items() for name in pair])
                 role = F.coalesce(F.try_element_at(aliases, role), role)
-            return _turn(role, _text_at(message, self.text))
+            return _turn(role, self._text_of(message))
+
+        return F.transform(_elements_at(record, self.path), turn)
+
+    def _text_of(self, message: Column) -> Column:
+        if self.part_text is None:
+            return _text_at(message, self.text)
+
+        def line(part: Column) -> Column:
+            return F.coalesce(*[F.try_variant_get(part, path, "string") for path in (f"$.{self.part_text}", "$")])
 
-        return F.transform(F.try_variant_get(record, f"$.{self.path}", "array<variant>"), turn)
+        lines = F.transform(_elements_at(message, self.text), line)
+        return F.coalesce(F.array_join(lines, "\n"), _text_at(message, self.text))
 
 
 Layouts = Mapping[str, Sequence[Turn | Messages]]
 
 _SYSTEM = Turn("system", optional=["system"])
 LAYOUTS: Layouts = {
-    "messages": [_SYSTEM, Messages("messages", "role", "content")],
+    "messages": [_SYSTEM, Messages("messages", "role", "content", part_text="text")],
     "conversations": [_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})],
     "instruction": [_SYSTEM, Turn("user", ["instruction"], ["input"]), Turn("assistant", ["output"])],
     "instruction_context": [_SYSTEM, Turn("user", ["instruction"], ["context"]), Turn("assistant", ["response"])],
@@ -76,7 +92,11 @@ LAYOUTS: Layouts = {
 
 
 def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
-    """Add the `fingerprint` of the JSON in `record`, the name of its `layout`, and its `turns` (role, text).
+    """Add the `fingerprint` of each `record`, the name of its `layout`, and its `turns` (role, text).
+
+    A record is JSON text, a variant, or a struct. A struct's null fields count as missing, so tables of
+    different layouts can be read with a merged schema. Only a variant bypasses the JSON parser, which
+    refuses a text of over 20 million characters.
 
     A null text or role becomes empty, and one that is no string becomes its JSON. A record that is null,
     malformed, too large for Spark's JSON parser, of no known layout or of two at once keeps its row, with a
@@ -98,7 +118,7 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
         for name, parts in layouts.items()
     ]
     return (
-        records.withColumn(parsed, evaluated_once(F.try_parse_json("record")))
+        records.withColumn(parsed, evaluated_once(_as_variant(records, "record")))
         .withColumn("fingerprint", evaluated_once(F.xxhash64(paths)))
         .withColumn("layout", F.try_element_at(F.create_map(*layout_of), "fingerprint"))
         .withColumn("turns", F.coalesce(*conversions))
@@ -118,6 +138,13 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     return rows.groupBy("conv_id").agg(in_order["said"].alias("turns"))
 
 
+def _as_variant(rows: DataFrame, name: str) -> Column:
+    kind = rows.schema[name].dataType
+    if isinstance(kind, VariantType):
+        return F.col(name)
+    return F.try_parse_json(F.to_json(name, {"ignoreNullFields": "true"}) if isinstance(kind, StructType) else name)
+
+
 def _field_paths(value: Column, prefix: Column, depth: int) -> Column:
     """The paths of an object's fields, through `depth` levels of objects and arrays of objects."""
     fields = F.coalesce(F.try_variant_get(value, "$", "map<string, variant>"), F.create_map())
@@ -134,6 +161,10 @@ def _field_paths(value: Column, prefix: Column, depth: int) -> Column:
     return F.flatten(F.transform(F.map_entries(fields), paths_from))
 
 
+def _elements_at(value: Column, path: str) -> Column:
+    return F.try_variant_get(value, f"$.{path}", "array<variant>")
+
+
 def _text_at(value: Column, path: str) -> Column:
     return F.coalesce(F.try_variant_get(value, f"$.{path}", "string"), F.lit(""))
 

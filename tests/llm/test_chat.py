@@ -45,6 +45,36 @@ def test_every_layout_gives_canonical_turns(spark):
     assert converted(canonical_turns(records(spark, [case[0] for case in cases]))) == [case[1:] for case in cases]
 
 
+def test_a_message_in_parts_gives_a_line_for_each_and_loses_none(spark):
+    contents = [[{"type": "text", "text": "a"}, {"image": "x.png"}, "b", None], [], '["a string"]', None]
+    record = {"messages": [{"role": "user", "content": content} for content in contents]}
+
+    (row,) = canonical_turns(records(spark, [record])).collect()
+
+    assert [turn.text for turn in row.turns] == ['a\n{"image":"x.png"}\nb', "", '["a string"]', ""]
+
+
+def test_tables_of_different_layouts_are_read_with_a_merged_schema(spark, tmp_path):
+    messages = "array(named_struct('role', 'user', 'content', 'Q'), named_struct('role', 'assistant', 'content', 'A'))"
+    spark.sql("SELECT 'Q' AS prompt, 'A' AS completion").write.parquet(f"{tmp_path}/id=0")
+    spark.sql(f"SELECT {messages} AS messages").write.parquet(f"{tmp_path}/id=1")
+
+    merged = spark.read.parquet(str(tmp_path), mergeSchema=True).selectExpr("id", "struct(*) AS record")
+
+    assert converted(canonical_turns(merged)) == [("prompt_completion", EXCHANGE), ("messages", EXCHANGE)]
+
+
+def test_a_variant_may_hold_a_text_that_is_too_long_for_json(spark):
+    record = "named_struct('prompt', string(id), 'completion', repeat('A', 21000000 + int(id)))"
+
+    def lengths(conversion):
+        rows = canonical_turns(spark.range(1).selectExpr(f"{conversion}({record}) AS record"))
+        return [length for (length,) in rows.selectExpr("length(turns[1].text)").collect()]
+
+    assert lengths("to_variant_object") == [21_000_000]
+    assert lengths("to_json") == [None]
+
+
 def test_unknown_ambiguous_and_broken_records_keep_their_rows(spark):
     values = [None, "", '{"prompt": ', "[1]", {}, {"messages": []}, {"prompt": "Q", "completion": "A", "response": "B"}]
 
