@@ -20,10 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from heftbook.llm.arrays import find, hash_ngrams, offsets_of, owners_of, ranges, runs
-from heftbook.llm.batches import arrow_schema, as_batch, bundle, per_cogroup, per_group, unbundle
+from heftbook.llm.batches import as_batch, bundle, per_cogroup, per_group, unbundle
 from heftbook.llm.fm_index import FMIndex
 from heftbook.llm.words import NON_SPACE, SPAN, Words, distinct
 
@@ -45,7 +46,8 @@ def remove_repeated_passages(
 
     Null and empty texts have no words and stay as they are. Rows with the same id, repeated rows among
     them, never cut each other, and a null id ranks last. A text of any length is searched whole.
-    Other columns stay unless an added one has their name, and an empty table stays empty.
+    Other columns stay unless an added one has their name, and an empty table stays empty. They travel through
+    Arrow, so Spark refuses a type that it cannot send that way, such as a year-month interval.
 
     `shard_bytes` is the mean text per shard. The windows of an anchor that over `crowd` documents have
     are spread over all shards. Neither changes the result.
@@ -54,23 +56,25 @@ def remove_repeated_passages(
         raise ValueError("a window needs at least one word")
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     n_shards = max(ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    steps = _Steps(window, n_shards, crowd, arrow_schema(_RESULT))
-
     rows = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).alias("home"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max)).alias("doc_id"),
         "text",
         F.struct("*").dropFields("text").alias("others"),
     )
+    result = StructType.fromDDL(_RESULT)
+    output = StructType([*result, rows.schema["others"]])
+    steps = _Steps(window, n_shards, crowd, to_arrow_schema(output))
+
     # The documents are shuffled once, and that shuffle is read by all three steps that need them.
     homes = rows.groupBy("home")
     anchors = per_group(homes, steps.count_anchors, _ANCHORS).groupBy("shard")
     shared = per_group(anchors, steps.shared_anchors, _SHARED_ANCHORS).groupBy("shard")
     passages = per_cogroup(homes, shared, steps.route_passages, _PASSAGES).groupBy("shard")
     intervals = per_group(passages, steps.search, _INTERVALS).groupBy("shard")
-    result = StructType.fromDDL(_RESULT)
-    cut = per_cogroup(homes, intervals, steps.cut, StructType([*result, rows.schema["others"]]))
-    names = dict.fromkeys([*docs.columns, *result.names])
+    cut = per_cogroup(homes, intervals, steps.cut, output)
+    # Spark decides which columns the results replace, as it may ignore the case of their names.
+    names = docs.withColumns(dict.fromkeys(result.names, F.lit(None))).columns
     return cut.select(*[name if name in result.names else F.col("others")[name].alias(name) for name in names])
 
 
@@ -81,7 +85,7 @@ class _Steps:
     window: int
     n_shards: int
     crowd: int
-    result: pa.Schema
+    output: pa.Schema
 
     def count_anchors(self, docs: pa.Table) -> pa.Table:
         """Each anchor of a home shard once, with the number of its documents that have it."""
@@ -159,8 +163,10 @@ class _Steps:
             "n_words": words.counts,
             "n_removed": np.bincount(words.text_of[is_removed], minlength=len(docs)),
             "removed": words.spans(firsts, lengths),
+            # These are cast too: timestamps arrive in the session's time zone, and Spark wants them back in UTC.
+            "others": docs["others"].combine_chunks(),
         }
-        return pa.table(as_batch(columns, self.result)).append_column("others", docs["others"])
+        return pa.table(as_batch(columns, self.output))
 
     def _passages(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word, number of windows and anchor of every passage."""

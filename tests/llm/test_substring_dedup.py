@@ -94,5 +94,22 @@ def test_other_columns_pass_through_whatever_their_names(spark):
     assert [(row.n_words, row.n_removed) for row in in_id_order(cut)] == [(1, 0), (1, 1)]
 
 
+def test_a_result_replaces_a_column_whose_name_differs_only_in_case(spark):
+    cut = remove_repeated_passages(with_extras(documents(spark, ["a", "a"]), "N_Words", "REMOVED"), window=1)
+
+    assert cut.columns == ["doc_id", "text", "n_words", "removed", "n_removed"]
+    assert cut.where("n_words = size(removed)").count() == 1
+
+
+def test_other_columns_keep_their_values_and_types(spark):
+    values = ["map(1, array('a'))", "timestamp'0001-01-01 00:00:00'", "1.50BD", "parse_json('[1]')", "null"]
+    docs = documents(spark, ["a", None]).selectExpr("*", *[f"{value} AS `x.{n}`" for n, value in enumerate(values)])
+
+    kept = remove_repeated_passages(docs).drop("n_words", "n_removed", "removed")
+
+    before, after = (sorted(rows.selectExpr("to_json(struct(*))").collect()) for rows in (docs, kept))
+    assert (after, kept.dtypes) == (before, docs.dtypes)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
