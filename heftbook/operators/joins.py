@@ -93,10 +93,10 @@ def band_join(
     """Join each event with `aggregates` over its key's `per_second` rows at most `reach` seconds away.
 
     Events without such rows drop out. The band is aggregated once per distinct event time, so a
-    busy second never multiplies its events by its matches.
+    busy second never multiplies its events by its matches, even if it has many rows in `per_second`.
     """
     moment = [*keys, time]
     wanted = events.select(*moment).distinct().withColumn("_second", F.explode(seconds_around(time, reach)))
     offered = per_second.withColumn("_second", F.unix_seconds(time)).drop(time)
-    bands = wanted.join(offered, [*keys, "_second"]).groupBy(*moment).agg(*aggregates)
+    bands = lookup_join(offered, wanted, [*keys, "_second"]).groupBy(*moment).agg(*aggregates)
     return lookup_join(events, bands, moment)

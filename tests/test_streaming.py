@@ -415,6 +415,28 @@ def test_a_fill_is_judged_only_once_all_its_ticks_can_have_come(session):
     assert_rows(job().result(), [(1, "O", "B", at("10:00:04"), 1.0, 2.0, 3.0)])
 
 
+def test_only_the_last_seconds_of_a_backlog_outlive_the_match_of_fills(session):
+    def job():
+        return market.off_market_trades(session.feeds.trades, session.feeds.ticks, session.folder)
+
+    session.trades.deliver(*[buy(1, f"10:00:{second}") for second in (10, 53, 59)])
+    session.ticks.deliver(*[tick(100 + second, f"10:00:{second:02}") for second in range(60)])
+    query = job().run_once(flush=False)
+
+    assert sum(state.numRowsUpdated for batch in query.recentProgress for state in batch.stateOperators) == 0
+    assert_rows(job().result().select("ts"), [(at("10:00:10"),)])
+    assert_rows(job().recent.read().select("last_price"), [(152.0,), (153.0,), (None,)])
+
+    # The first comes after its verdict was due; the second is just within the tolerance.
+    session.trades.deliver(buy(1, "10:00:52"), buy(1, "10:00:54"))
+    job().run_to_end()
+
+    assert_rows(
+        job().result().select("ts", "low_price", "high_price"),
+        [(at(f"10:00:{second}"), 99.0 + second, min(101.0 + second, 159.0)) for second in (10, 53, 54, 59)],
+    )
+
+
 @pytest.mark.parametrize("reach", [0, 12])
 def test_the_live_and_the_batch_match_of_fills_agree_at_any_reach(spark, awkward_archive, reach):
     _, trades, ticks = Archive(spark, awkward_archive).session_tables()
