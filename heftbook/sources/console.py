@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType, TimestampType
 from heftbook.functions.times import format_time
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "timeZone": "UTC"}
+_LINES_PER_PAGE = 5_000
 
 
 def as_lines(rows: DataFrame) -> DataFrame:
@@ -21,11 +22,19 @@ def from_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return lines.select(F.from_csv("line", schema.simpleString(), _DIALECT).alias("row")).select("row.*")
 
 
+def _pages(lines: DataFrame) -> DataFrame:
+    """The lines in their order, joined into one `text` for every few thousand."""
+    numbered = lines.select(F.monotonically_increasing_id().alias("place"), "line")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+    page = F.expr(f"place DIV {_LINES_PER_PAGE}").alias("page")
+    return numbered.groupBy(page).agg(F.array_join(in_order, "\n").alias("text")).orderBy("page").select("text")
+
+
 def print_lines(lines: DataFrame, schema: StructType) -> None:
-    """Print every line, however many: they are fetched one partition at a time."""
+    """Print every line, however many: all tasks make pages of them, which are fetched one partition at a time."""
     print(",".join(schema.names))
-    for (line,) in lines.select("line").toLocalIterator(prefetchPartitions=True):
-        print(line)
+    for (text,) in _pages(lines).toLocalIterator(prefetchPartitions=True):
+        print(text)
 
 
 def print_rows(rows: DataFrame, preview: int | None = None) -> None:

@@ -1,6 +1,7 @@
 """The live hourly job over several sessions, and with lateness judged by the order of arrival."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,14 +104,19 @@ class HourlyByArrival(LiveHourlyReport):
         effective = F.greatest("ts", F.timestamp_seconds(F.lit(stretch.start)))
         return moves.withColumns({"ts": effective, "priced_at": F.coalesce("priced_at", "ts")})
 
+    def _stored_prices(self, prices: DataFrame, stretch: Stretch) -> AbstractContextManager[DataFrame]:
+        self.price_history.append(prices, stretch.end)
+        return nullcontext(self.price_history.read(stretch.end))
+
     def _prices(self, prices: DataFrame, moves: DataFrame, stretch: Stretch) -> DataFrame:
         """Each stored stretch starts with the prices then in force, so none before the oldest late trade is read."""
-        self.price_history.append(prices, stretch.end)
-        current = self.price_history.read(stretch.end)
         late = moves.where(F.unix_seconds("priced_at") < stretch.start)
         (oldest,) = late.agg(F.unix_seconds(F.min("priced_at"))).first()
         if oldest is None:
-            return current
+            return prices
+        # Only a second before the stretch can have been stored twice.
+        is_past = F.col("ts") < F.timestamp_seconds(F.lit(stretch.start))
         instruments = late.select("instrument_id").distinct()
-        past = lookup_join(self.price_history.read_after(oldest), instruments, ["instrument_id"], "left_semi")
-        return second_prices(current.unionByName(past))
+        history = self.price_history.read_after(oldest).where(is_past)
+        past = prices.where(is_past).unionByName(lookup_join(history, instruments, ["instrument_id"], "left_semi"))
+        return prices.where(~is_past).unionByName(second_prices(past))

@@ -7,6 +7,7 @@ first open period. What has been published never changes.
 
 from abc import abstractmethod
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from heftbook.plans import intraday
 from heftbook.plans.intraday import VALUES_SCHEMA, IntradaySettings
 from heftbook.plans.limits import WEIGHT_LIMIT, is_breach
 from heftbook.plans.positions import opening_events
-from heftbook.plans.quotes import is_usable, latest_prices, second_prices
+from heftbook.plans.quotes import is_usable, second_prices
 from heftbook.session import run_together, staged
 from heftbook.sources.schemas import POSITION_KEY, SessionFeeds
 from heftbook.sources.tables import no_rows
@@ -91,20 +92,26 @@ class ValuationJob(OrderedJob):
         ticks = rows.where(~present("account_id")).select(self.prices.schema.names)
         instruments = ticks.select("instrument_id").union(moves.select("instrument_id"))
         quotes = ticks.unionByName(self.prices.lookup(instruments, before=end))
-        prices = self._prices(second_prices(quotes), moves, stretch)
-        with staged(self.spark, intraday.value_changes(new, entries, prices, "priced_at", stretch.blocks)) as changes:
-            run_together(
-                self.spark,
-                lambda: self._publish(changes, stretch),
-                lambda: self.positions.merge(latest_rows(changes, POSITION_KEY, "ts"), end),
-                lambda: self.prices.merge(latest_prices(quotes), end),
-            )
+        with self._stored_prices(second_prices(quotes), stretch) as current:
+            prices = self._prices(current, moves, stretch)
+            valued = intraday.value_changes(new, entries, prices, "priced_at", stretch.blocks)
+            with staged(self.spark, valued) as changes:
+                run_together(
+                    self.spark,
+                    lambda: self._publish(changes, stretch),
+                    lambda: self.positions.merge(latest_rows(changes, POSITION_KEY, "ts"), end),
+                    lambda: self.prices.merge(latest_rows(current, ["instrument_id"], "ts"), end),
+                )
 
     def _movements(self, moves: DataFrame, stretch: Stretch) -> DataFrame:
         """The movements of a stretch, with the `ts` at which each takes effect and the time that it is `priced_at`."""
         effective = F.greatest("ts", F.timestamp_seconds(F.lit(stretch.start)))
         return moves.select(*POSITION_KEY, "volume_change", effective.alias("ts"), effective.alias("priced_at"))
 
+    def _stored_prices(self, prices: DataFrame, stretch: Stretch) -> AbstractContextManager[DataFrame]:
+        """The per-second prices of a stretch, condensed from its ticks just once."""
+        return staged(self.spark, prices)
+
     def _prices(self, prices: DataFrame, moves: DataFrame, stretch: Stretch) -> DataFrame:
         """The prices that `moves` need, given those of the stretch and each instrument's last one before it."""
         return prices
