@@ -12,16 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heftbook.sources.folders import Folder, FreshFolder
 
+# These change no result, and a streaming job uses them in any session that does not set them itself.
+JOB_SETTINGS = {
+    # Unlike the default encoding, this one is quick to write and read, and lets filters on a time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Do not sort a table to join a small one.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 SESSION_SETTINGS = {
+    **JOB_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # A long-lived session deletes a checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Unlike the default encoding, this one lets filters on a time skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a hot key's partition even if that costs a shuffle, and do not sort a table to join a small one.
+    # Split a hot key's partition even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A live job runs the same few hundred generated classes in every micro-batch. They are compiled
     # just once if the cache has room for them and the stream shares the session's class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -135,6 +141,19 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             yield
 
 
+@contextmanager
+def job_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply `JOB_SETTINGS` like `default_settings`, but without taking turns: the job's caller may hold the turn."""
+    unset = [name for name in JOB_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, JOB_SETTINGS[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time; wait for all, then return their results or raise."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -18,7 +18,15 @@ from pyspark.sql.types import StructType
 
 from heftbook.functions.nulls import present
 from heftbook.functions.times import DAY, Period
-from heftbook.session import default_settings, run_together, session_settings, shuffle_partitions, staged
+from heftbook.session import (
+    JOB_SETTINGS,
+    default_settings,
+    job_settings,
+    run_together,
+    session_settings,
+    shuffle_partitions,
+    staged,
+)
 from heftbook.sources.folders import Folder
 from heftbook.sources.tables import AppendTable, KeyedTable, WorkingTable, as_schema
 from heftbook.streaming.clock import BEGINNING_OF_TIME, END_OF_TIME, Clock
@@ -90,7 +98,8 @@ class StreamJob(ABC):
         return self._start(flush=True, processingTime=f"{every} seconds")
 
     def _start(self, flush: bool, **trigger: bool | str) -> StreamingQuery:
-        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
+        n_partitions = str(shuffle_partitions(self.spark))
+        defaults = {**STATE_SETTINGS, **JOB_SETTINGS, "spark.sql.shuffle.partitions": n_partitions}
         if Folder(self.spark, self.folder).is_mounted:
             defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_FILE_MANAGER
         flushing = {"spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower()}
@@ -173,7 +182,7 @@ class BatchwiseJob(StreamJob):
         return self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._stage)
 
     def _stage(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(self.spark, batch) as rows:
+        with job_settings(self.spark), staged(self.spark, batch) as rows:
             if "damage" in rows.columns:
                 damaged = rows.where(present("damage.reason")).select("damage.*")
                 if n_damaged := damaged.count():

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heftbook.functions.times import day_of, parse_time
-from heftbook.session import run_together, scratch_folder, shuffle_partitions
+from heftbook.session import JOB_SETTINGS, default_settings, run_together, scratch_folder, shuffle_partitions
 from heftbook.sources.csv_feeds import write_csv
 from heftbook.sources.folders import Folder, file_stream
 from heftbook.sources.schemas import Feed
@@ -15,6 +15,8 @@ from heftbook.streaming.job import StreamJob
 
 # A job may hold a whole delivery in state, so a larger archive is cut into more of them.
 ROWS_PER_STATE_PARTITION = 1_000_000
+# A task writes to a few deliveries side by side, rather than sort its rows by delivery first.
+_CUTTING_SETTINGS = {**JOB_SETTINGS, "spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def _even_cuts(rows: DataFrame, second: Column, n_parts: int) -> list[int]:
@@ -79,7 +81,8 @@ class Replay:
         The last run closes all windows. Returns the job's result.
         """
         with self._feeds:
-            run_together(self.spark, *self._writes)
+            with default_settings(self.spark, _CUTTING_SETTINGS):
+                run_together(self.spark, *self._writes)
             for delivery in range(len(self._cuts)):
                 self._deliver(delivery)
                 job.run_once(flush=False)
