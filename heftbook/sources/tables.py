@@ -18,6 +18,9 @@ from heftbook.operators.joins import lookup_join
 from heftbook.sources.folders import Folder, FreshFolder
 from heftbook.sources.schemas import extended
 
+# Spark deals files to tasks by their bytes. Rows that repeat take next to none, and would be left to a few tasks.
+ROWS_PER_FILE = 2_000_000
+
 
 def as_schema(schema: StructType | str) -> StructType:
     """A schema from its DDL text, with all columns nullable."""
@@ -48,7 +51,7 @@ class AppendTable:
         if not self.has_version(version):
             unfinished = FreshFolder(self.folder, ".writing")
             with unfinished as path:
-                rows.select(self.schema.names).write.parquet(path)
+                rows.select(self.schema.names).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
                 self.folder.move(unfinished.name, self.folder / f"commit={version}")
 
     def read(self, version: int | None = None) -> DataFrame:

@@ -141,3 +141,13 @@ def test_a_very_large_table_gets_larger_buckets_and_is_not_rewritten_for_a_small
         return list(folder.glob("commit=*/bucket=*"))
 
     assert len(bucket_folders(320_000)) / len(bucket_folders(20_000)) == pytest.approx(4, abs=0.5)
+
+
+def test_rows_that_repeat_are_not_left_to_one_reader(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "value int")
+
+    table.append(spark.range(0, 5_000_000, 1, 1).select(F.lit(1).alias("value")), 1)
+
+    by_task = [n_rows for _, n_rows in table.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 5_000_000
+    assert max(by_task) < 5_000_000
